@@ -1,0 +1,50 @@
+"""Running a Python generator over each group of a DataFrame, in order."""
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_OUTPUT_BATCH_ROWS = 10_000
+
+
+def map_sorted_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
+    result_columns: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Stream each group's non-key columns through ``function`` and prefix its rows with the keys.
+
+    Unlike ``applyInPandas`` this never loads a group: Spark sorts, spilling if it must, and
+    Python sees one Arrow batch at a time. Integer columns must not hold nulls. Without
+    ``partitions``, adaptive execution chooses their number.
+    """
+    values = [name for name in rows.columns if name not in keys]
+    key_fields = StructType([rows.schema[key] for key in keys]).toNullable()
+    schema = StructType([*key_fields, *StructType.fromDDL(result_columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def as_tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
+        return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (
+            pair for batch in batches for pair in zip(as_tuples(batch, keys), as_tuples(batch, values))
+        )
+        results = (
+            key + result
+            for key, group in groupby(pairs, itemgetter(0))
+            for result in function(map(itemgetter(1), group))
+        )
+        while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    grouped = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+    return grouped.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
