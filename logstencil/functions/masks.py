@@ -1,6 +1,7 @@
 """Replacing the variable parts of a message with named masks."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 from logstencil.functions.log_types import ENVOY, SERVICE
 from logstencil.functions.regex import jvm_regex
 
+# Longer rule lists run as a loop, because nested calls would exhaust the query planner's stack.
+_DEEPEST_NESTING = 32
+
 
 class MaskRule(NamedTuple):
     """Replace every match of ``pattern`` with the literal text ``replacement``."""
@@ -62,12 +66,41 @@ def masks_for(log_type: str) -> Sequence[MaskRule]:
     return MASKS_BY_TYPE[log_type]
 
 
+def _replace(text: Column, rule: MaskRule) -> Column:
+    pattern, replacement = rule
+    literal = replacement.replace("\\", "\\\\").replace("$", "\\$")
+    return F.regexp_replace(text, jvm_regex(pattern), literal)
+
+
+def _turns(rules: Sequence[MaskRule]) -> Column:
+    return F.sequence(F.lit(1), F.lit(len(rules)))
+
+
+def _replace_at_turn(text: Column, turn: Column, rules: Sequence[MaskRule]) -> Column:
+    return F.elt(turn, *(_replace(text, rule) for rule in rules))
+
+
 def mask(text: Column, rules: Sequence[MaskRule]) -> Column:
     """Apply ``rules`` in order."""
-    for pattern, replacement in rules:
-        literal = replacement.replace("\\", "\\\\").replace("$", "\\$")
-        text = F.regexp_replace(text, jvm_regex(pattern), literal)
-    return text
+    if len(rules) <= _DEEPEST_NESTING:
+        return reduce(_replace, rules, text)
+    return F.aggregate(_turns(rules), text, lambda seen, turn: _replace_at_turn(seen, turn, rules))
+
+
+def match_counts(text: Column, rules: Sequence[MaskRule]) -> Column:
+    """For each of one or more ``rules``, its matches in what the rules before it left of ``text``."""
+
+    def take_turn(state: Column, turn: Column) -> Column:
+        seen = state["text"]
+        counts = (F.regexp_count(seen, F.lit(jvm_regex(rule.pattern))) for rule in rules)
+        count = F.elt(turn, *(count.cast("string") for count in counts)).cast("int")
+        return F.struct(
+            _replace_at_turn(seen, turn, rules).alias("text"),
+            F.array_append(state["counts"], count).alias("counts"),
+        )
+
+    start = F.struct(text, F.array()).cast("STRUCT<text STRING, counts ARRAY<INT>>")
+    return F.aggregate(_turns(rules), start, take_turn)["counts"]
 
 
 def mask_by_type(

@@ -5,9 +5,7 @@ A line that repeats ``k`` of a template's ``c`` constants must hold at least one
 its *probes*, and a line is only scored against the templates whose probe it holds.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstencil.functions.similarity import jaccard, similarity
@@ -15,14 +13,31 @@ from logstencil.functions.text import WILDCARD, wildcard_count
 from logstencil.runtime.scratch import materialize
 
 _PLACE = ["log_type", "n_tokens", "position", "token"]
+_WORD = ["log_type", "token"]
 
 
-def _rarest_features(features: DataFrame, feature: Sequence[str]) -> DataFrame:
-    """Keep each template's probes, given one row per feature with its ``st`` and ``size``."""
+def _probes(features: DataFrame, feature: list[str]) -> DataFrame:
+    """Pick each template's probes, given one row per feature with its ``st`` and ``size``."""
     holders = features.groupBy(*feature).agg(F.count("*").alias("holders"))
     rarity = F.row_number().over(Window.partitionBy("template_id").orderBy("holders", *feature))
-    ranked = features.join(holders, list(feature)).withColumn("rarity", rarity)
-    return ranked.where("rarity <= size - ceil(st * size - 1e-9) + 1")
+    ranked = features.join(holders, feature).withColumn("rarity", rarity)
+    rarest = ranked.where("rarity <= size - ceil(st * size - 1e-9) + 1")
+    return rarest.select("template_id", *feature)
+
+
+def _candidates(
+    lines: DataFrame, line_features: Column, probes: DataFrame, templates: DataFrame
+) -> DataFrame:
+    """Pair each line once with every template whose probe it holds; adds ``pattern`` and ``cut``.
+
+    Only a number stands for the line in the probe join, so a long one is not copied per token.
+    """
+    numbered = materialize(lines.withColumn("_line", F.monotonically_increasing_id()))
+    features = numbered.select("_line", "log_type", "n_tokens", line_features)
+    hits = features.join(materialize(probes), probes.columns[1:])
+    pairs = hits.select("_line", "template_id").distinct()
+    patterns = templates.selectExpr("template_id", "tokens AS pattern", "st AS cut")
+    return pairs.join(numbered, "_line").join(patterns, "template_id")
 
 
 def similar_pairs(lines: DataFrame, templates: DataFrame) -> DataFrame:
@@ -31,54 +46,35 @@ def similar_pairs(lines: DataFrame, templates: DataFrame) -> DataFrame:
     ``templates`` has ``template_id, log_type, tokens, n_tokens, st``. The result has the columns
     of ``lines`` with ``template_id, score, wildcards`` for every score of at least ``st``.
     """
-    reachable = templates.where("st <= 1").withColumn(
-        "size", F.col("n_tokens") - wildcard_count("tokens")
-    )
-    constants = reachable.where("st > 0").select(
-        "template_id", "log_type", "n_tokens", "st", "size",
-        F.posexplode("tokens").alias("position", "token"),
-    )
-    rarest = _rarest_features(constants.where(F.col("token") != WILDCARD), _PLACE)
+    size = F.col("n_tokens") - wildcard_count("tokens")
+    reachable = templates.where("st <= 1").withColumn("size", size)
+    cells = reachable.where("st > 0").select("*", F.posexplode("tokens").alias("position", "token"))
+    rarest = _probes(cells.where(F.col("token") != WILDCARD), _PLACE)
     # Templates that need no constant in common are probed by an empty token that ends every line.
     unconditional = reachable.where("st <= 0 OR size = 0").selectExpr(
         "template_id", "log_type", "n_tokens", "n_tokens AS position", "'' AS token"
     )
-    preceding = Window.partitionBy("template_id").orderBy("position")
-    earlier = F.collect_list("position").over(preceding.rowsBetween(Window.unboundedPreceding, -1))
-    probes = (
-        rarest.select("template_id", *_PLACE)
-        .unionByName(unconditional)
-        .withColumn("earlier_probes", earlier)
-        .join(templates.selectExpr("template_id", "tokens AS pattern", "st AS cut"), "template_id")
-    )
-    places = lines.select("*", F.posexplode(F.array_append("tokens", "")).alias("position", "token"))
-    # A pair is kept at the first probe that it shares, so it comes out once without a shuffle.
-    candidates = places.join(materialize(probes), _PLACE).where(
-        "NOT exists(earlier_probes, probe -> tokens[probe] = pattern[probe])"
-    )
+    places = F.posexplode(F.array_append("tokens", "")).alias("position", "token")
+    candidates = _candidates(lines, places, rarest.unionByName(unconditional), templates)
     scored = candidates.withColumn("score", similarity(F.col("tokens"), F.col("pattern")))
     return scored.where("score >= cut").select(
         *lines.columns, "template_id", "score", wildcard_count("pattern").alias("wildcards")
     )
 
 
+def _words(tokens: str) -> Column:
+    return F.array_distinct(F.array_remove(tokens, WILDCARD))
+
+
 def overlapping_pairs(lines: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """Pair lines with templates of any length whose token sets overlap by ``threshold`` or more.
 
-    Wildcards are ignored. Adds ``template_id`` and ``similarity``, the Jaccard index; a pair
-    comes out once for each probe that it shares.
+    Wildcards are ignored. Adds ``template_id`` and ``similarity``, the Jaccard index.
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be above 0, got {threshold}")
-    vocabulary = F.array_distinct(F.array_remove("tokens", WILDCARD))
-    sets = templates.select("template_id", "log_type", vocabulary.alias("template_words"))
-    features = sets.withColumns({"st": F.lit(threshold), "size": F.size("template_words")})
-    probes = _rarest_features(
-        features.withColumn("token", F.explode("template_words")), ["log_type", "token"]
-    ).select("template_id", "log_type", "token", "template_words")
-    words = lines.withColumn("words", vocabulary).withColumn("token", F.explode("words"))
-    scored = words.join(materialize(probes), ["log_type", "token"]).withColumn(
-        "similarity", jaccard(F.col("words"), F.col("template_words"))
-    )
-    similar = scored.where(F.col("similarity") >= threshold)
-    return similar.select(*lines.columns, "template_id", "similarity")
+    sized = templates.withColumns({"st": F.lit(threshold), "size": F.size(_words("tokens"))})
+    each_word = F.explode(_words("tokens")).alias("token")
+    candidates = _candidates(lines, each_word, _probes(sized.select("*", each_word), _WORD), sized)
+    scored = candidates.withColumn("similarity", jaccard(_words("tokens"), _words("pattern")))
+    return scored.where("similarity >= cut").select(*lines.columns, "template_id", "similarity")

@@ -6,11 +6,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstencil.functions.masks import MaskRule, mask, mask_by_type
+from logstencil.functions.masks import MaskRule, mask_by_type, match_counts
 from logstencil.functions.regex import jvm_regex
 
-# Rules become nested expressions of the query plan, whose depth the JVM's stack limits.
-MAX_RULES = 500
+# Rules become part of the query plan, so that each task compiles a pattern only once.
+MAX_RULES = 10_000
 
 
 def _check_pattern(spark: SparkSession, rule_id: int, pattern: str) -> None:
@@ -44,18 +44,12 @@ def count_rule_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
     A rule with zeros is dead, or shadowed by an earlier one.
     """
-    columns, counts = [], []
+    per_rule = F.lit(None).cast("ARRAY<STRUCT<rule_id BIGINT, n INT>>")
     for log_type, own in load_rules(rules).items():
-        text = F.when(F.col("log_type") == log_type, F.col("value"))
-        for rule_id, rule in own.items():
-            seen = f"seen_by_{len(counts)}"
-            columns.append(text.alias(seen))
-            matches = F.size(F.regexp_extract_all(seen, F.lit(jvm_regex(rule.pattern)), 0))
-            counts.append(F.struct(F.lit(rule_id).cast("long").alias("rule_id"), matches.alias("n")))
-            text = mask(F.col(seen), [rule])
-    per_rule = F.array(*counts).cast("ARRAY<STRUCT<rule_id BIGINT, n INT>>")
-    hits = messages.select(*columns).select(F.inline(per_rule)).where("n > 0")
-    totals = hits.groupBy("rule_id").agg(
-        F.count("*").alias("records_hit"), F.sum("n").alias("match_count")
+        ids = F.lit(list(own)).cast("ARRAY<BIGINT>").alias("rule_id")
+        counts = match_counts(F.col("value"), list(own.values())).alias("n")
+        per_rule = F.when(F.col("log_type") == log_type, F.arrays_zip(ids, counts)).otherwise(per_rule)
+    totals = messages.select(F.inline(per_rule)).groupBy("rule_id").agg(
+        F.count_if(F.col("n") > 0).alias("records_hit"), F.sum("n").alias("match_count")
     )
     return rules.select("rule_id", "log_type").join(totals, "rule_id", "left").fillna(0)

@@ -1,0 +1,2 @@
+-- The exported records.
+SELECT log_type, template, line_count, st FROM shard_templates

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logstencil.runtime.files import escape_glob
+from logstencil.runtime.files import children, escape_glob
+from logstencil.runtime.literals import literal_frame
 
 
 def write_ranked_list(
@@ -46,5 +47,8 @@ def read_ranked_list(
 ) -> DataFrame:
     """Load what :func:`write_ranked_list` wrote."""
     schema = ", ".join(f"{name} STRING" for name in ("value", *per))
-    scan = spark.read.schema(schema).text(escape_glob(folder), lineSep="\n")
+    if per and not any("=" in name for name in children(spark, folder)):
+        scan = literal_frame(spark, [], schema)
+    else:
+        scan = spark.read.schema(schema).text(escape_glob(folder), lineSep="\n")
     return scan.select(*per, *ranked_columns(text)).where("line_count IS NOT NULL")

@@ -1,0 +1,82 @@
+"""The Spark session and the log stores that tests run on."""
+
+import os
+from collections.abc import Iterator
+
+import pytest
+from pyspark.sql import SparkSession
+
+from logstencil.folding import fold
+from logstencil.matching import map_side
+from logstencil.runtime import sizing
+from logstencil.runtime.session import build_session
+from tests.support.odd_rows import odd_tables
+from tests.support.store import Store
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> SparkSession:
+    session = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "3g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # Half an hour off UTC, so that anything that depends on the zone shows.
+            "spark.sql.session.timeZone": "Asia/Kolkata",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def sample() -> Store:
+    """Realistic tables."""
+    return Store(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> Store:
+    """Small tables full of awkward rows."""
+    return Store.create(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Store:
+    """Tables without rows."""
+    return Store.create(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def store(request) -> Store:
+    """Each of the stores in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def tiny_slices(monkeypatch) -> None:
+    """Make small inputs take the path of very large ones."""
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(fold, "MIN_SLICE_TOKENS", 20)
+
+
+@pytest.fixture
+def large_catalog(monkeypatch) -> None:
+    """Make every catalog count as too large to send to the tasks."""
+    monkeypatch.setattr(map_side, "MAX_TEMPLATES", 1)
+
+
+@pytest.fixture
+def set_conf(spark) -> Iterator:
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
