@@ -38,7 +38,7 @@ def _sweep(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     """Count gateway call patterns and mine service templates in multi-line CSV files."""
-    report = report_on_files(spark, args.input, args.output, _settings(args))
+    report = report_on_files(spark, args.input, args.output, _settings(args), not args.no_status)
     return [report.record_counts, report.coverage, report.top_entries]
 
 
@@ -87,7 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     sweep.add_argument("--children", type=int, default=DEFAULT_SETTINGS.max_children)
     for command in (mine, sweep):
         command.add_argument("--limit", type=int, default=0, help="records per log type; 0 means all")
-    _add_settings(add("report", _report, many_inputs=True), REPORT_SETTINGS)
+    report = add("report", _report, many_inputs=True)
+    _add_settings(report, REPORT_SETTINGS)
+    report.add_argument("--no-status", action="store_true", help="leave the status out of patterns")
     _add_settings(add("mine-text", _mine_text), TEXT_SETTINGS)
     add("audit", _audit, many_inputs=True)
     add("ingest", _ingest)

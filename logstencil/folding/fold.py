@@ -1,60 +1,35 @@
-"""Folding groups of texts into clusters, exactly as a single pass in ``seq`` order would.
+"""Folding groups of any size into clusters, exactly as a single pass in ``seq`` order would.
 
 One group may hold most of the input, so it cannot go through one task. What makes it divisible is
 that few rows *shape* the clusters by founding, widening or tightening one; the rest only add to a
 count. A crowded group is therefore cut into consecutive slices that are folded side by side. Each
 task first replays the shaping rows known to precede its slice, then folds its own rows and
-reports those that shaped something. Up to and including the first slice that reports a shaping
-row that was not known, every task started from the true state, so those slices are final. The
-others run again with the new reports. Each pass finishes at least one slice; on logs, two or three
-passes finish all of them.
+reports those that shaped something.
 
-Input rows have the group keys, which must include ``n_tokens`` and hold no nulls, plus:
-
-- ``seq``: the position in the fold, unique within the group;
-- ``text``: tokens joined by single spaces;
-- any of ``_DEFAULTS``: ``route`` (keys joined by spaces), the threshold ``st``, the weights
-  ``line_count`` and ``row_count``, and ``labelled``, which asks for the row's cluster.
+Up to and including the first slice that reports a *surprise*, a shaping row that was not known,
+every task started from the true state, so those slices are final. The others run again with the
+new reports. Each pass finishes at least one slice; on logs, one to three finish all of them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstencil.folding.rules import Cluster, LineRule, MergeRule
+from logstencil.folding.single_pass import NewRule, clusters_of, fold_once
 from logstencil.folding.slices import FIRST_SLICE, Slicing, cut_into_slices
-from logstencil.folding.sorted_groups import map_sorted_groups
 from logstencil.runtime.scratch import materialize
 from logstencil.runtime.sizing import core_count, reads_small_input
 
-NewRule = Callable[[], LineRule | MergeRule]
-
 # A slice is one task's fair share of all tokens, within these bounds.
-MIN_SLICE_TOKENS = 500_000
+MIN_SLICE_TOKENS = 1_000_000
 MAX_SLICE_TOKENS = 100_000_000
-# Slices per group in a pass. Early passes are narrow because most shaping rows come early.
+_SLICES_PER_CORE = 4
+# A group's slices per pass. Early passes are narrow because most shaping rows come early.
 FIRST_WAVE = 64
 WIDEST_WAVE = 4096
 
-_DEFAULTS = {
-    "route": "''",
-    "st": "0D",
-    "line_count": "1L",
-    "row_count": "1L",
-    "labelled": "false",
-    "seeded": "false",
-    "digits": "0",
-    "drift": "0L",
-}
-_STATE = ("text", "route", "st", "digits", "drift")
-_OUTCOME = """rule INT, first_seq BIGINT, seq BIGINT, text STRING, route STRING, st DOUBLE,
-    shaping BOOLEAN, labelled BOOLEAN,
-    seeded BOOLEAN, line_count BIGINT, row_count BIGINT, digits INT, drift BIGINT"""
-_NO_CLUSTER = (None,) * 5
-
 
 class Folded(NamedTuple):
     """The result of a fold. Both frames carry the group keys and ``rule``, the rule's index.
@@ -70,162 +45,97 @@ class Folded(NamedTuple):
     labels: DataFrame
 
 
-def _fold_rows(new_rules: Sequence[NewRule], rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Fold one slice under every rule; yield its shaping and labelled rows, then its clusters."""
-    # Until the next shaping row, a text that was seen before goes where it went then.
-    folds = [(index, new_rule(), {}) for index, new_rule in enumerate(new_rules)]
-    for seq, text, route, st, line_count, row_count, labelled, seeded, digits, drift in rows:
-        tokens = None
-        for index, rule, recent in folds:
-            cluster, shaping = recent.get((text, st)), False
-            if seeded:
-                cluster = Cluster(seq, text.split(" "), st, tuple(route.split()))
-                cluster.seeded, cluster.digits, cluster.drift = True, digits, drift
-                rule.admit(cluster)
-            elif cluster is None:
-                tokens = tokens or text.split(" ")
-                cluster, shaping = rule.place(seq, tokens, route.split(), st)
-                if shaping or len(recent) * len(tokens) > MIN_SLICE_TOKENS:
-                    recent.clear()
-                else:
-                    recent[text, st] = cluster
-            cluster.line_count += line_count
-            cluster.row_count += row_count
-            if row_count and not seeded:
-                cluster.last_seq = seq
-                if shaping or labelled:
-                    report = (index, cluster.first_seq, seq, text, route, st, shaping, labelled)
-                    yield report + _NO_CLUSTER
-    for index, rule, _ in folds:
-        for c in rule.clusters():
-            if c.row_count:
-                state = (index, c.first_seq, c.last_seq, c.text, " ".join(c.route), c.st)
-                yield (*state, False, False, c.seeded, c.line_count, c.row_count, c.digits, c.drift)
-
-
-def _complete(rows: DataFrame, keys: Sequence[str], **fixed: str) -> DataFrame:
-    """Bring rows into the column order of ``_fold_rows``, with defaults for what they lack."""
-    given = set(rows.columns)
-    optional = [
-        f"{fixed.get(name, name if name in given else default)} AS {name}"
-        for name, default in _DEFAULTS.items()
-    ]
-    return rows.selectExpr(*(f"`{key}`" for key in keys), "seq", "text", *optional)
-
-
-def _clusters(outcome: DataFrame) -> DataFrame:
-    clusters = outcome.where("row_count IS NOT NULL").drop("shaping", "labelled")
-    return clusters.withColumnRenamed("seq", "last_seq")
-
-
-def _labels(outcome: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return outcome.where("labelled").select(*keys, "rule", "seq", "text", "first_seq")
-
-
-def _run(
-    parts: Sequence[DataFrame],
-    keys: Sequence[str],
-    new_rules: Sequence[NewRule],
-    partitions: int | None,
-    order: Sequence[Column | str] = ("seq",),
-) -> DataFrame:
-    rows = reduce(DataFrame.union, parts)
-    fold = partial(_fold_rows, new_rules)
-    return map_sorted_groups(rows, keys, [F.desc("seeded"), *order], fold, _OUTCOME, partitions)
-
-
-def fold_bounded_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], new_rule: NewRule
-) -> DataFrame:
-    """Fold groups that the caller has already made small, in any order; returns the clusters."""
-    return _clusters(_run([_complete(rows, keys)], keys, [new_rule], None, order))
-
-
 def fold_in_order(
-    rows: DataFrame,
-    keys: Sequence[str],
-    new_rules: Sequence[NewRule],
-    seeds: DataFrame | None = None,
+    rows: DataFrame, keys: list[str], new_rules: Sequence[NewRule], seeds: DataFrame | None = None
 ) -> Folded:
-    """Fold groups of any size in ``seq`` order, once under each rule.
+    """Fold each group in the order of its unique ``seq``, once under each rule.
 
-    ``seeds`` are clusters to start from, shaped like ``Folded.clusters`` and older than all rows.
+    ``rows`` are as :mod:`~logstencil.folding.single_pass` describes. The ``keys`` must include
+    ``n_tokens`` and hold no nulls. ``seeds`` are clusters to start from, older than all rows.
     """
-    spark = rows.sparkSession
-    start = [] if seeds is None else [seeds.withColumnRenamed("first_seq", "seq")]
-    start = [_complete(clusters, keys, seeded="true") for clusters in start]
-    partitions = core_count(spark)
+    start = []
+    if seeds is not None:
+        start.append(seeds.withColumns({"seq": F.col("first_seq"), "seeded": F.lit(True)}))
+    partitions = core_count(rows.sparkSession)
     if not reads_small_input(rows):
         rows = materialize(rows)
-        total = rows.agg(F.sum("n_tokens")).first()[0] or 0
-        if total > MIN_SLICE_TOKENS:
-            partitions = max(4 * partitions, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            target = min(max(total // partitions, MIN_SLICE_TOKENS), MAX_SLICE_TOKENS)
-            partitions = max(total // target, core_count(spark))
-            slicing = cut_into_slices(rows, keys, F.expr("greatest(n_tokens, 1)"), target)
-            if not slicing.later_slices.isEmpty():
-                return _fold_slices(slicing, keys, new_rules, start, partitions)
-    outcome = _run([_complete(rows, keys), *start], keys, new_rules, partitions)
+        slicing = _slice(rows, keys)
+        partitions = max(partitions, slicing.loads)
+        if slicing.later_slices is not None:
+            outcome = _fold_slices(slicing, keys, new_rules, start, partitions)
+            return Folded(_add_up_slices(clusters_of(outcome), keys), _labels(outcome, keys))
+    outcome = fold_once([rows, *start], keys, new_rules, partitions=partitions)
     if "labelled" in rows.columns:
         outcome = materialize(outcome)
-    return Folded(_clusters(outcome), _labels(outcome, keys))
+    return Folded(clusters_of(outcome), _labels(outcome, keys))
+
+
+def _slice(rows: DataFrame, keys: list[str]) -> Slicing:
+    tasks = _SLICES_PER_CORE * core_count(rows.sparkSession)
+
+    def fair_share(total: int) -> int:
+        return min(max(total // tasks, MIN_SLICE_TOKENS), MAX_SLICE_TOKENS)
+
+    return cut_into_slices(rows, keys, F.expr("greatest(n_tokens, 1)"), fair_share)
 
 
 def _fold_slices(
     slicing: Slicing,
-    keys: Sequence[str],
+    keys: list[str],
     new_rules: Sequence[NewRule],
     start: Sequence[DataFrame],
     partitions: int,
-) -> Folded:
-    keys, slice_keys = list(keys), [*keys, "slice"]
+) -> DataFrame:
+    """The outcomes of all slices, each from a pass in which it started from the true state."""
+    slice_keys = [*keys, "slice"]
+    uncounted = {"line_count": F.lit(0), "row_count": F.lit(0)}
 
     def fold(*parts: DataFrame) -> DataFrame:
-        completed = [_complete(part, slice_keys) for part in parts]
-        return materialize(_run(completed, slice_keys, new_rules, partitions))
+        return materialize(fold_once(parts, slice_keys, new_rules, partitions=partitions))
 
-    def replays(outcome: DataFrame) -> DataFrame:
-        shaping = outcome.where("shaping").select(*keys, "seq", "text", "route", "st")
-        return shaping.distinct()
+    def shaping_rows(outcome: DataFrame) -> DataFrame:
+        reported = outcome.where("shaping").select(*keys, "seq", "text", "route", "st")
+        return reported.distinct() if len(new_rules) > 1 else reported
 
-    first_slice = F.lit(FIRST_SLICE)
     final = fold(
-        slicing.rows.where(F.col("slice") == first_slice),
-        *(seeds.withColumn("slice", first_slice) for seeds in start),
+        slicing.rows.where(F.col("slice") == FIRST_SLICE),
+        *(seeds.withColumn("slice", F.lit(FIRST_SLICE)) for seeds in start),
     )
-    known, open_slices, width = replays(final), slicing.later_slices, FIRST_WAVE
-    while not open_slices.isEmpty():
-        turn = F.row_number().over(Window.partitionBy(*keys).orderBy("slice"))
-        wave = open_slices.withColumn("turn", turn).where(F.col("turn") <= width).drop("turn")
-        history = [
-            _complete(part, keys, line_count="0L", row_count="0L")
-            .join(wave, keys)
-            .where("seeded OR seq < slice")
-            for part in (known, *start)
-        ]
-        outcome = fold(slicing.rows.join(wave, slice_keys, "semi"), *history)
+    known, queue, width = shaping_rows(final), _queue(slicing.later_slices, keys), FIRST_WAVE
+    while not queue.isEmpty():
+        wave = queue.where(F.col("turn") <= width).drop("turn")
+        history = [known.join(wave, keys).where("seq < slice"), *(seeds.join(wave, keys) for seeds in start)]
+        outcome = fold(
+            slicing.rows.join(wave, slice_keys, "semi"),
+            *(part.withColumns(uncounted) for part in history),
+        )
         surprises = outcome.where("shaping").join(known, [*keys, "seq"], "anti")
-        open_slices = materialize(_still_open(open_slices, wave, surprises, keys))
-        known = replays(final.unionByName(outcome))
-        final = final.unionByName(outcome.join(open_slices, slice_keys, "anti"))
+        queue = _queue(_still_open(queue, width, surprises, keys), keys)
+        known = shaping_rows(final.unionByName(outcome))
+        final = final.unionByName(outcome.join(queue, slice_keys, "anti"))
         width = min(width * FIRST_WAVE, WIDEST_WAVE)
-    return Folded(_add_up_slices(_clusters(final), keys), _labels(final, keys))
+    return final
 
 
-def _still_open(
-    open_slices: DataFrame, wave: DataFrame, surprises: DataFrame, keys: list[str]
-) -> DataFrame:
-    """The slices after a group's first surprise or, if it had none, after its wave."""
-    wave_ends = wave.groupBy(*keys).agg(F.max("slice").alias("slice"))
-    stops = wave_ends.unionByName(surprises.select(*keys, "slice"))
-    frontier = stops.groupBy(*keys).agg(F.min("slice").alias("frontier"))
-    return open_slices.join(frontier, keys).where("slice > frontier").drop("frontier")
+def _queue(slices: DataFrame, keys: list[str]) -> DataFrame:
+    turn = F.row_number().over(Window.partitionBy(*keys).orderBy("slice"))
+    return materialize(slices.select(*keys, "slice", turn.alias("turn")))
+
+
+def _still_open(queue: DataFrame, width: int, surprises: DataFrame, keys: list[str]) -> DataFrame:
+    """The slices that lay beyond the wave or after their group's first surprise."""
+    first_surprises = surprises.groupBy(*keys).agg(F.min("slice").alias("first_surprise"))
+    return queue.join(first_surprises, keys, "left").where(f"turn > {width} OR slice > first_surprise")
 
 
-def _add_up_slices(clusters: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _add_up_slices(clusters: DataFrame, keys: list[str]) -> DataFrame:
     return clusters.groupBy(*keys, "rule", "seeded", "first_seq").agg(
-        *(F.max_by(name, "slice").alias(name) for name in _STATE),
+        *(F.max_by(name, "slice").alias(name) for name in ("text", "route", "st", "digits", "drift")),
         F.max("last_seq").alias("last_seq"),
         F.sum("line_count").alias("line_count"),
         F.sum("row_count").alias("row_count"),
     )
+
+
+def _labels(outcome: DataFrame, keys: list[str]) -> DataFrame:
+    return outcome.where("labelled").select(*keys, "rule", "seq", "text", "first_seq")

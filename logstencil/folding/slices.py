@@ -1,6 +1,6 @@
 """Cutting crowded groups into consecutive ranges of ``seq``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,34 +13,51 @@ _SLACK = 3
 
 
 class Slicing(NamedTuple):
-    """Sliced rows, and the keys and ``slice`` of every slice that is not its group's first."""
+    """The result of :func:`cut_into_slices`.
+
+    Attributes:
+        rows: The rows with ``slice``, the lower bound of the ``seq`` range that each falls into.
+        later_slices: The keys and ``slice`` of all but each group's first; None if none was cut.
+        loads: The total weight as a multiple of the target.
+    """
 
     rows: DataFrame
-    later_slices: DataFrame
+    later_slices: DataFrame | None
+    loads: int
 
 
-def cut_into_slices(rows: DataFrame, keys: Sequence[str], weight: Column, target: int) -> Slicing:
-    """Add ``slice``, the lower bound of the ``seq`` range that a row falls into.
+def cut_into_slices(
+    rows: DataFrame, keys: Sequence[str], weight: Column, target_for: Callable[[int], int]
+) -> Slicing:
+    """Cut groups into slices of about the weight that ``target_for`` gives for the total weight.
 
-    No slice of several rows weighs more than three times ``target``. A crowded range is cut
+    No slice of several rows weighs more than three times that target. A crowded range is cut
     evenly, and pieces that stay crowded because ``seq`` is uneven are cut again. The rows are
     never shuffled, but each cut scans their keys, so they should be stored.
     """
     slice_keys = [*keys, "slice"]
-    is_crowded = F.expr(f"weight > {_SLACK * target} AND low < high")
-    is_later = F.col("slice") != FIRST_SLICE
-    sliced = rows.withColumn("slice", F.lit(FIRST_SLICE))
-    while True:
-        extents = sliced.groupBy(*slice_keys).agg(
+
+    def measure(sliced: DataFrame) -> DataFrame:
+        return sliced.groupBy(*slice_keys).agg(
             F.min("seq").alias("low"), F.max("seq").alias("high"), F.sum(weight).alias("weight")
         )
-        census = materialize(extents.where(is_crowded | is_later))
-        crowded = census.where(is_crowded).withColumn("pieces", F.expr(f"weight div {target}"))
-        if crowded.isEmpty():
-            return Slicing(sliced, census.select(*slice_keys))
-        cuts = crowded.selectExpr(
+
+    rows = rows.withColumn("slice", F.lit(FIRST_SLICE))
+    census = materialize(measure(rows))
+    total, heaviest = census.selectExpr("nvl(sum(weight), 0)", "nvl(max(weight), 0)").first()
+    target = target_for(total)
+    if heaviest <= _SLACK * target:
+        return Slicing(rows, None, total // target)
+
+    is_crowded = F.expr(f"weight > {_SLACK * target} AND low < high")
+    piece = F.expr("if(seq - pmod(seq, width) > low, seq - pmod(seq, width), slice)")
+    while not (crowded := census.where(is_crowded)).isEmpty():
+        cuts = crowded.withColumn("pieces", F.expr(f"weight div {target}")).selectExpr(
             *slice_keys, "low", "greatest(1, high div pieces - low div pieces) AS width"
         )
-        piece = F.expr("if(seq - pmod(seq, width) > low, seq - pmod(seq, width), slice)")
-        sliced = sliced.join(cuts, slice_keys, "left").withColumn("slice", piece)
-        sliced = sliced.drop("low", "width")
+        recut = rows.join(cuts, slice_keys, "left").withColumn("slice", piece)
+        pieces = measure(recut.where("width IS NOT NULL"))
+        census = materialize(census.where(~is_crowded).union(pieces))
+        rows = recut.drop("low", "width")
+    later_slices = census.where(F.col("slice") != FIRST_SLICE).select(*slice_keys)
+    return Slicing(rows, later_slices, total // target)

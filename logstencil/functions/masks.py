@@ -93,11 +93,14 @@ def match_counts(text: Column, rules: Sequence[MaskRule]) -> Column:
     def take_turn(state: Column, turn: Column) -> Column:
         seen = state["text"]
         counts = (F.regexp_count(seen, F.lit(jvm_regex(rule.pattern))) for rule in rules)
-        count = F.elt(turn, *(count.cast("string") for count in counts)).cast("int")
-        return F.struct(
-            _replace_at_turn(seen, turn, rules).alias("text"),
-            F.array_append(state["counts"], count).alias("counts"),
-        )
+        matches = F.elt(turn, *(count.cast("string") for count in counts)).cast("int")
+
+        def advance(count: Column) -> Column:
+            masked = F.when(count == 0, seen).otherwise(_replace_at_turn(seen, turn, rules))
+            return F.struct(masked.alias("text"), F.array_append(state["counts"], count).alias("counts"))
+
+        # Passing the count through a one-element array computes it once for both of its uses.
+        return F.transform(F.array(matches), advance)[0]
 
     start = F.struct(text, F.array()).cast("STRUCT<text STRING, counts ARRAY<INT>>")
     return F.aggregate(_turns(rules), start, take_turn)["counts"]

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logstencil.runtime.files import unused
 from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.sinks.exports import publish_report
 from logstencil.sources.csv_logs import CSV_FIELDS
@@ -30,6 +31,7 @@ def audit_files(
     The counts are returned and written to ``<output_folder>/audit``. Short records cannot be mined
     and go to ``<output_folder>/quarantine`` as JSON lines of ``file_path`` and ``fields``.
     """
+    quarantine = unused(spark, f"{output_folder}/quarantine")
     present = f"slice(array({', '.join(CSV_FIELDS)}), 1, field_count)"
     with scratch_scope():
         findings = materialize(
@@ -39,7 +41,6 @@ def audit_files(
                 *(f"NOT is_header AND {test} AS {name}" for name, test in _FINDINGS.items()),
             )
         )
-        unusable = findings.where("short_records").select("file_path", "fields")
-        unusable.write.mode("overwrite").json(f"{output_folder}/quarantine")
+        findings.where("short_records").select("file_path", "fields").write.json(quarantine)
         counts = findings.groupBy("file_path").agg(*(F.count_if(name).alias(name) for name in _FINDINGS))
         return publish_report(counts, f"{output_folder}/audit")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from logstencil.operators.lines import tokenized_templates, with_tokens
 from logstencil.operators.merging import merge_in_order, usable_exports
-from logstencil.runtime.files import escape_glob
 from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.sinks.upsert_table import UpsertTable
 
@@ -17,19 +16,22 @@ _GROUP = ["log_type", "n_tokens"]
 class CatalogStore:
     """Catalog entries with stable ids, and a ledger of the export rows that they already hold.
 
-    Each update is one new version of the entries. Its ledger is written first and only counts once
-    that version is finished, so a stopped update leaves the catalog as it was.
+    Both live in one table, the ledger under the origin ``ledger``. An update is a single new
+    version of it, so a stopped update leaves the catalog as it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder = spark, folder
-        self._table = UpsertTable(spark, f"{folder}/entries", _ENTRY, ["origin", "origin_id"])
+        self._table = UpsertTable(spark, folder, _ENTRY, ["origin", "origin_id"])
 
     def initialize(self, catalog: DataFrame) -> None:
-        """Store a copy of ``catalog``, unless the store already has entries."""
+        """Store a copy of ``catalog``, unless the store already has one."""
         if not self._table.versions():
             copy = tokenized_templates(catalog).selectExpr(
-                "*", "'catalog' AS origin", "template_id AS origin_id", "0 AS since_version", "1L AS merged_rows"
+                "*",
+                "'catalog' AS origin",
+                "template_id AS origin_id",
+                "0 AS since_version",
+                "1L AS merged_rows",
             )
             self._table.upsert(copy, version=0)
 
@@ -37,33 +39,36 @@ class CatalogStore:
         """Merge in, by ``seq``, the export rows that have not been merged in before."""
         versions = self._table.versions()
         if not versions:
-            raise RuntimeError(f"no catalog has been initialized in {self._folder}")
-        version = versions[0] + 1
-        ledgers = [escape_glob(self._ledger(earlier)) for earlier in range(1, version)]
-        applied = self._spark.read.schema("seq BIGINT").parquet(*ledgers)
+            raise RuntimeError(f"no catalog has been initialized in {self._table.folder}")
+        version = versions[-1] + 1
+        applied = self._table.read().where("origin = 'ledger'").selectExpr("origin_id AS seq")
         with scratch_scope():
             fresh = materialize(usable_exports(exports).drop("tokens").join(applied, "seq", "anti"))
             if not fresh.isEmpty():
-                fresh.select("seq").write.mode("overwrite").parquet(self._ledger(version))
-                self._table.upsert(self._changes(fresh, version), version)
+                ledger = fresh.selectExpr("'ledger' AS origin", "seq AS origin_id")
+                changes = self._changed_entries(fresh, version)
+                self._table.upsert(changes.unionByName(ledger, allowMissingColumns=True), version)
 
     def entries(self) -> DataFrame:
         """All entries, with ``action`` saying how each differs from the initial catalog."""
         action = """CASE WHEN origin = 'shard' THEN 'inserted' WHEN merged_rows > 1 THEN 'updated'
                          ELSE 'unchanged' END AS action"""
-        return self._table.read().selectExpr("origin", "origin_id", "log_type", "template", "line_count", action)
+        return self._stored().selectExpr("*", action).drop("since_version", "merged_rows")
 
-    def _ledger(self, version: int) -> str:
-        return f"{self._folder}/applied/{version}"
+    def _stored(self) -> DataFrame:
+        return self._table.read().where("origin != 'ledger'")
 
-    def _changes(self, fresh: DataFrame, version: int) -> DataFrame:
+    def _changed_entries(self, fresh: DataFrame, version: int) -> DataFrame:
         # Catalog ids and export positions may coincide, so the merge knows entries by their age.
         age = F.row_number().over(Window.partitionBy(*_GROUP).orderBy("since_version", "origin_id"))
-        stored = with_tokens(self._table.read(version), "template").withColumn("first_seq", age.cast("long"))
-        identities = stored.selectExpr(*_GROUP, "first_seq", "true AS seeded", "origin", "origin_id", "since_version")
-        changed = merge_in_order(fresh, resume_from=stored).where("last_seq IS NOT NULL")
+        stored = with_tokens(self._stored(), "template").withColumn("first_seq", age.cast("long"))
+        identities = stored.selectExpr(
+            *_GROUP, "first_seq", "true AS seeded", "origin", "origin_id", "since_version"
+        )
         return (
-            changed.join(identities, [*_GROUP, "first_seq", "seeded"], "left")
+            merge_in_order(fresh, resume_from=stored)
+            .where("last_seq IS NOT NULL")
+            .join(identities, [*_GROUP, "first_seq", "seeded"], "left")
             .fillna({"origin": "shard", "since_version": version})
             .withColumn("origin_id", F.coalesce("origin_id", "first_seq"))
         )

@@ -12,6 +12,7 @@ from logstencil.operators.access import access_table, count_patterns
 from logstencil.operators.clustering import cluster_lines
 from logstencil.operators.lines import to_lines, typed_messages
 from logstencil.operators.template_metrics import most_frequent, top_coverage
+from logstencil.runtime.files import unused
 from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.settings import MiningSettings
 from logstencil.sinks.exports import publish_report
@@ -22,8 +23,6 @@ from logstencil.sources.positions import number_across_files
 REPORT_SETTINGS = MiningSettings(depth=4, threshold=0.4)
 LISTED_ENTRIES = 20
 COVERING_ENTRIES = 5
-# Each log type's output folder and the heading of its text column.
-_LISTS = {ENVOY: ("envoy_patterns", "pattern"), SERVICE: ("service_templates", "template")}
 
 
 class GatewayReport(NamedTuple):
@@ -44,12 +43,10 @@ class GatewayReport(NamedTuple):
     missing_files: list[str]
 
 
-def _both(lists: dict[str, DataFrame]) -> DataFrame:
-    gateway, service = (
-        lists[log_type].selectExpr(f"'{log_type}' AS log_type", f"{text} AS template", "line_count")
-        for log_type, (_, text) in _LISTS.items()
-    )
-    return gateway.union(service)
+def _publish_list(counts: DataFrame, folder: str, text: str, log_type: str) -> DataFrame:
+    write_ranked_list(counts, folder, text, header=True)
+    written = read_ranked_list(counts.sparkSession, folder, text)
+    return written.selectExpr(f"'{log_type}' AS log_type", f"{text} AS template", "line_count")
 
 
 def _record_counts(scanned: DataFrame, messages: DataFrame) -> DataFrame:
@@ -65,25 +62,26 @@ def report_on_files(
     paths: Iterable[str],
     output_folder: str,
     settings: MiningSettings = REPORT_SETTINGS,
+    with_status: bool = True,
 ) -> GatewayReport:
     """Count gateway call patterns and mine service templates, keeping multi-line messages whole.
 
     Service lines are clustered as one sequence, files in the order of their paths. Both ranked
-    lists and the summary tables are written below ``output_folder``, replacing earlier ones.
+    lists and the summary tables are written below ``output_folder``. Without ``with_status``,
+    calls that differ only in their HTTP status share a pattern.
     """
+    pattern_list = unused(spark, f"{output_folder}/envoy_patterns")
+    template_list = unused(spark, f"{output_folder}/service_templates")
     listed = check_files(spark, paths)
     with scratch_scope():
         scanned = materialize(scan_csv_files(spark, listed))
         messages = typed_messages(complete_records(scanned), type_by_substring)
         service = number_across_files(messages.where(F.col("log_type") == SERVICE))
-        lists = {
-            ENVOY: count_patterns(access_table(messages)),
-            SERVICE: materialize(cluster_lines(to_lines(service, TERMINAL_MASKS), settings)),
-        }
-        for log_type, (name, text) in _LISTS.items():
-            write_ranked_list(lists[log_type], f"{output_folder}/{name}", text, header=True)
-            lists[log_type] = read_ranked_list(spark, f"{output_folder}/{name}", text)
-        entries = _both(lists)
+        patterns = count_patterns(access_table(messages), with_status)
+        templates = materialize(cluster_lines(to_lines(service, TERMINAL_MASKS), settings))
+        entries = _publish_list(patterns, pattern_list, "pattern", ENVOY).union(
+            _publish_list(templates, template_list, "template", SERVICE)
+        )
         top = most_frequent(entries, LISTED_ENTRIES).select("log_type", "rank", "line_count", "template")
         return GatewayReport(
             entries,

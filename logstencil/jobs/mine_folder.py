@@ -50,11 +50,11 @@ def mine_folder(
         lines = folder_lines(spark, input_folder, limit)
         mined = materialize(mine_lines(lines, min(expected_lines, limit or expected_lines), settings))
         templates = mined.where("template != ''")
-        write_ranked_list(templates, lists, per=["log_type"])
+        write_ranked_list(templates, lists, per=["log_type"], mode="overwrite")
         summary = summarize_mining(mined.selectExpr("*", "0 AS setting"), [settings])
         top = most_frequent(templates, TOP_TEMPLATES).select("log_type", "rank", "line_count", "template")
         return MinedFolder(
             read_ranked_list(spark, lists, per=["log_type"]),
-            publish_report(summary, f"{output_folder}/summary"),
-            publish_report(top, f"{output_folder}/top_templates"),
+            publish_report(summary, f"{output_folder}/summary", mode="overwrite"),
+            publish_report(top, f"{output_folder}/top_templates", mode="overwrite"),
         )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logstencil.functions.masks import GENERIC_MASKS
 from logstencil.operators.clustering import cluster_lines
 from logstencil.operators.lines import to_lines
+from logstencil.runtime.files import unused
 from logstencil.runtime.scratch import scratch_scope
 from logstencil.settings import MiningSettings
 from logstencil.sinks.exports import read_template_records, write_template_records
@@ -24,7 +25,7 @@ def mine_text_folder(
     ``<output_folder>/clusters`` gets, and the function returns, one record of ``file_path,
     template, line_count, st`` per cluster.
     """
-    records = f"{output_folder}/clusters"
+    records = unused(spark, f"{output_folder}/clusters")
     with scratch_scope():
         lines = to_lines(read_text_folder(spark, input_folder), GENERIC_MASKS)
         write_template_records(cluster_lines(lines, settings, by=["file_path"]), records, "file_path")

@@ -8,6 +8,7 @@ from logstencil.jobs.mine_folder import folder_lines
 from logstencil.operators.clustering import cluster_under_each
 from logstencil.operators.merging import merge_in_order
 from logstencil.operators.template_metrics import summarize_mining
+from logstencil.runtime.files import unused
 from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.settings import DEFAULT_SETTINGS, TRIAL_DEPTHS, TRIAL_THRESHOLDS, settings_grid
 from logstencil.sinks.exports import publish_report
@@ -30,10 +31,11 @@ def sweep_folder(
     and setting.
     """
     grid = settings_grid(depths, thresholds, max_children)
+    table = unused(spark, f"{output_folder}/sweep")
     with scratch_scope():
         lines = folder_lines(spark, input_folder, limit)
         per_file = cluster_under_each(lines, grid, by=["log_type", "file_path"]).clusters
         in_order = number_across_files(materialize(per_file), "first_seq")
         merged = merge_in_order(in_order, "first_seq", by=["log_type", "setting"])
         summary = summarize_mining(merged, grid).drop("total_lines", "mined_lines")
-        return publish_report(summary, f"{output_folder}/sweep")
+        return publish_report(summary, table)

@@ -62,19 +62,25 @@ def similar_pairs(lines: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
-def _words(tokens: str) -> Column:
-    return F.array_distinct(F.array_remove(tokens, WILDCARD))
+def _as_sets(rows: DataFrame) -> DataFrame:
+    sets = rows.withColumn("tokens", F.array_distinct(F.array_remove("tokens", WILDCARD)))
+    return sets.withColumn("n_tokens", F.size("tokens"))
 
 
 def overlapping_pairs(lines: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
     """Pair lines with templates of any length whose token sets overlap by ``threshold`` or more.
 
-    Wildcards are ignored. Adds ``template_id`` and ``similarity``, the Jaccard index.
+    Adds ``template_id`` and ``similarity``, the Jaccard index. A line's ``tokens`` come back as
+    the set that was compared, which leaves out repeats and wildcards.
     """
     if threshold <= 0:
         raise ValueError(f"threshold must be above 0, got {threshold}")
-    sized = templates.withColumns({"st": F.lit(threshold), "size": F.size(_words("tokens"))})
-    each_word = F.explode(_words("tokens")).alias("token")
-    candidates = _candidates(lines, each_word, _probes(sized.select("*", each_word), _WORD), sized)
-    scored = candidates.withColumn("similarity", jaccard(_words("tokens"), _words("pattern")))
+    sets = _as_sets(templates).withColumns({"st": F.lit(threshold), "size": F.col("n_tokens")})
+    each_word = F.explode("tokens").alias("token")
+    probes = _probes(sets.select("*", each_word), _WORD)
+    # Sets of very different sizes cannot overlap enough, and are cheap to rule out.
+    comparable = _candidates(_as_sets(lines), each_word, probes, sets).where(
+        "least(n_tokens, size(pattern)) / greatest(n_tokens, size(pattern)) >= cut"
+    )
+    scored = comparable.withColumn("similarity", jaccard(F.col("tokens"), F.col("pattern")))
     return scored.where("similarity >= cut").select(*lines.columns, "template_id", "similarity")

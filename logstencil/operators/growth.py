@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logstencil.folding.slices import cut_into_slices
 from logstencil.runtime.scratch import materialize
 
-LINES_PER_SLICE = 200_000
+LINES_PER_SLICE = 50_000
 
 
 def _tenths(lines: DataFrame) -> DataFrame:
@@ -15,7 +15,8 @@ def _tenths(lines: DataFrame) -> DataFrame:
     The lines are counted per range of ``seq``, and only ranges that hold a tenth are sorted.
     """
     keys = ["log_type", "slice"]
-    sliced = cut_into_slices(lines.select("log_type", "seq"), ["log_type"], F.lit(1), LINES_PER_SLICE)
+    positions = lines.select("log_type", "seq")
+    sliced = cut_into_slices(positions, ["log_type"], F.lit(1), lambda total: LINES_PER_SLICE)
     of_type = Window.partitionBy("log_type")
     ranges = sliced.rows.groupBy(*keys).count().withColumns(
         {

@@ -9,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from logstencil.folding.fold import fold_bounded_groups, fold_in_order
+from logstencil.folding.fold import fold_in_order
 from logstencil.folding.rules import MergeRule
+from logstencil.folding.single_pass import fold_bounded_groups
 from logstencil.operators.lines import tokenized_templates, with_tokens
 
 _AS_ENTRIES = {"text": "template", "row_count": "merged_rows"}

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstencil.folding.fold import fold_bounded_groups
 from logstencil.folding.rules import LineRule, MergeRule
+from logstencil.folding.single_pass import fold_bounded_groups
 from logstencil.operators.clustering import cluster_under_each
 from logstencil.operators.lines import with_tokens
 from logstencil.operators.merging import merge_in_order

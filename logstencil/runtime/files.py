@@ -42,11 +42,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def unused(spark: SparkSession, path: str) -> str:
+    """Return ``path`` if it is free. This lets a job fail before its work rather than after."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    return path
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must still be free."""
-    system, destination = _locate(spark, target)
-    if system.exists(destination):
-        raise FileExistsError(target)
+    system, destination = _locate(spark, unused(spark, target))
     system.mkdirs(destination.getParent())
     if not system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")

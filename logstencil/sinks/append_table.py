@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logstencil.runtime import files
+from logstencil.sinks.write_once import write_once
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table with one partition per batch. Appending a batch again replaces it."""
+    """A table with one partition per batch. Appending a batch again changes nothing."""
 
     spark: SparkSession
     folder: str
@@ -19,7 +20,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the table's columns of ``rows``."""
         columns = StructType.fromDDL(self.schema).names
-        rows.select(*columns).write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+        write_once(rows.select(*columns), self.folder, f"batch={batch_id}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches ahead of ``before``."""

@@ -19,19 +19,21 @@ def write_ranked_list(
     text: str = "template",
     header: bool = False,
     per: Sequence[str] = (),
+    mode: str = "errorifexists",
 ) -> None:
-    """Write ``line_count`` and the column ``text``, replacing an earlier list in ``folder``.
+    """Write ``line_count`` and the column ``text`` to ``folder`` in Spark's save ``mode``.
 
     With ``per``, each group that has rows gets its own list in a ``column=value`` subfolder.
     Sorting reads ``counts`` twice, so it should be cheap or stored.
     """
-    unbroken = rf"if(contains({text}, '\n'), raise_error('cannot list a text with a line feed'), {text})"
+    refusal = "raise_error('cannot list a text with a line feed')"
+    unbroken = rf"if(contains({text}, '\n'), {refusal}, {text})"
     rows = counts.selectExpr(*per, "line_count", rf"concat(line_count, '\t', {unbroken}) AS value")
     if header:
         lists = counts.select(*per).distinct() if per else counts.sparkSession.range(0, 1, 1, 1)
         rows = rows.union(lists.selectExpr(*per, "NULL", rf"'count\t{text}'"))
     ranked = rows.orderBy(*per, F.desc_nulls_first("line_count"), "value").drop("line_count")
-    ranked.write.mode("overwrite").partitionBy(*per).text(folder)
+    ranked.write.mode(mode).partitionBy(*per).text(folder)
 
 
 def ranked_columns(text: str = "template") -> list[Column]:

@@ -25,15 +25,16 @@ def publish_snapshots(templates: DataFrame, folder: str) -> list[str]:
     either whole or absent, and an existing one is never touched.
     """
     spark = templates.sparkSession
-    name = F.concat(F.lit(_PREFIX), F.url_encode("log_type"), F.lit("_"), "run_ts")
+    snapshot = F.concat(F.lit(_PREFIX), F.url_encode("log_type"), F.lit("_"), "run_ts")
     taken = literal_frame(spark, [(name,) for name in _published(spark, folder)], "snapshot STRING")
-    fresh = templates.withColumn("snapshot", name).join(taken, "snapshot", "anti")
+    fresh = templates.withColumn("snapshot", snapshot).join(taken, "snapshot", "anti")
     with files.OwnFolder(spark, folder, "_draft") as draft:
-        write_ranked_list(sum_by_text(fresh, ["snapshot"]), draft, per=["snapshot"])
-        written = [part for part in files.children(spark, draft) if part.startswith("snapshot=")]
+        lists = f"{draft}/lists"
+        write_ranked_list(sum_by_text(fresh, ["snapshot"]), lists, per=["snapshot"])
+        written = [part for part in files.children(spark, lists) if part.startswith("snapshot=")]
         names = [unquote(part.removeprefix("snapshot=")) for part in written]
         for part, name in zip(written, names):
-            files.move(spark, f"{draft}/{part}", f"{folder}/{name}")
+            files.move(spark, f"{lists}/{part}", f"{folder}/{name}")
     return names
 
 

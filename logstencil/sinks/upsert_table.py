@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logstencil.runtime import files
+from logstencil.sinks.write_once import write_once
 
 _VERSION = "version="
 
@@ -16,9 +17,8 @@ _VERSION = "version="
 class UpsertTable:
     """A keyed table kept as numbered folders of changed rows, of which a key's latest counts.
 
-    A version exists once its write has finished, so a stopped write changes nothing, and writing
-    a version again replaces it. The first version in each span of ``compact_every`` numbers holds
-    the whole table: reads never go further back, and older folders may be archived.
+    A version is written once and never changed. The first in each span of ``compact_every``
+    numbers holds the whole table, so reads never go further back and older ones may be archived.
     """
 
     spark: SparkSession
@@ -28,20 +28,16 @@ class UpsertTable:
     compact_every: int = 20
 
     def versions(self, before: int | None = None) -> list[int]:
-        """The finished versions that make up the table, newest first."""
-        names = [name for name in files.children(self.spark, self.folder) if name.startswith(_VERSION)]
-        found = []
-        for version in sorted((int(name.removeprefix(_VERSION)) for name in names), reverse=True):
-            if found and self._starts_span(found[0], version):
-                break
-            visible = before is None or version < before
-            if visible and files.exists(self.spark, f"{self._path(version)}/_SUCCESS"):
-                found.append(version)
-        return found
+        """The versions that make up the table, now or ahead of ``before``, oldest first."""
+        names = files.children(self.spark, self.folder)
+        found = sorted(int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
+        visible = [version for version in found if before is None or version < before]
+        return [version for version in visible if self._same_span(version, visible[-1])]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before version ``before`` was written."""
-        paths = [files.escape_glob(self._path(version)) for version in self.versions(before)]
+        folder = files.escape_glob(self.folder)
+        paths = [f"{folder}/{_VERSION}{version}" for version in self.versions(before)]
         reader = self.spark.read.schema(f"{self.schema}, withdrawn BOOLEAN, version BIGINT")
         changes = (reader.option("basePath", self.folder) if paths else reader).parquet(*paths)
         return (self._latest(changes) if len(paths) > 1 else changes).select(*self._columns)
@@ -53,19 +49,16 @@ class UpsertTable:
         earlier = self.versions(version)
         if not earlier:
             changes = changes.where("NOT withdrawn")
-        elif self._starts_span(version, earlier[0]):
+        elif not self._same_span(version, earlier[-1]):
             changes = self._latest(changes.union(self.read(version).selectExpr("*", "false", "0")))
-        changes.drop("version").write.mode("overwrite").parquet(self._path(version))
+        write_once(changes.drop("version"), self.folder, f"{_VERSION}{version}")
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/{_VERSION}{version}"
-
-    def _starts_span(self, version: int, previous: int) -> bool:
-        return version // self.compact_every != previous // self.compact_every
+    def _same_span(self, version: int, other: int) -> bool:
+        return version // self.compact_every == other // self.compact_every
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

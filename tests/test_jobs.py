@@ -72,6 +72,13 @@ def test_a_rerun_replaces_the_lists(spark, tmp_path):
     assert not (output / "templates/log_type=envoy").exists()
 
 
+def test_other_jobs_leave_an_existing_output_alone(spark, tmp_path):
+    root = write_files(tmp_path, {"in/a.csv": SMALL_EXPORT, "out/sweep/notes.txt": "keep"})
+    with pytest.raises(FileExistsError):
+        sweep_folder(spark, f"{root}/in", f"{root}/out")
+    assert (tmp_path / "out/sweep/notes.txt").read_text() == "keep"
+
+
 def test_sweep_folder(spark, exports, tmp_path):
     root, texts = exports
     messages = brute_force.messages(brute_force.single_line_records(texts))
@@ -149,6 +156,7 @@ def test_scaling_trials_grow_to_the_whole_table(spark, sample):
         ("mine --adaptive", "", "summary", "opened by <*>"),
         ("sweep --depths 4 --thresholds 0.35 0.9", "", "sweep", "0.35"),
         ("report", "/a.csv", "envoy_patterns", "GET a/<*> → 404"),
+        ("report --no-status", "/a.csv", "service_templates", "GET a/<*>|"),
         ("mine-text", "", "clusters", "a.csv"),
         ("audit", "/a.csv", "quarantine", "short_records"),
         ("ingest", "", "lines", "service"),

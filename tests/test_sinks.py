@@ -69,10 +69,10 @@ def test_upserts_withdrawals_and_compaction(spark, tmp_path):
         expected |= {key: None if withdrawn else n for key, n, withdrawn in changes}
         expected = {key: n for key, n in expected.items() if n}
         assert_same_rows(table.read(), expected.items())
-    assert (table.versions(), table.versions(before=6)) == ([6], [5, 4])
+    assert (table.versions(), table.versions(before=6)) == ([6], [4, 5])
 
 
-def test_a_repeated_append_replaces_itself(spark, tmp_path):
+def test_a_repeated_append_changes_nothing(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "table"), "id BIGINT")
     assert table.read().count() == 0
     for batch_id in (0, 1, 1):

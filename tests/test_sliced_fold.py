@@ -98,7 +98,7 @@ def test_sliced_merge(spark, store, passes):
 def test_slices_are_bounded_and_consecutive_however_seq_is_spread(spark):
     seqs = [-(2**62), *range(-50, 300), *range(10**9, 10**9 + 9000, 30), *range(2**62, 2**62 + 99)]
     rows = literal_frame(spark, [("hot", seq) for seq in seqs] + [("cold", 1)], "kind STRING, seq BIGINT")
-    slicing = cut_into_slices(rows, ["kind"], F.lit(1), target=10)
+    slicing = cut_into_slices(rows, ["kind"], F.lit(1), lambda total: 10)
     slices = brute_force.grouped(sorted(tuples(slicing.rows.select("kind", "slice", "seq"))), lambda row: row[:2])
     assert max(map(len, slices.values())) <= 30
     assert [seq for part in slices.values() for kind, _, seq in part if kind == "hot"] == seqs

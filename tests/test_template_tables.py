@@ -3,14 +3,15 @@
 import random
 from itertools import combinations
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from logstencil.jobs.catalog_store import CatalogStore
 from logstencil.operators import graphs
 from logstencil.plans import catalog, exports, inputs
+from logstencil.runtime import files
 from logstencil.runtime.literals import literal_frame
-from logstencil.sinks.upsert_table import UpsertTable
 from tests.support import brute_force
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, tuples
@@ -104,15 +105,11 @@ def test_exports_may_reach_the_catalog_in_parts_and_survive_a_stop(spark, odd, t
         stored.absorb(rows)
     stored.initialize(inputs.catalog(spark, odd.path))
     stored.absorb(rows.where(f"seq < {odd.rows('shard_templates')[200].seq}"))
-    before, upsert = tuples(stored.entries()), UpsertTable.upsert
-
-    def stop_before_the_end(table, changes, version):
-        upsert(table, changes, version)
-        (tmp_path / "entries" / f"version={version}" / "_SUCCESS").unlink()
-        raise InterruptedError
-
+    before = tuples(stored.entries())
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpsertTable, "upsert", stop_before_the_end)
+        patch.setattr(files, "move", Mock(side_effect=InterruptedError))
+        # A killed process cleans nothing up, so its finished draft stays behind.
+        patch.setattr(files.OwnFolder, "__exit__", lambda *args: None)
         stored.absorb(rows)
     assert_same_rows(stored.entries(), before)
     stored.absorb(rows)
