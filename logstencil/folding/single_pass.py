@@ -103,7 +103,11 @@ def clusters_of(outcome: DataFrame) -> DataFrame:
 
 
 def fold_bounded_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], new_rule: NewRule
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    new_rule: NewRule,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The clusters of groups that the caller has already made small enough for one task each."""
-    return clusters_of(fold_once([rows], keys, [new_rule], order))
+    return clusters_of(fold_once([rows], keys, [new_rule], order, partitions))

@@ -13,10 +13,12 @@ from logstencil.operators.clustering import cluster_under_each
 from logstencil.operators.lines import with_tokens
 from logstencil.operators.merging import merge_in_order
 from logstencil.operators.routing import with_route
+from logstencil.runtime.sizing import core_count
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
 
-LINES_PER_SHARD = 250_000
+LINES_PER_SHARD = 100_000
 MERGE_FAN_IN = 64
+_SHARDS_PER_TASK = 64
 
 
 def mine_lines(
@@ -44,7 +46,8 @@ def mine_lines(
         "array_join(route, ' ') AS route",
         "count AS line_count",
     )
-    clusters = fold_bounded_groups(rows, keys, order, partial(LineRule, settings))
+    tasks = max(core_count(lines.sparkSession), shards // _SHARDS_PER_TASK)
+    clusters = fold_bounded_groups(rows, keys, order, partial(LineRule, settings), tasks)
     while True:
         shards = math.ceil(shards / MERGE_FAN_IN)
         rows = clusters.withColumns({"shard": F.col("shard") % shards, "seq": F.col("first_seq")})

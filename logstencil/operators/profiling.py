@@ -2,10 +2,11 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstencil.operators.ranking import first_per_group
+from logstencil.operators.salting import SALT, with_salt
 from logstencil.runtime.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error of about 0.8%.
@@ -28,20 +29,19 @@ def volume_rollup(messages: DataFrame) -> DataFrame:
 
 def estimate_distinct(lines: DataFrame) -> DataFrame:
     """Per log name, its lines and sketched counts of their distinct raw and masked texts."""
-
-    def distinct(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(column, _REGISTER_BITS))
-
-    hashed = lines.selectExpr("log_name", "xxhash64(value) AS raw", "xxhash64(masked_line) AS masked")
-    return hashed.groupBy("log_name").agg(
+    texts = {"distinct_raw": "value", "distinct_masked": "masked_line"}
+    sketches = with_salt(lines).groupBy("log_name", SALT).agg(
         F.count("*").alias("line_count"),
-        distinct("raw").alias("distinct_raw"),
-        distinct("masked").alias("distinct_masked"),
+        *(F.hll_sketch_agg(text, _REGISTER_BITS).alias(name) for name, text in texts.items()),
+    )
+    return sketches.groupBy("log_name").agg(
+        F.sum("line_count").alias("line_count"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in texts),
     )
 
 
 def flooding_lines(lines: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
-    """The masked lines that make up ``min_share`` of their log type, from a fixed-size sketch.
+    """The masked lines that make up ``min_share`` of their log type, from fixed-size sketches.
 
     ``estimated_count`` is off by at most half of ``error`` times the type's lines, so every line
     at ``min_share`` is reported and none below ``min_share - error``.
@@ -50,13 +50,16 @@ def flooding_lines(lines: DataFrame, min_share: float = 0.005, error: float = 0.
         raise ValueError("error must lie between 0 and min_share")
     # A frequent-items sketch that tracks m items is off by less than 3.5 / m of its input.
     tracked, reported = math.ceil(7 / error), math.ceil(1 / (min_share - error))
-    sketches = lines.groupBy("log_type").agg(
-        F.expr(f"approx_top_k(masked_line, {reported}, {tracked}) AS top"),
-        F.count("*").alias("total"),
+    sketches = with_salt(lines).groupBy("log_type", SALT).agg(
+        F.expr(f"approx_top_k_accumulate(masked_line, {tracked}) AS sketch"),
+        F.count("*").alias("lines"),
     )
-    frequent = sketches.select("*", F.inline("top")).where(
-        F.col("count") >= F.col("total") * (min_share - error / 2)
+    merged = sketches.groupBy("log_type").agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        (F.sum("lines") * (min_share - error / 2)).alias("cut"),
     )
+    top = merged.selectExpr("log_type", "cut", f"inline(approx_top_k_estimate(sketch, {reported}))")
+    frequent = top.where("count >= cut")
     return frequent.selectExpr("log_type", "item AS masked_line", "count AS estimated_count")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 256
+from logstencil.operators.salting import SALT, with_salt
 
 
 def first_per_group(
@@ -13,13 +13,12 @@ def first_per_group(
 ) -> DataFrame:
     """Keep the first ``count`` rows of each group and number them from 1 in ``rank``.
 
-    A salted heat comes first, so the task that ranks a group sees at most 256 times ``count``
-    rows, however large the group is.
+    The leaders of each salt are picked first, so the task that ranks a group sees a bounded number
+    of rows, however large the group is.
     """
 
     def leaders(frame: DataFrame, *group: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return leaders(leaders(salted, *keys, "_salt").drop("_salt"), *keys)
+    return leaders(leaders(with_salt(rows), *keys, SALT).drop(SALT), *keys)
