@@ -60,10 +60,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
 
 
 def _add_settings(command: argparse.ArgumentParser, defaults: MiningSettings) -> None:
-    command.add_argument("--depth", type=int, default=defaults.depth, help="depth of the routing tree")
-    command.add_argument("--children", type=int, default=defaults.max_children, help="children per node")
-    command.add_argument("--threshold", type=float, default=defaults.threshold, help="similarity to join")
-    command.add_argument("--adaptive", action="store_true", help="let each cluster set its threshold")
+    option = command.add_argument
+    option("--depth", type=int, default=defaults.depth, help="depth of the routing tree")
+    option("--children", type=int, default=defaults.max_children, help="children per tree node")
+    option("--threshold", type=float, default=defaults.threshold, help="similarity needed to join")
+    option("--adaptive", action="store_true", help="let each cluster set its own threshold")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -86,7 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     sweep.add_argument("--thresholds", type=float, nargs="+", default=TRIAL_THRESHOLDS)
     sweep.add_argument("--children", type=int, default=DEFAULT_SETTINGS.max_children)
     for command in (mine, sweep):
-        command.add_argument("--limit", type=int, default=0, help="records per log type; 0 means all")
+        command.add_argument(
+            "--limit", type=int, default=0, help="records per log type; 0 means all"
+        )
     report = add("report", _report, many_inputs=True)
     _add_settings(report, REPORT_SETTINGS)
     report.add_argument("--no-status", action="store_true", help="leave the status out of patterns")

@@ -104,7 +104,8 @@ def _fold_slices(
     known, queue, width = shaping_rows(final), _queue(slicing.later_slices, keys), FIRST_WAVE
     while not queue.isEmpty():
         wave = queue.where(F.col("turn") <= width).drop("turn")
-        history = [known.join(wave, keys).where("seq < slice"), *(seeds.join(wave, keys) for seeds in start)]
+        history = [seeds.join(wave, keys) for seeds in start]
+        history.append(known.join(wave, keys).where("seq < slice"))
         outcome = fold(
             slicing.rows.join(wave, slice_keys, "semi"),
             *(part.withColumns(uncounted) for part in history),
@@ -125,12 +126,14 @@ def _queue(slices: DataFrame, keys: list[str]) -> DataFrame:
 def _still_open(queue: DataFrame, width: int, surprises: DataFrame, keys: list[str]) -> DataFrame:
     """The slices that lay beyond the wave or after their group's first surprise."""
     first_surprises = surprises.groupBy(*keys).agg(F.min("slice").alias("first_surprise"))
-    return queue.join(first_surprises, keys, "left").where(f"turn > {width} OR slice > first_surprise")
+    judged = queue.join(first_surprises, keys, "left")
+    return judged.where(f"turn > {width} OR slice > first_surprise")
 
 
 def _add_up_slices(clusters: DataFrame, keys: list[str]) -> DataFrame:
+    state = ("text", "route", "st", "digits", "drift")
     return clusters.groupBy(*keys, "rule", "seeded", "first_seq").agg(
-        *(F.max_by(name, "slice").alias(name) for name in ("text", "route", "st", "digits", "drift")),
+        *(F.max_by(name, "slice").alias(name) for name in state),
         F.max("last_seq").alias("last_seq"),
         F.sum("line_count").alias("line_count"),
         F.sum("row_count").alias("row_count"),

@@ -42,7 +42,7 @@ class Cluster:
     def widen(self, tokens: list[str]) -> bool:
         """Give up the constants that ``tokens`` contradict, and tell whether there were any."""
         before = self.constants
-        self.pattern = [mine if mine == token else None for mine, token in zip(self.pattern, tokens)]
+        self.pattern = [own if own == token else None for own, token in zip(self.pattern, tokens)]
         self.constants = len(tokens) - self.pattern.count(None)
         return self.constants < before
 

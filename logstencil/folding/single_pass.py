@@ -68,7 +68,9 @@ def _fold_rows(new_rules: Sequence[NewRule], rows: Iterator[tuple]) -> Iterator[
                     report = (index, cluster.first_seq, seq, text, route, st, shaping, labelled)
                     yield report + _NOT_A_CLUSTER
     for index, rule, _ in folds:
-        yield from (_cluster_row(index, cluster) for cluster in rule.clusters() if cluster.row_count)
+        yield from (
+            _cluster_row(index, cluster) for cluster in rule.clusters() if cluster.row_count
+        )
 
 
 def _cluster_row(rule: int, cluster: Cluster) -> tuple:
@@ -84,11 +86,13 @@ def fold_once(
     order: Sequence[Column | str] = ("seq",),
     partitions: int | None = None,
 ) -> DataFrame:
-    """The outcome of folding the rows of all ``parts`` under each rule: seeds first, then by ``order``."""
+    """The outcome of folding all ``parts`` under each rule: seeds first, then by ``order``."""
 
     def complete(part: DataFrame) -> DataFrame:
         given = set(part.columns)
-        optional = [name if name in given else f"{value} AS {name}" for name, value in _DEFAULTS.items()]
+        optional = [
+            name if name in given else f"{value} AS {name}" for name, value in _DEFAULTS.items()
+        ]
         return part.selectExpr(*keys, "seq", "text", *optional)
 
     rows = reduce(DataFrame.union, map(complete, parts))

@@ -1,7 +1,7 @@
 """Running a Python generator over each group of a DataFrame, in order."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -35,8 +35,8 @@ def map_sorted_groups(
         return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (
-            pair for batch in batches for pair in zip(as_tuples(batch, keys), as_tuples(batch, values))
+        pairs = chain.from_iterable(
+            zip(as_tuples(batch, keys), as_tuples(batch, values)) for batch in batches
         )
         results = (
             key + result

@@ -88,7 +88,7 @@ def mask(text: Column, rules: Sequence[MaskRule]) -> Column:
 
 
 def match_counts(text: Column, rules: Sequence[MaskRule]) -> Column:
-    """For each of one or more ``rules``, its matches in what the rules before it left of ``text``."""
+    """For each of one or more ``rules``, its matches in what earlier ones left of ``text``."""
 
     def take_turn(state: Column, turn: Column) -> Column:
         seen = state["text"]
@@ -97,7 +97,8 @@ def match_counts(text: Column, rules: Sequence[MaskRule]) -> Column:
 
         def advance(count: Column) -> Column:
             masked = F.when(count == 0, seen).otherwise(_replace_at_turn(seen, turn, rules))
-            return F.struct(masked.alias("text"), F.array_append(state["counts"], count).alias("counts"))
+            so_far = F.array_append(state["counts"], count)
+            return F.struct(masked.alias("text"), so_far.alias("counts"))
 
         # Passing the count through a one-element array computes it once for both of its uses.
         return F.transform(F.array(matches), advance)[0]

@@ -42,5 +42,5 @@ def audit_files(
             )
         )
         findings.where("short_records").select("file_path", "fields").write.json(quarantine)
-        counts = findings.groupBy("file_path").agg(*(F.count_if(name).alias(name) for name in _FINDINGS))
-        return publish_report(counts, f"{output_folder}/audit")
+        counts = [F.count_if(name).alias(name) for name in _FINDINGS]
+        return publish_report(findings.groupBy("file_path").agg(*counts), f"{output_folder}/audit")

@@ -82,7 +82,7 @@ def report_on_files(
         entries = _publish_list(patterns, pattern_list, "pattern", ENVOY).union(
             _publish_list(templates, template_list, "template", SERVICE)
         )
-        top = most_frequent(entries, LISTED_ENTRIES).select("log_type", "rank", "line_count", "template")
+        top = most_frequent(entries, LISTED_ENTRIES)
         return GatewayReport(
             entries,
             publish_report(_record_counts(scanned, messages), f"{output_folder}/record_counts"),

@@ -45,14 +45,16 @@ def mine_folder(
     ``summary`` each type's messages, templates and compression, and ``top_templates`` its top five.
     """
     expected_lines = size_in_bytes(spark, input_folder) // _TYPICAL_RECORD_BYTES
+    if limit > 0:
+        expected_lines = min(expected_lines, limit)
     lists = f"{output_folder}/templates"
     with scratch_scope():
         lines = folder_lines(spark, input_folder, limit)
-        mined = materialize(mine_lines(lines, min(expected_lines, limit or expected_lines), settings))
+        mined = materialize(mine_lines(lines, expected_lines, settings))
         templates = mined.where("template != ''")
         write_ranked_list(templates, lists, per=["log_type"], mode="overwrite")
         summary = summarize_mining(mined.selectExpr("*", "0 AS setting"), [settings])
-        top = most_frequent(templates, TOP_TEMPLATES).select("log_type", "rank", "line_count", "template")
+        top = most_frequent(templates, TOP_TEMPLATES)
         return MinedFolder(
             read_ranked_list(spark, lists, per=["log_type"]),
             publish_report(summary, f"{output_folder}/summary", mode="overwrite"),

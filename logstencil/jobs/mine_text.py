@@ -28,5 +28,6 @@ def mine_text_folder(
     records = unused(spark, f"{output_folder}/clusters")
     with scratch_scope():
         lines = to_lines(read_text_folder(spark, input_folder), GENERIC_MASKS)
-        write_template_records(cluster_lines(lines, settings, by=["file_path"]), records, "file_path")
+        clusters = cluster_lines(lines, settings, by=["file_path"])
+        write_template_records(clusters, records, "file_path")
     return read_template_records(spark, records, "file_path")

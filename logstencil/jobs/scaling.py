@@ -15,7 +15,9 @@ _TRIAL = """experiment STRING, data_share DOUBLE, workers INT, line_count BIGINT
     num_templates BIGINT, seconds DOUBLE, lines_per_second DOUBLE, speed_up DOUBLE"""
 
 
-def _time_mining(records: DataFrame, size: int, share: float, workers: int) -> tuple[int, int, float]:
+def _time_mining(
+    records: DataFrame, size: int, share: float, workers: int
+) -> tuple[int, int, float]:
     started = time.perf_counter()
     lines = to_lines(typed_messages(records.sample(fraction=share, seed=0)))
     if workers < core_count(records.sparkSession):
@@ -49,5 +51,6 @@ def measure_scaling(records: DataFrame, shares: Sequence[float] = (0.25, 0.5, 1.
             line_count, _, seconds = timings[trial]
             rate = line_count / seconds
             first_rate = first_rate or rate
-            rows.append((experiment, *trial, *timings[trial], rate, rate / first_rate if rate else None))
+            speed_up = rate / first_rate if rate else None
+            rows.append((experiment, *trial, *timings[trial], rate, speed_up))
     return literal_frame(spark, rows, _TRIAL)

@@ -20,7 +20,9 @@ _WORDING = ["log_type", "wording"]
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """``seq, event_label`` of the records that were given exactly one distinct label."""
     given = labels.where("event_label IS NOT NULL").groupBy("seq")
-    extremes = given.agg(F.min("event_label").alias("event_label"), F.max("event_label").alias("other"))
+    extremes = given.agg(
+        F.min("event_label").alias("event_label"), F.max("event_label").alias("other")
+    )
     return extremes.where("event_label = other").drop("other")
 
 
@@ -52,7 +54,8 @@ def _fit(training: DataFrame) -> DataFrame:
         F.sum("lines").alias("pair_lines"),
     )
     weight = f"pow(lines / (pair_lines + {_DOUBT}D), {_EXCLUSIVENESS_POWER}) * lines / label_lines"
-    return favourites.join(sizes, label).selectExpr(*label, "pair", f"bigint(1e12 * {weight}) AS weight")
+    sized = favourites.join(sizes, label)
+    return sized.selectExpr(*label, "pair", f"bigint(1e12 * {weight}) AS weight")
 
 
 def extend_labels(lines: DataFrame, labels: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ def _nominees(word: Column) -> Column:
         return F.struct(pattern.alias("pattern"), replacement.alias("replacement"))
 
     digits = jvm_regex(r"\d+")
-    skeleton = rule(F.regexp_replace(word, digits, r"\\d+"), F.regexp_replace(word, digits, "<NUM>"))
+    skeleton = rule(
+        F.regexp_replace(word, digits, r"\\d+"), F.regexp_replace(word, digits, "<NUM>")
+    )
     as_ids = [
         F.when(
             word.rlike(f"^{alphabet}{{{_SHORTEST_ID},}}$"),
@@ -57,25 +59,35 @@ def propose_rules(slot_values: DataFrame, min_values: int = 10, per_type: int =
         F.min("word").alias("example"),
     )
     worthwhile = rules.where(F.col("distinct_values") >= min_values)
-    best = first_per_group(worthwhile, ["log_type"], [F.desc("distinct_values"), "pattern"], per_type)
+    widest_first = [F.desc("distinct_values"), "pattern"]
+    best = first_per_group(worthwhile, ["log_type"], widest_first, per_type)
     rule_id = F.row_number().over(Window.orderBy("log_type", "rank")).cast("long")
     return materialize(best.select(rule_id.alias("rule_id"), *rules.columns))
 
 
+def _distinct_lines_per_step(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """``log_type, step, remaining``: the distinct lines after the type's first ``step`` rules."""
+    by_type = {log_type: list(own.values()) for log_type, own in load_rules(rules).items()}
+    versions = ["masked_line"]
+    for step in range(max(map(len, by_type.values()), default=0)):
+        text = F.col(versions[-1])
+        due = {log_type: own[step : step + 1] for log_type, own in by_type.items()}
+        versions.append(f"after_{step}")
+        lines = lines.withColumn(versions[-1], mask_by_type(text, F.col("log_type"), due, text))
+    texts = lines.select("log_type", F.posexplode(F.array(*versions)).alias("step", "text"))
+    return texts.groupBy("log_type", "step").agg(F.count_distinct("text").alias("remaining"))
+
+
 def with_savings(rules: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the number of distinct lines of its log type before and after each rule is applied."""
-    by_type = {log_type: list(own.values()) for log_type, own in load_rules(rules).items()}
-    texts, steps = lines.select("log_type", F.col("masked_line").alias("after_0")).distinct(), 0
-    for steps in range(1, max(map(len, by_type.values()), default=0) + 1):
-        before = F.col(f"after_{steps - 1}")
-        turn = {log_type: own[steps - 1 : steps] for log_type, own in by_type.items()}
-        texts = texts.withColumn(f"after_{steps}", mask_by_type(before, F.col("log_type"), turn, before))
-    stages = F.posexplode(F.array(*(f"after_{step}" for step in range(steps + 1))))
-    remaining = texts.select("log_type", stages.alias("step", "text")).groupBy("log_type", "step")
-    counts = remaining.agg(F.count_distinct("text").alias("distinct_lines_after"))
     of_type = Window.partitionBy("log_type")
-    before = F.lag("distinct_lines_after").over(of_type.orderBy("step"))
-    stepped = rules.withColumn("step", F.row_number().over(of_type.orderBy("rule_id")))
-    return stepped.join(counts.withColumn("distinct_lines_before", before), ["log_type", "step"]).select(
+    savings = _distinct_lines_per_step(lines, rules).select(
+        "log_type",
+        "step",
+        F.lag("remaining").over(of_type.orderBy("step")).alias("distinct_lines_before"),
+        F.col("remaining").alias("distinct_lines_after"),
+    )
+    numbered = rules.withColumn("step", F.row_number().over(of_type.orderBy("rule_id")))
+    return numbered.join(savings, ["log_type", "step"]).select(
         *rules.columns, "distinct_lines_before", "distinct_lines_after"
     )

@@ -22,10 +22,11 @@ def _pair_counts(judged: DataFrame) -> DataFrame:
     groups = judged.groupingSets(sets, *_TRIAL, cluster, label).agg(
         F.expr("double(count(*)) * (count(*) - 1) / 2 AS pairs")
     )
+    has_both = f"{cluster} IS NOT NULL AND {label} IS NOT NULL"
     return groups.groupBy(*_TRIAL).agg(
         F.expr(f"sum(pairs) FILTER (WHERE {label} IS NULL) AS same_cluster"),
         F.expr(f"sum(pairs) FILTER (WHERE {cluster} IS NULL) AS same_label"),
-        F.expr(f"sum(pairs) FILTER (WHERE {cluster} IS NOT NULL AND {label} IS NOT NULL) AS same_both"),
+        F.expr(f"sum(pairs) FILTER (WHERE {has_both}) AS same_both"),
     )
 
 

@@ -57,7 +57,7 @@ class SmallCatalog:
         return cls(head)
 
     def hits(self, best_only: bool) -> Column:
-        """Per row of ``log_type, masked_line``: an array of the templates whose ``st`` it reaches."""
+        """For ``log_type, masked_line``, an array of the templates whose ``st`` it reaches."""
 
         @F.arrow_udf(f"ARRAY<{_HIT}>")
         def catalog_hits(typed_lines: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """How well a catalog explains the logs.
 
-``matches`` are lines as labelled by ``match_lines``; ``distinct_matches`` are labelled distinct lines.
+``matches`` are lines as labelled by ``match_lines``. ``distinct_matches`` are labelled in the same
+way, but have one row per distinct line, with its ``line_count`` and ``first_seq``.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ def _with_slots(matches: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_parameters(matches: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Keep the lines that fit their template exactly and add the ``parameters`` at its wildcards."""
+    """Keep lines that fit their template exactly and add the ``parameters`` at its wildcards."""
     values = F.expr("transform(slots, slot -> element_at(tokens, slot))")
     return _with_slots(matches.where("score = 1"), catalog).withColumn("parameters", values)
 

@@ -83,7 +83,7 @@ def assign_lines(lines: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS)
 
 
 def structured_log(clustering: Clustering) -> DataFrame:
-    """Every assigned line with its cluster's final text: ``seq, log_type, cluster_seq, template``."""
+    """``seq, log_type, cluster_seq`` of every assigned line, with its cluster's final text."""
     templates = materialize(clustering.clusters.selectExpr("first_seq AS cluster_seq", "template"))
     labelled = clustering.assignments.join(templates, "cluster_seq")
     return labelled.select("seq", "log_type", "cluster_seq", "template")

@@ -26,7 +26,8 @@ def shortest_call_chains(calls: DataFrame) -> DataFrame:
         starts = longest.selectExpr("env", "caller", "callee AS via")
         ends = known.selectExpr("env", "caller AS via", "callee", f"hops + {reach} AS hops")
         longer = starts.join(ends, ["env", "via"]).where("caller != callee").drop("via")
-        known = materialize(known.unionByName(longer).groupBy(*pair).agg(F.min("hops").alias("hops")))
+        chains = known.unionByName(longer)
+        known = materialize(chains.groupBy(*pair).agg(F.min("hops").alias("hops")))
         reach *= 2
     return known
 

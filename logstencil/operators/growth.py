@@ -48,5 +48,6 @@ def growth_curve(assignments: DataFrame) -> DataFrame:
     )
     reached = events.join(_tenths(assignments), "log_type").where("seq <= last_seq")
     return reached.groupBy("log_type", "tenth", "lines_read").agg(
-        F.expr("count_if(NOT founds) AS distinct_lines"), F.count_if("founds").alias("num_templates")
+        F.expr("count_if(NOT founds) AS distinct_lines"),
+        F.count_if("founds").alias("num_templates"),
     )

@@ -68,15 +68,20 @@ def length_quantiles(records: DataFrame) -> DataFrame:
 
     Lengths take few values, so their histogram is as small as a sketch and has no error.
     """
-    sized = records.where("value IS NOT NULL").groupBy("log_name", F.length("value").alias("length"))
+    sized = records.where("value IS NOT NULL").withColumn("length", F.length("value"))
     source = Window.partitionBy("log_name")
-    histogram = sized.count().withColumns(
-        {"so_far": F.sum("count").over(source.orderBy("length")), "total": F.sum("count").over(source)}
+    histogram = (
+        sized.groupBy("log_name", "length")
+        .count()
+        .withColumn("so_far", F.sum("count").over(source.orderBy("length")))
+        .withColumn("total", F.sum("count").over(source))
     )
+    quantiles = [
+        F.expr(f"min(length) FILTER (WHERE 100 * so_far >= {percent} * total) AS p{percent}")
+        for percent in _QUANTILES
+    ]
     return histogram.groupBy("log_name").agg(
-        F.sum("count").alias("record_count"),
-        *(F.expr(f"min(length) FILTER (WHERE 100 * so_far >= {q} * total) AS p{q}") for q in _QUANTILES),
-        F.max("length").alias("max_length"),
+        F.sum("count").alias("record_count"), *quantiles, F.max("length").alias("max_length")
     )
 
 

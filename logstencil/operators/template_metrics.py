@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstencil.functions.log_types import LOG_TYPES
@@ -23,7 +23,8 @@ def sum_by_text(templates: DataFrame, by: Sequence[str] = ("log_type",)) -> Data
 
 def most_frequent(templates: DataFrame, count: int, by: Sequence[str] = ("log_type",)) -> DataFrame:
     """The ``count`` most frequent rows of each group with their ``rank``; ties go by text."""
-    return first_per_group(templates, by, [F.desc("line_count"), "template"], count)
+    top = first_per_group(templates, by, [F.desc("line_count"), "template"], count)
+    return top.select(*by, "rank", "template", "line_count")
 
 
 def top_coverage(templates: DataFrame, count: int, by: Sequence[str] = ("log_type",)) -> DataFrame:
@@ -38,7 +39,7 @@ def top_coverage(templates: DataFrame, count: int, by: Sequence[str] = ("log_typ
     return totals.withColumn("coverage_pct", F.expr("try_divide(100D * top_lines, total_lines)"))
 
 
-def _token_totals() -> list:
+def _token_totals() -> list[Column]:
     lines = F.col("line_count")
     return [
         F.sum(lines * F.col("n_tokens")).alias("total_tokens"),
@@ -93,6 +94,7 @@ def compare_side_by_side(**tables: DataFrame) -> DataFrame:
 
 def compare_runs(exports: DataFrame) -> DataFrame:
     """Set each run's templates against the run before: ``change`` is new, gone or kept."""
+    # One row per run, so a single partition is enough.
     in_time = Window.orderBy("run_ts")
     runs = exports.select("run_ts").distinct().withColumns(
         {"earlier_run": F.lag("run_ts").over(in_time), "later_run": F.lead("run_ts").over(in_time)}

@@ -57,7 +57,9 @@ def _one_edit_links(templates: DataFrame) -> DataFrame:
         )
     )
     neighbourhood = ["log_type", "digest", "gap"]
-    oldest = gapped.groupBy(*neighbourhood).agg(F.min("node").alias("other"), F.count("*").alias("n"))
+    oldest = gapped.groupBy(*neighbourhood).agg(
+        F.min("node").alias("other"), F.count("*").alias("n")
+    )
     replacements = gapped.join(materialize(oldest.where("n > 1")), neighbourhood)
     whole = eligible.select(
         "log_type", _digest(F.col("tokens")).alias("digest"), F.col("first_seq").alias("other")

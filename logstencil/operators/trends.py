@@ -47,8 +47,11 @@ def find_bursts(hourly: DataFrame) -> DataFrame:
         F.expr("CAST(sum(if(lag > 0, lines * lines, 0)) AS DECIMAL(28)) AS squares"),
     )
     # The deviation and the variance, times n and n squared.
-    scaled = sums.selectExpr("*", f"{n} * lines - total AS gap", f"{n} * squares - total * total AS spread")
-    return scaled.where(f"gap * gap >= {BURST_DEVIATIONS**2} * greatest(spread, {n * n})").selectExpr(
+    scaled = sums.selectExpr(
+        "*", f"{n} * lines - total AS gap", f"{n} * squares - total * total AS spread"
+    )
+    flagged = scaled.where(f"gap * gap >= {BURST_DEVIATIONS**2} * greatest(spread, {n * n})")
+    return flagged.selectExpr(
         "template_id",
         f"timestamp_seconds(hour * {HOUR_SECONDS}) AS hour_start",
         "bigint(lines) AS line_count",

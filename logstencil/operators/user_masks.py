@@ -48,7 +48,8 @@ def count_rule_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
     for log_type, own in load_rules(rules).items():
         ids = F.lit(list(own)).cast("ARRAY<BIGINT>").alias("rule_id")
         counts = match_counts(F.col("value"), list(own.values())).alias("n")
-        per_rule = F.when(F.col("log_type") == log_type, F.arrays_zip(ids, counts)).otherwise(per_rule)
+        applies = F.col("log_type") == log_type
+        per_rule = F.when(applies, F.arrays_zip(ids, counts)).otherwise(per_rule)
     totals = messages.select(F.inline(per_rule)).groupBy("rule_id").agg(
         F.count_if(F.col("n") > 0).alias("records_hit"), F.sum("n").alias("match_count")
     )

@@ -11,7 +11,8 @@ from logstencil.runtime.scratch import scratch_folder
 
 
 def _distinct_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_lines(distinct_lines(inputs.lines(spark, data_dir)), inputs.catalog(spark, data_dir))
+    distinct = distinct_lines(inputs.lines(spark, data_dir))
+    return match_lines(distinct, inputs.catalog(spark, data_dir))
 
 
 def score_templates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +29,15 @@ def match_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_template_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly matched lines as structured events: a template id and its wildcards' values."""
-    events = catalog_health.with_parameters(inputs.matches(spark, data_dir), inputs.catalog(spark, data_dir))
+    catalog = inputs.catalog(spark, data_dir)
+    events = catalog_health.with_parameters(inputs.matches(spark, data_dir), catalog)
     return events.select("seq", "template_id", "parameters")
 
 
 def wildcard_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each wildcard hides, to tell true variables from over-merged constants."""
-    return catalog_health.profile_slots(_distinct_matches(spark, data_dir), inputs.catalog(spark, data_dir))
+    catalog = inputs.catalog(spark, data_dir)
+    return catalog_health.profile_slots(_distinct_matches(spark, data_dir), catalog)
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,8 @@ def template_review_sample(spark: SparkSession, data_dir: str, count: int = 3) -
 
 def template_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each template was first and last seen, to spot newly active and retired ones."""
-    return catalog_health.lifetimes(inputs.matches(spark, data_dir), inputs.catalog(spark, data_dir))
+    catalog = inputs.catalog(spark, data_dir)
+    return catalog_health.lifetimes(inputs.matches(spark, data_dir), catalog)
 
 
 def approx_nearest_template(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,9 @@ def approx_nearest_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_templates(unmatched, inputs.catalog(spark, data_dir))
 
 
-def upsert_template_catalog(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def upsert_template_catalog(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """Fold the shard exports into the stored copy ``catalog``, and return all its entries."""
     store = CatalogStore(spark, f"{output_folder or scratch_folder(spark)}/catalog")
     store.initialize(inputs.catalog(spark, data_dir))

@@ -39,8 +39,7 @@ def topk_coverage(spark: SparkSession, data_dir: str, count: int = 5) -> DataFra
 
 def top_templates(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The most frequent templates of each log type across all runs."""
-    top = template_metrics.most_frequent(sum_by_text(inputs.exports(spark, data_dir)), count)
-    return top.select("log_type", "rank", "template", "line_count")
+    return template_metrics.most_frequent(sum_by_text(inputs.exports(spark, data_dir)), count)
 
 
 def compare_template_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,21 +57,27 @@ def template_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return template_relations.group_into_families(inputs.exports(spark, data_dir))
 
 
-def snapshot_template_runs(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def snapshot_template_runs(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """Publish each run that has no snapshot yet, and return what all snapshots hold."""
     folder = output_folder or scratch_folder(spark)
     publish_snapshots(inputs.exports(spark, data_dir), folder)
     return read_snapshots(spark, folder)
 
 
-def write_count_tsv(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
-    """All exported texts with their totals, written to ``templates`` as one ranked list per type."""
+def write_count_tsv(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
+    """Each exported text with its total, written to ``templates`` as a ranked list per type."""
     folder = f"{output_folder or scratch_folder(spark)}/templates"
     write_ranked_list(sum_by_text(inputs.exports(spark, data_dir)), folder, per=["log_type"])
     return read_ranked_list(spark, folder, per=["log_type"])
 
 
-def write_template_records(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def write_template_records(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """Every export as a JSON record of template, count and threshold in ``records``, read back."""
     folder = f"{output_folder or scratch_folder(spark)}/records"
     export_files.write_template_records(inputs.exports(spark, data_dir), folder, "log_type")

@@ -66,7 +66,7 @@ def mask_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_mask_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """New rules for the ids behind the catalog's wildcards, and the distinct lines they save."""
     catalog = inputs.catalog(spark, data_dir)
-    distinct = with_tokens(materialize(distinct_lines(inputs.lines(spark, data_dir)).drop("tokens")))
+    distinct = with_tokens(materialize(masked_line_counts(spark, data_dir)))
     hidden = slot_values(match_lines(distinct, catalog), catalog)
     return with_savings(propose_rules(hidden), distinct)
 

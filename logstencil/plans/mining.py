@@ -57,7 +57,9 @@ def cluster_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.select("first_seq", "template", "line_count", "st")
 
 
-def cluster_by_shard(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def cluster_by_shard(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """Mine each export file on its own into the table ``shard_clusters``, and return that table."""
     table = f"{output_folder or scratch_folder(spark)}/shard_clusters"
     clusters = cluster_lines(inputs.lines(spark, data_dir), by=["log_type", "source_file"])
@@ -78,7 +80,9 @@ def mine_adaptive_then_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_files_then_merge(spark, data_dir, MiningSettings(adaptive=True))
 
 
-def assign_line_clusters(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def assign_line_clusters(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """Every line with the template that absorbed it, written to the table ``structured_log``."""
     labelled = structured_log(assign_lines(inputs.lines(spark, data_dir)))
     return publish_table(labelled, f"{output_folder or scratch_folder(spark)}/structured_log")

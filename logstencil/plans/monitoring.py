@@ -14,12 +14,14 @@ DEPLOYMENTS = ("site1", "site2", "site3")
 
 def non200_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway templates behind responses other than 200."""
-    return anomalies.unusual_statuses(inputs.matches(spark, data_dir), inputs.catalog(spark, data_dir))
+    catalog = inputs.catalog(spark, data_dir)
+    return anomalies.unusual_statuses(inputs.matches(spark, data_dir), catalog)
 
 
 def rare_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The templates that account for at most half a percent of their log type."""
-    return anomalies.rarely_matched(inputs.matches(spark, data_dir), inputs.catalog(spark, data_dir))
+    catalog = inputs.catalog(spark, data_dir)
+    return anomalies.rarely_matched(inputs.matches(spark, data_dir), catalog)
 
 
 def template_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +39,9 @@ def burst_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.attribute_bursts(inputs.matches(spark, data_dir))
 
 
-def compare_environments(spark: SparkSession, data_dir: str, envs: Sequence[str] = DEPLOYMENTS) -> DataFrame:
+def compare_environments(
+    spark: SparkSession, data_dir: str, envs: Sequence[str] = DEPLOYMENTS
+) -> DataFrame:
     """The deployments side by side, template by template."""
     catalog = inputs.catalog(spark, data_dir)
     return anomalies.lines_by_environment(inputs.matches(spark, data_dir), catalog, envs)

@@ -34,11 +34,13 @@ def compression_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Template count, compression and over-merging of the log table at every depth and threshold."""
+    """Template count, compression and over-merging at every depth and threshold."""
     return _summary(spark, data_dir, settings_grid()).drop("total_lines", "mined_lines")
 
 
-def write_sweep_csv(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def write_sweep_csv(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """A sweep of the thresholds at the default depth, written to ``sweep`` as CSV and read back."""
     summary = _summary(spark, data_dir, settings_grid(depths=[DEFAULT_SETTINGS.depth]))
     folder = f"{output_folder or scratch_folder(spark)}/sweep"
@@ -55,7 +57,8 @@ def compare_serial_and_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["seq", "source_file", "log_type", "masked_line"]
     lines = with_tokens(materialize(inputs.lines(spark, data_dir).select(*columns)))
     return compare_side_by_side(
-        serial_count=cluster_lines(lines), sharded_count=mine_shards_then_merge(lines, "source_file")
+        serial_count=cluster_lines(lines),
+        sharded_count=mine_shards_then_merge(lines, "source_file"),
     )
 
 
@@ -66,10 +69,13 @@ def template_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each threshold's clusters agree with the hand-made labels, and the best one."""
-    return rate_thresholds(inputs.lines(spark, data_dir), read_table(spark, data_dir, "line_labels"))
+    labels = read_table(spark, data_dir, "line_labels")
+    return rate_thresholds(inputs.lines(spark, data_dir), labels)
 
 
-def learn_line_labels(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+def learn_line_labels(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
     """A predicted statement label for every line. Held-out accuracy goes to ``accuracy``."""
     labels = read_table(spark, data_dir, "line_labels")
     predictions = extend_labels(inputs.lines(spark, data_dir), labels)

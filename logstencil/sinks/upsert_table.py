@@ -30,8 +30,8 @@ class UpsertTable:
     def versions(self, before: int | None = None) -> list[int]:
         """The versions that make up the table, now or ahead of ``before``, oldest first."""
         names = files.children(self.spark, self.folder)
-        found = sorted(int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION))
-        visible = [version for version in found if before is None or version < before]
+        found = [int(name.removeprefix(_VERSION)) for name in names if name.startswith(_VERSION)]
+        visible = sorted(version for version in found if before is None or version < before)
         return [version for version in visible if self._same_span(version, visible[-1])]
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ class UpsertTable:
         return (self._latest(changes) if len(paths) > 1 else changes).select(*self._columns)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
-        """Insert or replace ``rows``. Those with a true ``withdrawn`` column are removed instead."""
+        """Insert or replace ``rows``. A true ``withdrawn`` column removes a row instead."""
         withdrawn = "withdrawn" if "withdrawn" in rows.columns else "false AS withdrawn"
         changes = rows.selectExpr(*self._columns, withdrawn, "1 AS version")
         earlier = self.versions(version)

@@ -49,7 +49,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
         F.sum("own").over(of_file).alias("file_flips"),
     )
     in_split = Window.partitionBy(*_SPLIT).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = F.expr("coalesce(earlier_flips, raise_error(file_path || ' changed while being read'))")
+    earlier = F.expr("nvl(earlier_flips, raise_error(file_path || ' changed while being read'))")
     counted = lines.join(materialize(splits), _SPLIT, "left").withColumns(
         {
             "flips_before": earlier + F.sum("flips").over(in_split) - F.col("flips"),
@@ -57,7 +57,8 @@ def _whole_records(lines: DataFrame) -> DataFrame:
         }
     )
     # A quote that is never closed would swallow the rest of its file, so those lines stay apart.
-    spanned = F.expr("(flips_before % 2 = 1 OR flips = 1) AND flips_before div 2 < file_flips div 2")
+    gets_closed = F.expr("flips_before div 2 < file_flips div 2")
+    spanned = F.expr("flips_before % 2 = 1 OR flips = 1") & gets_closed
     joined = counted.where(spanned).groupBy("file_path", F.expr("flips_before div 2")).agg(
         F.min("seq").alias("seq"),
         F.bool_or("is_header").alias("is_header"),

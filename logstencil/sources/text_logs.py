@@ -8,7 +8,7 @@ from logstencil.sources.positions import file_path, position_in_file
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The stripped, non-blank lines below ``folder``: ``file_path``, ``seq`` in the file, ``value``."""
+    """Each non-blank line below ``folder``: ``file_path``, ``seq`` in it, stripped ``value``."""
     scan = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True)
     located = scan.select(
         file_path(spark, folder).alias("file_path"), position_in_file().alias("seq"), "value"

@@ -18,7 +18,8 @@ _HOUR = ["template_id", "hour_start"]
 
 def live_pattern_counts(records: DataFrame, folder: str) -> StreamJob:
     """Upsert each deployment's count per gateway call pattern into ``<folder>/patterns``."""
-    table = UpsertTable(records.sparkSession, f"{folder}/patterns", _PATTERN_COUNT, ["env", "pattern"])
+    spark = records.sparkSession
+    table = UpsertTable(spark, f"{folder}/patterns", _PATTERN_COUNT, ["env", "pattern"])
     counts = with_pattern(access_table(records)).groupBy("env", "pattern").agg(
         F.count("*").alias("line_count"), F.max("seq").alias("last_seq")
     )
@@ -26,8 +27,9 @@ def live_pattern_counts(records: DataFrame, folder: str) -> StreamJob:
 
 
 def live_trend(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJob:
-    """Upsert hourly template counts per deployment into ``<folder>/hours``; late lines amend them."""
-    table = UpsertTable(records.sparkSession, f"{folder}/hours", f"env STRING, {_HOURLY_COUNT}", ["env", *_HOUR])
+    """Upsert each deployment's hourly template counts into ``<folder>/hours``, however late."""
+    spark = records.sparkSession
+    table = UpsertTable(spark, f"{folder}/hours", f"env STRING, {_HOURLY_COUNT}", ["env", *_HOUR])
     counts = hourly_counts(match_lines(to_lines(typed_messages(records)), catalog), by=["env"])
     return StreamJob(for_each_batch(counts, folder, table.upsert), table.read)
 
@@ -45,8 +47,9 @@ def live_bursts(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJo
     def revise(changed_hours: DataFrame, batch_id: int) -> None:
         hours.upsert(changed_hours, batch_id)
         due = find_bursts(materialize(hours.read()))
-        standing = alerts.read(before=batch_id).selectExpr(*_HOUR, "(line_count, direction) AS before")
-        changes = due.join(standing, _HOUR, "full").where("NOT before <=> (line_count, direction)")
+        content = F.struct("line_count", "direction")
+        standing = alerts.read(before=batch_id).select(*_HOUR, content.alias("before"))
+        changes = due.join(standing, _HOUR, "full").where(~content.eqNullSafe(F.col("before")))
         alerts.upsert(changes.withColumn("withdrawn", F.col("direction").isNull()), batch_id)
 
     counts = hourly_counts(match_lines(to_lines(typed_messages(records)), catalog))

@@ -21,26 +21,28 @@ _TREE_STATE = "n_tokens INT, route STRING, st DOUBLE, digits INT, drift BIGINT"
 def live_clusters(
     records: DataFrame, folder: str, settings: MiningSettings = DEFAULT_SETTINGS
 ) -> StreamJob:
-    """Cluster every line on arrival and upsert new and changed clusters into ``<folder>/clusters``."""
-    table = UpsertTable(records.sparkSession, f"{folder}/clusters", f"{_ENTRY}, {_TREE_STATE}", ["first_seq"])
+    """Cluster every line on arrival and upsert what changed into ``<folder>/clusters``."""
+    spark = records.sparkSession
+    table = UpsertTable(spark, f"{folder}/clusters", f"{_ENTRY}, {_TREE_STATE}", ["first_seq"])
 
-    def cluster(lines: DataFrame, batch_id: int) -> None:
+    def cluster(batch: DataFrame, batch_id: int) -> None:
+        lines = to_lines(typed_messages(batch))
         clusters = cluster_lines(lines, settings, resume_from=table.read(before=batch_id))
         table.upsert(clusters.where("last_seq IS NOT NULL"), batch_id)
 
-    lines = to_lines(typed_messages(records)).select("seq", "log_type", "masked_line", "tokens", "n_tokens")
     return StreamJob(
-        for_each_batch(lines, folder, cluster),
+        for_each_batch(records.select("seq", "log_name", "value"), folder, cluster),
         lambda: table.read().select("log_type", "first_seq", "template", "line_count"),
     )
 
 
 def live_merge(exports: DataFrame, folder: str) -> StreamJob:
     """Merge exported templates on arrival and upsert the entries into ``<folder>/entries``."""
-    table = UpsertTable(exports.sparkSession, f"{folder}/entries", f"{_ENTRY}, merged_rows BIGINT", ["first_seq"])
+    spark = exports.sparkSession
+    table = UpsertTable(spark, f"{folder}/entries", f"{_ENTRY}, merged_rows BIGINT", ["first_seq"])
 
-    def merge(templates: DataFrame, batch_id: int) -> None:
-        entries = merge_in_order(templates, resume_from=table.read(before=batch_id))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        entries = merge_in_order(usable_exports(batch), resume_from=table.read(before=batch_id))
         table.upsert(entries.where("last_seq IS NOT NULL"), batch_id)
 
-    return StreamJob(for_each_batch(usable_exports(exports).drop("tokens"), folder, merge), table.read)
+    return StreamJob(for_each_batch(exports, folder, merge), table.read)

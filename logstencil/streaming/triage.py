@@ -11,7 +11,8 @@ from logstencil.sinks.append_table import AppendTable
 from logstencil.streaming.job import StreamJob, for_each_batch
 
 _LINE = "seq BIGINT, log_type STRING"
-_ALERT = "seq BIGINT, env STRING, log_type STRING, n_tokens INT, route ARRAY<STRING>, masked_line STRING"
+_ALERT = """seq BIGINT, env STRING, log_type STRING, n_tokens INT, route ARRAY<STRING>,
+    masked_line STRING"""
 _KIND = ["env", "log_type", "n_tokens", "route"]
 
 
@@ -44,7 +45,8 @@ def live_unknown_alerts(records: DataFrame, catalog: DataFrame, folder: str) ->
 
     def alert(unmatched: DataFrame, batch_id: int) -> None:
         kinds = with_route(distinct_lines(unmatched, ["env", "log_type"])).groupBy(*_KIND).agg(
-            F.min("first_seq").alias("seq"), F.min_by("masked_line", "first_seq").alias("masked_line")
+            F.min("first_seq").alias("seq"),
+            F.min_by("masked_line", "first_seq").alias("masked_line"),
         )
         alerts.append(kinds.join(alerts.read(before=batch_id), _KIND, "anti"), batch_id)
 

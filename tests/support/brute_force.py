@@ -75,7 +75,8 @@ class Group:
     """A cluster of lines, or an entry of merged templates."""
 
     def __init__(self, founder, st: float = 0.5, path: tuple = ()) -> None:
-        self.members, self.tokens, self.st, self.path, self.eta = [founder], founder.tokens, st, path, 0
+        self.members, self.tokens = [founder], founder.tokens
+        self.st, self.path, self.eta = st, path, 0
         self.seq, self.log_type = founder.seq, getattr(founder, "log_type", None)
 
     def take(self, member) -> None:
@@ -85,7 +86,8 @@ class Group:
 
     def adapt(self) -> None:
         n, d = len(self.tokens), sum(token.isdecimal() for token in self.members[0].tokens)
-        self.st = min(1.0, 0.5 * (n - d) / n + 0.5 * math.log(self.eta + 1) / math.log(max(2, d + 1)))
+        growth = 0.5 * math.log(self.eta + 1) / math.log(max(2, d + 1))
+        self.st = min(1.0, 0.5 * (n - d) / n + growth)
 
     @property
     def template(self) -> str:
@@ -136,7 +138,8 @@ def cluster(lines, depth=5, children=100, st=0.5, adaptive=False) -> list[Group]
 def cluster_each(lines, shard, **settings) -> list[Group]:
     """Cluster every shard on its own; the clusters come in the order of their founders."""
     shards = grouped(lines, shard).values()
-    return sorted((group for part in shards for group in cluster(part, **settings)), key=lambda g: g.seq)
+    groups = [group for part in shards for group in cluster(part, **settings)]
+    return sorted(groups, key=lambda group: group.seq)
 
 
 def merge(rows, entries=()) -> list[Group]:
@@ -155,7 +158,9 @@ def merge(rows, entries=()) -> list[Group]:
 
 def with_tokens(rows, column: str = "template", rules=()) -> list:
     """The rows that have tokens in ``column``, each with those ``tokens``."""
-    split = [SimpleNamespace(**vars(row), tokens=mask(vars(row)[column], rules).split()) for row in rows]
+    split = [
+        SimpleNamespace(**vars(row), tokens=mask(vars(row)[column], rules).split()) for row in rows
+    ]
     return [row for row in split if row.tokens]
 
 
@@ -171,7 +176,8 @@ def unmatched(lines, catalog) -> list:
 def rounded(numerator: int, denominator: int, decimals: int) -> float:
     if not denominator:
         return 0.0
-    return math.floor(Fraction(numerator * 10**decimals, denominator) + Fraction(1, 2)) / 10**decimals
+    scaled = Fraction(numerator * 10**decimals, denominator)
+    return math.floor(scaled + Fraction(1, 2)) / 10**decimals
 
 
 def sweep(typed_messages, shard, depths, thresholds) -> list[tuple]:
@@ -184,7 +190,8 @@ def sweep(typed_messages, shard, depths, thresholds) -> list[tuple]:
                 total = sum(message.log_type == log_type for message in typed_messages)
                 wild = sum(entry.line_count * entry.tokens.count(ANY) for entry in own)
                 size = sum(entry.line_count * len(entry.tokens) for entry in own)
-                rows.append((log_type, depth, st, len(own), rounded(total, len(own), 1), rounded(wild, size, 4)))
+                ratios = rounded(total, len(own), 1), rounded(wild, size, 4)
+                rows.append((log_type, depth, st, len(own), *ratios))
     return rows
 
 
@@ -194,7 +201,12 @@ def csv_rows(text: str) -> list[list[str]]:
 
 
 def _as_records(rows_by_file: dict) -> list:
-    rows = [(path, row) for path, rows in rows_by_file.items() if path.lower().endswith(".csv") for row in rows]
+    rows = [
+        (path, row)
+        for path, rows in rows_by_file.items()
+        if path.lower().endswith(".csv")
+        for row in rows
+    ]
     return [
         SimpleNamespace(seq=seq, file_path=path, **dict(zip(CSV_FIELDS, row)))
         for seq, (path, row) in enumerate(rows)

@@ -27,11 +27,13 @@ def _can_be_dealt(options: list[list[int]], quotas: list[int]) -> bool:
             return True
         return False
 
-    return len(options) == sum(quotas) and all(seat(tuple(o), set()) for o in sorted(options, key=len))
+    return len(options) == sum(quotas) and all(
+        seat(tuple(o), set()) for o in sorted(options, key=len)
+    )
 
 
 def assert_valid_mining(rows: list[tuple], lines: list, dissimilar: bool = True) -> None:
-    """``rows`` are (log type, template, line count). Merging at 0.5 also leaves them ``dissimilar``."""
+    """``rows`` are (log type, template, line count). Merged at 0.5, they are ``dissimilar``."""
     assert max(Counter(row[:2] for row in rows).values(), default=1) == 1
     mined = grouped(rows, lambda row: (row[0], len(row[1].split(" "))))
     given = grouped(lines, lambda line: (line.log_type, len(line.tokens)))
@@ -39,7 +41,9 @@ def assert_valid_mining(rows: list[tuple], lines: list, dissimilar: bool = True)
     for tree, entries in mined.items():
         templates = [template.split(" ") for _, template, _ in entries]
         token_lists = [line.tokens for line in given[tree]]
-        options = [[i for i, t in enumerate(templates) if _fits(tokens, t)] for tokens in token_lists]
+        options = [
+            [i for i, t in enumerate(templates) if _fits(tokens, t)] for tokens in token_lists
+        ]
         assert _can_be_dealt(options, [count for *_, count in entries])
         for template in templates:
             assert shared([tokens for tokens in token_lists if _fits(tokens, template)]) == template

@@ -2,63 +2,85 @@
 
 import csv
 import io
-import random
+from random import Random
 
 GATEWAY, SERVICE = "x-envoy_gateway", "x-service_application"
 HEADER = "log_id,timestamp,cmdb_id,log_name,value"
 TRACES = [f"0000000{n}-aaaa-bbbb-cccc-0123456789ab" for n in range(6)]
 
-_SPACES = [" "] * 20 + ["  ", "\t", " ", "　", "\x1f", "\x85", " ", "\n", "\r\n"]
+_INLINE_SPACES = [" "] * 20 + ["  ", "\t", " ", "　", "\x1f", "\x85", " "]
+_SPACES = [*_INLINE_SPACES, "\n", "\r\n"]
 _WORDS = ["open", "shut", "lock", "Lock", "gate", "ramp", "<*>", "7", "x9", "a:", "né", "[ok]"]
-_RARITIES = [
-    "١٢٣", "１２", "²5", "é5", "\U0001d4005", "\U0001f6a25", "\U0001d7cf", "pool_7", "12ms", "1.5",
-    "1.2.3.4", "1.2.3.4.5:80", "1234.5.6.7", "1.2.3.4:5x", "[main]", "[40m", "\x1b[1;32m", "\x1b[2K",
-    "$1", "\\", '"', ",", "#", "\x01", "​", "～", "<*>x", TRACES[1].upper(), f"x{TRACES[2]}",
-]
-_PATHS = [
-    "/", "//", "/?a=/B", "/a//b/", "/AB_12/x.y.z", "/a./b", "/./.", "/v.AB", "/é/É", '/q"t', "/x?y?z",
-]
-_NAMES = [GATEWAY] * 14 + [SERVICE] * 22 + [
-    None, "", "other", GATEWAY + ".1", GATEWAY.upper(), "envoy_gateway-" + SERVICE, SERVICE + GATEWAY,
+_NUMBERS = ["١٢٣", "１２", "²5", "é5", "\U0001d4005", "\U0001f6a25", "\U0001d7cf", "pool_7"]
+_NEAR_ADDRESSES = ["12ms", "1.5", "1.2.3.4", "1.2.3.4.5:80", "1234.5.6.7", "1.2.3.4:5x"]
+_COLOURS = ["[main]", "[40m", "\x1b[1;32m", "\x1b[2K"]
+_SYMBOLS = ["$1", "\\", '"', ",", "#", "\x01", "​", "～", "<*>x"]
+_IDS = [TRACES[1].upper(), f"x{TRACES[2]}", *TRACES]
+_RARITIES = _NUMBERS + _NEAR_ADDRESSES + _COLOURS + _SYMBOLS + _IDS
+_PATHS = '/ // /?a=/B /a//b/ /AB_12/x.y.z /a./b /./. /v.AB /é/É /q"t /x?y?z'.split()
+_UNTYPED_NAMES = [None, "", "other", f"{GATEWAY}.1", GATEWAY.upper()]
+_NAMES = [GATEWAY] * 14 + [SERVICE] * 22 + _UNTYPED_NAMES + [GATEWAY + SERVICE, SERVICE + GATEWAY]
+_LOG_TYPES = ["service"] * 6 + ["envoy", "a/b c_1"]
+_THRESHOLDS = [0.4, 0.5, 0.5, 0.6, 0.7, 1.0, 1.0] * 6 + [0.0, 1.5]
+_CSV_NAMES = ["d-east/a.csv", "d-east/deep/b.CSV", "d-w est/100%+é [1].csv", "top.csv", "a.csv.tmp"]
+_MASK_RULES = [
+    ("service", r"\b[a-z]{4}\b", "$0\\"),
+    ("service", r"(?i)NÉ|\Bock", ""),
+    ("envoy", r"(?P<verb>GET)\s+", "<V> "),
+    ("service", r"\$0.$|^\W", "<EDGE>"),
+    ("service", r"[^\w\s]\d*?", "~"),
+    ("envoy", r"x*", "."),
+    ("audit", r"\S+", "never"),
 ]
 
 
-def _sentence(rng: random.Random, spaces=_SPACES) -> str:
+def _sentence(rng: Random, spaces: list[str]) -> str:
     words = rng.choices(_WORDS, k=rng.choice([1, 2, 3, 4, 4, 4, 4, 4, 5, 6]))
     if rng.random() < 0.3:
-        words[rng.randrange(len(words))] = rng.choice(_RARITIES + TRACES)
+        words[rng.randrange(len(words))] = rng.choice(_RARITIES)
     return "".join(word + rng.choice(spaces) for word in words)[: rng.choice([-1, -1, None])]
 
 
-def _gateway_line(rng: random.Random) -> str:
+def _gateway_line(rng: Random) -> str:
+    method, protocol = rng.choice(["GET", "POST", "get"]), rng.choice(["HTTP/1.1", "HTTP/2"])
     status = rng.choice(["200", "200", "200", "204", "404", "503", "５０３", "20", "-"])
+    trace = rng.choice([*TRACES[:5], TRACES[0].upper(), "-"])
     service = rng.choice(["a", "b", "c", "d", "é.x-y", "10.0.0.1", "-"])
+    direction = rng.choice(["outbound|4000||db", "inbound|1||"])
     http = [
-        f'"{rng.choice(["GET", "POST", "get"])}', rng.choice(_PATHS), rng.choice(['HTTP/1.1"', 'HTTP/2"']),
-        status, f'"{rng.choice([*TRACES[:5], TRACES[0].upper(), "-"])}"', f'"{service}:80"',
+        f'"{method}', rng.choice(_PATHS), f'{protocol}"', status, f'"{trace}"', f'"{service}:80"'
     ]
-    tcp = ['"-', "-", '-"', "0", '"10.0.0.7:3306"', rng.choice(["outbound|4000||db", "inbound|1||"])]
+    tcp = ['"-', "-", '-"', "0", '"10.0.0.7:3306"', direction]
     notice = [rng.choice(["Warning", "INFO", "errors", " info"]), *http]
     return rng.choice(_SPACES).join(rng.choice([http, http, http, http, tcp, notice]))
 
 
-def _record(rng: random.Random) -> tuple:
+def _record(rng: Random) -> tuple:
     name = rng.choice(_NAMES)
-    value = _gateway_line(rng) if "envoy" in (name or "") else _sentence(rng)
+    value = _gateway_line(rng) if "envoy" in (name or "") else _sentence(rng, _SPACES)
     time = str(1_700_000_000 + rng.choice([rng.randrange(30 * 3600), 12 * 3600, 20 * 3600 + 2800]))
+    odd_times = [None, "", "-", f"{time}000", f"{time}\n", "１" * 10, "9999999999"]
     return (
         rng.choice(["id1", "id2", " id ", "#3", None]),
-        rng.choice([time] * 25 + [None, "", "-", time + "000", time + "\n", "１" * 10, "9999999999"]),
+        rng.choice([time] * 25 + odd_times),
         rng.choice(["a-0", "a-1", "b-10", "c", "d-1-2", "d-٣", "", None]),
         name,
         rng.choice([value] * 30 + [None, "", " \t", "\x1b[0m", f"  {value}", "<*> <*>"]),
     )
 
 
-def _csv_files(rng: random.Random) -> dict[str, list[str]]:
-    names = ["d-east/a.csv", "d-east/deep/b.CSV", "d-w est/100%+é [1].csv", "top.csv", "d-east/a.csv.tmp"]
-    files = {"north/header_only.csv": [HEADER]}
-    for name in names:
+def _log_records(rng: Random) -> list[tuple]:
+    envs = ["site1", "site1", "site2", "site3", "SITE1"]
+    sources = ["a/x.csv", "a/x.csv", "b=1%.csv", "007", ""]
+    very_long = ("site1", "007", "id", None, "solo-1", f"y{SERVICE}", "long 1 " * 7000)
+    return [
+        very_long, *((rng.choice(envs), rng.choice(sources), *_record(rng)) for _ in range(1500))
+    ]
+
+
+def _csv_lines(rng: Random) -> list[tuple]:
+    lines = [("north/header_only.csv", HEADER)]
+    for name in _CSV_NAMES:
         text = io.StringIO()
         for _ in range(90):
             row = [*_record(rng), "extra", ""][: rng.choice([5] * 12 + [0, 1, 3, 4, 6, 7])]
@@ -68,58 +90,60 @@ def _csv_files(rng: random.Random) -> dict[str, list[str]]:
             row = [field.replace('"', "'") if field and "\n" in field else field for field in row]
             row[:2] = [field and field.strip("\n") for field in row[:2]]
             csv.writer(text, quoting=quoting, lineterminator="\n").writerow(row)
-        files[name] = [HEADER, *text.getvalue().split("\n")[:-1]]
-    return files
+        lines += [(name, line) for line in (HEADER, *text.getvalue().split("\n")[:-1])]
+    return lines
 
 
-def _template(rng: random.Random) -> str:
+def _plain_lines(rng: Random) -> list[tuple]:
+    names, spaces = ["a.log", "sub/b c.log"], [*_INLINE_SPACES, "\r"]
+    lines = [(rng.choice(names), _sentence(rng, spaces)) for _ in range(700)]
+    return lines + [("a.log", text) for text in ("", " \t", "1 2", "3 4", "1 4")]
+
+
+def _template(rng: Random) -> tuple[str, str]:
     text = _sentence(rng, [" "] * 30 + ["  ", "\t", "\r", " "])
-    return rng.choice([text] * 25 + ["", " ", "<*>", "<*> <*>", "<*> <*> <*> <*>"])
+    bare = ["", " ", "<*>", "<*> <*>", "<*> <*> <*> <*>"]
+    return rng.choice(_LOG_TYPES), rng.choice([text] * 25 + bare)
+
+
+def _export(rng: Random) -> tuple:
+    run_ts, line_count = rng.choice([100, 200, 300]), rng.choice([1, 1, 5, 10**9])
+    return run_ts, "shard", *_template(rng), line_count, rng.choice(_THRESHOLDS)
+
+
+def _catalog(rng: Random) -> list[tuple]:
+    known = [(*_template(rng), 3, max(rng.choice(_THRESHOLDS), 0.6)) for _ in range(70)]
+    takes_anything = ("service", "gate gate", 1, 0.0)
+    request = ("envoy", '"GET <*> <*> <NUM> "<TID>" <*>', 1, 0.6)
+    return [*known, *known[:3], takes_anything, request]
+
+
+def _labels(rng: Random, records: list[tuple]) -> list[tuple]:
+    def label(value: str | None) -> str | None:
+        return rng.choice([(value or "")[:2]] * 8 + ["other", None])
+
+    return [(-999, "orphan"), *((row[0], label(row[-1])) for row in rng.choices(records, k=900))]
+
+
+def _numbered(rng: Random, rows: list[tuple], start: int = 0) -> list[tuple]:
+    """Put a position that now and then skips far before each row, and shuffle the rows."""
+    seq, numbered = start, []
+    for row in rows:
+        seq += rng.choice([1] * 60 + [7, 2**54 // len(rows)])
+        numbered.append((seq, *row))
+    rng.shuffle(numbered)
+    return numbered
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    rng = random.Random(seed)
-
-    def numbered(rows: list[tuple], start: int) -> list[tuple]:
-        seq, result = start, []
-        for row in rows:
-            seq += rng.choice([1] * 60 + [7, 2**54 // len(rows)])
-            result.append((seq, *row))
-        rng.shuffle(result)
-        return result
-
-    def threshold() -> float:
-        return rng.choice([0.4, 0.5, 0.5, 0.6, 0.7, 1.0, 1.0] * 6 + [0.0, 1.5])
-
-    types = ["service"] * 6 + ["envoy", "a/b c_1"]
-    envs, sources = ["site1", "site1", "site2", "site3", "SITE1"], ["a/x.csv", "a/x.csv", "b=1%.csv", "007", ""]
-    records = [(rng.choice(envs), rng.choice(sources), *_record(rng)) for _ in range(1500)]
-    records.append(("site1", "007", "id", None, "solo-1", "y" + SERVICE, "long 1 " * 7000))
-    plain = [(rng.choice(["a.log", "sub/b c.log"]), _sentence(rng, _SPACES[:-2] + ["\r"])) for _ in range(700)]
-    plain += [("a.log", ""), ("a.log", " \t"), ("a.log", "1 2"), ("a.log", "3 4"), ("a.log", "1 4")]
-    exports = [
-        (rng.choice([100, 200, 300]), "s", rng.choice(types), _template(rng), rng.choice([1, 1, 5, 10**9]), threshold())
-        for _ in range(600)
-    ]
-    catalog = [(rng.choice(types), _template(rng), 3, max(threshold(), 0.6)) for _ in range(70)]
-    catalog += [*catalog[:3], ("service", "gate gate", 1, 0.0), ("envoy", '"GET <*> <*> <NUM> "<TID>" <*>', 1, 0.6)]
-    rules = [
-        ("service", r"\b[a-z]{4}\b", "$0\\"),
-        ("service", r"(?i)NÉ|\Bock", ""),
-        ("envoy", r"(?P<verb>GET)\s+", "<V> "),
-        ("service", r"\$0.$|^\W", "<EDGE>"),
-        ("service", r"[^\w\s]\d*?", "~"),
-        ("envoy", r"x*", "."),
-        ("audit", r"\S+", "never"),
-    ]
-    records = numbered(records, -200)
-    labels = [(row[0], rng.choice([(row[-1] or "")[:2]] * 8 + ["other", None])) for row in rng.choices(records, k=900)]
+    rng = Random(seed)
+    records = _numbered(rng, _log_records(rng), start=-200)
     return {
         "log_records": records,
-        "csv_lines": numbered([(name, line) for name, lines in _csv_files(rng).items() for line in lines], 0),
-        "plain_lines": numbered(plain, 2**60),
-        "shard_templates": numbered(exports, 0),
-        "known_templates": numbered(catalog, 0),
-        "mask_rules": numbered(rules, 0),
-        "line_labels": [*labels, (-999, "orphan")],
+        "csv_lines": _numbered(rng, _csv_lines(rng)),
+        "plain_lines": _numbered(rng, _plain_lines(rng), start=2**60),
+        "shard_templates": _numbered(rng, [_export(rng) for _ in range(600)]),
+        "known_templates": _numbered(rng, _catalog(rng)),
+        "mask_rules": _numbered(rng, _MASK_RULES),
+        "line_labels": _labels(rng, records),
     }

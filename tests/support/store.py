@@ -49,7 +49,9 @@ class Store:
     def file_texts(self, table: str) -> dict[str, str]:
         """The content of each file that a table of lines describes, by sorted path."""
         files = brute_force.grouped(self.rows(table), lambda row: row.file_path)
-        return {path: "".join(f"{row.line_text}\n" for row in files[path]) for path in sorted(files)}
+        return {
+            path: "".join(f"{row.line_text}\n" for row in files[path]) for path in sorted(files)
+        }
 
     def query(self, sql: str) -> pa.Table:
         with duckdb.connect() as connection:

@@ -26,7 +26,9 @@ def placed(rule, rows, levels: int = 0) -> list[tuple]:
 def as_rows(token_lists, thresholds=None) -> list:
     thresholds = thresholds or [0.0] * len(token_lists)
     pairs = enumerate(zip(token_lists, thresholds))
-    return [SimpleNamespace(seq=seq, tokens=tokens, st=threshold) for seq, (tokens, threshold) in pairs]
+    return [
+        SimpleNamespace(seq=seq, tokens=tokens, st=threshold) for seq, (tokens, threshold) in pairs
+    ]
 
 
 def mined(lines: str, **options) -> list[tuple]:
@@ -39,40 +41,65 @@ def mined(lines: str, **options) -> list[tuple]:
     [
         pytest.param("a b c d|a b x y", {}, {"a b <*> <*>": 2}, id="threshold is inclusive"),
         pytest.param("a b c d|a b x y|a q x y", {}, {"a <*> <*> <*>": 3}, id="one order"),
-        pytest.param("a q x y|a b x y|a b c d", {}, {"a <*> x y": 2, "a b c d": 1}, id="the reverse"),
-        pytest.param("1 b c 2|a b c d", {}, {"<*> b c <*>": 2}, id="falls back to the wildcard key"),
-        pytest.param("a b c d|1 b c 2", {}, {"a b c d": 1, "1 b c 2": 1}, id="never to a named key"),
+        pytest.param(
+            "a q x y|a b x y|a b c d", {}, {"a <*> x y": 2, "a b c d": 1}, id="the reverse"
+        ),
+        pytest.param(
+            "1 b c 2|a b c d", {}, {"<*> b c <*>": 2}, id="falls back to the wildcard key"
+        ),
+        pytest.param(
+            "a b c d|1 b c 2", {}, {"a b c d": 1, "1 b c 2": 1}, id="never to a named key"
+        ),
         pytest.param("<*> <*>|<*> <*>|1 2", {}, {"<*> <*>": 2, "1 2": 1}, id="bare wildcards"),
-        pytest.param("a b c|a x y|a x y", {"max_children": 2}, {"a b c": 1, "a x y": 2}, id="full node"),
+        pytest.param(
+            "a b c|a x y|a x y", {"max_children": 2}, {"a b c": 1, "a x y": 2}, id="full node"
+        ),
     ],
 )
 def test_known_cases(lines, options, expected):
-    assert [(text, len(seqs)) for text, seqs, _ in mined(lines, **options)] == list(expected.items())
+    sizes = [(text, len(seqs)) for text, seqs, _ in mined(lines, **options)]
+    assert sizes == list(expected.items())
 
 
 def test_adaptive_thresholds():
     jump = mined("a b c d|a b c x|a b y z", adaptive=True)
     assert jump == [("a b c <*>", [0, 1], 1.0), ("a b y z", [2], 0.5)]
-    assert mined("a 1 2 b|a 1 3 b", adaptive=True) == [("a 1 <*> b", [0, 1], pytest.approx(0.565465))]
+    assert mined("a 1 2 b|a 1 3 b", adaptive=True) == [
+        ("a 1 <*> b", [0, 1], pytest.approx(0.565465))
+    ]
 
 
-@pytest.mark.parametrize("options", [{"depth": 2}, {"max_children": 0}, {"threshold": 0}, {"threshold": 1.1}])
+@pytest.mark.parametrize(
+    "options", [{"depth": 2}, {"max_children": 0}, {"threshold": 0}, {"threshold": 1.1}]
+)
 def test_unusable_settings_are_refused(options):
     with pytest.raises(ValueError, match=next(iter(options))):
         MiningSettings(**options)
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(TOKEN_LISTS, min_size=40, max_size=80), st.integers(3, 8), st.integers(1, 5), THRESHOLDS, st.booleans())
+@given(
+    st.lists(TOKEN_LISTS, min_size=40, max_size=80),
+    st.integers(3, 8),
+    st.integers(1, 5),
+    THRESHOLDS,
+    st.booleans(),
+)
 def test_line_rule_agrees_with_brute_force(token_lists, depth, children, threshold, adaptive):
     rows = as_rows(token_lists)
     groups = brute_force.cluster(rows, depth, children, threshold, adaptive)
     rule = LineRule(MiningSettings(depth, children, threshold, adaptive))
-    assert placed(rule, rows, depth - 3) == [(g.template, [m.seq for m in g.members], g.st) for g in groups]
+    assert placed(rule, rows, depth - 3) == [
+        (g.template, [m.seq for m in g.members], g.st) for g in groups
+    ]
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(TOKEN_LISTS, THRESHOLDS | st.sampled_from([0.0, 1.5])), min_size=40, max_size=80))
+@given(
+    st.lists(
+        st.tuples(TOKEN_LISTS, THRESHOLDS | st.sampled_from([0.0, 1.5])), min_size=40, max_size=80
+    )
+)
 def test_merge_rule_agrees_with_brute_force(exports):
     rows = as_rows(*zip(*exports))
     expected = [(g.template, [m.seq for m in g.members]) for g in brute_force.merge(rows)]

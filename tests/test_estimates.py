@@ -11,7 +11,7 @@ from logstencil.functions.ratios import rounded_ratio
 from logstencil.operators import profiling, subspace
 from logstencil.operators.trends import find_bursts
 from logstencil.plans import catalog, monitoring, preparation
-from logstencil.plans.sql import with_dependencies
+from logstencil.plans.sql import sql_for
 from logstencil.runtime.literals import literal_frame
 from tests.support import brute_force
 from tests.support.brute_force import ANY, CSV_FIELDS, grouped
@@ -21,10 +21,14 @@ from tests.support.compare import assert_same_rows, tuples
 def test_distinct_lines_are_within_five_percent(spark, store):
     sources = grouped(store.lines, lambda line: line.log_name)
     estimates = tuples(preparation.approx_distinct_lines(spark, store.path))
-    assert_same_rows([row[:2] for row in estimates], [(name, len(lines)) for name, lines in sources.items()])
+    assert_same_rows(
+        [row[:2] for row in estimates], [(name, len(lines)) for name, lines in sources.items()]
+    )
     for name, _, raw, masked in estimates:
         assert raw == pytest.approx(len({line.value for line in sources[name]}), rel=0.05)
-        assert masked == pytest.approx(len({tuple(line.tokens) for line in sources[name]}), rel=0.05)
+        assert masked == pytest.approx(
+            len({tuple(line.tokens) for line in sources[name]}), rel=0.05
+        )
 
 
 def assert_floods_are_found(estimates: list[tuple], counts: Counter) -> None:
@@ -32,10 +36,12 @@ def assert_floods_are_found(estimates: list[tuple], counts: Counter) -> None:
     totals = Counter(log_type for log_type, _ in counts.elements())
     assert len(found) == len(estimates) and found.keys() <= counts.keys()
     for key, count in counts.items():
+        total = totals[key[0]]
         if key in found:
-            assert count >= 0.004 * totals[key[0]] and abs(found[key] - count) <= 0.001 * totals[key[0]]
+            assert count >= 0.004 * total
+            assert abs(found[key] - count) <= 0.001 * total
         else:
-            assert count < 0.005 * totals[key[0]]
+            assert count < 0.005 * total
 
 
 def test_frequent_lines(spark, store):
@@ -64,7 +70,9 @@ def test_samples_are_repeatable_and_written_unchanged(spark, store, tmp_path):
     records = {tuple(vars(record).values()) for record in store.rows("log_records")}
     sizes = Counter(record[2] for record in records)
     assert set(drawn) <= records
-    assert Counter(row[2] for row in set(drawn)) == {file: min(size, 200) for file, size in sizes.items()}
+    assert Counter(row[2] for row in set(drawn)) == {
+        file: min(size, 200) for file, size in sizes.items()
+    }
     assert_same_rows(preparation.sample_log_files(spark, store.path), drawn)
     parts = [part.read_bytes().decode() for part in tmp_path.glob("samples/*/part-*")]
     assert all(part.startswith(",".join(CSV_FIELDS) + "\n") for part in parts)
@@ -82,12 +90,17 @@ def test_samples_favour_neither_half_of_a_file(spark, sample):
 def test_the_nearest_template_is_exact(spark, store):
     known = store.rows("known_templates")
     words = {row.template_id: set(row.template.split()) - {ANY} for row in known}
-    lines = grouped(brute_force.unmatched(store.lines, known), lambda line: (line.log_type, *line.tokens))
+    lines = grouped(
+        brute_force.unmatched(store.lines, known), lambda line: (line.log_type, *line.tokens)
+    )
     expected = []
     for first, *_ in lines.values():
         own = set(first.tokens) - {ANY}
         overlaps = [
-            (len(own & words[row.template_id]) / max(1, len(own | words[row.template_id])), -row.template_id)
+            (
+                len(own & words[row.template_id]) / max(1, len(own | words[row.template_id])),
+                -row.template_id,
+            )
             for row in known
             if row.log_type == first.log_type
         ]
@@ -97,24 +110,36 @@ def test_the_nearest_template_is_exact(spark, store):
 
 
 @pytest.mark.parametrize("matrix_cells", [subspace.MATRIX_CELLS, 10_000])
-def test_anomaly_scores_equal_those_of_a_dense_decomposition(spark, store, monkeypatch, matrix_cells):
+def test_anomaly_scores_equal_those_of_a_dense_decomposition(
+    spark, store, monkeypatch, matrix_cells
+):
     monkeypatch.setattr(subspace, "MATRIX_CELLS", matrix_cells)
-    sql = """SELECT env, date_trunc('hour', event_time) AS hour, template_id FROM matched_records
-             WHERE template_id IS NOT NULL AND event_time IS NOT NULL"""
-    counts = Counter(tuples(store.query(with_dependencies(sql))))
+    counts = Counter(
+        (line["env"], line["event_time"].replace(minute=0, second=0), line["template_id"])
+        for line in store.query(sql_for("matched_records")).to_pylist()
+        if line["event_time"] is not None and line["template_id"] is not None
+    )
     windows, ids = sorted({key[:2] for key in counts}), {key[2] for key in counts}
     scored = sorted(tuples(monitoring.window_anomaly_scores(spark, store.path)))
     assert_same_rows([row[:2] for row in scored], windows)
     if windows:
-        vectors = np.array([[counts[(*window, template)] for template in ids] for window in windows])
+        vectors = np.array(
+            [[counts[(*window, template)] for template in ids] for window in windows]
+        )
         left, spread, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
         assert [row[2] for row in scored] == vectors.sum(axis=1).tolist()
-        assert [row[3] for row in scored] == pytest.approx(np.square(left * spread)[:, 3:].sum(axis=1))
+        assert [row[3] for row in scored] == pytest.approx(
+            np.square(left * spread)[:, 3:].sum(axis=1)
+        )
 
 
 def test_up_to_four_hours_lie_in_the_normal_span(spark):
-    cells = [("e", template, hour, (template + 2) ** hour) for hour in range(4) for template in range(6)]
-    hourly = literal_frame(spark, cells, "env STRING, template_id BIGINT, hour_start INT, line_count BIGINT")
+    cells = [
+        ("e", template, hour, (template + 2) ** hour) for hour in range(4) for template in range(6)
+    ]
+    hourly = literal_frame(
+        spark, cells, "env STRING, template_id BIGINT, hour_start INT, line_count BIGINT"
+    )
     assert [row.anomaly_score for row in subspace.score_windows(hourly).collect()] == [0.0] * 4
 
 
@@ -130,7 +155,9 @@ def test_up_to_four_hours_lie_in_the_normal_span(spark):
 )
 def test_bursts_are_decided_exactly(spark, counts, direction):
     rows = [(1, datetime(2030, 1, 1, hour, tzinfo=UTC), count) for hour, count in enumerate(counts)]
-    hourly = literal_frame(spark, rows, "template_id BIGINT, hour_start TIMESTAMP, line_count BIGINT")
+    hourly = literal_frame(
+        spark, rows, "template_id BIGINT, hour_start TIMESTAMP, line_count BIGINT"
+    )
     assert [row.direction for row in find_bursts(hourly).collect()] == [direction] * bool(direction)
 
 

@@ -40,36 +40,46 @@ def csv_paths(root: str, texts: dict[str, str]) -> list[str]:
 
 
 def leaders(rows: list[tuple], count: int) -> list[tuple]:
+    ranked = sorted(rows, key=lambda row: (-row[2], row[1]))
     return [
-        (log_type, rank, line_count, template)
-        for own in grouped(rows, lambda row: row[0]).values()
-        for rank, (log_type, template, line_count) in enumerate(sorted(own, key=lambda r: (-r[2], r[1]))[:count], 1)
+        (log_type, rank, template, line_count)
+        for own in grouped(ranked, lambda row: row[0]).values()
+        for rank, (log_type, template, line_count) in enumerate(own[:count], 1)
     ]
 
 
 @pytest.mark.parametrize("limit", [0, 70])
 def test_mine_folder(spark, exports, tmp_path, limit):
     root, texts = exports
-    by_type = grouped(brute_force.messages(brute_force.single_line_records(texts)), lambda m: m.log_type)
+    by_type = grouped(
+        brute_force.messages(brute_force.single_line_records(texts)), lambda m: m.log_type
+    )
     by_type = {log_type: by_type[log_type][: limit or None] for log_type in ("envoy", "service")}
     mined = mine_folder(spark, root, str(tmp_path / "out"), limit=limit)
     templates = tuples(mined.templates)
-    assert_valid_mining(templates, [message for own in by_type.values() for message in own if message.tokens])
+    assert_valid_mining(
+        templates, [message for own in by_type.values() for message in own if message.tokens]
+    )
     sizes = Counter(row[0] for row in templates)
     assert_same_rows(
         mined.summary.select("log_type", "total_lines", "num_templates", "compression_ratio"),
-        [(t, len(own), sizes[t], brute_force.rounded(len(own), sizes[t], 1)) for t, own in by_type.items()],
+        [
+            (t, len(own), sizes[t], brute_force.rounded(len(own), sizes[t], 1))
+            for t, own in by_type.items()
+        ],
     )
     assert_same_rows(mined.top_templates, leaders(templates, 5))
 
 
 def test_a_rerun_replaces_the_lists(spark, tmp_path):
-    output = tmp_path / "out"
-    mine_folder(spark, write_files(tmp_path / "first", {"a.csv": SMALL_EXPORT}), str(output))
-    assert text_of(output / "templates/log_type=service") == "2\tdoor <NUM> opened by <*>\n1\tshutting down\n"
-    mine_folder(spark, write_files(tmp_path / "second", {"a.csv": f"{HEADER}\n,,,{SERVICE},up\n"}), str(output))
-    assert text_of(output / "templates/log_type=service") == "1\tup\n"
-    assert not (output / "templates/log_type=envoy").exists()
+    first = write_files(tmp_path / "first", {"a.csv": SMALL_EXPORT})
+    second = write_files(tmp_path / "second", {"a.csv": f"{HEADER}\n,,,{SERVICE},up\n"})
+    lists = tmp_path / "out" / "templates"
+    mine_folder(spark, first, str(lists.parent))
+    assert text_of(lists / "log_type=service") == "2\tdoor <NUM> opened by <*>\n1\tshutting down\n"
+    mine_folder(spark, second, str(lists.parent))
+    assert text_of(lists / "log_type=service") == "1\tup\n"
+    assert not (lists / "log_type=envoy").exists()
 
 
 def test_other_jobs_leave_an_existing_output_alone(spark, tmp_path):
@@ -82,7 +92,9 @@ def test_other_jobs_leave_an_existing_output_alone(spark, tmp_path):
 def test_sweep_folder(spark, exports, tmp_path):
     root, texts = exports
     messages = brute_force.messages(brute_force.single_line_records(texts))
-    expected = brute_force.sweep(messages, lambda line: line.file_path, (4, 5, 6), (0.3, 0.4, 0.5, 0.6, 0.7))
+    expected = brute_force.sweep(
+        messages, lambda line: line.file_path, (4, 5, 6), (0.3, 0.4, 0.5, 0.6, 0.7)
+    )
     assert_same_rows(sweep_folder(spark, root, str(tmp_path / "out")), expected)
 
 
@@ -90,12 +102,20 @@ def test_gateway_report(spark, exports, tmp_path):
     root, texts = exports
     records = brute_force.multiline_records(texts)
     gateway = [record for record in records if "envoy_gateway" in record.log_name]
-    service = [r for r in records if "service_application" in r.log_name and "envoy_gateway" not in r.log_name]
+    service = [
+        r
+        for r in records
+        if "service_application" in r.log_name and "envoy_gateway" not in r.log_name
+    ]
     as_table = [(r.seq, "", "", None, None, None, r.log_name, r.value) for r in gateway]
-    patterns = Store.create(tmp_path / "table", log_records=as_table).query(sql_for("count_access_patterns"))
+    patterns = Store.create(tmp_path / "table", log_records=as_table).query(
+        sql_for("count_access_patterns")
+    )
     lines = brute_force.with_tokens(service, "value", brute_force.PRESETS["terminal"])
     expected = [("envoy", *row) for row in tuples(patterns)]
-    expected += [("service", g.template, g.line_count) for g in brute_force.cluster(lines, depth=4, st=0.4)]
+    expected += [
+        ("service", g.template, g.line_count) for g in brute_force.cluster(lines, depth=4, st=0.4)
+    ]
 
     paths = csv_paths(root, texts)
     report = report_on_files(spark, [*paths, f"{root}/gone.csv"], str(tmp_path / "out"))
@@ -104,11 +124,15 @@ def test_gateway_report(spark, exports, tmp_path):
     assert report.missing_files == [f"{root}/gone.csv"]
     assert text_of(tmp_path / "out/envoy_patterns").startswith("count\tpattern\n")
     assert text_of(tmp_path / "out/service_templates").startswith("count\ttemplate\n")
-    per_file = [Counter(f"{root}/{record.file_path}" for record in own) for own in (gateway, service)]
+    per_file = [
+        Counter(f"{root}/{record.file_path}" for record in own) for own in (gateway, service)
+    ]
     counts = [(path, per_file[0][path], per_file[1][path]) for path in paths]
-    assert_same_rows(report.record_counts, counts + [(None, len(gateway), len(service))] * bool(paths))
+    assert_same_rows(
+        report.record_counts, counts + [(None, len(gateway), len(service))] * bool(paths)
+    )
     covered = grouped(leaders(expected, 5), lambda row: row[0])
-    top_lines = [(log_type, sum(row[2] for row in rows)) for log_type, rows in covered.items()]
+    top_lines = [(log_type, sum(row[3] for row in rows)) for log_type, rows in covered.items()]
     assert_same_rows(report.coverage.select("log_type", "top_lines"), top_lines)
 
 
@@ -120,9 +144,15 @@ def test_audit(spark, exports, tmp_path):
         values = [row[4] for row in rows if len(row) >= 5]
         short += [(name, row) for row in rows if len(row) < 5]
         sizes = len(rows), len(rows) - len(values), sum(len(row) > 5 for row in rows)
-        expected.append((name, *sizes, values.count(""), *(sum(c in v for v in values) for c in "\n\x1b")))
-    assert_same_rows(audit_files(spark, csv_paths(root, texts), str(tmp_path / "out"), root), expected)
-    quarantine = spark.read.schema("file_path STRING, fields ARRAY<STRING>").json(str(tmp_path / "out/quarantine"))
+        expected.append(
+            (name, *sizes, values.count(""), *(sum(c in v for v in values) for c in "\n\x1b"))
+        )
+    assert_same_rows(
+        audit_files(spark, csv_paths(root, texts), str(tmp_path / "out"), root), expected
+    )
+    quarantine = spark.read.schema("file_path STRING, fields ARRAY<STRING>").json(
+        str(tmp_path / "out/quarantine")
+    )
     assert_same_rows(quarantine, short)
 
 
@@ -132,21 +162,29 @@ def test_mine_text_folder(spark, store, tmp_path, request, set_conf, sliced):
         request.getfixturevalue("tiny_slices")
         set_conf("spark.sql.files.maxPartitionBytes", 4000)
     root = write_files(tmp_path / "in", store.file_texts("plain_lines"))
-    lines = brute_force.with_tokens(store.rows("plain_lines"), "line_text", brute_force.PRESETS["generic"])
+    lines = brute_force.with_tokens(
+        store.rows("plain_lines"), "line_text", brute_force.PRESETS["generic"]
+    )
     groups = brute_force.cluster_each(lines, lambda line: line.file_path, children=5, st=0.4)
-    expected = [(group.members[0].file_path, group.template, group.line_count, 0.4) for group in groups]
+    expected = [
+        (group.members[0].file_path, group.template, group.line_count, 0.4) for group in groups
+    ]
     assert_same_rows(mine_text_folder(spark, root, str(tmp_path / "out")), expected)
 
 
 def test_scaling_trials_grow_to_the_whole_table(spark, sample):
-    trials = grouped(tuning.measure_mining_scaling(spark, sample.path).collect(), lambda row: row.experiment)
+    trials = grouped(
+        tuning.measure_mining_scaling(spark, sample.path).collect(), lambda row: row.experiment
+    )
     sizes = [trial.line_count / len(sample.lines) for trial in trials["data"]]
     assert sizes == pytest.approx([0.25, 0.5, 1.0], abs=0.02)
     assert {(trial.line_count, trial.num_templates) for trial in trials["workers"]} == {
         (len(sample.lines), trials["data"][-1].num_templates)
     }
     for own in trials.values():
-        assert [t.speed_up for t in own] == pytest.approx([t.lines_per_second / own[0].lines_per_second for t in own])
+        assert [t.speed_up for t in own] == pytest.approx(
+            [t.lines_per_second / own[0].lines_per_second for t in own]
+        )
 
 
 @pytest.mark.parametrize(

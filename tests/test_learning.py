@@ -14,31 +14,52 @@ from tests.support.store import Store
 
 
 def agreed(store) -> dict[int, str]:
-    given = grouped([row for row in store.rows("line_labels") if row.event_label is not None], lambda row: row.seq)
+    given = grouped(
+        [row for row in store.rows("line_labels") if row.event_label is not None],
+        lambda row: row.seq,
+    )
     labels = {seq: {row.event_label for row in rows} for seq, rows in given.items()}
-    return {line.seq: min(labels[line.seq]) for line in store.lines if len(labels.get(line.seq, ())) == 1}
+    return {
+        line.seq: min(labels[line.seq])
+        for line in store.lines
+        if len(labels.get(line.seq, ())) == 1
+    }
 
 
 def pairs(keys) -> int:
     return sum(comb(count, 2) for count in Counter(keys).values())
 
 
+def pair_scores(judged: list[tuple]) -> tuple[float, float, float]:
+    """Precision, recall and F1 for lines given as (cluster, label)."""
+    clustered, labelled = map(pairs, zip(*judged))
+    both = pairs(judged)
+    return both / max(clustered, 1), both / max(labelled, 1), 2 * both / max(
+        clustered + labelled, 1
+    )
+
+
 def test_learn_threshold(spark, store):
     labels, rated = agreed(store), []
     for st in (0.3, 0.4, 0.5, 0.6, 0.7):
-        for log_type, groups in grouped(brute_force.cluster(store.lines, st=st), lambda g: g.log_type).items():
-            if judged := [(g.seq, labels[m.seq]) for g in groups for m in g.members if m.seq in labels]:
-                both, (clustered, labelled) = pairs(judged), map(pairs, zip(*judged))
-                scores = both / max(clustered, 1), both / max(labelled, 1), 2 * both / max(clustered + labelled, 1)
-                rated.append((log_type, st, len(groups), *scores))
-    chosen = [max(rows, key=lambda row: row[-1]) for rows in grouped(rated, lambda row: row[0]).values()]
-    assert_same_rows(tuning.learn_threshold(spark, store.path), [(*row, row in chosen) for row in rated])
+        by_type = grouped(brute_force.cluster(store.lines, st=st), lambda group: group.log_type)
+        for log_type, groups in by_type.items():
+            judged = [(g.seq, labels[m.seq]) for g in groups for m in g.members if m.seq in labels]
+            if judged:
+                rated.append((log_type, st, len(groups), *pair_scores(judged)))
+    trials = grouped(rated, lambda row: row[0]).values()
+    chosen = [max(rows, key=lambda row: row[-1]) for rows in trials]
+    expected = [(*row, row in chosen) for row in rated]
+    assert_same_rows(tuning.learn_threshold(spark, store.path), expected)
 
 
 def test_every_line_gets_a_training_label_that_depends_on_its_tokens_only(spark, store):
     labels, rows = agreed(store), tuples(tuning.learn_line_labels(spark, store.path))
     splits = {seq: "train" if seq % 5 else "holdout" for seq in labels}
-    assert_same_rows([row[:2] for row in rows], [(line.seq, splits.get(line.seq, "unreviewed")) for line in store.lines])
+    assert_same_rows(
+        [row[:2] for row in rows],
+        [(line.seq, splits.get(line.seq, "unreviewed")) for line in store.lines],
+    )
     predicted = {seq: label for seq, _, label in rows}
     assert set(predicted.values()) <= {label for seq, label in labels.items() if seq % 5}
     for equal in grouped(store.lines, lambda line: (line.log_type, *line.tokens)).values():
@@ -47,14 +68,23 @@ def test_every_line_gets_a_training_label_that_depends_on_its_tokens_only(spark,
 
 def test_held_out_accuracy_beats_guessing_by_the_first_token(spark, sample, tmp_path):
     labels = agreed(sample)
-    predicted = {seq: label for seq, _, label in tuples(tuning.learn_line_labels(spark, sample.path, str(tmp_path)))}
-    alike = grouped([line for line in sample.lines if line.seq in labels], lambda x: (x.log_type, len(x.tokens), x.tokens[0]))
+    predicted = {
+        seq: label
+        for seq, _, label in tuples(tuning.learn_line_labels(spark, sample.path, str(tmp_path)))
+    }
+    alike = grouped(
+        [line for line in sample.lines if line.seq in labels],
+        lambda x: (x.log_type, len(x.tokens), x.tokens[0]),
+    )
     guessed = {}
     for lines in alike.values():
         taught = Counter(labels[line.seq] for line in lines if line.seq % 5)
         guessed |= {line.seq: max(sorted(taught), key=taught.get, default=None) for line in lines}
     held_out = [seq for seq in labels if seq % 5 == 0]
-    accuracy, baseline = (sum(model[seq] == labels[seq] for seq in held_out) / len(held_out) for model in (predicted, guessed))
+    accuracy, baseline = (
+        sum(model[seq] == labels[seq] for seq in held_out) / len(held_out)
+        for model in (predicted, guessed)
+    )
     assert accuracy >= max(baseline, 0.85)
     reported = text_of(tmp_path / "accuracy").splitlines()[1].split(",")
     assert list(map(float, reported)) == pytest.approx([len(held_out), accuracy])
@@ -62,15 +92,22 @@ def test_held_out_accuracy_beats_guessing_by_the_first_token(spark, sample, tmp_
 
 def test_held_out_labels_do_not_influence_predictions(spark, odd, tmp_path):
     tables = odd_tables()
-    tables["line_labels"] = [(seq, label if seq % 5 else "changed") for seq, label in tables["line_labels"]]
+    tables["line_labels"] = [
+        (seq, label if seq % 5 else "changed") for seq, label in tables["line_labels"]
+    ]
     before, after = (
-        tuning.learn_line_labels(spark, store.path).drop("split") for store in (odd, Store.create(tmp_path, **tables))
+        tuning.learn_line_labels(spark, store.path).drop("split")
+        for store in (odd, Store.create(tmp_path, **tables))
     )
     assert_same_rows(after, before)
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([(1, "only")], "only"), ([], None)])
 def test_a_type_without_training_lines_gets_the_commonest_label(spark, tmp_path, labels, expected):
-    records = [(seq, "e", "f", None, None, None, name, "- -") for seq, name in ((1, SERVICE), (2, GATEWAY))]
+    records = [
+        (seq, "e", "f", None, None, None, name, "- -") for seq, name in ((1, SERVICE), (2, GATEWAY))
+    ]
     store = Store.create(tmp_path, log_records=records, line_labels=labels)
-    assert_same_rows(tuning.learn_line_labels(spark, store.path).drop("split"), [(1, expected), (2, expected)])
+    assert_same_rows(
+        tuning.learn_line_labels(spark, store.path).drop("split"), [(1, expected), (2, expected)]
+    )

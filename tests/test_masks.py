@@ -20,6 +20,9 @@ PRESETS = {
     "terminal": masks.TERMINAL_MASKS,
     "generic": masks.GENERIC_MASKS,
 }
+SHORTHANDS = [r"\w+", r"\W", r"\s+", r"[^\w\s]", r"[\d.]+", r"\\b"]
+ANCHORS_AND_FLAGS = [r"\b", r"\B.", r"\S$", r"\D\Z", r"(?m)^.", r"(?i)É"]
+LEADING_BOUNDARIES = r"\b\d{2,} \b\d{1} \b\d+? \b[a-z]{0,2}1 \b[a-z]+|7 \b[0-z]+".split()
 
 
 def masked(spark, texts, rules) -> list[str]:
@@ -29,8 +32,8 @@ def masked(spark, texts, rules) -> list[str]:
 
 def jumbles(count: int) -> list[str]:
     """Made-up strings in which numbers, addresses and ids run into each other."""
-    pieces = [*"0127..::--  _am[;\n\r\x1b\x1c", "١", "²", "é", "́", "\U0001d400", "\U0001d7cf"]
-    pieces += ["1.2.3.4", "255", TRACES[0], TRACES[0].upper(), "‿", "‍", "Ⅷ"]
+    pieces = [*"0127..::--  _am[;\n\r\x1b\x1c", "١", "²", "é", "\u0301", "\U0001d400", "\U0001d7cf"]
+    pieces += ["1.2.3.4", "255", TRACES[0], TRACES[0].upper(), "‿", "\u200d", "Ⅷ"]
     rng = random.Random(0)
     return ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(count)]
 
@@ -56,13 +59,7 @@ def test_presets_agree_with_python_on_jumbled_text(spark, preset):
     assert masked(spark, texts, PRESETS[preset]) == expected
 
 
-@pytest.mark.parametrize(
-    "pattern",
-    [
-        r"\b", r"\B.", r"\w+", r"\W", r"\s+", r"\S$", r"\D\Z", r"[^\w\s]", r"[\d.]+", r"\\b", r"(?m)^.",
-        r"\b\d{2,}", r"\b\d{1}", r"\b\d+?", r"\b[a-z]{0,2}1", r"\b[a-z]+|7", r"\b[0-z]+", r"(?i)É",
-    ],
-)
+@pytest.mark.parametrize("pattern", SHORTHANDS + ANCHORS_AND_FLAGS + LEADING_BOUNDARIES)
 def test_patterns_mean_what_they_mean_in_python(spark, pattern):
     texts = jumbles(1000)
     assert masked(spark, texts, [(pattern, "@")]) == [re.sub(pattern, "@", text) for text in texts]
@@ -95,7 +92,10 @@ def test_user_rules_and_their_hits(spark, store):
     assert_same_rows(masking.mask_logs(spark, store.path), expected)
     assert_same_rows(
         masking.mask_rule_hits(spark, store.path),
-        [(r.rule_id, r.log_type, sum(map(bool, hits[r.rule_id])), sum(hits[r.rule_id])) for r in rules],
+        [
+            (r.rule_id, r.log_type, sum(map(bool, hits[r.rule_id])), sum(hits[r.rule_id]))
+            for r in rules
+        ],
     )
 
 
@@ -120,7 +120,9 @@ def test_a_very_long_rule_list_runs(spark, tmp_path):
 
 def test_learned_rules_save_the_lines_that_they_claim(spark, store):
     distinct = brute_force.grouped(store.lines, lambda line: line.log_type)
-    distinct = {log_type: {" ".join(line.tokens) for line in own} for log_type, own in distinct.items()}
+    distinct = {
+        log_type: {" ".join(line.tokens) for line in own} for log_type, own in distinct.items()
+    }
     for rule in masking.learn_mask_rules(spark, store.path).orderBy("rule_id").collect():
         before = distinct[rule.log_type]
         after = {brute_force.mask(line, [(rule.pattern, rule.replacement)]) for line in before}
@@ -139,5 +141,7 @@ def test_rules_learned_on_early_logs_compress_later_ones(spark, sample, tmp_path
     learned = masking.learn_mask_rules(spark, early.path).orderBy("rule_id").collect()
     rules = brute_force.grouped(learned, lambda rule: rule.log_type)
     later = {(line.log_type, " ".join(line.tokens)) for line in sample.lines[len(early.lines) :]}
-    remaining = {brute_force.mask(line, [(r.pattern, r.replacement) for r in rules[t]]) for t, line in later}
+    remaining = {
+        brute_force.mask(line, [(r.pattern, r.replacement) for r in rules[t]]) for t, line in later
+    }
     assert len(remaining) < 0.75 * len(later)

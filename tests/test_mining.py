@@ -52,12 +52,16 @@ def test_mining_does_not_depend_on_partitioning(spark, odd, monkeypatch, set_con
 
 
 def test_cluster_ordered(spark, store):
-    assert_same_rows(mining.cluster_ordered(spark, store.path), [group.row() for group in serial(store)])
+    assert_same_rows(
+        mining.cluster_ordered(spark, store.path), [group.row() for group in serial(store)]
+    )
 
 
 def test_cluster_adaptive(spark, store):
     lines = brute_force.with_tokens(store.rows("plain_lines"), "line_text")
-    expected = [(*group.row()[1:], group.st) for group in brute_force.cluster(lines, 4, adaptive=True)]
+    expected = [
+        (*group.row()[1:], group.st) for group in brute_force.cluster(lines, 4, adaptive=True)
+    ]
     assert_same_rows(mining.cluster_adaptive(spark, store.path), expected)
 
 
@@ -68,12 +72,19 @@ def test_cluster_by_shard(spark, store):
 
 def test_mining_a_file_again_replaces_only_its_rows(spark, tmp_path):
     def mine(name: str, **values: str) -> list[tuple]:
-        rows = [(n, "e", file, None, None, None, SERVICE, v) for n, (file, v) in enumerate(values.items())]
+        rows = [
+            (n, "e", file, None, None, None, SERVICE, v)
+            for n, (file, v) in enumerate(values.items())
+        ]
         store = Store.create(tmp_path / name, log_records=rows)
-        return mining.cluster_by_shard(spark, store.path, str(tmp_path)).select("source_file", "template")
+        return mining.cluster_by_shard(spark, store.path, str(tmp_path)).select(
+            "source_file", "template"
+        )
 
     mine("first", kept="stays", changed="old text", emptied="goes")
-    assert_same_rows(mine("second", changed="new", emptied=" "), [("kept", "stays"), ("changed", "new")])
+    assert_same_rows(
+        mine("second", changed="new", emptied=" "), [("kept", "stays"), ("changed", "new")]
+    )
 
 
 def test_mine_files_then_merge(spark, store):
@@ -102,7 +113,9 @@ def test_mine_unmatched_lines(spark, store):
 
 def split(lines: list) -> list[list]:
     columns = zip(*(line.tokens for line in lines))
-    varying = [(len(set(column)), place) for place, column in enumerate(columns) if len(set(column)) > 1]
+    varying = [
+        (len(set(column)), place) for place, column in enumerate(columns) if len(set(column)) > 1
+    ]
     if len(varying) <= len(lines[0].tokens) / 3:
         return [lines]
     parts = grouped(lines, lambda line: line.tokens[min(varying)[1]])
@@ -113,7 +126,13 @@ def split(lines: list) -> list[list]:
 def test_split_overmerged_templates(spark, store, monkeypatch, tokens_per_task):
     monkeypatch.setattr(generalizing, "TOKENS_PER_TASK", tokens_per_task)
     expected = [
-        (group.log_type, group.seq, part[0].seq, " ".join(brute_force.shared(m.tokens for m in part)), len(part))
+        (
+            group.log_type,
+            group.seq,
+            part[0].seq,
+            " ".join(brute_force.shared(m.tokens for m in part)),
+            len(part),
+        )
         for group in serial(store)
         for part in split(group.members)
     ]
@@ -122,12 +141,23 @@ def test_split_overmerged_templates(spark, store, monkeypatch, tokens_per_task):
 
 def test_route_profile(spark, store):
     below = grouped(
-        ((group.path[:end], group) for group in serial(store) for end in range(2, len(group.path) + 1)),
+        (
+            (group.path[:end], group)
+            for group in serial(store)
+            for end in range(2, len(group.path) + 1)
+        ),
         lambda pair: pair[0],
     )
     children = Counter(node[:-1] for node in below)
     expected = [
-        (*node[:2], " ".join(node[2:]), len(node) - 2, children[node], len(pairs), sum(g.line_count for _, g in pairs))
+        (
+            *node[:2],
+            " ".join(node[2:]),
+            len(node) - 2,
+            children[node],
+            len(pairs),
+            sum(g.line_count for _, g in pairs),
+        )
         for node, pairs in below.items()
     ]
     assert_same_rows(tuning.route_profile(spark, store.path), expected)
@@ -137,7 +167,9 @@ def test_compression_summary(spark, store):
     def per_type(items) -> Counter:
         return Counter(item.log_type for item in items)
 
-    total, mined, templates = map(per_type, (store.messages, store.lines, brute_force.merge(per_file(store))))
+    total, mined, templates = map(
+        per_type, (store.messages, store.lines, brute_force.merge(per_file(store)))
+    )
     expected = [
         (t, total[t], mined[t], templates[t], brute_force.rounded(total[t], templates[t], 1))
         for t in ("envoy", "service")
@@ -161,12 +193,16 @@ def test_template_growth(spark, store, monkeypatch):
         for tenth in range(1, 11):
             read = lines[: math.ceil(len(lines) * tenth / 10)]
             distinct = len({tuple(line.tokens) for line in read})
-            expected.append((log_type, tenth, len(read), distinct, sum(line.seq in founders for line in read)))
+            expected.append(
+                (log_type, tenth, len(read), distinct, sum(line.seq in founders for line in read))
+            )
     assert_same_rows(tuning.template_growth(spark, store.path), expected)
 
 
 def test_param_sweep(spark, store):
-    expected = brute_force.sweep(store.messages, lambda line: line.source_file, (4, 5, 6), THRESHOLDS)
+    expected = brute_force.sweep(
+        store.messages, lambda line: line.source_file, (4, 5, 6), THRESHOLDS
+    )
     assert_same_rows(tuning.param_sweep(spark, store.path), expected)
 
 

@@ -14,7 +14,9 @@ from tests.support.compare import assert_same_rows, text_of, tuples
 
 
 def ranked_text(counts) -> str:
-    return "".join(f"{count}\t{text}\n" for text, count in sorted(counts, key=lambda row: (-row[1], row[0])))
+    return "".join(
+        f"{count}\t{text}\n" for text, count in sorted(counts, key=lambda row: (-row[1], row[0]))
+    )
 
 
 def test_the_parts_of_a_list_read_as_one_sorted_list(spark, sample, tmp_path, set_conf):
@@ -53,7 +55,8 @@ def test_snapshots_are_sorted_and_never_change(spark, odd, tmp_path):
 
 
 def test_upserts_withdrawals_and_compaction(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), "key STRING, n INT", ["key"], compact_every=3), {}
+    table = UpsertTable(spark, str(tmp_path), "key STRING, n INT", ["key"], compact_every=3)
+    expected = {}
     history = {
         0: [("a", 1, False), ("b", 1, False), ("never", 1, True)],
         1: [("a", 2, False), (None, 1, False)],
@@ -64,7 +67,9 @@ def test_upserts_withdrawals_and_compaction(spark, tmp_path):
     }
     for version, changes in history.items():
         for _ in range(2):
-            table.upsert(literal_frame(spark, changes, "key STRING, n INT, withdrawn BOOLEAN"), version)
+            table.upsert(
+                literal_frame(spark, changes, "key STRING, n INT, withdrawn BOOLEAN"), version
+            )
         assert_same_rows(table.read(before=version), expected.items())
         expected |= {key: None if withdrawn else n for key, n, withdrawn in changes}
         expected = {key: n for key, n in expected.items() if n}

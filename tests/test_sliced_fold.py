@@ -30,16 +30,23 @@ def crowd(seed: int, size: int = 400) -> list:
     """Equally long lines of few words, whose clusters keep changing until the very end."""
     rng = random.Random(seed)
     words = [*"abcdef", "1", "2", "3", "x:", "<*>"]
-    return [SimpleNamespace(seq=3 * n, log_type="service", tokens=rng.choices(words, k=5)) for n in range(size)]
+    return [
+        SimpleNamespace(seq=3 * n, log_type="service", tokens=rng.choices(words, k=5))
+        for n in range(size)
+    ]
 
 
 def as_frame(spark, lines):
     rows = [(line.seq, line.log_type, " ".join(line.tokens)) for line in lines]
-    return with_tokens(literal_frame(spark, rows, "seq BIGINT, log_type STRING, masked_line STRING"))
+    return with_tokens(
+        literal_frame(spark, rows, "seq BIGINT, log_type STRING, masked_line STRING")
+    )
 
 
 def expected_groups(lines, settings: MiningSettings) -> list:
-    return brute_force.cluster(lines, settings.depth, settings.max_children, settings.threshold, settings.adaptive)
+    return brute_force.cluster(
+        lines, settings.depth, settings.max_children, settings.threshold, settings.adaptive
+    )
 
 
 @pytest.fixture
@@ -53,10 +60,16 @@ def passes(monkeypatch, tiny_slices) -> list:
 def test_slices_give_the_serial_clusters_and_assignments(spark, passes):
     lines = crowd(seed=0)
     result = cluster_under_each(as_frame(spark, lines), GRID, assign=F.lit(True))
-    groups = [(index, group) for index, settings in enumerate(GRID) for group in expected_groups(lines, settings)]
+    groups = [
+        (index, group)
+        for index, settings in enumerate(GRID)
+        for group in expected_groups(lines, settings)
+    ]
     assert len(passes) > 1
     assert_same_rows(
-        result.clusters.select("setting", "log_type", "first_seq", "template", "line_count", "st", "route"),
+        result.clusters.select(
+            "setting", "log_type", "first_seq", "template", "line_count", "st", "route"
+        ),
         [(index, *group.row(), group.st, " ".join(group.path[2:])) for index, group in groups],
     )
     assert_same_rows(
@@ -97,9 +110,13 @@ def test_sliced_merge(spark, store, passes):
 
 def test_slices_are_bounded_and_consecutive_however_seq_is_spread(spark):
     seqs = [-(2**62), *range(-50, 300), *range(10**9, 10**9 + 9000, 30), *range(2**62, 2**62 + 99)]
-    rows = literal_frame(spark, [("hot", seq) for seq in seqs] + [("cold", 1)], "kind STRING, seq BIGINT")
+    rows = literal_frame(
+        spark, [("hot", seq) for seq in seqs] + [("cold", 1)], "kind STRING, seq BIGINT"
+    )
     slicing = cut_into_slices(rows, ["kind"], F.lit(1), lambda total: 10)
-    slices = brute_force.grouped(sorted(tuples(slicing.rows.select("kind", "slice", "seq"))), lambda row: row[:2])
+    slices = brute_force.grouped(
+        sorted(tuples(slicing.rows.select("kind", "slice", "seq"))), lambda row: row[:2]
+    )
     assert max(map(len, slices.values())) <= 30
     assert [seq for part in slices.values() for kind, _, seq in part if kind == "hot"] == seqs
     assert all(lower <= seq for part in slices.values() for _, lower, seq in part)
@@ -110,5 +127,14 @@ def test_slices_are_bounded_and_consecutive_however_seq_is_spread(spark):
 def test_a_group_may_span_arrow_batches(spark, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     rows = spark.range(100).selectExpr("string(nullif(id % 3, 0)) AS kind", "id")
-    joined = map_sorted_groups(rows, ["kind"], [F.desc("id")], lambda group: [([n for (n,) in group],)], "ids ARRAY<BIGINT>")
-    assert_same_rows(joined, [(kind, list(range(rest, 100, 3))[::-1]) for rest, kind in enumerate([None, "1", "2"])])
+    joined = map_sorted_groups(
+        rows,
+        ["kind"],
+        [F.desc("id")],
+        lambda group: [([n for (n,) in group],)],
+        "ids ARRAY<BIGINT>",
+    )
+    assert_same_rows(
+        joined,
+        [(kind, list(range(rest, 100, 3))[::-1]) for rest, kind in enumerate([None, "1", "2"])],
+    )

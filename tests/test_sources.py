@@ -43,19 +43,33 @@ def test_csv_folder(spark, store, splits, tmp_path):
 def test_multiline_csv_files(spark, store, splits, tmp_path):
     texts = store.file_texts("csv_lines")
     root = write_files(tmp_path, texts)
-    records = read_csv_files(spark, [f"{root}/{name}" for name in texts if name.lower().endswith(".csv")], root)
+    records = read_csv_files(
+        spark, [f"{root}/{name}" for name in texts if name.lower().endswith(".csv")], root
+    )
     assert in_order(records) == [fields(record) for record in brute_force.multiline_records(texts)]
 
 
 def test_text_folder(spark, store, splits, tmp_path):
     texts = store.file_texts("plain_lines")
-    expected = [(path, line.strip()) for path, text in texts.items() for line in text.split("\n") if line.strip()]
+    expected = [
+        (path, line.strip())
+        for path, text in texts.items()
+        for line in text.split("\n")
+        if line.strip()
+    ]
     assert in_order(read_text_folder(spark, write_files(tmp_path, texts))) == expected
 
 
 def test_malformed_lines_do_not_stop_the_scan(spark, tmp_path):
     # Broken on purpose for this test.
-    broken = ['1,2,3,4,"left open', "," * 50_000, '"', '1,2,3,4,back\\slash\\', '1,2,3,4,""', '1,2,3,4,"""a"", b",6']
+    broken = [
+        '1,2,3,4,"left open',
+        "," * 50_000,
+        '"',
+        '1,2,3,4,back\\slash\\',
+        '1,2,3,4,""',
+        '1,2,3,4,"""a"", b",6',
+    ]
     folder = write_files(tmp_path, {"a.csv": "\n".join([HEADER, *broken, 'a"b,"c"d'])})
     values = read_csv_folder(spark, folder).select("value")
     assert_same_rows(values, [("left open",), ("back\\slash\\",), ('"a", b',)])
@@ -73,7 +87,9 @@ def test_a_record_may_span_many_splits(spark, tmp_path, set_conf):
 
 def test_an_unclosed_quote_does_not_swallow_its_file(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": f'{HEADER}\n1,2,3,4,"cut short\n1,2,3,4,next\n'})
-    assert_same_rows(read_csv_files(spark, [f"{root}/a.csv"]).select("value"), [("cut short",), ("next",)])
+    assert_same_rows(
+        read_csv_files(spark, [f"{root}/a.csv"]).select("value"), [("cut short",), ("next",)]
+    )
 
 
 def test_missing_files_are_skipped_and_reported(spark, tmp_path, caplog):

@@ -39,25 +39,36 @@ def test_merge_until_stable(spark, store):
     entries = brute_force.merge(exported(store))
     while len(merged := brute_force.merge(entries)) < len(entries):
         entries = merged
-    assert_same_rows(exports.merge_until_stable(spark, store.path), [entry.row() for entry in entries])
+    assert_same_rows(
+        exports.merge_until_stable(spark, store.path), [entry.row() for entry in entries]
+    )
 
 
 def one_edit_apart(one: tuple, other: tuple) -> bool:
     short, long = sorted((one, other), key=len)
     if len(short) == len(long):
         return sum(a != b for a, b in zip(short, long)) == 1
-    return len(long) == len(short) + 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    return len(long) == len(short) + 1 and any(
+        long[:i] + long[i + 1 :] == short for i in range(len(long))
+    )
 
 
 def test_template_families(spark, store):
     rows = grouped(exported(store), lambda row: (row.log_type, tuple(row.tokens)))
-    rows |= grouped([r for r in store.rows("shard_templates") if not r.template.split()], lambda r: (r.log_type, ()))
+    rows |= grouped(
+        [r for r in store.rows("shard_templates") if not r.template.split()],
+        lambda r: (r.log_type, ()),
+    )
     linkable = [key for key in rows if len(key[1]) >= 4]
-    links = [(a, b) for a, b in combinations(linkable, 2) if a[0] == b[0] and one_edit_apart(a[1], b[1])]
+    links = [
+        (a, b) for a, b in combinations(linkable, 2) if a[0] == b[0] and one_edit_apart(a[1], b[1])
+    ]
     expected = []
     for (log_type, tokens), family in components(rows, links).items():
         members = [row for key in family for row in rows[key]]
-        totals = (min(row.seq for row in members), len(family), sum(row.line_count for row in members))
+        totals = (
+            min(row.seq for row in members), len(family), sum(row.line_count for row in members)
+        )
         expected.append((log_type, " ".join(tokens), *totals))
     assert_same_rows(exports.template_families(spark, store.path), expected)
 
@@ -71,35 +82,50 @@ def test_components_of_links_that_no_task_sees_together(spark, monkeypatch, set_
     links = [*zip(chain, chain[1:]), *((star[0], node) for node in star)]
     links += [tuple(rng.choices(loose, k=2)) for _ in range(100)]
     roots = graphs.component_roots(literal_frame(spark, links, "node BIGINT, other BIGINT"))
-    expected = [(node, min(group)) for node, group in components(nodes, links).items() if node != min(group)]
+    expected = [
+        (node, min(group)) for node, group in components(nodes, links).items() if node != min(group)
+    ]
     assert_same_rows(roots, expected)
 
 
 def test_call_chains_have_no_length_limit(spark):
     ring = [("e", str(n), str((n + 1) % 70)) for n in range(70)]
-    chains = graphs.shortest_call_chains(literal_frame(spark, ring, "env STRING, caller STRING, callee STRING"))
-    assert_same_rows(chains, [("e", str(a), str(b), (b - a) % 70) for a in range(70) for b in range(70) if a != b])
+    chains = graphs.shortest_call_chains(
+        literal_frame(spark, ring, "env STRING, caller STRING, callee STRING")
+    )
+    assert_same_rows(
+        chains,
+        [("e", str(a), str(b), (b - a) % 70) for a in range(70) for b in range(70) if a != b],
+    )
 
 
 def updated_catalog(store) -> list[tuple]:
     known = [
-        brute_force.Group(SimpleNamespace(**vars(row), seq=row.template_id, tokens=row.template.split()))
+        brute_force.Group(
+            SimpleNamespace(**vars(row), seq=row.template_id, tokens=row.template.split())
+        )
         for row in store.rows("known_templates")
     ]
     rows = []
     for age, entry in enumerate(brute_force.merge(exported(store), known)):
-        action = "inserted" if age >= len(known) else "updated" if len(entry.members) > 1 else "unchanged"
-        origin = "shard" if action == "inserted" else "catalog"
+        origin, action = "shard", "inserted"
+        if age < len(known):
+            origin, action = "catalog", "updated" if len(entry.members) > 1 else "unchanged"
         rows.append((origin, entry.seq, entry.log_type, entry.template, entry.line_count, action))
     return rows
 
 
 def test_applying_the_same_exports_again_changes_nothing(spark, store, tmp_path):
     for _ in range(2):
-        assert_same_rows(catalog.upsert_template_catalog(spark, store.path, str(tmp_path)), updated_catalog(store))
+        assert_same_rows(
+            catalog.upsert_template_catalog(spark, store.path, str(tmp_path)),
+            updated_catalog(store),
+        )
 
 
-def test_exports_may_reach_the_catalog_in_parts_and_survive_a_stop(spark, odd, tmp_path, monkeypatch):
+def test_exports_may_reach_the_catalog_in_parts_and_survive_a_stop(
+    spark, odd, tmp_path, monkeypatch
+):
     stored, rows = CatalogStore(spark, str(tmp_path)), inputs.exports(spark, odd.path)
     with pytest.raises(RuntimeError, match="initialized"):
         stored.absorb(rows)
