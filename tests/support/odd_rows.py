@@ -8,13 +8,13 @@ GATEWAY, SERVICE = "x-envoy_gateway", "x-service_application"
 HEADER = "log_id,timestamp,cmdb_id,log_name,value"
 TRACES = [f"0000000{n}-aaaa-bbbb-cccc-0123456789ab" for n in range(6)]
 
-_INLINE_SPACES = [" "] * 20 + ["  ", "\t", " ", "　", "\x1f", "\x85", " "]
+_INLINE_SPACES = [" "] * 20 + ["  ", "\t", "\u00a0", "\u3000", "\x1f", "\x85", "\u2028"]
 _SPACES = [*_INLINE_SPACES, "\n", "\r\n"]
 _WORDS = ["open", "shut", "lock", "Lock", "gate", "ramp", "<*>", "7", "x9", "a:", "né", "[ok]"]
-_NUMBERS = ["١٢٣", "１２", "²5", "é5", "\U0001d4005", "\U0001f6a25", "\U0001d7cf", "pool_7"]
+_NUMBERS = ["١٢٣", "１２", "²5", "e\u03015", "\U0001d4005", "\U0001f6a25", "\U0001d7cf", "pool_7"]
 _NEAR_ADDRESSES = ["12ms", "1.5", "1.2.3.4", "1.2.3.4.5:80", "1234.5.6.7", "1.2.3.4:5x"]
 _COLOURS = ["[main]", "[40m", "\x1b[1;32m", "\x1b[2K"]
-_SYMBOLS = ["$1", "\\", '"', ",", "#", "\x01", "​", "～", "<*>x"]
+_SYMBOLS = ["$1", "\\", '"', ",", "#", "\x01", "\u200b", "～", "<*>x"]
 _IDS = [TRACES[1].upper(), f"x{TRACES[2]}", *TRACES]
 _RARITIES = _NUMBERS + _NEAR_ADDRESSES + _COLOURS + _SYMBOLS + _IDS
 _PATHS = '/ // /?a=/B /a//b/ /AB_12/x.y.z /a./b /./. /v.AB /é/É /q"t /x?y?z'.split()
@@ -101,7 +101,7 @@ def _plain_lines(rng: Random) -> list[tuple]:
 
 
 def _template(rng: Random) -> tuple[str, str]:
-    text = _sentence(rng, [" "] * 30 + ["  ", "\t", "\r", " "])
+    text = _sentence(rng, [" "] * 30 + ["  ", "\t", "\r", "\u00a0"])
     bare = ["", " ", "<*>", "<*> <*>", "<*> <*> <*> <*>"]
     return rng.choice(_LOG_TYPES), rng.choice([text] * 25 + bare)
 
