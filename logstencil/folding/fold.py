@@ -91,23 +91,25 @@ def _fold_slices(
     uncounted = {"line_count": F.lit(0), "row_count": F.lit(0)}
 
     def fold(*parts: DataFrame) -> DataFrame:
-        return materialize(fold_once(parts, slice_keys, new_rules, partitions=partitions))
+        # A group's slices go to consecutive partitions, so that they do not share a task.
+        placement = F.hash(*keys) % partitions + F.col("turn")
+        outcome = fold_once(parts, [*slice_keys, "turn"], new_rules, ["seq"], partitions, placement)
+        return materialize(outcome.drop("turn"))
 
     def shaping_rows(outcome: DataFrame) -> DataFrame:
         reported = outcome.where("shaping").select(*keys, "seq", "text", "route", "st")
         return reported.distinct() if len(new_rules) > 1 else reported
 
-    final = fold(
-        slicing.rows.where(F.col("slice") == FIRST_SLICE),
-        *(seeds.withColumn("slice", F.lit(FIRST_SLICE)) for seeds in start),
-    )
+    first_slices = [slicing.rows.where(F.col("slice") == FIRST_SLICE), *start]
+    first_turn = {"slice": F.lit(FIRST_SLICE), "turn": F.lit(0)}
+    final = fold(*(part.withColumns(first_turn) for part in first_slices))
     known, queue, width = shaping_rows(final), _queue(slicing.later_slices, keys), FIRST_WAVE
     while not queue.isEmpty():
-        wave = queue.where(F.col("turn") <= width).drop("turn")
+        wave = queue.where(F.col("turn") <= width)
         history = [seeds.join(wave, keys) for seeds in start]
         history.append(known.join(wave, keys).where("seq < slice"))
         outcome = fold(
-            slicing.rows.join(wave, slice_keys, "semi"),
+            slicing.rows.join(wave, slice_keys),
             *(part.withColumns(uncounted) for part in history),
         )
         surprises = outcome.where("shaping").join(known, [*keys, "seq"], "anti")
@@ -119,6 +121,7 @@ def _fold_slices(
 
 
 def _queue(slices: DataFrame, keys: list[str]) -> DataFrame:
+    """The slices that are still to be folded, each group's numbered from 1 in ``turn``."""
     turn = F.row_number().over(Window.partitionBy(*keys).orderBy("slice"))
     return materialize(slices.select(*keys, "slice", turn.alias("turn")))
 

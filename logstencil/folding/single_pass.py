@@ -85,6 +85,7 @@ def fold_once(
     new_rules: Sequence[NewRule],
     order: Sequence[Column | str] = ("seq",),
     partitions: int | None = None,
+    placement: Column | None = None,
 ) -> DataFrame:
     """The outcome of folding all ``parts`` under each rule: seeds first, then by ``order``."""
 
@@ -97,7 +98,8 @@ def fold_once(
 
     rows = reduce(DataFrame.union, map(complete, parts))
     fold = partial(_fold_rows, new_rules)
-    return map_sorted_groups(rows, keys, [F.desc("seeded"), *order], fold, _OUTCOME, partitions)
+    seeds_first = [F.desc("seeded"), *order]
+    return map_sorted_groups(rows, keys, seeds_first, fold, _OUTCOME, partitions, placement)
 
 
 def clusters_of(outcome: DataFrame) -> DataFrame:

@@ -19,12 +19,14 @@ def map_sorted_groups(
     function: Callable[[Iterator[tuple]], Iterable[tuple]],
     result_columns: str,
     partitions: int | None = None,
+    placement: Column | None = None,
 ) -> DataFrame:
     """Stream each group's non-key columns through ``function`` and prefix its rows with the keys.
 
     Unlike ``applyInPandas`` this never loads a group: Spark sorts, spilling if it must, and
     Python sees one Arrow batch at a time. Integer columns must not hold nulls. Without
-    ``partitions``, adaptive execution chooses their number.
+    ``partitions``, adaptive execution chooses their number. With them, ``placement`` may compute
+    a group's partition from its keys, which keeps heavy groups apart better than a hash does.
     """
     values = [name for name in rows.columns if name not in keys]
     key_fields = StructType([rows.schema[key] for key in keys]).toNullable()
@@ -46,5 +48,10 @@ def map_sorted_groups(
         while chunk := list(islice(results, _OUTPUT_BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    grouped = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+    if partitions is None:
+        grouped = rows.repartition(*keys)
+    elif placement is None:
+        grouped = rows.repartition(partitions, *keys)
+    else:
+        grouped = rows.repartitionById(partitions, placement)
     return grouped.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)

@@ -9,6 +9,7 @@ followers become rules.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logstencil.functions.log_types import LOG_TYPES
 from logstencil.functions.masks import mask_by_type
 from logstencil.functions.regex import jvm_regex
 from logstencil.operators.ranking import first_per_group
@@ -61,7 +62,8 @@ def propose_rules(slot_values: DataFrame, min_values: int = 10, per_type: int =
     worthwhile = rules.where(F.col("distinct_values") >= min_values)
     widest_first = [F.desc("distinct_values"), "pattern"]
     best = first_per_group(worthwhile, ["log_type"], widest_first, per_type)
-    rule_id = F.row_number().over(Window.orderBy("log_type", "rank")).cast("long")
+    earlier_types = F.array_position(F.lit(list(LOG_TYPES)), F.col("log_type")) - 1
+    rule_id = earlier_types * per_type + F.col("rank")
     return materialize(best.select(rule_id.alias("rule_id"), *rules.columns))
 
 

@@ -60,15 +60,19 @@ class SmallCatalog:
         """For ``log_type, masked_line``, an array of the templates whose ``st`` it reaches."""
 
         @F.arrow_udf(f"ARRAY<{_HIT}>")
-        def catalog_hits(typed_lines: pa.Array) -> pa.Array:
-            encoded = pc.dictionary_encode(typed_lines)
-            return self._hit_lists(encoded.dictionary, best_only).take(encoded.indices)
+        def catalog_hits(log_types: pa.Array, lines: pa.Array) -> pa.Array:
+            type_numbers, line_numbers = (_numbered(texts) for texts in (log_types, lines))
+            _, firsts, copies = np.unique(
+                type_numbers * len(lines) + line_numbers, return_index=True, return_inverse=True
+            )
+            hits = self._hit_lists(log_types.take(firsts), lines.take(firsts), best_only)
+            return hits.take(copies)
 
-        return catalog_hits(F.concat_ws(" ", "log_type", "masked_line"))
+        return catalog_hits("log_type", "masked_line")
 
-    def _hit_lists(self, typed_lines: pa.Array, best_only: bool) -> pa.ListArray:
+    def _hit_lists(self, log_types: pa.Array, lines: pa.Array, best_only: bool) -> pa.ListArray:
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, int))]
-        for lines, block, scores in self._score_matrices(typed_lines):
+        for numbers, block, scores in self._score_matrices(log_types, lines):
             qualified = scores >= block.thresholds
             if best_only:
                 rows = qualified.any(axis=1).nonzero()[0]
@@ -76,33 +80,37 @@ class SmallCatalog:
             else:
                 rows, columns = qualified.nonzero()
             found.append(
-                (lines[rows], block.ids[columns], scores[rows, columns], block.wildcards[columns])
+                (numbers[rows], block.ids[columns], scores[rows, columns], block.wildcards[columns])
             )
-        lines, ids, scores, wildcards = map(np.concatenate, zip(*found))
+        numbers, ids, scores, wildcards = map(np.concatenate, zip(*found))
         hits = pa.StructArray.from_arrays(
             [ids, scores, wildcards.astype(np.int32)], ["template_id", "score", "wildcards"]
         )
-        by_line = np.argsort(lines, kind="stable")
-        offsets = np.searchsorted(lines[by_line], np.arange(len(typed_lines) + 1))
+        by_line = np.argsort(numbers, kind="stable")
+        offsets = np.searchsorted(numbers[by_line], np.arange(len(lines) + 1))
         return pa.ListArray.from_arrays(offsets, hits.take(by_line))
 
-    def _score_matrices(self, typed_lines: pa.Array) -> Iterator[tuple]:
-        """Yield (line numbers, block, scores), where each line starts with its log type."""
-        split = pc.split_pattern(typed_lines, " ")
+    def _score_matrices(self, log_types: pa.Array, lines: pa.Array) -> Iterator[tuple]:
+        """Yield the numbers of some lines, their block, and a lines-by-templates score matrix."""
+        split = pc.split_pattern(lines, " ")
         tokens = pc.index_in(split.values, self._words).fill_null(len(self._words)).to_numpy()
         offsets = split.offsets.to_numpy()
-        lengths = np.diff(offsets) - 1
-        log_types = pc.list_element(split, 0).to_numpy(zero_copy_only=False)
         members = defaultdict(list)
-        for number, key in enumerate(zip(log_types.tolist(), lengths.tolist())):
+        keys = zip(log_types.to_numpy(zero_copy_only=False), np.diff(offsets).tolist())
+        for number, key in enumerate(keys):
             members[key].append(number)
         for key in members.keys() & self._blocks.keys():
             block, length = self._blocks[key], key[1]
             blank = block.wildcards == length
             step = max(1, _COMPARISONS_AT_ONCE // block.patterns.size)
             for start in range(0, len(members[key]), step):
-                lines = np.array(members[key][start : start + step])
-                matrix = tokens[offsets[lines] + 1 + np.arange(length)[:, None]]
+                numbers = np.array(members[key][start : start + step])
+                matrix = tokens[offsets[numbers] + np.arange(length)[:, None]]
                 shared = (matrix[:, :, None] == block.patterns.T[:, None, :]).sum(0, np.int32)
                 scores = shared / np.maximum(length - block.wildcards, 1)
-                yield lines, block, np.where(blank, shared == length, scores)
+                yield numbers, block, np.where(blank, shared == length, scores)
+
+
+def _numbered(texts: pa.Array) -> np.ndarray:
+    """A number for each text that is equal for equal texts."""
+    return pc.dictionary_encode(texts).indices.to_numpy().astype(np.int64)

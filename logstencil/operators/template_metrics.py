@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstencil.functions.log_types import LOG_TYPES
@@ -94,10 +94,9 @@ def compare_side_by_side(**tables: DataFrame) -> DataFrame:
 
 def compare_runs(exports: DataFrame) -> DataFrame:
     """Set each run's templates against the run before: ``change`` is new, gone or kept."""
-    # One row per run, so a single partition is enough.
-    in_time = Window.orderBy("run_ts")
-    runs = exports.select("run_ts").distinct().withColumns(
-        {"earlier_run": F.lag("run_ts").over(in_time), "later_run": F.lead("run_ts").over(in_time)}
+    runs = exports.selectExpr("sort_array(collect_set(run_ts)) AS runs").selectExpr(
+        """inline(transform(runs, (run_ts, i) -> (run_ts, get(runs, i - 1), get(runs, i + 1))))
+           AS (run_ts, earlier_run, later_run)"""
     )
     sides = exports.join(materialize(runs), "run_ts").selectExpr(
         "log_type",

@@ -60,8 +60,9 @@ def template_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_template(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct unmatched line, the template that it resembles most at any length."""
-    unmatched = distinct_lines(inputs.matches(spark, data_dir).where("template_id IS NULL"))
-    return nearest_templates(unmatched, inputs.catalog(spark, data_dir))
+    catalog = inputs.catalog(spark, data_dir)
+    unmatched = _distinct_matches(spark, data_dir).where("template_id IS NULL")
+    return nearest_templates(unmatched.drop("template_id", "score"), catalog)
 
 
 def upsert_template_catalog(

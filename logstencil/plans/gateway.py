@@ -35,6 +35,11 @@ def count_access_patterns(
     return read_ranked_list(spark, folder, "pattern")
 
 
+def count_endpoint_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per call pattern when calls that differ only in their status count as one."""
+    return access.count_patterns(inputs.access(spark, data_dir), with_status=False)
+
+
 def service_call_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which instance calls which service or TCP target, how often, and with how many errors."""
     return access.count_calls(inputs.access(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logstencil.matching.tree_lookup import look_up_clusters
 from logstencil.operators.catalog_health import with_raw_value
 from logstencil.operators.clustering import assign_lines, cluster_lines, structured_log
 from logstencil.operators.generalizing import generalize, split_overmerged
@@ -88,6 +89,13 @@ def assign_line_clusters(
     return publish_table(labelled, f"{output_folder or scratch_folder(spark)}/structured_log")
 
 
+def match_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished serial cluster that each distinct line would join if it arrived now."""
+    clustering = assign_lines(inputs.lines(spark, data_dir))
+    found = look_up_clusters(distinct_lines(clustering.assignments), clustering.clusters)
+    return found.select("first_seq", "log_type", "line_count", "cluster_seq", "score")
+
+
 def split_overmerged_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial clusters, split until at most a third of each template is wildcards."""
     return split_overmerged(assign_lines(inputs.lines(spark, data_dir)).assignments)

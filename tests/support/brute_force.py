@@ -105,21 +105,25 @@ def _tree_of(line) -> tuple:
     return getattr(line, "log_type", None), len(line.tokens)
 
 
+def look_up(line, keys: list[str], paths: set, leaves: dict) -> Group | None:
+    """The group that a line joins. A tree is just the set of its paths."""
+    path = _tree_of(line)
+    for key in keys:
+        path += (key if (*path, key) in paths else ANY,)
+    ranked = [
+        (score(line.tokens, group.tokens), group.tokens.count(ANY), -age, group)
+        for age, group in enumerate(leaves[path])
+    ]
+    fitting = [rank for rank in ranked if rank[0] >= rank[3].st - 1e-9 and rank[:2] != (0, 0)]
+    return max(fitting)[3] if fitting else None
+
+
 def cluster(lines, depth=5, children=100, st=0.5, adaptive=False) -> list[Group]:
-    """One pass over the lines in the order given. The tree is just the set of its paths."""
-    groups, paths = [], set()
-    leaves = defaultdict(list)
+    """One pass over the lines in the order given."""
+    groups, paths, leaves = [], set(), defaultdict(list)
     for line in lines:
-        keys, path = route(line.tokens, depth - 3), _tree_of(line)
-        for key in keys:
-            path += (key if (*path, key) in paths else ANY,)
-        ranked = [
-            (score(line.tokens, group.tokens), group.tokens.count(ANY), -age, group)
-            for age, group in enumerate(leaves[path])
-        ]
-        fitting = [rank for rank in ranked if rank[0] >= rank[3].st - 1e-9 and rank[:2] != (0, 0)]
-        if fitting:
-            group = max(fitting)[3]
+        keys = route(line.tokens, depth - 3)
+        if group := look_up(line, keys, paths, leaves):
             group.take(line)
         else:
             path = _tree_of(line)

@@ -21,9 +21,13 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # Each query runs on several stores; these let it reuse its generated code.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             # Half an hour off UTC, so that anything that depends on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         },

@@ -105,6 +105,20 @@ def test_assign_line_clusters(spark, store, tmp_path):
     assert spark.read.parquet(str(tmp_path / "structured_log")).count() == len(expected)
 
 
+@pytest.mark.parametrize("many_clusters", [False, True])
+def test_match_by_route(spark, store, request, many_clusters):
+    if many_clusters:
+        request.getfixturevalue("large_catalog")
+    leaves, expected = grouped(serial(store), lambda group: group.path), []
+    paths = {leaf[:end] for leaf in leaves for end in range(len(leaf) + 1)}
+    for equal in grouped(store.lines, lambda line: (line.log_type, *line.tokens)).values():
+        line = equal[0]
+        group = brute_force.look_up(line, brute_force.route(line.tokens, 2), paths, leaves)
+        found = (group.seq, brute_force.score(line.tokens, group.tokens)) if group else (None, None)
+        expected.append((line.seq, line.log_type, len(equal), *found))
+    assert_same_rows(mining.match_by_route(spark, store.path), expected)
+
+
 def test_mine_unmatched_lines(spark, store):
     groups = brute_force.cluster(brute_force.unmatched(store.lines, store.rows("known_templates")))
     expected = [(*group.row(), group.members[0].value) for group in groups]
