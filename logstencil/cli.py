@@ -11,6 +11,7 @@ from logstencil.jobs.gateway_report import REPORT_SETTINGS, report_on_files
 from logstencil.jobs.mine_folder import mine_folder
 from logstencil.jobs.mine_text import TEXT_SETTINGS, mine_text_folder
 from logstencil.jobs.sweep import sweep_folder
+from logstencil.runtime.files import exists
 from logstencil.runtime.session import build_session
 from logstencil.settings import DEFAULT_SETTINGS, TRIAL_DEPTHS, TRIAL_THRESHOLDS, MiningSettings
 from logstencil.sources.csv_logs import stream_csv_folder
@@ -101,7 +102,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print its summary tables."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    for table in args.run(build_session(args.master), args):
+    spark = build_session(args.master)
+    if isinstance(args.input, str) and not exists(spark, args.input):
+        parser.error(f"{args.input} does not exist")
+    try:
+        tables = args.run(spark, args)
+    except (FileExistsError, ValueError) as error:
+        parser.error(str(error))
+    for table in tables:
         table.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)

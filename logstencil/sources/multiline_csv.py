@@ -2,7 +2,8 @@
 
 Spark's own multi-line mode gives each file to one task and cannot tell a short record from one
 with empty fields. Here files are scanned as splittable text. A line with an odd number of quotes
-opens or closes a quoted field, so a running count of such lines says which lines belong together.
+*flips* between outside and inside a quoted field, so a running count of flips says which lines
+belong together. Records end with CR LF in a file whose first line does, and with LF otherwise.
 """
 
 import logging
@@ -40,17 +41,27 @@ def check_files(spark: SparkSession, paths: Iterable[str]) -> FileList:
     return checked
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join the physical lines of each record: ``file_path, seq, is_header, text``."""
+def _split_contexts(lines: DataFrame) -> DataFrame:
+    """What each split must know about the rest of its file."""
     of_file = Window.partitionBy("file_path")
-    splits = lines.groupBy(*_SPLIT).agg(F.sum("flips").alias("own")).select(
+    so_far = of_file.orderBy("split_start")
+    splits = lines.groupBy(*_SPLIT).agg(
+        F.sum("flips").alias("own_flips"),
+        F.min_by(F.col("text").endswith("\r"), "seq").alias("first_has_cr"),
+    )
+    return splits.select(
         *_SPLIT,
-        (F.sum("own").over(of_file.orderBy("split_start")) - F.col("own")).alias("earlier_flips"),
-        F.sum("own").over(of_file).alias("file_flips"),
+        (F.sum("own_flips").over(so_far) - F.col("own_flips")).alias("earlier_flips"),
+        F.sum("own_flips").over(of_file).alias("file_flips"),
+        F.first("first_has_cr").over(so_far).alias("uses_crlf"),
     )
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the physical lines of each record: ``file_path, seq, is_header, text``."""
     in_split = Window.partitionBy(*_SPLIT).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     earlier = F.expr("nvl(earlier_flips, raise_error(file_path || ' changed while being read'))")
-    counted = lines.join(materialize(splits), _SPLIT, "left").withColumns(
+    counted = lines.join(materialize(_split_contexts(lines)), _SPLIT, "left").withColumns(
         {
             "flips_before": earlier + F.sum("flips").over(in_split) - F.col("flips"),
             "is_header": (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1),
@@ -59,13 +70,15 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     # A quote that is never closed would swallow the rest of its file, so those lines stay apart.
     gets_closed = F.expr("flips_before div 2 < file_flips div 2")
     spanned = F.expr("flips_before % 2 = 1 OR flips = 1") & gets_closed
-    joined = counted.where(spanned).groupBy("file_path", F.expr("flips_before div 2")).agg(
+    record = F.expr("flips_before div 2")
+    joined = counted.where(spanned).groupBy("file_path", "uses_crlf", record).agg(
         F.min("seq").alias("seq"),
         F.bool_or("is_header").alias("is_header"),
         F.expr(r"array_join(sort_array(collect_list(struct(seq, text))).text, '\n') AS text"),
     )
-    columns = ["file_path", "seq", "is_header", "text"]
-    return counted.where(~spanned).select(*columns).union(joined.select(*columns))
+    text = r"if(uses_crlf, trim(TRAILING '\r' FROM text), text) AS text"
+    columns = ["file_path", "seq", "is_header", text]
+    return counted.where(~spanned).selectExpr(*columns).union(joined.selectExpr(*columns))
 
 
 def scan_csv_files(spark: SparkSession, listed: FileList, root: str | None = None) -> DataFrame:

@@ -206,3 +206,16 @@ def test_command_line(spark, tmp_path, capsys, monkeypatch, command, source, wri
     cli.main([*command.split(), "--input", root + source, "--output", str(tmp_path / "out")])
     assert (tmp_path / "out" / written).is_dir()
     assert shown in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [("--input no/such/folder", "does not exist"), ("--input . --threshold 0", "threshold must")],
+)
+def test_the_command_line_explains_mistakes(
+    spark, tmp_path, capsys, monkeypatch, options, complaint
+):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    with pytest.raises(SystemExit):
+        cli.main(["mine", *options.split(), "--output", str(tmp_path)])
+    assert complaint in capsys.readouterr().err

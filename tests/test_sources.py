@@ -92,6 +92,13 @@ def test_an_unclosed_quote_does_not_swallow_its_file(spark, tmp_path):
     )
 
 
+def test_a_file_may_end_its_records_with_cr_lf(spark, tmp_path):
+    records = [HEADER, "1,2,3,4,plain", "", '1,2,3,4,"two\r\nlines\r"', "1,2,3,4,"]
+    root = write_files(tmp_path, {"a.csv": "".join(f"{record}\r\n" for record in records)})
+    values = read_csv_files(spark, [f"{root}/a.csv"]).select("value")
+    assert_same_rows(values, [("plain",), ("two\r\nlines\r",), ("",)])
+
+
 def test_missing_files_are_skipped_and_reported(spark, tmp_path, caplog):
     root = write_files(tmp_path, {"a.csv": f"{HEADER}\n1,2,3,4,5\n"})
     with caplog.at_level(logging.WARNING):
