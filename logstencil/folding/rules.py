@@ -2,6 +2,9 @@
 
 The answer depends on every earlier row, which no Spark aggregate can express. Masking, routing,
 partitioning, ordering and combining all happen in Spark around this step.
+
+There is a rule for lines and one for templates. Both can ``place`` a text, ``admit`` a ready-made
+cluster and list their ``clusters``.
 """
 
 import math
@@ -47,6 +50,10 @@ class Cluster:
         return self.constants < before
 
 
+# The cluster that took a text, and whether that changed how later texts fare.
+Placement = tuple[Cluster, bool]
+
+
 class Rivals:
     """Clusters that compete for the same texts, oldest first.
 
@@ -107,8 +114,8 @@ class LineRule:
         cluster.route = path
         self._leaves.setdefault(path, Rivals()).clusters.append(cluster)
 
-    def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> tuple:
-        """The cluster that takes the line, and whether that changed how later lines fare."""
+    def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> Placement:
+        """Put a line in the best cluster of its leaf or a new one. Its own ``st`` is ignored."""
         route = route[: self._settings.route_length]
         path = ()
         for key in route:
@@ -171,8 +178,8 @@ class MergeRule:
     def admit(self, cluster: Cluster) -> None:
         self._entries.clusters.append(cluster)
 
-    def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> tuple:
-        """The entry that takes the template, and whether that changed how later ones fare."""
+    def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> Placement:
+        """Put a template in the most similar entry or a new one. Its ``route`` is ignored."""
         rivals = self._entries.shortlist(tokens, st)
         scores = [entry.score(tokens) for entry in rivals]
         if scores and (top := max(scores)) >= st:

@@ -12,7 +12,8 @@ _SMALL_INPUT_FILES = 64
 
 def reads_small_input(frame: DataFrame) -> bool:
     """Whether ``frame`` comes from a few small files. Other sources count as large."""
-    files = frame.inputFiles()
+    # The public inputFiles() would copy a large table's paths out of the JVM one by one.
+    files = frame._jdf.inputFiles()
     if not 0 < len(files) <= _SMALL_INPUT_FILES:
         return False
     spark = frame.sparkSession

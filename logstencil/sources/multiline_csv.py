@@ -19,7 +19,7 @@ from logstencil.sources.csv_logs import CSV_DIALECT, CSV_FIELDS, CSV_SCHEMA
 from logstencil.sources.positions import file_path, position_in_file
 
 _log = logging.getLogger(__name__)
-_SPLIT = ["file_path", "split_start", "split_length"]
+_SPLIT = ["file_path", "split_start"]
 
 
 class FileList(NamedTuple):
@@ -58,14 +58,12 @@ def _split_contexts(lines: DataFrame) -> DataFrame:
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join the physical lines of each record: ``file_path, seq, is_header, text``."""
+    """Join the stored lines of each record: ``file_path, seq, is_header, text``."""
     in_split = Window.partitionBy(*_SPLIT).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = F.expr("nvl(earlier_flips, raise_error(file_path || ' changed while being read'))")
-    counted = lines.join(materialize(_split_contexts(lines)), _SPLIT, "left").withColumns(
-        {
-            "flips_before": earlier + F.sum("flips").over(in_split) - F.col("flips"),
-            "is_header": (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1),
-        }
+    flips_before = F.col("earlier_flips") + F.sum("flips").over(in_split) - F.col("flips")
+    is_header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
+    counted = lines.join(materialize(_split_contexts(lines)), _SPLIT).withColumns(
+        {"flips_before": flips_before, "is_header": is_header}
     )
     # A quote that is never closed would swallow the rest of its file, so those lines stay apart.
     gets_closed = F.expr("flips_before div 2 < file_flips div 2")
@@ -91,12 +89,12 @@ def scan_csv_files(spark: SparkSession, listed: FileList, root: str | None = Non
     lines = scan.select(
         file_path(spark, root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
         position_in_file().alias("seq"),
         F.col("value").alias("text"),
         F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips"""),
     )
-    parsed = _whole_records(lines).where("is_header OR text != ''").withColumns(
+    # A second scan could split the files differently if executors came or went in between.
+    parsed = _whole_records(materialize(lines)).where("is_header OR text != ''").withColumns(
         {
             "field_count": F.expr("""length(regexp_replace(text, '"[^"]*"?|[^",]+', '')) + 1"""),
             "fields": F.from_csv("text", CSV_SCHEMA, CSV_DIALECT),

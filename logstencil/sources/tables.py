@@ -26,4 +26,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Watch a folder tree for Parquet files that hold new rows of the table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(folder)
+    return reader.parquet(escape_glob(folder))

@@ -85,6 +85,15 @@ def test_a_record_may_span_many_splits(spark, tmp_path, set_conf):
     ]
 
 
+def test_records_stay_whole_if_the_split_size_changes_midway(spark, odd, tmp_path, set_conf):
+    texts = {"top.csv": odd.file_texts("csv_lines")["top.csv"]}
+    root = write_files(tmp_path, texts)
+    set_conf("spark.sql.files.maxPartitionBytes", 700)
+    records = read_csv_files(spark, [f"{root}/top.csv"], root)
+    set_conf("spark.sql.files.maxPartitionBytes", 450)
+    assert in_order(records) == [fields(record) for record in brute_force.multiline_records(texts)]
+
+
 def test_an_unclosed_quote_does_not_swallow_its_file(spark, tmp_path):
     root = write_files(tmp_path, {"a.csv": f'{HEADER}\n1,2,3,4,"cut short\n1,2,3,4,next\n'})
     assert_same_rows(
