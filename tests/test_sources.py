@@ -1,6 +1,9 @@
 """Reading CSV and text files, whole and cut into many splits."""
 
+import csv
+import io
 import logging
+import random
 
 import pytest
 
@@ -75,6 +78,40 @@ def test_malformed_lines_do_not_stop_the_scan(spark, tmp_path):
     assert_same_rows(values, [("left open",), ("back\\slash\\",), ('"a", b',)])
 
 
+def jumbled_records(characters: str) -> list[str]:
+    """Made-up records whose fields are dense with the characters that CSV treats specially."""
+    rng, records = random.Random(0), []
+    for _ in range(3000):
+        row = [
+            "".join(rng.choices(characters, k=rng.randrange(5))) for _ in range(rng.randint(4, 6))
+        ]
+        text = io.StringIO()
+        csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row)
+        records.append(text.getvalue().removesuffix("\r\n"))
+    return records
+
+
+def test_jumbled_lines_that_may_be_cut_anywhere(spark, tmp_path):
+    records = jumbled_records('a"",\\ \t#\x1b\r')
+    cut = [record[: -(1 + n % 5)] for n, record in enumerate(records)]
+    lines = [HEADER, *records, *cut]
+    read = read_csv_folder(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)}))
+    # The reader's documented quirk: an opening quote that ends its line is read as a quote.
+    as_read = [
+        line + '""' if line.endswith(',"') and line.count('"') % 2 else line for line in lines
+    ]
+    expected = brute_force.single_line_records({"a.csv": "\n".join(as_read)})
+    assert_same_rows(read.drop("seq", "env"), map(fields, expected))
+
+
+def test_jumbled_multiline_records(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 2000)
+    texts = {"a.csv": "\n".join([HEADER, *jumbled_records('a"",\\ \t#\x1b\r\n\n')])}
+    root = write_files(tmp_path, texts)
+    read = read_csv_files(spark, [f"{root}/a.csv"], root).drop("seq")
+    assert_same_rows(read, map(fields, brute_force.multiline_records(texts)))
+
+
 def test_a_record_may_span_many_splits(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 30)
     trace = "\n".join(f"\tat frame {n}, again\n" for n in range(20))
