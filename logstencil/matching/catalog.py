@@ -1,7 +1,7 @@
 """Labelling lines with the templates of a catalog.
 
 A catalog has ``template_id, log_type, template, st``. A small one is sent to the tasks that read
-the lines, which also works on a stream. A large one is joined with the distinct lines instead.
+the lines, which needs no shuffle. A large one is joined with the distinct lines instead.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logstencil.matching.map_side import SmallCatalog
 from logstencil.matching.probe_join import overlapping_pairs, similar_pairs
-from logstencil.operators.lines import tokenized_templates, with_tokens
+from logstencil.operators.lines import to_lines, tokenized_templates, typed_messages, with_tokens
 from logstencil.runtime.scratch import materialize
 
 _LINE = ["log_type", "masked_line"]
@@ -34,8 +34,6 @@ def match_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     templates = tokenized_templates(catalog)
     if small := SmallCatalog.load(templates):
         return lines.select("*", F.inline_outer(small.hits(best_only=True))).drop("wildcards")
-    if lines.isStreaming:
-        raise ValueError("the catalog is too large to match a stream; match each batch instead")
     pairs = similar_pairs(with_tokens(lines.select(*_LINE).distinct()), templates)
     best = F.expr("min(struct(-score, -wildcards, template_id, score)) AS best")
     winners = pairs.groupBy(*_LINE).agg(best).select(*_LINE, "best.template_id", "best.score")
@@ -43,6 +41,11 @@ def match_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return matched.select(*lines.columns, "template_id", "score")
 
 
+def match_records(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Turn raw records into lines and label those as :func:`match_lines` does."""
+    return match_lines(to_lines(typed_messages(records)), catalog)
+
+
 def nearest_templates(distinct: DataFrame, catalog: DataFrame, floor: float = 0.4) -> DataFrame:
     """Suggest the template of any length whose token set overlaps each line's the most.
 

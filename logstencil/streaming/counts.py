@@ -1,11 +1,12 @@
-"""Running counts. Spark keeps one state row per key and sums each batch before it shuffles."""
+"""Running counts. Each batch is summed before it is shuffled, and only changed rows are written."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstencil.matching.catalog import match_lines
+from logstencil.matching.catalog import match_records
 from logstencil.operators.access import access_table, with_pattern
-from logstencil.operators.lines import to_lines, typed_messages
 from logstencil.operators.trends import find_bursts, hourly_counts
 from logstencil.runtime.scratch import materialize
 from logstencil.sinks.upsert_table import UpsertTable
@@ -14,6 +15,7 @@ from logstencil.streaming.job import StreamJob, for_each_batch
 _PATTERN_COUNT = "env STRING, pattern STRING, line_count BIGINT, last_seq BIGINT"
 _HOURLY_COUNT = "template_id BIGINT, hour_start TIMESTAMP, line_count BIGINT"
 _HOUR = ["template_id", "hour_start"]
+_TIMED_RECORD = ["timestamp", "log_name", "value"]
 
 
 def live_pattern_counts(records: DataFrame, folder: str) -> StreamJob:
@@ -26,12 +28,24 @@ def live_pattern_counts(records: DataFrame, folder: str) -> StreamJob:
     return StreamJob(for_each_batch(counts, folder, table.upsert), table.read)
 
 
+def _add_to_hours(hours: UpsertTable, catalog: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch's lines to the stored hourly counts.
+
+    Any past hour may still change, so as stream state they would pile up in executor memory.
+    """
+    keys = list(hours.keys)
+    added = hourly_counts(match_records(batch, catalog), [key for key in keys if key not in _HOUR])
+    stored = hours.read(before=batch_id).withColumnRenamed("line_count", "so_far")
+    total = F.expr("line_count + coalesce(so_far, 0)")
+    hours.upsert(added.join(stored, keys, "left").withColumn("line_count", total), batch_id)
+
+
 def live_trend(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJob:
     """Upsert each deployment's hourly template counts into ``<folder>/hours``, however late."""
     spark = records.sparkSession
-    table = UpsertTable(spark, f"{folder}/hours", f"env STRING, {_HOURLY_COUNT}", ["env", *_HOUR])
-    counts = hourly_counts(match_lines(to_lines(typed_messages(records)), catalog), by=["env"])
-    return StreamJob(for_each_batch(counts, folder, table.upsert), table.read)
+    hours = UpsertTable(spark, f"{folder}/hours", f"env STRING, {_HOURLY_COUNT}", ["env", *_HOUR])
+    add = partial(_add_to_hours, hours, catalog)
+    return StreamJob(for_each_batch(records.select("env", *_TIMED_RECORD), folder, add), hours.read)
 
 
 def live_bursts(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJob:
@@ -44,13 +58,12 @@ def live_bursts(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJo
     hours = UpsertTable(spark, f"{folder}/hours", _HOURLY_COUNT, _HOUR)
     alerts = UpsertTable(spark, f"{folder}/alerts", f"{_HOURLY_COUNT}, direction STRING", _HOUR)
 
-    def revise(changed_hours: DataFrame, batch_id: int) -> None:
-        hours.upsert(changed_hours, batch_id)
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        _add_to_hours(hours, catalog, batch, batch_id)
         due = find_bursts(materialize(hours.read()))
         content = F.struct("line_count", "direction")
         standing = alerts.read(before=batch_id).select(*_HOUR, content.alias("before"))
         changes = due.join(standing, _HOUR, "full").where(~content.eqNullSafe(F.col("before")))
         alerts.upsert(changes.withColumn("withdrawn", F.col("direction").isNull()), batch_id)
 
-    counts = hourly_counts(match_lines(to_lines(typed_messages(records)), catalog))
-    return StreamJob(for_each_batch(counts, folder, revise), alerts.read)
+    return StreamJob(for_each_batch(records.select(*_TIMED_RECORD), folder, revise), alerts.read)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstencil.matching.catalog import match_lines
-from logstencil.operators.lines import distinct_lines, to_lines, typed_messages
+from logstencil.matching.catalog import match_records
+from logstencil.operators.lines import distinct_lines
 from logstencil.operators.routing import with_route
 from logstencil.runtime.scratch import materialize
 from logstencil.sinks.append_table import AppendTable
 from logstencil.streaming.job import StreamJob, for_each_batch
 
+_RECORD = ["seq", "log_name", "value"]
 _LINE = "seq BIGINT, log_type STRING"
 _ALERT = """seq BIGINT, env STRING, log_type STRING, n_tokens INT, route ARRAY<STRING>,
     masked_line STRING"""
@@ -23,15 +24,15 @@ def live_matches(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJ
     unmatched = AppendTable(spark, f"{folder}/unmatched", f"{_LINE}, unmatched_value STRING")
 
     def divide(batch: DataFrame, batch_id: int) -> None:
-        stored = materialize(batch)
+        labelled = match_records(batch, catalog).selectExpr(
+            "seq", "log_type", "template_id", "nvl2(template_id, NULL, value) AS unmatched_value"
+        )
+        stored = materialize(labelled)
         matched.append(stored.where("template_id IS NOT NULL"), batch_id)
         unmatched.append(stored.where("template_id IS NULL"), batch_id)
 
-    labelled = match_lines(to_lines(typed_messages(records)), catalog).selectExpr(
-        "seq", "log_type", "template_id", "nvl2(template_id, NULL, value) AS unmatched_value"
-    )
     return StreamJob(
-        for_each_batch(labelled, folder, divide),
+        for_each_batch(records.select(*_RECORD), folder, divide),
         lambda: matched.read().unionByName(unmatched.read(), allowMissingColumns=True),
     )
 
@@ -43,13 +44,12 @@ def live_unknown_alerts(records: DataFrame, catalog: DataFrame, folder: str) ->
     """
     alerts = AppendTable(records.sparkSession, f"{folder}/alerts", _ALERT)
 
-    def alert(unmatched: DataFrame, batch_id: int) -> None:
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        unmatched = match_records(batch, catalog).where("template_id IS NULL")
         kinds = with_route(distinct_lines(unmatched, ["env", "log_type"])).groupBy(*_KIND).agg(
             F.min("first_seq").alias("seq"),
             F.min_by("masked_line", "first_seq").alias("masked_line"),
         )
         alerts.append(kinds.join(alerts.read(before=batch_id), _KIND, "anti"), batch_id)
 
-    matches = match_lines(to_lines(typed_messages(records)), catalog)
-    unknown = matches.where("template_id IS NULL").select("seq", "env", "log_type", "masked_line")
-    return StreamJob(for_each_batch(unknown, folder, alert), alerts.read)
+    return StreamJob(for_each_batch(records.select("env", *_RECORD), folder, alert), alerts.read)

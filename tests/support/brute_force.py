@@ -9,21 +9,27 @@ from fractions import Fraction
 from types import SimpleNamespace
 
 ANY = "<*>"
-_UUID = r"\b[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\b"
-_IP = r"\b\d{1,3}(\.\d{1,3}){3}"
-_NUMBER = (r"\b\d+\b", "<NUM>")
 # The mask presets, as (pattern, replacement) in order.
 PRESETS = {
-    "envoy": [(_UUID, "<TID>"), (_IP + r":\d+\b", "<ADDR>"), (_IP + r"\b", "<IP>"), _NUMBER],
-    "service": [(r"\x1b?\[[0-9;]*m", ""), (_UUID, "<TID>"), _NUMBER],
+    "envoy": [
+        (r"\b[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\b", "<TID>"),
+        (r"\b\d{1,3}(\.\d{1,3}){3}:\d+\b", "<ADDR>"),
+        (r"\b\d{1,3}(\.\d{1,3}){3}\b", "<IP>"),
+        (r"\b\d+\b", "<NUM>"),
+    ],
+    "service": [
+        (r"\x1b?\[[0-9;]*m", ""),
+        (r"\b[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}\b", "<TID>"),
+        (r"\b\d+\b", "<NUM>"),
+    ],
     "terminal": [
         (r"\x1b\[[\d;]*[a-zA-Z]", ""),
         (r"\[\d{2,3}m", "[<TIME>m"),
-        (_UUID.replace("A-F", ""), "<UUID>"),
-        (_IP + r"\b", "<IP>"),
-        _NUMBER,
+        (r"\b[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\b", "<UUID>"),
+        (r"\b\d{1,3}(\.\d{1,3}){3}\b", "<IP>"),
+        (r"\b\d+\b", "<NUM>"),
     ],
-    "generic": [(_IP + r"\b", "<IP>"), (r"\d+", "<NUM>")],
+    "generic": [(r"\b\d{1,3}(\.\d{1,3}){3}\b", "<IP>"), (r"\d+", "<NUM>")],
 }
 CSV_FIELDS = ("log_id", "timestamp", "cmdb_id", "log_name", "value")
 

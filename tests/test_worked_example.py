@@ -1,9 +1,9 @@
-"""A small made-up harbour log whose templates and measures were worked out by hand."""
+"""A small made-up plant log whose templates and measures were worked out by hand."""
 
 import pytest
 
+from logstencil import MiningSettings
 from logstencil.functions.masks import GENERIC_MASKS
-from logstencil.jobs.mine_text import TEXT_SETTINGS
 from logstencil.operators.clustering import cluster_lines
 from logstencil.operators.lines import to_lines
 from logstencil.operators.merging import merge_in_order
@@ -12,36 +12,31 @@ from logstencil.operators.template_metrics import top_coverage, wildcard_shares
 from logstencil.runtime.literals import literal_frame
 from tests.support.compare import assert_same_rows
 
+SETTINGS = MiningSettings(max_children=3)
 LOG = [
-    *(f"Stowed crate box_{n} weighing about {n}00 at /deck/10.1.1.{n}" for n in (1, 2, 3)),
-    *(f"Late Crane lift signal to 10.1.1.{n} took {n}50 ms" for n in (3, 4)),
-    *(f"Unable to open crate box_{n} at /deck/10.1.1.{n}" for n in (5, 6)),
-    *(f"Beacon answered from buoy {n}" for n in (12, 45)),
-    *(f"Opening Hatch on deck{n}" for n in (1, 2)),
-    *(f"Moored to post 10.2.0.{n} line 40 secure" for n in (1, 2)),
-    *(f"Cargo class{letter} cleared by customs" for letter in "ABCDEF"),
-    *(f"Shift {n} began at 2030-01-02 06:0{n}:00" for n in range(6)),
-    "Loading crew waiting on pier North",
-    "Cleaning crew waiting on pier South",
+    "valve 1 opened by ann",
+    "tick 1",
+    "valve 2 opened by bob",
+    "pump at 10.0.0.1 is hot",
+    "valve 3 opened by cy",
+    "tick 2",
+    "pump at 10.0.0.2 is cold",
+    "valve 4 opened by di",
+    "pump at rest since noon",
+    "valve 5 opened by ann",
+    "tick 3",
+    "restarting",
 ]
-UNMERGED = {
-    "Stowed crate box_<NUM> weighing about <NUM> at /deck/<IP>": 3,
-    "Late Crane lift signal to <IP> took <NUM> ms": 2,
-    "Unable to open crate box_<NUM> at /deck/<IP>": 2,
-    "Beacon answered from buoy <NUM>": 2,
-    "Opening Hatch on deck<NUM>": 2,
-    "Moored to post <IP> line <NUM> secure": 2,
-    "Shift <NUM> began at <NUM>-<NUM>-<NUM> <NUM>:<NUM>:<NUM>": 6,
+TOKENS = 47
+# The last pump line repeats exactly half of the constants that the first two left.
+OTHERS = {"pump at <*> <*> <*>": 3, "tick <NUM>": 3, "restarting": 1}
+# Valve lines are routed by name, and a node has room for two names besides the wildcard.
+SERIAL = OTHERS | {
+    "valve <NUM> opened by ann": 2,
+    "valve <NUM> opened by bob": 1,
+    "valve <NUM> opened by <*>": 2,
 }
-# A node has room for four named keys, so the last two cargo classes share the wildcard key.
-SERIAL = UNMERGED | {
-    **{f"Cargo class{letter} cleared by customs": 1 for letter in "ABCD"},
-    "Cargo <*> cleared by customs": 2,
-    "Loading crew waiting on pier North": 1,
-    "Cleaning crew waiting on pier South": 1,
-}
-# Merging ignores routes and so joins what they kept apart.
-MERGED = UNMERGED | {"Cargo <*> cleared by customs": 6, "<*> crew waiting on pier <*>": 2}
+MERGED = OTHERS | {"valve <NUM> opened by <*>": 5}
 
 
 @pytest.fixture
@@ -54,23 +49,23 @@ def lines(spark):
     return to_lines(messages, GENERIC_MASKS)
 
 
-def assert_measures(templates, expected: dict, wildcard_tokens: int, top_lines: int) -> None:
+def assert_measures(templates, expected: dict, wildcard_tokens: int, top_two_lines: int) -> None:
     assert_same_rows(templates.select("template", "line_count"), expected.items())
-    shares = [("service", 166, wildcard_tokens, wildcard_tokens / 166)]
-    assert_same_rows(wildcard_shares(templates), shares)
-    coverage = [("service", len(expected), 27, top_lines, 100 * top_lines / 27)]
-    assert_same_rows(top_coverage(templates, 5), coverage)
+    share = ("service", TOKENS, wildcard_tokens, wildcard_tokens / TOKENS)
+    assert_same_rows(wildcard_shares(templates), [share])
+    coverage = ("service", len(expected), len(LOG), top_two_lines, 100 * top_two_lines / len(LOG))
+    assert_same_rows(top_coverage(templates, 2), [coverage])
 
 
-def test_one_pass_gives_fourteen_templates(lines):
-    assert_measures(cluster_lines(lines, TEXT_SETTINGS), SERIAL, wildcard_tokens=2, top_lines=15)
+def test_one_pass_keeps_routes_apart(lines):
+    assert_measures(cluster_lines(lines, SETTINGS), SERIAL, wildcard_tokens=11, top_two_lines=6)
 
 
-def test_merging_leaves_nine(lines):
-    merged = merge_in_order(cluster_lines(lines, TEXT_SETTINGS), order="first_seq")
-    assert_measures(merged, MERGED, wildcard_tokens=10, top_lines=19)
+def test_merging_joins_them(lines):
+    merged = merge_in_order(cluster_lines(lines, SETTINGS), order="first_seq")
+    assert_measures(merged, MERGED, wildcard_tokens=14, top_two_lines=8)
 
 
-def test_two_phase_mining_finds_the_same_nine(lines):
-    mined = mine_lines(lines, len(LOG), TEXT_SETTINGS)
-    assert_measures(mined, MERGED, wildcard_tokens=10, top_lines=19)
+def test_two_phase_mining_finds_the_merged_templates(lines):
+    mined = mine_lines(lines, len(LOG), SETTINGS)
+    assert_measures(mined, MERGED, wildcard_tokens=14, top_two_lines=8)
