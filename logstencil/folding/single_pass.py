@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstencil.folding.rules import Cluster, LineRule, MergeRule
-from logstencil.folding.sorted_groups import map_sorted_groups
+from logstencil.runtime.sorted_groups import map_sorted_groups
 
 NewRule = Callable[[], LineRule | MergeRule]
 

@@ -7,10 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstencil.folding.sorted_groups import map_sorted_groups
 from logstencil.functions.text import WILDCARD
 from logstencil.operators.lines import distinct_lines, with_tokens
 from logstencil.runtime.scratch import materialize
+from logstencil.runtime.sorted_groups import map_sorted_groups
 
 # Groups with more tokens than this are split by joins until their parts fit in a task.
 TOKENS_PER_TASK = 500_000

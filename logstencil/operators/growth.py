@@ -1,12 +1,19 @@
 """Whether mining saturates: templates found against the amount of log read."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstencil.folding.slices import cut_into_slices
 from logstencil.runtime.scratch import materialize
 
-LINES_PER_SLICE = 50_000
+MIN_SLICE_LINES = 50_000
+
+
+def _slice_size(total: int) -> int:
+    """The square root keeps both a slice and the list of slices small enough to sort."""
+    return max(MIN_SLICE_LINES, math.isqrt(total))
 
 
 def _tenths(lines: DataFrame) -> DataFrame:
@@ -16,7 +23,7 @@ def _tenths(lines: DataFrame) -> DataFrame:
     """
     keys = ["log_type", "slice"]
     positions = lines.select("log_type", "seq")
-    sliced = cut_into_slices(positions, ["log_type"], F.lit(1), lambda total: LINES_PER_SLICE)
+    sliced = cut_into_slices(positions, ["log_type"], F.lit(1), _slice_size)
     of_type = Window.partitionBy("log_type")
     ranges = sliced.rows.groupBy(*keys).count().withColumns(
         {

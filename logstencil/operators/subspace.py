@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstencil.runtime.scratch import materialize
+from logstencil.runtime.sorted_groups import map_sorted_groups
 
 # Cells of any dense matrix. Up to 2,000 templates, all directions are tried in a single pass.
 MATRIX_CELLS = 4_000_000
@@ -49,14 +50,14 @@ def _scatter_times(windows: DataFrame, axes: _Axes, basis: np.ndarray) -> np.nda
         for batch in batches:
             for rows in axes.centred(batch["cells"]):
                 product += rows.T @ (rows @ basis)
-        cells = product.ravel().nonzero()[0]
-        yield pa.record_batch({"cell": cells, "part": product.ravel()[cells]})
-
-    parts = windows.select("cells").mapInArrow(partial_product, "cell BIGINT, part DOUBLE")
-    sums = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow()
-    product = np.zeros(basis.size)
-    product[sums["cell"].to_numpy()] = sums["total"].to_numpy()
-    return product.reshape(basis.shape)
+        yield pa.record_batch({"axis": np.arange(len(product)), "part": list(product)})
+
+    def add_up(parts: Iterator[tuple]) -> list[tuple]:
+        return [(sum(part for (part,) in parts),)]
+
+    parts = windows.select("cells").mapInArrow(partial_product, "axis BIGINT, part ARRAY<DOUBLE>")
+    sums = map_sorted_groups(parts, ["axis"], [], add_up, "total ARRAY<DOUBLE>").toArrow()
+    return np.stack(sums.sort_by("axis")["total"].to_numpy())
 
 
 def _principal_components(windows: DataFrame, axes: _Axes, count: int) -> np.ndarray:

@@ -1 +1 @@
-"""Sessions, shared scratch space and file access."""
+"""Sessions, shared scratch space, file access and other general Spark helpers."""

@@ -1 +1,5 @@
 """Test data, brute-force versions of the algorithms, and comparison helpers."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.laws")

@@ -201,7 +201,7 @@ def test_compare_serial_and_sharded(spark, store):
 
 
 def test_template_growth(spark, store, monkeypatch):
-    monkeypatch.setattr(growth, "LINES_PER_SLICE", 100)
+    monkeypatch.setattr(growth, "MIN_SLICE_LINES", 100)
     founders, expected = {group.seq for group in serial(store)}, []
     for log_type, lines in grouped(store.lines, lambda line: line.log_type).items():
         for tenth in range(1, 11):

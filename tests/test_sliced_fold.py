@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from logstencil import MiningSettings
 from logstencil.folding import fold
 from logstencil.folding.slices import FIRST_SLICE, cut_into_slices
-from logstencil.folding.sorted_groups import map_sorted_groups
 from logstencil.operators.clustering import cluster_lines, cluster_under_each
 from logstencil.operators.lines import with_tokens
 from logstencil.plans import exports, mining
 from logstencil.runtime.literals import literal_frame
 from logstencil.runtime.scratch import materialize
+from logstencil.runtime.sorted_groups import map_sorted_groups
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
 
