@@ -51,7 +51,7 @@ class Cluster:
 
 
 # The cluster that took a text, and whether that changed how later texts fare.
-Placement = tuple[Cluster, bool]
+Placed = tuple[Cluster, bool]
 
 
 class Rivals:
@@ -114,7 +114,7 @@ class LineRule:
         cluster.route = path
         self._leaves.setdefault(path, Rivals()).clusters.append(cluster)
 
-    def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> Placement:
+    def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> Placed:
         """Put a line in the best cluster of its leaf or a new one. Its own ``st`` is ignored."""
         route = route[: self._settings.route_length]
         path = ()
@@ -178,7 +178,7 @@ class MergeRule:
     def admit(self, cluster: Cluster) -> None:
         self._entries.clusters.append(cluster)
 
-    def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> Placement:
+    def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> Placed:
         """Put a template in the most similar entry or a new one. Its ``route`` is ignored."""
         rivals = self._entries.shortlist(tokens, st)
         scores = [entry.score(tokens) for entry in rivals]
