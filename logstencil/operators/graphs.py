@@ -1,16 +1,16 @@
 """Reachability and connected components. Every step is stored, so lineage stays short."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logstencil.runtime.batching import gather
 from logstencil.runtime.scratch import materialize
 
-_BATCHES_AT_ONCE = 200
+LINKS_PER_TASK = 1_000_000
 
 
 def shortest_call_chains(calls: DataFrame) -> DataFrame:
@@ -37,14 +37,16 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     The root is the lowest node of the component. Large-star and small-star steps (Kiveris et al.,
     "Connected Components in MapReduce and Beyond") need logarithmically many passes; collapsing
-    the links that a task happens to hold between them saves most of those.
+    up to ``LINKS_PER_TASK`` links at a time between them saves most of those.
     """
     edges = links.where("node != other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS root"
     )
     while True:
-        edges = materialize(edges.distinct().mapInArrow(_collapse, "node BIGINT, root BIGINT"))
-        if _are_stars(edges):
+        edges = materialize(edges.distinct())
+        tasks = edges.count() // LINKS_PER_TASK + 1
+        edges = materialize(edges.coalesce(tasks).mapInArrow(_collapse, "node BIGINT, root BIGINT"))
+        if tasks == 1 or _are_stars(edges):
             return edges
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         lifted = edges.join(materialize(parents).toDF("root", "parent"), "root", "left")
@@ -62,17 +64,21 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("tangled").isEmpty()
 
 
+def star_links(links: np.ndarray) -> np.ndarray:
+    """Reduce a 2 x n array of links to one per node, pointing at the lowest node it can reach."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((jumped := roots[roots]) != roots).any():
+            roots = jumped
+        ends = roots[ends]
+    return np.stack([nodes, nodes[roots]])[:, nodes != nodes[roots]]
+
+
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point every node at the lowest node that a bounded run of edges connects it with."""
-    while run := list(islice(batches, _BATCHES_AT_ONCE)):
-        table = pa.Table.from_batches(run)
-        both_ends = np.stack([column.to_numpy() for column in table.columns])
-        nodes, ends = np.unique(both_ends, return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while ((jumped := roots[roots]) != roots).any():
-                roots = jumped
-            ends = roots[ends]
-        moved = nodes != nodes[roots]
-        yield pa.record_batch({"node": nodes[moved], "root": nodes[roots][moved]})
+    for run in gather(batches, LINKS_PER_TASK):
+        columns = pa.Table.from_batches(run).columns
+        stars = star_links(np.stack([column.to_numpy() for column in columns]))
+        yield pa.record_batch(list(stars), names=["node", "root"])

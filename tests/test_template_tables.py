@@ -74,7 +74,7 @@ def test_template_families(spark, store):
 
 
 def test_components_of_links_that_no_task_sees_together(spark, monkeypatch, set_conf):
-    monkeypatch.setattr(graphs, "_BATCHES_AT_ONCE", 1)
+    monkeypatch.setattr(graphs, "LINKS_PER_TASK", 1)
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     rng = random.Random(0)
     nodes = rng.sample(range(-1000, 1000), 500)
