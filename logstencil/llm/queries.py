@@ -5,8 +5,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logstencil.llm.dedup.embeddings import embedding_groups
+from logstencil.llm.dedup.lines import remove_repeated_lines
 from logstencil.llm.dedup.simhash import simhash_groups
+from logstencil.llm.dedup.substrings import remove_repeated_substrings
+from logstencil.llm.extraction.main_text import extract_main_text
 from logstencil.llm.filters.contamination import benchmark_overlap
+from logstencil.llm.filters.license_texts import BASE_PHRASES, LICENSE_TEXTS
+from logstencil.llm.filters.licenses import find_licenses
 from logstencil.llm.filters.quality import QualityModel, fit_quality_model, quality_scores
 from logstencil.llm.output.mixing import cyclic_weights, plan_mix
 from logstencil.llm.output.token_files import read_token_files, write_token_files
@@ -24,6 +30,17 @@ def token_planes(spark: SparkSession, data_dir: str, output_folder: str | None =
     return export_tokens(read_table(spark, data_dir, "documents"), output_folder)
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 100 bytes or more, and a digest of the rest."""
+    return remove_repeated_substrings(read_spread(spark, data_dir, "documents"), 100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, and its source's target."""
     return standard_mix(read_spread(spark, data_dir, "documents")).selectExpr(
@@ -37,6 +54,37 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without repeated runs of lines, and how many lines and runs went."""
+    return remove_repeated_lines(read_spread(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_removed", F.size("spans").cast("long").alias("n_runs"), "text"
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its group, and whether it stands for it."""
+    groups = embedding_groups(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has the base phrases, all its license labels, and its best score."""
+    base_wordings = [LICENSE_TEXTS.index(phrase) for phrase in BASE_PHRASES]
+    found = find_licenses(read_spread(spark, data_dir, "documents")).withColumn(
+        "base", F.filter("matches", lambda match: match.wording.isin(base_wordings))
+    )
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        _sorted_list(F.col("base.label")).alias("base_labels"),
+        _sorted_list(F.col("matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was kept from training."""
     documents = read_spread(spark, data_dir, "documents")
@@ -52,17 +100,23 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document shares with the benchmark, and a digest of the items."""
     documents = read_spread(spark, data_dir, "documents")
     overlap = benchmark_overlap(documents, read_table(spark, data_dir, "benchmark"))
-    names = F.sort_array(F.col("item_ids").cast("array<string>"))
     return overlap.select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        F.sha2(_sorted_list(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
         "contaminated",
     )
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page and its length in characters."""
+    return extract_main_text(read_spread(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "by_consensus"
+    )
+
+
 def standard_quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
     """Learn from four fifths of the labels, leaving the rest to measure the model."""
     labels = read_table(documents.sparkSession, data_dir, "labels")
@@ -93,3 +147,7 @@ def export_tokens(
 
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _sorted_list(names: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(names)), ",")

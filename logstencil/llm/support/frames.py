@@ -1,6 +1,6 @@
 """DataFrame steps that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,6 +111,11 @@ def covered(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row. Inside a lambda, Spark would do so once per element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     twins = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
