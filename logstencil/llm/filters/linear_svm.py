@@ -11,23 +11,21 @@ _RIDGE = 1e-6
 
 
 def fit_hinge(
-    examples: Sequence[np.ndarray], signs: np.ndarray, scales: np.ndarray, cost: float
+    examples: Sequence[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, size: int, cost: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise ``|w|² / 2 + cost * hinge loss``.
+    """The ``size`` weights and the bias that minimise ``|w|² / 2 + cost * hinge loss``.
 
-    An example lists the features that it has. Its vector holds their ``scales``, normalised to
-    unit length, and a constant 1 for the bias. This is dual coordinate descent (Hsieh et al.,
-    2008): each step solves exactly for one example's multiplier, within ``[0, cost]``.
+    An example is its distinct features and their values; the bias is the weight of a constant 1.
+    This is dual coordinate descent (Hsieh et al., 2008): each step solves exactly for one
+    example's multiplier, within ``[0, cost]``.
     """
-    weights, bias = np.zeros(len(scales)), 0.0
+    weights, bias = np.zeros(size), 0.0
     multipliers = np.zeros(len(examples))
     shuffler = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         largest_step = 0.0
         for index in shuffler.permutation(len(examples)):
-            features, sign = examples[index], signs[index]
-            values = scales[features]
-            values /= np.linalg.norm(values) or 1.0
+            (features, values), sign = examples[index], signs[index]
             gradient = sign * (weights[features] @ values + bias) - 1
             best = min(max(multipliers[index] - gradient / (values @ values + 1), 0), cost)
             if step := best - multipliers[index]:

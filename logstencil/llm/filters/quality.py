@@ -28,6 +28,10 @@ FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 _WORD_GRAMS = (1, 2)
 _SHAPE_GRAMS = (1, 2, 4)
+# Any long text has every shape somewhere, so a shape counts only from this share of the words.
+_MIN_SHAPE_SHARE = 0.05
+# Shape n-grams are hashed to the features below this number, and word n-grams to the others.
+_SHAPE_FEATURES = FEATURES // 8
 
 # Each byte's class: small letters and all beyond ASCII, capitals, digits, or else the byte itself.
 _BYTE_CLASSES = np.minimum(np.arange(256, dtype=np.uint64), 0x80)
@@ -46,10 +50,8 @@ class QualityModel:
 
     def margins(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The decision value of each text, given the result of :func:`ngram_features`."""
-        texts, values = arrays.owners(counts), self.ratios[features]
-        products = np.bincount(texts, values * self.weights[features], len(counts))
-        lengths = np.sqrt(np.bincount(texts, values * values, len(counts)))
-        return products / np.where(lengths > 0, lengths, 1) + self.bias
+        products = _scaled(features, counts, self.ratios) * self.weights[features]
+        return np.bincount(arrays.owners(counts), products, len(counts)) + self.bias
 
 
 def fit_quality_model(
@@ -58,7 +60,7 @@ def fit_quality_model(
     max_examples: int = 10_000,
     max_example_bytes: int = 48 << 20,
     cost: float = 1.0,
-    smoothing: float = 1.0,
+    smoothing: float = 0.5,
 ) -> QualityModel:
     """Learn from the texts of the documents that ``labels`` (``doc_id, quality``) marks 1 or 0.
 
@@ -74,10 +76,11 @@ def fit_quality_model(
     examples = materialize(texts_of(documents).join(broadcast_if_small(verdicts), "doc_id"))
     ratios = _log_count_ratios(examples, smoothing)
     sample, signs = _sample_features(examples, max_examples, max_example_bytes)
-    machine = QualityModel(ratios, *fit_hinge(sample, signs, ratios, cost))
-    margins = np.array([machine.margins(row, np.array([len(row)]))[0] for row in sample])
+    vectors = [(row, _scaled(row, np.array([len(row)]), ratios)) for row in sample]
+    weights, bias = fit_hinge(vectors, signs, FEATURES, cost)
+    margins = np.array([weights[row] @ values + bias for row, values in vectors])
     slope, offset = fit_sigmoid(margins, signs)
-    return QualityModel(ratios, slope * machine.weights, slope * machine.bias + offset)
+    return QualityModel(ratios, slope * weights, slope * bias + offset)
 
 
 def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -101,13 +104,29 @@ def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.hashes()
     text_bits = arrays.owners(words.counts).view(np.uint64) << FEATURE_BITS
     found = []
-    for symbols, widths in ((hashes, _WORD_GRAMS), (_shapes(words, hashes), _SHAPE_GRAMS)):
+    for symbols, widths, first, stop in (
+        (_shapes(words, hashes), _SHAPE_GRAMS, 0, _SHAPE_FEATURES),
+        (hashes, _WORD_GRAMS, _SHAPE_FEATURES, FEATURES),
+    ):
         for width in widths:
             starts, grams = all_grams(symbols, words.counts, width)
-            found.append(text_bits[starts] | arrays.mix(grams, width) >> (64 - FEATURE_BITS))
+            features = first + ((arrays.mix(grams, width) >> 32) * (stop - first) >> 32)
+            found.append(text_bits[starts] | features)
     pairs = np.sort(np.concatenate(found)).view(np.int64)
-    pairs = pairs[arrays.runs(pairs)[0]]
-    return pairs & (FEATURES - 1), np.bincount(pairs >> FEATURE_BITS, minlength=len(texts))
+    first, repeats = arrays.runs(pairs)
+    rows, features = pairs[first] >> FEATURE_BITS, pairs[first] & (FEATURES - 1)
+    is_kept = (features >= _SHAPE_FEATURES) | (repeats >= _MIN_SHAPE_SHARE * words.counts[rows])
+    return features[is_kept], np.bincount(rows[is_kept], minlength=len(texts))
+
+
+def _scaled(features: np.ndarray, counts: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """The features' ratios, with each text's words and its shapes both scaled to unit length.
+
+    Scaled together, the many different words of a long text would drown out its few shapes.
+    """
+    parts, values = 2 * arrays.owners(counts) + (features < _SHAPE_FEATURES), ratios[features]
+    lengths = np.sqrt(np.bincount(parts, values * values))
+    return values / np.where(lengths > 0, lengths, 1)[parts]
 
 
 def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -138,9 +157,10 @@ def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
     partial_counts = examples.mapInArrow(_count_features, "feature BIGINT, bad BIGINT, good BIGINT")
     totals = partial_counts.groupBy("feature").sum("bad", "good").toArrow()
     features, *by_class = (column.to_numpy() for column in totals.columns)
-    counts = np.array(by_class) + smoothing
-    bad, good = counts / counts.sum(axis=1, keepdims=True)
-    # An n-gram that no labelled text has is evidence for neither class.
+    counts = np.array(by_class)
+    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    # Smoothing the shares, not the counts, keeps rare n-grams from favouring the smaller class.
+    bad, good = shares + smoothing / max(counts.sum(), 1)
     ratios = np.zeros(FEATURES)
     ratios[features] = np.log(good / bad)
     return ratios
