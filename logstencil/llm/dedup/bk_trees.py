@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import broadcast_if_small
 from logstencil.operators.graphs import star_links
+from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime.scratch import materialize
 
 BITS = 64

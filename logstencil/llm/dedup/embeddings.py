@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from logstencil.llm.dedup.itq import fit_index
 from logstencil.llm.dedup.vector_cells import cosine_links, unit_matrix
-from logstencil.llm.support.frames import one_row_per_id, salted_lookup
+from logstencil.llm.support.frames import one_row_per_id
 from logstencil.operators.graphs import component_roots
+from logstencil.operators.lookups import salted_lookup
 from logstencil.runtime.literals import literal_frame
 from logstencil.runtime.scratch import materialize
 

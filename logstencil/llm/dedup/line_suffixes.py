@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstencil.llm.support.frames import lookup, with_total_before
+from logstencil.llm.support.frames import with_total_before
+from logstencil.operators.lookups import lookup
 from logstencil.runtime.scratch import materialize
 
 MAX_GROUP_ROWS = 20_000

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from logstencil.llm.dedup.bk_trees import BITS, hamming_links
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import one_row_per_id, salted_lookup, texts_of
+from logstencil.llm.support.frames import one_row_per_id, texts_of
 from logstencil.llm.support.words import LOWER_CASE, Words
 from logstencil.operators.graphs import component_roots
+from logstencil.operators.lookups import salted_lookup
 from logstencil.runtime.scratch import materialize
 
 _HASH_SEED = 42

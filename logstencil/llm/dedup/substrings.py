@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from logstencil.llm.dedup.bwt import repeated_windows
 from logstencil.llm.dedup.pieces import suspect_pieces
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import covered, lookup, texts_of, with_spans
+from logstencil.llm.support.frames import covered, texts_of, with_spans
+from logstencil.operators.lookups import lookup
 from logstencil.runtime.scratch import materialize
 
 PASSAGE_WINDOWS = 1 << 16

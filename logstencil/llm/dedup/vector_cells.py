@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from logstencil.llm.dedup.itq import CodeIndex, unit_rows
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import lookup
 from logstencil.operators.graphs import star_links
+from logstencil.operators.lookups import lookup
 from logstencil.runtime.scratch import materialize
 
 MAX_CELL_VECTORS = 256

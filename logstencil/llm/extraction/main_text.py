@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from logstencil.llm.extraction.outline import outline
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import let, lookup, one_row_per_id
+from logstencil.llm.support.frames import let, one_row_per_id
+from logstencil.operators.lookups import lookup
 from logstencil.runtime.scratch import materialize
 
 MAX_LAYOUTS = 5

@@ -16,14 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import (
-    broadcast_if_small,
-    covered,
-    one_row_per_id,
-    texts_of,
-    with_spans,
-)
+from logstencil.llm.support.frames import covered, one_row_per_id, texts_of, with_spans
 from logstencil.llm.support.words import Grams, gram_rows, words_at
+from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from logstencil.llm.filters.license_texts import LICENSE_TEXTS, LicenseText
-from logstencil.llm.support.frames import broadcast_if_small, texts_of
+from logstencil.llm.support.frames import texts_of
 from logstencil.llm.support.words import (
     LOWER_CASE_NO_PUNCTUATION,
     Words,
@@ -27,6 +27,7 @@ from logstencil.llm.support.words import (
     gram_rows,
     words_at,
 )
+from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime.literals import literal_frame
 from logstencil.runtime.scratch import materialize
 

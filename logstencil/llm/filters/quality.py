@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 
 from logstencil.llm.filters.linear_svm import fit_hinge, fit_sigmoid, sigmoid
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import (
-    broadcast_if_small,
-    one_row_per_id,
-    texts_of,
-    total_before,
-)
+from logstencil.llm.support.frames import one_row_per_id, texts_of, total_before
 from logstencil.llm.support.words import Words, all_grams
+from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime.scratch import materialize
 
 FEATURE_BITS = 18

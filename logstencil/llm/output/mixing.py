@@ -16,7 +16,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstencil.llm.support.frames import lookup, one_row_per_id, with_total_before
+from logstencil.llm.support.frames import one_row_per_id, with_total_before
+from logstencil.operators.lookups import lookup
 from logstencil.runtime.scratch import materialize
 from logstencil.runtime.sorted_groups import map_sorted_groups
 

@@ -25,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from logstencil.llm.output.planes import PlaneLayout
 from logstencil.llm.output.tokenizing import ID_TYPE, Encoder, Vocabulary
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import broadcast_if_small, with_total_before
+from logstencil.llm.support.frames import with_total_before
+from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime.files import escape_glob, unused
 
 CHUNK_TEXT_BYTES = 4 << 20

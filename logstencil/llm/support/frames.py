@@ -5,10 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 << 20
-_ROW_OVERHEAD_BYTES = 32
-_SALTS = 256
-
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Drop rows without a key; of rows that share one, keep that with the greatest ``content``.
@@ -30,36 +26,6 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return unique.withColumn("text", F.coalesce("text", F.lit("")))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table measures at most ``MAX_BROADCAST_BYTES`` when uncompressed."""
-    room = MAX_BROADCAST_BYTES - table.count() * _ROW_OVERHEAD_BYTES
-    content = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return room >= 0 and (table.select(content).first()[0] or 0) <= room
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it fits. A larger one is joined by a shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
-
-
-def lookup(rows: DataFrame, table: DataFrame, key: str, unique: str) -> DataFrame:
-    """Left-join a stored table by broadcast if it fits, and else by :func:`salted_lookup`."""
-    if fits_broadcast(table):
-        return _null_safe_join(rows, F.broadcast(table), [key], "left")
-    return salted_lookup(rows, table, key, unique)
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, unique: str) -> DataFrame:
-    """Left-join a table that has one row per ``key``, spreading the ``rows`` of a hot key.
-
-    The column ``unique`` gives each row a salt. A table row is copied only to the salts that its
-    key really has, so rare keys cost nothing extra. Null is a key like any other.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(unique), F.lit(_SALTS)))
-    copies = _null_safe_join(salted.select(key, "_salt").distinct(), table, [key], "inner")
-    return _null_safe_join(salted, copies, [key, "_salt"], "left").drop("_salt")
-
-
 def with_total_before(
     rows: DataFrame, amount: str, order: Column | str, block: str, group: Sequence[str] = ()
 ) -> DataFrame:
@@ -114,9 +80,3 @@ def covered(spans: str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row. Inside a lambda, Spark would do so once per element."""
     return F.transform(F.array(value), body)[0]
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    twins = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
