@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from logstencil.operators.lines import first_of_each_type, to_lines, typed_messages
 from logstencil.operators.mining import mine_lines
 from logstencil.operators.template_metrics import most_frequent, summarize_mining
-from logstencil.runtime.files import size_in_bytes
 from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
 from logstencil.sinks.exports import publish_report
@@ -15,7 +14,6 @@ from logstencil.sinks.ranked_lists import read_ranked_list, write_ranked_list
 from logstencil.sources.csv_logs import read_csv_folder
 
 TOP_TEMPLATES = 5
-_TYPICAL_RECORD_BYTES = 250
 
 
 class MinedFolder(NamedTuple):
@@ -44,13 +42,10 @@ def mine_folder(
     ``templates/log_type=<type>`` gets a ``count<TAB>template`` list for each type that has lines,
     ``summary`` each type's messages, templates and compression, and ``top_templates`` its top five.
     """
-    expected_lines = size_in_bytes(spark, input_folder) // _TYPICAL_RECORD_BYTES
-    if limit > 0:
-        expected_lines = min(expected_lines, limit)
     lists = f"{output_folder}/templates"
     with scratch_scope():
         lines = folder_lines(spark, input_folder, limit)
-        mined = materialize(mine_lines(lines, expected_lines, settings))
+        mined = materialize(mine_lines(lines, settings))
         templates = mined.where("template != ''")
         write_ranked_list(templates, lists, per=["log_type"], mode="overwrite")
         summary = summarize_mining(mined.selectExpr("*", "0 AS setting"), [settings])

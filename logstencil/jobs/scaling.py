@@ -15,14 +15,10 @@ _TRIAL = """experiment STRING, data_share DOUBLE, workers INT, line_count BIGINT
     num_templates BIGINT, seconds DOUBLE, lines_per_second DOUBLE, speed_up DOUBLE"""
 
 
-def _time_mining(
-    records: DataFrame, size: int, share: float, workers: int
-) -> tuple[int, int, float]:
+def _time_mining(records: DataFrame, share: float, workers: int) -> tuple[int, int, float]:
     started = time.perf_counter()
     lines = to_lines(typed_messages(records.sample(fraction=share, seed=0)))
-    if workers < core_count(records.sparkSession):
-        lines = lines.coalesce(workers)
-    mined = mine_lines(lines, round(size * share))
+    mined = mine_lines(lines, max_tasks=workers)
     line_count, templates = mined.agg(F.sum("line_count"), F.count("*")).first()
     return line_count or 0, templates, time.perf_counter() - started
 
@@ -30,24 +26,24 @@ def _time_mining(
 def measure_scaling(records: DataFrame, shares: Sequence[float] = (0.25, 0.5, 1.0)) -> DataFrame:
     """Time mining on each share of ``records``, then on all of them with each share of the cores.
 
-    ``workers`` limits the tasks that scan and mask, which is most of the work. ``speed_up`` is a
-    trial's throughput over that of the first in its ``experiment``: about 1 if the job is linear
-    in the data, and ideally proportional to the workers.
+    No stage of a trial runs more than ``workers`` tasks. ``speed_up`` is its throughput over that
+    of the first in its ``experiment``: about 1 if the job is linear in the data, and ideally
+    proportional to the workers.
     """
-    spark, size = records.sparkSession, records.count()
+    spark = records.sparkSession
     cores = core_count(spark)
     experiments = {
         "data": [(share, cores) for share in sorted(shares)],
         "workers": sorted({(1.0, max(1, round(share * cores))) for share in shares}),
     }
     # The first run compiles the plan and starts the workers, and would look slow.
-    _time_mining(records, size, min(shares), cores)
+    _time_mining(records, min(shares), cores)
     timings, rows = {}, []
     for experiment, trials in experiments.items():
         first_rate = None
         for trial in trials:
             if trial not in timings:
-                timings[trial] = _time_mining(records, size, *trial)
+                timings[trial] = _time_mining(records, *trial)
             line_count, _, seconds = timings[trial]
             rate = line_count / seconds
             first_rate = first_rate or rate

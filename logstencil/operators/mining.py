@@ -16,13 +16,11 @@ from logstencil.operators.routing import with_route
 from logstencil.runtime.sizing import core_count
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
 
-LINES_PER_SHARD = 100_000
 MERGE_FAN_IN = 64
-_SHARDS_PER_TASK = 64
 
 
 def mine_lines(
-    lines: DataFrame, expected_lines: int, settings: MiningSettings = DEFAULT_SETTINGS
+    lines: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS, max_tasks: int | None = None
 ) -> DataFrame:
     """Mine ``log_type, template, line_count`` the cheapest way: one scan and no arrival order.
 
@@ -30,13 +28,17 @@ def mine_lines(
     The distinct lines are dealt to shards by hash, which spreads a dominant length evenly, and
     clustered most frequent first. Shards are then merged 64 at a time until one is left.
 
-    ``expected_lines`` is a rough size that sets the number of shards. For a given size the result
-    depends only on which lines there are, not on their order or partitioning.
+    The result depends only on the settings and on which lines there are, not on their order or
+    partitioning. With ``max_tasks``, no stage runs more tasks than that.
     """
-    shards = max(1, math.ceil(expected_lines / LINES_PER_SHARD))
+
+    def throttled(frame: DataFrame) -> DataFrame:
+        return frame.coalesce(max_tasks) if max_tasks else frame
+
+    shards = settings.shards
     keys = ["n_tokens", "log_type", "shard"]
     order = [F.desc("line_count"), "text", "st"]
-    counted = with_tokens(lines.groupBy("log_type", "masked_line").count())
+    counted = with_tokens(throttled(throttled(lines).groupBy("log_type", "masked_line").count()))
     rows = with_route(counted, settings.route_length).selectExpr(
         "n_tokens",
         "log_type",
@@ -46,12 +48,12 @@ def mine_lines(
         "array_join(route, ' ') AS route",
         "count AS line_count",
     )
-    tasks = max(core_count(lines.sparkSession), shards // _SHARDS_PER_TASK)
+    tasks = max_tasks or core_count(lines.sparkSession)
     clusters = fold_bounded_groups(rows, keys, order, partial(LineRule, settings), tasks)
     while True:
         shards = math.ceil(shards / MERGE_FAN_IN)
         rows = clusters.withColumns({"shard": F.col("shard") % shards, "seq": F.col("first_seq")})
-        clusters = fold_bounded_groups(rows, keys, order, MergeRule)
+        clusters = fold_bounded_groups(rows, keys, order, MergeRule, tasks)
         if shards == 1:
             return clusters.selectExpr("log_type", "text AS template", "line_count")
 

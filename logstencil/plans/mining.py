@@ -22,8 +22,7 @@ def mine_templates(
     spark: SparkSession, data_dir: str, settings: MiningSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The templates of each log type and their line counts, mined in a single scan."""
-    size = inputs.records(spark, data_dir).count()
-    return mine_lines(inputs.lines(spark, data_dir), size, settings)
+    return mine_lines(inputs.lines(spark, data_dir), settings)
 
 
 def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from logstencil.operators.routing import profile_routes
 from logstencil.operators.template_metrics import compare_side_by_side, summarize_mining
 from logstencil.plans import inputs
 from logstencil.runtime.scratch import materialize, scratch_folder
-from logstencil.runtime.sizing import spread
+from logstencil.runtime.sizing import reads_small_input, spread
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings, settings_grid
 from logstencil.sinks.exports import publish_report
 from logstencil.sources.tables import read_table
@@ -87,4 +87,6 @@ def learn_line_labels(
 
 def measure_mining_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run time, throughput and speed-up of mining on growing data and with more workers."""
-    return measure_scaling(spread(inputs.records(spark, data_dir)))
+    records = inputs.records(spark, data_dir)
+    # A small table is stored in one part per core first, so that the trials do not time that.
+    return measure_scaling(materialize(spread(records)) if reads_small_input(records) else records)

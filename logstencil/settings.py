@@ -17,12 +17,15 @@ class MiningSettings:
         max_children: Children that a tree node may have, its wildcard child included.
         threshold: Share of a template's constants that a line must repeat to join it.
         adaptive: Ignore ``threshold`` and let each cluster get stricter as it generalises.
+        shards: Into how many parts unordered mining deals the distinct lines of each length. It
+            bounds how many tasks can share one length, and it affects the templates.
     """
 
     depth: int = 5
     max_children: int = 100
     threshold: float = 0.5
     adaptive: bool = False
+    shards: int = 1024
 
     def __post_init__(self) -> None:
         if self.depth < _KEYLESS_LEVELS:
@@ -31,6 +34,8 @@ class MiningSettings:
             raise ValueError(f"max_children must be at least 1, got {self.max_children}")
         if not 0 < self.threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, got {self.threshold}")
+        if self.shards < 1:
+            raise ValueError(f"shards must be at least 1, got {self.shards}")
 
     @property
     def route_length(self) -> int:

@@ -3,14 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logstencil.functions.text import strip, unless_empty
-from logstencil.runtime.files import escape_glob
-from logstencil.sources.positions import file_path, position_in_file
+from logstencil.sources.text_files import scan_folder
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Each non-blank line below ``folder``: ``file_path``, ``seq`` in it, stripped ``value``."""
-    scan = spark.read.text(escape_glob(folder), lineSep="\n", recursiveFileLookup=True)
-    located = scan.select(
-        file_path(spark, folder).alias("file_path"), position_in_file().alias("seq"), "value"
-    )
-    return located.withColumn("value", unless_empty(strip("value")))
+    value = unless_empty(strip("text")).alias("value")
+    return scan_folder(spark, folder).select("file_path", "seq", value)

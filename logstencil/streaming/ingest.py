@@ -1,18 +1,26 @@
 """Loading CSV exports as they appear."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from logstencil.operators.lines import to_lines, typed_messages
+from logstencil.sources.csv_logs import CSV_FILES, csv_records
+from logstencil.sources.text_files import stream_folder, update_mirror
 from logstencil.streaming.job import StreamJob
 
 _COLUMNS = ("file_path", "log_id", "timestamp", "cmdb_id", "log_type", "masked_line")
 
 
-def ingest_lines(csv_records: DataFrame, folder: str) -> StreamJob:
-    """Append the masked lines of each new file, once, to ``<folder>/lines``, stored by log type."""
-    lines, table = to_lines(typed_messages(csv_records)).select(*_COLUMNS), f"{folder}/lines"
+def ingest_folder(spark: SparkSession, input_folder: str, folder: str) -> StreamJob:
+    """Append the masked lines of each new file, once, to ``<folder>/lines``, stored by log type.
+
+    Files whose path has a name that starts with ``_`` or ``.`` are picked up at each start.
+    """
+    watched = (spark, input_folder, f"{folder}/mirror", CSV_FILES)
+    records = csv_records(stream_folder(*watched))
+    lines, table = to_lines(typed_messages(records)).select(*_COLUMNS), f"{folder}/lines"
     writer = lines.writeStream.format("parquet").partitionBy("log_type")
     return StreamJob(
         writer.options(path=table, checkpointLocation=f"{folder}/checkpoint"),
-        lambda: lines.sparkSession.read.schema(lines.schema).parquet(table).select(*_COLUMNS),
+        result=lambda: spark.read.schema(lines.schema).parquet(table).select(*_COLUMNS),
+        prepare=lambda: update_mirror(*watched),
     )

@@ -71,6 +71,13 @@ def test_mine_folder(spark, exports, tmp_path, limit):
     assert_same_rows(mined.top_templates, leaders(templates, 5))
 
 
+def test_files_that_are_not_read_do_not_change_the_templates(spark, sample, tmp_path):
+    root = write_files(tmp_path / "in", sample.file_texts("csv_lines"))
+    before = tuples(mine_folder(spark, root, str(tmp_path / "out")).templates)
+    write_files(tmp_path / "in", {"notes.txt": "n" * 60_000_000})
+    assert_same_rows(mine_folder(spark, root, str(tmp_path / "out")).templates, before)
+
+
 def test_a_rerun_replaces_the_lists(spark, tmp_path):
     first = write_files(tmp_path / "first", {"a.csv": SMALL_EXPORT})
     second = write_files(tmp_path / "second", {"a.csv": f"{HEADER}\n,,,{SERVICE},up\n"})

@@ -9,7 +9,9 @@ import pytest
 from logstencil import MiningSettings
 from logstencil.operators import generalizing, growth
 from logstencil.operators import mining as mining_operators
+from logstencil.operators.lines import with_tokens
 from logstencil.plans import inputs, mining, tuning
+from logstencil.runtime.scratch import materialize
 from tests.support import brute_force
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, text_of, tuples
@@ -36,19 +38,35 @@ def test_mine_templates_obeys_the_laws(spark, store):
 
 @pytest.mark.parametrize("adaptive", [False, True])
 def test_many_shards_and_merge_levels_obey_the_laws(spark, store, monkeypatch, adaptive):
-    monkeypatch.setattr(mining_operators, "LINES_PER_SHARD", 100)
     monkeypatch.setattr(mining_operators, "MERGE_FAN_IN", 6)
-    mined = mining.mine_templates(spark, store.path, MiningSettings(adaptive=adaptive))
+    mined = mining.mine_templates(spark, store.path, MiningSettings(adaptive=adaptive, shards=140))
     assert_valid_mining(tuples(mined), store.lines, dissimilar=not adaptive)
 
 
-def test_mining_does_not_depend_on_partitioning(spark, odd, monkeypatch, set_conf):
-    monkeypatch.setattr(mining_operators, "LINES_PER_SHARD", 100)
+def test_mining_does_not_depend_on_partitioning(spark, odd, set_conf):
     lines = inputs.lines(spark, odd.path)
-    expected = tuples(mining_operators.mine_lines(lines.coalesce(1), 1500))
+    expected = tuples(mining_operators.mine_lines(lines.coalesce(1)))
     set_conf("spark.sql.shuffle.partitions", 13)
     set_conf("spark.sql.adaptive.enabled", "false")
-    assert_same_rows(mining_operators.mine_lines(lines.repartition(7), 1500), expected)
+    assert_same_rows(mining_operators.mine_lines(lines.repartition(7)), expected)
+
+
+def test_records_that_are_not_mined_do_not_change_the_templates(spark, sample, tmp_path):
+    untyped = spark.range(200_000).selectExpr("-1 - id AS seq", "'other' AS log_name", "'x' value")
+    padded = inputs.records(spark, sample.path).unionByName(untyped, allowMissingColumns=True)
+    padded.write.parquet(f"{tmp_path}/log_records.parquet")
+    assert_same_rows(*(mining.mine_templates(spark, path) for path in (str(tmp_path), sample.path)))
+
+
+def test_no_stage_runs_more_than_the_allowed_tasks(spark, odd):
+    lines = with_tokens(materialize(inputs.lines(spark, odd.path).repartition(8)))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "throttled")
+    throttled = tuples(mining_operators.mine_lines(lines, max_tasks=2))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(mining_operators.mine_lines(lines), throttled)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("throttled"))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) == 2
 
 
 def test_cluster_ordered(spark, store):

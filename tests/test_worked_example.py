@@ -67,5 +67,5 @@ def test_merging_joins_them(lines):
 
 
 def test_two_phase_mining_finds_the_merged_templates(lines):
-    mined = mine_lines(lines, len(LOG), SETTINGS)
+    mined = mine_lines(lines, SETTINGS)
     assert_measures(mined, MERGED, wildcard_tokens=14, top_two_lines=8)
