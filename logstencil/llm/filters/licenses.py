@@ -136,9 +136,14 @@ def _bands(hits: DataFrame) -> DataFrame:
         diagonals.withColumn("is_apart", is_apart)
         .withColumn("band", F.count_if("is_apart").over(in_order))
         .groupBy(*pair, "band")
-        .agg(F.sum("votes").alias("votes"), F.flatten(F.collect_list("hits")).alias("hits"))
+        .agg(
+            F.sum("votes").alias("votes"),
+            F.min("diagonal").alias("lowest"),
+            F.max("diagonal").alias("highest"),
+            F.flatten(F.collect_list("hits")).alias("hits"),
+        )
         .where("votes >= min_votes")
-        .select("doc_id", "wording", "hits")
+        .select("doc_id", "wording", "lowest", "highest", "hits")
     )
 
 
@@ -146,20 +151,29 @@ def _verify(
     wordings: Sequence[_Wording], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        matches = []
-        for doc_id, number, hits in zip(*batch.columns):
-            wording = wordings[number.as_py()]
-            seen = {
-                place: word
-                for hit in hits.as_py()
-                for place, word in enumerate(hit["nearby"], hit["position"] - CONTEXT_WORDS)
-                if word is not None
-            }
-            first = min(seen)
-            words = [seen.get(place) for place in range(first, max(seen) + 1)]
-            edits, start, stop = best_alignment(wording.words, words)
-            if edits <= wording.max_edits:
-                score = 1 - edits / len(wording.words)
-                match = (doc_id, first + start, first + stop, number, wording.label, score)
-                matches.append(dict(zip(_MATCH.names, match)))
+        bands = ([value.as_py() for value in row] for row in zip(*batch.columns))
+        matches = [
+            {"doc_id": doc_id, "wording": number, **match}
+            for doc_id, number, *band in bands
+            if (match := _match_in_band(wordings[number], *band))
+        ]
         yield pa.RecordBatch.from_pylist(matches, _MATCH)
+
+
+def _match_in_band(wording: _Wording, lowest: int, highest: int, hits: list[dict]) -> dict | None:
+    """Align the wording with the words that it would cover on the band's diagonals."""
+    seen = {
+        place: word
+        for hit in hits
+        for place, word in enumerate(hit["nearby"], hit["position"] - CONTEXT_WORDS)
+    }
+    places = range(lowest - wording.max_edits, highest + len(wording.words) + wording.max_edits)
+    edits, start, stop = best_alignment(wording.words, [seen.get(place) for place in places])
+    if edits > wording.max_edits:
+        return None
+    return {
+        "start": max(places.start + start, 0),
+        "stop": places.start + stop,
+        "label": wording.label,
+        "score": 1 - edits / len(wording.words),
+    }
