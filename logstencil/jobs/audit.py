@@ -24,18 +24,23 @@ _FINDINGS = {
 
 
 def audit_files(
-    spark: SparkSession, paths: Iterable[str], output_folder: str, root: str | None = None
+    spark: SparkSession,
+    paths: Iterable[str],
+    output_folder: str,
+    root: str | None = None,
+    crlf: bool = False,
 ) -> DataFrame:
     """Count each file's short, overlong, empty, multi-line and colour-coded records.
 
     The counts are returned and written to ``<output_folder>/audit``. Short records cannot be mined
     and go to ``<output_folder>/quarantine`` as JSON lines of ``file_path`` and ``fields``.
+    Set ``crlf`` if records end with CR LF.
     """
     quarantine = unused(spark, f"{output_folder}/quarantine")
     present = f"slice(array({', '.join(CSV_FIELDS)}), 1, field_count)"
     with scratch_scope():
         findings = materialize(
-            scan_csv_files(spark, check_files(spark, paths), root).selectExpr(
+            scan_csv_files(spark, check_files(spark, paths), root, crlf).selectExpr(
                 "file_path",
                 f"if(field_count < {_FIELDS}, {present}, NULL) AS fields",
                 *(f"NOT is_header AND {test} AS {name}" for name, test in _FINDINGS.items()),

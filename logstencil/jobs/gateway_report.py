@@ -6,18 +6,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logstencil.functions.access import access_fields
 from logstencil.functions.log_types import ENVOY, SERVICE, type_by_substring
-from logstencil.functions.masks import TERMINAL_MASKS
-from logstencil.operators.access import access_table, count_patterns
+from logstencil.functions.masks import TERMINAL_MASKS, mask
+from logstencil.operators.access import with_pattern
 from logstencil.operators.clustering import cluster_lines
-from logstencil.operators.lines import to_lines, typed_messages
+from logstencil.operators.lines import to_lines
 from logstencil.operators.template_metrics import most_frequent, top_coverage
 from logstencil.runtime.files import unused
 from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.settings import MiningSettings
 from logstencil.sinks.exports import publish_report
 from logstencil.sinks.ranked_lists import read_ranked_list, write_ranked_list
-from logstencil.sources.multiline_csv import check_files, complete_records, scan_csv_files
+from logstencil.sources.multiline_csv import check_files, is_complete, scan_csv_files
 from logstencil.sources.positions import number_across_files
 
 REPORT_SETTINGS = MiningSettings(depth=4, threshold=0.4)
@@ -49,9 +50,20 @@ def _publish_list(counts: DataFrame, folder: str, text: str, log_type: str) -> D
     return written.selectExpr(f"'{log_type}' AS log_type", f"{text} AS template", "line_count")
 
 
-def _record_counts(scanned: DataFrame, messages: DataFrame) -> DataFrame:
-    headers = scanned.where("is_header").selectExpr("file_path", "NULL")
-    return messages.select("file_path", "log_type").union(headers).rollup("file_path").agg(
+def _condense(scanned: DataFrame, with_status: bool) -> DataFrame:
+    """``file_path, seq, log_type`` and, as ``value``, the call pattern or the masked message."""
+    typed = scanned.withColumn(
+        "log_type", F.when(is_complete(), type_by_substring(F.col("log_name")))
+    )
+    is_gateway, is_service = (F.col("log_type") == log_type for log_type in (ENVOY, SERVICE))
+    parsed = typed.withColumns(access_fields(F.when(is_gateway, F.col("value"))))
+    gist = F.when(is_gateway, F.col("pattern")).when(is_service, mask(typed.value, TERMINAL_MASKS))
+    labelled = with_pattern(parsed, with_status)
+    return labelled.select("file_path", "seq", "log_type", gist.alias("value"))
+
+
+def _record_counts(records: DataFrame) -> DataFrame:
+    return records.rollup("file_path").agg(
         F.count_if(F.col("log_type") == ENVOY).alias("gateway_records"),
         F.count_if(F.col("log_type") == SERVICE).alias("service_records"),
     )
@@ -63,29 +75,31 @@ def report_on_files(
     output_folder: str,
     settings: MiningSettings = REPORT_SETTINGS,
     with_status: bool = True,
+    crlf: bool = False,
 ) -> GatewayReport:
     """Count gateway call patterns and mine service templates, keeping multi-line messages whole.
 
     Service lines are clustered as one sequence, files in the order of their paths. Both ranked
     lists and the summary tables are written below ``output_folder``. Without ``with_status``,
-    calls that differ only in their HTTP status share a pattern.
+    calls that differ only in their HTTP status share a pattern. Set ``crlf`` if records end with
+    CR LF.
     """
     pattern_list = unused(spark, f"{output_folder}/envoy_patterns")
     template_list = unused(spark, f"{output_folder}/service_templates")
     listed = check_files(spark, paths)
     with scratch_scope():
-        scanned = materialize(scan_csv_files(spark, listed))
-        messages = typed_messages(complete_records(scanned), type_by_substring)
-        service = number_across_files(messages.where(F.col("log_type") == SERVICE))
-        patterns = count_patterns(access_table(messages), with_status)
-        templates = materialize(cluster_lines(to_lines(service, TERMINAL_MASKS), settings))
+        records = materialize(_condense(scan_csv_files(spark, listed, crlf=crlf), with_status))
+        calls = records.where(F.col("log_type") == ENVOY)
+        patterns = calls.groupBy("value").count().toDF("pattern", "line_count")
+        service = number_across_files(records.where(F.col("log_type") == SERVICE))
+        templates = materialize(cluster_lines(to_lines(service, rules=()), settings))
         entries = _publish_list(patterns, pattern_list, "pattern", ENVOY).union(
             _publish_list(templates, template_list, "template", SERVICE)
         )
         top = most_frequent(entries, LISTED_ENTRIES)
         return GatewayReport(
             entries,
-            publish_report(_record_counts(scanned, messages), f"{output_folder}/record_counts"),
+            publish_report(_record_counts(records), f"{output_folder}/record_counts"),
             publish_report(top_coverage(entries, COVERING_ENTRIES), f"{output_folder}/coverage"),
             publish_report(top, f"{output_folder}/top_entries"),
             listed.missing,

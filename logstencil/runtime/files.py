@@ -1,6 +1,7 @@
 """File and folder housekeeping on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -39,12 +40,33 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
+    return sorted(_names(spark, system.listStatus(location))) if system.exists(location) else []
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths, relative to ``folder``, of all files below it."""
+    system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return
+    entries = system.listStatus(location)
+    for name, entry in zip(_names(spark, entries), entries):
+        if entry.isDirectory():
+            yield from (f"{name}/{path}" for path in walk(spark, f"{folder}/{name}"))
+        else:
+            yield name
+
+
+def _names(spark: SparkSession, entries: JavaObject) -> list[str]:
     # Joined in the JVM, a long listing takes one call to fetch instead of several per name.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    return [path.rpartition("/")[2] for path in listing.split("\0") if path]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
 
 
 def unused(spark: SparkSession, path: str) -> str:
@@ -62,6 +84,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a free path, where it appears only once it is complete."""
+    draft, settings = f"{target}._COPYING_", spark._jsc.hadoopConfiguration()
+    copy_file = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy_file(*_locate(spark, source), *_locate(spark, draft), False, settings)
+    move(spark, draft, target)
+
+
 class OwnFolder:
     """A new folder that is removed at the end of its ``with`` block or, failing that, on exit."""
 

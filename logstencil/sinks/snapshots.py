@@ -41,7 +41,7 @@ def publish_snapshots(templates: DataFrame, folder: str) -> list[str]:
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every snapshot: ``log_type, run_ts, template, line_count``."""
     paths = [files.escape_glob(f"{folder}/{name}") for name in _published(spark, folder)]
-    location, layout = file_path(spark), f"/{_PREFIX}([^/]*)_(-?[0-9]+)/[^/]+$"
+    location, layout = file_path(), f"/{_PREFIX}([^/]*)_(-?[0-9]+)/[^/]+$"
     return spark.read.text(paths, lineSep="\n").select(
         F.url_decode(F.regexp_extract(location, layout, 1)).alias("log_type"),
         F.regexp_extract(location, layout, 2).cast("long").alias("run_ts"),

@@ -3,22 +3,29 @@
 Spark's own multi-line mode gives each file to one task and cannot tell a short record from one
 with empty fields. Here files are scanned as splittable text. A line with an odd number of quotes
 *flips* between outside and inside a quoted field, so a running count of flips says which lines
-belong together. Records end with CR LF in a file whose first line does, and with LF otherwise.
+belong together. Only the lines of records that have several are shuffled.
 """
 
 import logging
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logstencil.functions.csv_fields import field, with_fields
+from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime import files
 from logstencil.runtime.scratch import materialize
-from logstencil.sources.csv_logs import CSV_DIALECT, CSV_FIELDS, CSV_SCHEMA
-from logstencil.sources.positions import file_path, position_in_file
+from logstencil.sources.csv_logs import CSV_FIELDS
+from logstencil.sources.positions import mark_first_lines
+from logstencil.sources.text_files import scan_files
+
+# Two quotes that enclose more than this are taken for strays, not for the ends of one field.
+MAX_RECORD_BYTES = 64 << 20
 
 _log = logging.getLogger(__name__)
+_RECORD = ["file_path", "record"]
 _SPLIT = ["file_path", "split_start"]
 
 
@@ -45,71 +52,78 @@ def _split_contexts(lines: DataFrame) -> DataFrame:
     """What each split must know about the rest of its file."""
     of_file = Window.partitionBy("file_path")
     so_far = of_file.orderBy("split_start")
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.sum("flips").alias("own_flips"),
-        F.min_by(F.col("text").endswith("\r"), "seq").alias("first_has_cr"),
-    )
-    return splits.select(
+    return lines.groupBy(*_SPLIT).agg(F.sum("flips").alias("own_flips")).select(
         *_SPLIT,
         (F.sum("own_flips").over(so_far) - F.col("own_flips")).alias("earlier_flips"),
         F.sum("own_flips").over(of_file).alias("file_flips"),
-        F.first("first_has_cr").over(so_far).alias("uses_crlf"),
     )
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join the stored lines of each record: ``file_path, seq, is_header, text``."""
-    in_split = Window.partitionBy(*_SPLIT).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    flips_before = F.col("earlier_flips") + F.sum("flips").over(in_split) - F.col("flips")
-    is_header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
-    counted = lines.join(materialize(_split_contexts(lines)), _SPLIT).withColumns(
-        {"flips_before": flips_before, "is_header": is_header}
+    """Join the stored lines of each record: ``file_path, seq, is_first, text``."""
+    contexts = materialize(_split_contexts(lines))
+    start_inside = contexts.where("earlier_flips % 2 = 1").selectExpr(*_SPLIT, "1 AS inside")
+    placed = lines.join(broadcast_if_small(start_inside), _SPLIT, "left")
+    is_part = F.expr("flips = 1 OR (coalesce(inside, 0) + flips_so_far) % 2 = 1")
+    parts = placed.where(is_part).join(contexts, _SPLIT)
+    parts = parts.withColumn("record", F.expr("(earlier_flips + flips_so_far - flips) div 2"))
+    joined = (
+        parts.join(_stray_quotes(parts), _RECORD, "left")
+        .groupBy(*_RECORD, F.expr("if(stray_lines IS NULL, NULL, seq)"))
+        .agg(
+            F.min("seq").alias("seq"),
+            F.bool_or("is_first").alias("is_first"),
+            F.expr(r"array_join(sort_array(collect_list(struct(seq, text))).text, '\n') AS text"),
+        )
     )
-    # A quote that is never closed would swallow the rest of its file, so those lines stay apart.
-    gets_closed = F.expr("flips_before div 2 < file_flips div 2")
-    spanned = F.expr("flips_before % 2 = 1 OR flips = 1") & gets_closed
-    record = F.expr("flips_before div 2")
-    joined = counted.where(spanned).groupBy("file_path", "uses_crlf", record).agg(
-        F.min("seq").alias("seq"),
-        F.bool_or("is_header").alias("is_header"),
-        F.expr(r"array_join(sort_array(collect_list(struct(seq, text))).text, '\n') AS text"),
+    columns = ["file_path", "seq", "is_first", "text"]
+    return placed.where(~is_part).select(columns).union(joined.select(columns))
+
+
+def _stray_quotes(parts: DataFrame) -> DataFrame:
+    """Report the would-be records that never end or are too long. Their lines are left apart."""
+    spans = parts.groupBy(*_RECORD, "file_flips").agg(
+        F.count("*").alias("stray_lines"), F.sum(F.octet_length("text") + 1).alias("size")
     )
-    text = r"if(uses_crlf, trim(TRAILING '\r' FROM text), text) AS text"
-    columns = ["file_path", "seq", "is_header", text]
-    return counted.where(~spanned).selectExpr(*columns).union(joined.selectExpr(*columns))
+    is_stray = f"size > {MAX_RECORD_BYTES} OR record = file_flips div 2"
+    strays = materialize(spans.where(is_stray).select(*_RECORD, "stray_lines"))
+    for path, _, count in strays.toLocalIterator():
+        _log.warning("reading %d lines after a stray quote in %s one by one", count, path)
+    return strays
 
 
-def scan_csv_files(spark: SparkSession, listed: FileList, root: str | None = None) -> DataFrame:
+def scan_csv_files(
+    spark: SparkSession, listed: FileList, root: str | None = None, crlf: bool = False
+) -> DataFrame:
     """Every record of the files, headers and short records included, but not empty lines.
 
     Returns ``file_path`` (relative to ``root``), ``seq`` (the position in the file),
     ``is_header``, ``field_count`` and the first five fields, empty where the record lacks them.
+    Nothing is trimmed, except that ``crlf`` removes one carriage return from a record's end.
     """
-    scan = spark.read.text([files.escape_glob(path) for path in listed.present], lineSep="\n")
-    lines = scan.select(
-        file_path(spark, root).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        position_in_file().alias("seq"),
-        F.col("value").alias("text"),
-        F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips"""),
-    )
+    flips = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2""")
+    scan = scan_files(spark, listed.present, root).withColumn("flips", flips)
     # A second scan could split the files differently if executors came or went in between.
-    parsed = _whole_records(materialize(lines)).where("is_header OR text != ''").withColumns(
-        {
-            "field_count": F.expr("""length(regexp_replace(text, '"[^"]*"?|[^",]+', '')) + 1"""),
-            "fields": F.from_csv("text", CSV_SCHEMA, CSV_DIALECT),
-        }
+    records = _whole_records(materialize(mark_first_lines(scan, flips_so_far=F.col("flips"))))
+    if crlf:
+        records = records.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
+    return with_fields(records.where("is_first OR text != ''")).select(
+        "file_path",
+        "seq",
+        F.col("is_first").alias("is_header"),
+        F.size("fields").alias("field_count"),
+        *(F.coalesce(field(index), F.lit("")).alias(name) for index, name in enumerate(CSV_FIELDS)),
     )
-    fields = [f"coalesce(fields.{field}, '') AS {field}" for field in CSV_FIELDS]
-    return parsed.selectExpr("file_path", "seq", "is_header", "field_count", *fields)
 
 
-def complete_records(scanned: DataFrame) -> DataFrame:
-    """The data records that have all five fields: ``file_path, seq`` and those fields."""
-    complete = scanned.where(f"NOT is_header AND field_count >= {len(CSV_FIELDS)}")
-    return complete.select("file_path", "seq", *CSV_FIELDS)
+def is_complete() -> Column:
+    """Whether a scanned record is a data record with all five fields."""
+    return ~F.col("is_header") & (F.col("field_count") >= len(CSV_FIELDS))
 
 
-def read_csv_files(spark: SparkSession, paths: Iterable[str], root: str | None = None) -> DataFrame:
+def read_csv_files(
+    spark: SparkSession, paths: Iterable[str], root: str | None = None, crlf: bool = False
+) -> DataFrame:
     """The complete records of the listed files, read by position. Missing files are skipped."""
-    return complete_records(scan_csv_files(spark, check_files(spark, paths), root))
+    scanned = scan_csv_files(spark, check_files(spark, paths), root, crlf)
+    return scanned.where(is_complete()).select("file_path", "seq", *CSV_FIELDS)

@@ -23,6 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
+def read_mask_rules(spark: SparkSession, path: str) -> DataFrame:
+    """Read mask rules from JSON lines if ``path`` ends in .json or .jsonl, else from Parquet."""
+    reader = spark.read.schema(SCHEMAS["mask_rules"])
+    if path.endswith((".json", ".jsonl")):
+        return reader.json(escape_glob(path), mode="FAILFAST")
+    return reader.parquet(escape_glob(path))
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Watch a folder tree for Parquet files that hold new rows of the table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)

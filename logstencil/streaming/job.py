@@ -4,7 +4,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logstencil.runtime.scratch import scratch_scope
 
@@ -12,15 +12,22 @@ from logstencil.runtime.scratch import scratch_scope
 class StreamJob(NamedTuple):
     """A stream that is ready to start, and the way to read what it has produced so far.
 
-    Use ``writer.trigger(...).start()`` to run continuously, or :meth:`catch_up` from a scheduler.
+    Use :meth:`start` to run continuously, or :meth:`catch_up` from a scheduler. Both call
+    ``prepare`` first.
     """
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    prepare: Callable[[], None] = lambda: None
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the stream with a trigger such as ``processingTime="1 minute"``."""
+        self.prepare()
+        return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.start(availableNow=True).awaitTermination()
 
 
 def for_each_batch(

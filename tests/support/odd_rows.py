@@ -147,3 +147,16 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "mask_rules": _numbered(rng, _MASK_RULES),
         "line_labels": _labels(rng, records),
     }
+
+
+# Files that Spark's own CSV reader skips, misreads or fails on, with the values that each holds.
+_RECORD_START = f"1,2,3,{SERVICE},"
+TROUBLESOME_EXPORTS = {
+    "_retry/.deep/a.csv": (f"{HEADER}\n{_RECORD_START}hidden folder\n", ["hidden folder"]),
+    "x/_b.CSV": (f"{HEADER}\n{_RECORD_START}underscore\n", ["underscore"]),
+    ".d.csv": (f"{HEADER}\n{_RECORD_START}dot\n", ["dot"]),
+    "_k=v/_e=f.csv": (f"{HEADER}\n{_RECORD_START}once\n", ["once"]),
+    "wide.csv": (f"{HEADER}\n{_RECORD_START}wide{',x' * 300_000}\n", ["wide"]),
+    "no_header.csv": (f"\n{_RECORD_START}first\n{_RECORD_START}second\n", ["first", "second"]),
+    "open.csv": (f'{HEADER}\n{_RECORD_START}""""\n{_RECORD_START}"\n', ['"']),
+}

@@ -8,6 +8,7 @@ import random
 import pytest
 
 from logstencil.runtime.scratch import materialize
+from logstencil.sources import multiline_csv
 from logstencil.sources.csv_logs import read_csv_folder
 from logstencil.sources.multiline_csv import read_csv_files
 from logstencil.sources.positions import number_across_files
@@ -15,7 +16,7 @@ from logstencil.sources.text_logs import read_text_folder
 from tests.support import brute_force
 from tests.support.brute_force import CSV_FIELDS
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.odd_rows import HEADER
+from tests.support.odd_rows import HEADER, TROUBLESOME_EXPORTS
 from tests.support.store import write_files
 
 
@@ -78,6 +79,16 @@ def test_malformed_lines_do_not_stop_the_scan(spark, tmp_path):
     assert_same_rows(values, [("left open",), ("back\\slash\\",), ('"a", b',)])
 
 
+def test_hidden_names_wide_lines_blank_headers_and_lone_quotes(spark, tmp_path):
+    root = write_files(tmp_path, {name: text for name, (text, _) in TROUBLESOME_EXPORTS.items()})
+    expected = [(name, value) for name, (_, own) in TROUBLESOME_EXPORTS.items() for value in own]
+    listed = read_csv_files(spark, [f"{root}/{name}" for name in TROUBLESOME_EXPORTS], root)
+    for records in (read_csv_folder(spark, root), listed.where("value != ''")):
+        assert_same_rows(records.select("file_path", "value"), expected)
+    text_files = read_text_folder(spark, root).select("file_path").distinct()
+    assert_same_rows(text_files, [(name,) for name in TROUBLESOME_EXPORTS])
+
+
 def jumbled_records(characters: str) -> list[str]:
     """Made-up records whose fields are dense with the characters that CSV treats specially."""
     rng, records = random.Random(0), []
@@ -96,11 +107,7 @@ def test_jumbled_lines_that_may_be_cut_anywhere(spark, tmp_path):
     cut = [record[: -(1 + n % 5)] for n, record in enumerate(records)]
     lines = [HEADER, *records, *cut]
     read = read_csv_folder(spark, write_files(tmp_path, {"a.csv": "\n".join(lines)}))
-    # The reader's documented quirk: an opening quote that ends its line is read as a quote.
-    as_read = [
-        line + '""' if line.endswith(',"') and line.count('"') % 2 else line for line in lines
-    ]
-    expected = brute_force.single_line_records({"a.csv": "\n".join(as_read)})
+    expected = brute_force.single_line_records({"a.csv": "\n".join(lines)})
     assert_same_rows(read.drop("seq", "env"), map(fields, expected))
 
 
@@ -138,11 +145,21 @@ def test_an_unclosed_quote_does_not_swallow_its_file(spark, tmp_path):
     )
 
 
-def test_a_file_may_end_its_records_with_cr_lf(spark, tmp_path):
-    records = [HEADER, "1,2,3,4,plain", "", '1,2,3,4,"two\r\nlines\r"', "1,2,3,4,"]
+def test_lines_between_distant_stray_quotes_stay_apart(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(multiline_csv, "MAX_RECORD_BYTES", 30)
+    values = ['"short\nspan"', '5" disk', "between", '3" disk']
+    root = write_files(tmp_path, {"a.csv": HEADER + "".join(f"\n1,2,3,4,{x}" for x in values)})
+    read = read_csv_files(spark, [f"{root}/a.csv"], root).select("value")
+    assert_same_rows(read, [(value.strip('"'),) for value in values])
+    assert "3 lines after a stray quote in a.csv" in caplog.text
+
+
+@pytest.mark.parametrize(("crlf", "end"), [(True, ""), (False, "\r")])
+def test_only_the_crlf_option_trims_and_by_one_return(spark, tmp_path, crlf, end):
+    records = [HEADER, "1,2,3,4,plain", "", '1,2,3,4,"two\r\nlines\r"', "1,2,3,4,", "1,2,3,4,v\r"]
     root = write_files(tmp_path, {"a.csv": "".join(f"{record}\r\n" for record in records)})
-    values = read_csv_files(spark, [f"{root}/a.csv"]).select("value")
-    assert_same_rows(values, [("plain",), ("two\r\nlines\r",), ("",)])
+    values = read_csv_files(spark, [f"{root}/a.csv"], crlf=crlf).select("value")
+    assert_same_rows(values, [(f"plain{end}",), ("two\r\nlines\r",), (end,), (f"v\r{end}",)])
 
 
 def test_missing_files_are_skipped_and_reported(spark, tmp_path, caplog):
