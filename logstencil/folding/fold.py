@@ -6,26 +6,34 @@ count. A crowded group is therefore cut into consecutive slices that are folded
 task first replays the shaping rows known to precede its slice, then folds its own rows and
 reports those that shaped something.
 
-Up to and including the first slice that reports a *surprise*, a shaping row that was not known,
-every task started from the true state, so those slices are final. The others run again with the
-new reports. Each pass finishes at least one slice; on logs, one to three finish all of them.
+Between two shaping rows, equal texts go to the same cluster. So Spark counts the equal texts
+between known shaping rows before the shuffle, except in a group's first open slice.
+
+Before the first slice that reports a *surprise*, a shaping row that was not known, every task had
+the true state throughout, so those slices are final. So is the first open slice, which was folded
+row by row. The others run again with the new reports. Each pass finishes at least one slice; on
+logs, one to three finish all of them.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstencil.folding.single_pass import NewRule, clusters_of, fold_once
+from logstencil.folding.single_pass import NewRule, clusters_of, fold_once, with_defaults
 from logstencil.folding.slices import FIRST_SLICE, Slicing, cut_into_slices
 from logstencil.runtime.scratch import materialize
-from logstencil.runtime.sizing import core_count, reads_small_input
+from logstencil.runtime.sizing import core_count
 
 # A slice is one task's fair share of all tokens, within these bounds.
 MIN_SLICE_TOKENS = 1_000_000
-MAX_SLICE_TOKENS = 100_000_000
+MAX_SLICE_TOKENS = 30_000_000
 _SLICES_PER_CORE = 4
+# The other slices of a group wait for its first, which is made small by halving it this often.
+_FIRST_SLICE_HALVINGS = 4
+# A slice with more known shaping rows than this is folded row by row.
+_MAX_KNOWN_ROWS = 256
 # A group's slices per pass. Early passes are narrow because most shaping rows come early.
 FIRST_WAVE = 64
 WIDEST_WAVE = 4096
@@ -36,7 +44,7 @@ class Folded(NamedTuple):
 
     Attributes:
         clusters: ``first_seq``, ``seeded``, the final ``text``, ``route`` and ``st``, the summed
-            ``line_count`` and ``row_count``, ``last_seq`` (null for a seed that took no row), and
+            ``line_count`` and ``row_count``, ``took_rows`` (false for a seed that took none), and
             the adaptive state ``digits`` and ``drift``.
         labels: ``seq``, ``text`` and its cluster's ``first_seq`` for each ``labelled`` row.
     """
@@ -56,14 +64,13 @@ def fold_in_order(
     start = []
     if seeds is not None:
         start.append(seeds.withColumns({"seq": F.col("first_seq"), "seeded": F.lit(True)}))
-    partitions = core_count(rows.sparkSession)
-    if not reads_small_input(rows):
-        rows = materialize(rows)
-        slicing = _slice(rows, keys)
-        partitions = max(partitions, slicing.loads)
-        if slicing.later_slices is not None:
-            outcome = _fold_slices(slicing, keys, new_rules, start, partitions)
-            return Folded(_add_up_slices(clusters_of(outcome), keys), _labels(outcome, keys))
+    # In this order, Parquet's page statistics let a wave skip the rows of all other waves.
+    rows = materialize(rows.sortWithinPartitions("n_tokens", "seq"))
+    slicing = _slice(rows, keys)
+    partitions = max(core_count(rows.sparkSession), slicing.loads)
+    if slicing.later_slices is not None:
+        outcome = _fold_slices(slicing, keys, new_rules, start, partitions)
+        return Folded(_add_up_slices(clusters_of(outcome), keys), _labels(outcome, keys))
     outcome = fold_once([rows, *start], keys, new_rules, partitions=partitions)
     if "labelled" in rows.columns:
         outcome = materialize(outcome)
@@ -76,7 +83,8 @@ def _slice(rows: DataFrame, keys: list[str]) -> Slicing:
     def fair_share(total: int) -> int:
         return min(max(total // tasks, MIN_SLICE_TOKENS), MAX_SLICE_TOKENS)
 
-    return cut_into_slices(rows, keys, F.expr("greatest(n_tokens, 1)"), fair_share)
+    weight = F.expr("greatest(n_tokens, 1)")
+    return cut_into_slices(rows, keys, weight, fair_share, _FIRST_SLICE_HALVINGS)
 
 
 def _fold_slices(
@@ -97,47 +105,76 @@ def _fold_slices(
         return materialize(outcome.drop("turn"))
 
     def shaping_rows(outcome: DataFrame) -> DataFrame:
-        reported = outcome.where("shaping").select(*keys, "seq", "text", "route", "st")
+        reported = outcome.where("shaping").select(*slice_keys, "seq", "text", "route", "st")
         return reported.distinct() if len(new_rules) > 1 else reported
 
     first_slices = [slicing.rows.where(F.col("slice") == FIRST_SLICE), *start]
     first_turn = {"slice": F.lit(FIRST_SLICE), "turn": F.lit(0)}
     final = fold(*(part.withColumns(first_turn) for part in first_slices))
-    known, queue, width = shaping_rows(final), _queue(slicing.later_slices, keys), FIRST_WAVE
-    while not queue.isEmpty():
-        wave = queue.where(F.col("turn") <= width)
+    known, width = shaping_rows(final), FIRST_WAVE
+    queue = _queue(slicing.later_slices, known, keys)
+    while (in_reach := _reach_of(wave := queue.where(F.col("turn") <= width))) is not None:
         history = [seeds.join(wave, keys) for seeds in start]
-        history.append(known.join(wave, keys).where("seq < slice"))
+        history.append(known.drop("slice").join(wave, keys).where("seq < slice"))
         outcome = fold(
-            slicing.rows.join(wave, slice_keys),
+            _count_repeats(slicing.rows.where(in_reach).join(wave, slice_keys), keys),
             *(part.withColumns(uncounted) for part in history),
         )
         surprises = outcome.where("shaping").join(known, [*keys, "seq"], "anti")
-        queue = _queue(_still_open(queue, width, surprises, keys), keys)
         known = shaping_rows(final.unionByName(outcome))
+        queue = _queue(_still_open(queue, width, surprises, keys), known, keys)
         final = final.unionByName(outcome.join(queue, slice_keys, "anti"))
         width = min(width * FIRST_WAVE, WIDEST_WAVE)
     return final
 
 
-def _queue(slices: DataFrame, keys: list[str]) -> DataFrame:
-    """The slices that are still to be folded, each group's numbered from 1 in ``turn``."""
+def _queue(slices: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """The open slices, each group's numbered from 1 in ``turn``.
+
+    ``known_seqs`` lists a slice's known shaping rows, or is null if it must go row by row.
+    """
     turn = F.row_number().over(Window.partitionBy(*keys).orderBy("slice"))
-    return materialize(slices.select(*keys, "slice", turn.alias("turn")))
+    listed = known.groupBy(*keys, "slice").agg(F.collect_list("seq").alias("known_seqs"))
+    seqs = F.coalesce("known_seqs", F.array())
+    may_count = (F.col("turn") > 1) & (F.size(seqs) <= _MAX_KNOWN_ROWS)
+    return materialize(
+        slices.select(*keys, "slice", "high", turn.alias("turn"))
+        .join(listed, [*keys, "slice"], "left")
+        .withColumn("known_seqs", F.when(may_count, seqs))
+    )
+
+
+def _reach_of(wave: DataFrame) -> Column | None:
+    """A filter that a scan can apply, with one range of ``seq`` per length; None for no slices."""
+    ranges = wave.groupBy("n_tokens").agg(F.min("slice"), F.max("high")).collect()
+    tests = [f"n_tokens = {n} AND seq >= {low} AND seq <= {high}" for n, low, high in ranges]
+    return F.expr(" OR ".join(tests)) if tests else None
+
+
+def _count_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Collapse equal rows that no known shaping row separates into the first of them."""
+    slice_keys = [*keys, "slice", "turn"]
+    era = F.expr("size(filter(known_seqs, known -> known < seq))")
+    alone = F.expr("if(NOT labelled AND NOT array_contains(known_seqs, seq), NULL, seq)")
+    equal_rows = with_defaults(rows, [*slice_keys, "known_seqs"]).groupBy(
+        *slice_keys, "text", "route", "st", "labelled", era.alias("era"), alone.alias("alone")
+    )
+    weights = (F.sum(name).alias(name) for name in ("line_count", "row_count"))
+    return equal_rows.agg(F.min("seq").alias("seq"), *weights)
 
 
 def _still_open(queue: DataFrame, width: int, surprises: DataFrame, keys: list[str]) -> DataFrame:
-    """The slices that lay beyond the wave or after their group's first surprise."""
+    """The slices beyond the wave, and those from a group's first surprise on but for its first."""
     first_surprises = surprises.groupBy(*keys).agg(F.min("slice").alias("first_surprise"))
     judged = queue.join(first_surprises, keys, "left")
-    return judged.where(f"turn > {width} OR slice > first_surprise")
+    return judged.where(f"turn > {width} OR turn > 1 AND slice >= first_surprise")
 
 
 def _add_up_slices(clusters: DataFrame, keys: list[str]) -> DataFrame:
     state = ("text", "route", "st", "digits", "drift")
     return clusters.groupBy(*keys, "rule", "seeded", "first_seq").agg(
         *(F.max_by(name, "slice").alias(name) for name in state),
-        F.max("last_seq").alias("last_seq"),
+        F.bool_or("took_rows").alias("took_rows"),
         F.sum("line_count").alias("line_count"),
         F.sum("row_count").alias("row_count"),
     )

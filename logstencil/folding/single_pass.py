@@ -79,6 +79,13 @@ def _cluster_row(rule: int, cluster: Cluster) -> tuple:
     return (rule, *shape, *_NOT_A_REPORT, *tallies)
 
 
+def with_defaults(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Just the keys and all the columns that a row can have."""
+    given = set(rows.columns)
+    optional = (name if name in given else f"{value} {name}" for name, value in _DEFAULTS.items())
+    return rows.selectExpr(*keys, "seq", "text", *optional)
+
+
 def fold_once(
     parts: Sequence[DataFrame],
     keys: Sequence[str],
@@ -88,15 +95,7 @@ def fold_once(
     placement: Column | None = None,
 ) -> DataFrame:
     """The outcome of folding all ``parts`` under each rule: seeds first, then by ``order``."""
-
-    def complete(part: DataFrame) -> DataFrame:
-        given = set(part.columns)
-        optional = [
-            name if name in given else f"{value} AS {name}" for name, value in _DEFAULTS.items()
-        ]
-        return part.selectExpr(*keys, "seq", "text", *optional)
-
-    rows = reduce(DataFrame.union, map(complete, parts))
+    rows = reduce(DataFrame.union, (with_defaults(part, keys) for part in parts))
     fold = partial(_fold_rows, new_rules)
     seeds_first = [F.desc("seeded"), *order]
     return map_sorted_groups(rows, keys, seeds_first, fold, _OUTCOME, partitions, placement)
@@ -105,7 +104,7 @@ def fold_once(
 def clusters_of(outcome: DataFrame) -> DataFrame:
     """The clusters of an outcome that hold any rows."""
     clusters = outcome.where("row_count IS NOT NULL").drop("shaping", "labelled")
-    return clusters.withColumnRenamed("seq", "last_seq")
+    return clusters.withColumn("took_rows", F.col("seq").isNotNull()).drop("seq")
 
 
 def fold_bounded_groups(

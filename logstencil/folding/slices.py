@@ -17,7 +17,8 @@ class Slicing(NamedTuple):
 
     Attributes:
         rows: The rows with ``slice``, the lower bound of the ``seq`` range that each falls into.
-        later_slices: The keys and ``slice`` of all but each group's first; None if none was cut.
+        later_slices: The keys, ``slice`` and greatest ``seq`` (``high``) of all but each group's
+            first; None if no group was cut.
         loads: The total weight as a multiple of the target.
     """
 
@@ -27,13 +28,20 @@ class Slicing(NamedTuple):
 
 
 def cut_into_slices(
-    rows: DataFrame, keys: Sequence[str], weight: Column, target_for: Callable[[int], int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    weight: Column,
+    target_for: Callable[[int], int],
+    first_halvings: int = 0,
 ) -> Slicing:
     """Cut groups into slices of about the weight that ``target_for`` gives for the total weight.
 
     No slice of several rows weighs more than three times that target. A crowded range is cut
     evenly, and pieces that stay crowded because ``seq`` is uneven are cut again. The rows are
     never shuffled, but each cut scans their keys, so they should be stored.
+
+    A cut group's first piece is halved ``first_halvings`` times, so its slices start small and
+    double up to the target.
     """
     slice_keys = [*keys, "slice"]
 
@@ -43,14 +51,20 @@ def cut_into_slices(
         )
 
     rows = rows.withColumn("slice", F.lit(FIRST_SLICE))
-    census = materialize(measure(rows))
+    census = measure(rows)
     total, heaviest = census.selectExpr("nvl(sum(weight), 0)", "nvl(max(weight), 0)").first()
     target = target_for(total)
     if heaviest <= _SLACK * target:
         return Slicing(rows, None, total // target)
 
     is_crowded = F.expr(f"weight > {_SLACK * target} AND low < high")
-    piece = F.expr("if(seq - pmod(seq, width) > low, seq - pmod(seq, width), slice)")
+    doubling = "shiftleft(1L, length(bin(seq - low)) - 1)"
+    piece = F.expr(f"""CASE
+        WHEN seq - pmod(seq, width) > low THEN seq - pmod(seq, width)
+        WHEN slice = {FIRST_SLICE} AND seq > low
+            AND {doubling} >= shiftright(width, {first_halvings}) THEN low + {doubling}
+        ELSE slice END""")
+    census = materialize(census)
     while not (crowded := census.where(is_crowded)).isEmpty():
         cuts = crowded.withColumn("pieces", F.expr(f"weight div {target}")).selectExpr(
             *slice_keys, "low", "greatest(1, high div pieces - low div pieces) AS width"
@@ -59,5 +73,5 @@ def cut_into_slices(
         pieces = measure(recut.where("width IS NOT NULL"))
         census = materialize(census.where(~is_crowded).union(pieces))
         rows = recut.drop("low", "width")
-    later_slices = census.where(F.col("slice") != FIRST_SLICE).select(*slice_keys)
+    later_slices = census.where(F.col("slice") != FIRST_SLICE).select(*slice_keys, "high")
     return Slicing(rows, later_slices, total // target)

@@ -9,7 +9,7 @@ from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.sinks.upsert_table import UpsertTable
 
 _ENTRY = """origin STRING, origin_id BIGINT, since_version INT, log_type STRING, template STRING,
-    line_count BIGINT, merged_rows BIGINT"""
+    line_count BIGINT, merged_rows BIGINT, run_ts BIGINT"""
 _GROUP = ["log_type", "n_tokens"]
 
 
@@ -17,11 +17,13 @@ class CatalogStore:
     """Catalog entries with stable ids, and a ledger of the export rows that they already hold.
 
     Both live in one table, the ledger under the origin ``ledger``. An update is a single new
-    version of it, so a stopped update leaves the catalog as it was.
+    version of it, so a stopped update leaves the catalog as it was. The ledger knows a row by its
+    ``run_ts`` and ``seq``, so a later run may number its exports from the start again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = UpsertTable(spark, folder, _ENTRY, ["origin", "origin_id"])
+        keys = ["origin", "origin_id", "since_version", "run_ts"]
+        self._table = UpsertTable(spark, folder, _ENTRY, keys)
 
     def initialize(self, catalog: DataFrame) -> None:
         """Store a copy of ``catalog``, unless the store already has one."""
@@ -32,6 +34,7 @@ class CatalogStore:
                 "template_id AS origin_id",
                 "0 AS since_version",
                 "1L AS merged_rows",
+                "bigint(NULL) AS run_ts",
             )
             self._table.upsert(copy, version=0)
 
@@ -41,11 +44,13 @@ class CatalogStore:
         if not versions:
             raise RuntimeError(f"no catalog has been initialized in {self._table.folder}")
         version = versions[-1] + 1
-        applied = self._table.read().where("origin = 'ledger'").selectExpr("origin_id AS seq")
+        ledger = self._table.read().where("origin = 'ledger'")
+        applied = ledger.selectExpr("run_ts", "origin_id AS seq")
         with scratch_scope():
-            fresh = materialize(usable_exports(exports).drop("tokens").join(applied, "seq", "anti"))
+            usable = usable_exports(exports).drop("tokens")
+            fresh = materialize(usable.join(applied, applied.columns, "anti"))
             if not fresh.isEmpty():
-                ledger = fresh.selectExpr("'ledger' AS origin", "seq AS origin_id")
+                ledger = fresh.selectExpr("'ledger' AS origin", "seq AS origin_id", "run_ts")
                 changes = self._changed_entries(fresh, version)
                 self._table.upsert(changes.unionByName(ledger, allowMissingColumns=True), version)
 
@@ -56,7 +61,7 @@ class CatalogStore:
         return self._stored().selectExpr("*", action).drop("since_version", "merged_rows")
 
     def _stored(self) -> DataFrame:
-        return self._table.read().where("origin != 'ledger'")
+        return self._table.read().where("origin != 'ledger'").drop("run_ts")
 
     def _changed_entries(self, fresh: DataFrame, version: int) -> DataFrame:
         # Catalog ids and export positions may coincide, so the merge knows entries by their age.
@@ -67,7 +72,7 @@ class CatalogStore:
         )
         return (
             merge_in_order(fresh, resume_from=stored)
-            .where("last_seq IS NOT NULL")
+            .where("took_rows")
             .join(identities, [*_GROUP, "first_seq", "seeded"], "left")
             .fillna({"origin": "shard", "since_version": version})
             .withColumn("origin_id", F.coalesce("origin_id", "first_seq"))

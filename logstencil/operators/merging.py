@@ -6,8 +6,10 @@ least the share ``st`` of that entry's constants. Otherwise it starts an entry.
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logstencil.folding.fold import fold_in_order
 from logstencil.folding.rules import MergeRule
@@ -17,6 +19,13 @@ from logstencil.operators.lines import tokenized_templates, with_tokens
 _AS_ENTRIES = {"text": "template", "row_count": "merged_rows"}
 
 
+class Merge(NamedTuple):
+    """The ``entries`` of a merge, and as ``members`` each row's ``seq`` and its ``first_seq``."""
+
+    entries: DataFrame
+    members: DataFrame
+
+
 def usable_exports(exports: DataFrame) -> DataFrame:
     """Tokenise exported templates for a merge and drop those without tokens."""
     return tokenized_templates(exports).where("n_tokens > 0")
@@ -31,13 +40,11 @@ def merge_in_order(
     """Merge rows of ``template, n_tokens, line_count, st`` by the unique number ``order``.
 
     Returns the ``by`` columns with ``n_tokens, first_seq, template, line_count, merged_rows`` and
-    ``last_seq``. ``resume_from`` holds such entries from earlier. They are older than all rows,
-    never merge with each other, and come back with ``seeded`` set and, if they absorbed nothing,
-    a null ``last_seq``.
+    ``took_rows``. ``resume_from`` holds such entries from earlier. They are older than all rows,
+    never merge with each other, and come back with ``seeded`` set.
     """
     keys = ["n_tokens", *by]
-    rows = templates.selectExpr(*keys, f"{order} AS seq", "template AS text", "st", "line_count")
-    seeds = None
+    rows, seeds = _as_rows(templates, keys, order), None
     if resume_from is not None:
         seeds = with_tokens(resume_from, "template").selectExpr(
             *keys, "first_seq", "template AS text", "line_count", "merged_rows AS row_count"
@@ -45,6 +52,18 @@ def merge_in_order(
     return fold_in_order(rows, keys, [MergeRule], seeds).clusters.withColumnsRenamed(_AS_ENTRIES)
 
 
+def merge_with_members(templates: DataFrame, order: str = "seq") -> Merge:
+    """Merge each log type as :func:`merge_in_order` does, and record where every row went."""
+    keys = ["n_tokens", "log_type"]
+    rows = _as_rows(templates, keys, order).withColumn("labelled", F.lit(True))
+    entries, labels = fold_in_order(rows, keys, [MergeRule])
+    return Merge(entries.withColumnsRenamed(_AS_ENTRIES), labels.select("seq", "first_seq"))
+
+
+def _as_rows(templates: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    return templates.selectExpr(*keys, f"{order} AS seq", "template AS text", "st", "line_count")
+
+
 def settle_entries(entries: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Merge the result of :func:`merge_in_order` again and again until no two entries combine.
 

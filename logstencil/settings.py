@@ -44,6 +44,7 @@ class MiningSettings:
 
 
 DEFAULT_SETTINGS = MiningSettings()
+ADAPTIVE_TEXT_SETTINGS = MiningSettings(depth=4, adaptive=True)
 
 # The values that tuning jobs try unless they are given others.
 TRIAL_DEPTHS = (4, 5, 6)

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from logstencil.operators.clustering import cluster_lines
 from logstencil.operators.lines import to_lines, typed_messages
 from logstencil.operators.merging import merge_in_order, usable_exports
-from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
+from logstencil.settings import ADAPTIVE_TEXT_SETTINGS, DEFAULT_SETTINGS, MiningSettings
 from logstencil.sinks.upsert_table import UpsertTable
 from logstencil.streaming.job import StreamJob, for_each_batch
 
-_ENTRY = "log_type STRING, first_seq BIGINT, template STRING, line_count BIGINT"
+_CLUSTER = "first_seq BIGINT, template STRING, line_count BIGINT"
+_ENTRY = f"log_type STRING, {_CLUSTER}"
 _TREE_STATE = "n_tokens INT, route STRING, st DOUBLE, digits INT, drift BIGINT"
 
 
@@ -28,7 +29,7 @@ def live_clusters(
     def cluster(batch: DataFrame, batch_id: int) -> None:
         lines = to_lines(typed_messages(batch))
         clusters = cluster_lines(lines, settings, resume_from=table.read(before=batch_id))
-        table.upsert(clusters.where("last_seq IS NOT NULL"), batch_id)
+        table.upsert(clusters.where("took_rows"), batch_id)
 
     return StreamJob(
         for_each_batch(records.select("seq", "log_name", "value"), folder, cluster),
@@ -36,6 +37,26 @@ def live_clusters(
     )
 
 
+def live_text_clusters(
+    plain_lines: DataFrame, folder: str, settings: MiningSettings = ADAPTIVE_TEXT_SETTINGS
+) -> StreamJob:
+    """Cluster unmasked text lines on arrival into ``<folder>/clusters``, each with its threshold.
+
+    What a threshold has grown from is stored with its cluster, so a restart does not reset it.
+    """
+    spark = plain_lines.sparkSession
+    table = UpsertTable(spark, f"{folder}/clusters", f"{_CLUSTER}, {_TREE_STATE}", ["first_seq"])
+
+    def cluster(batch: DataFrame, batch_id: int) -> None:
+        lines, earlier = to_lines(batch, rules=()), table.read(before=batch_id)
+        table.upsert(cluster_lines(lines, settings, (), earlier).where("took_rows"), batch_id)
+
+    return StreamJob(
+        for_each_batch(plain_lines.selectExpr("seq", "line_text AS value"), folder, cluster),
+        lambda: table.read().select("first_seq", "template", "line_count", "st"),
+    )
+
+
 def live_merge(exports: DataFrame, folder: str) -> StreamJob:
     """Merge exported templates on arrival and upsert the entries into ``<folder>/entries``."""
     spark = exports.sparkSession
@@ -43,6 +64,6 @@ def live_merge(exports: DataFrame, folder: str) -> StreamJob:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         entries = merge_in_order(usable_exports(batch), resume_from=table.read(before=batch_id))
-        table.upsert(entries.where("last_seq IS NOT NULL"), batch_id)
+        table.upsert(entries.where("took_rows"), batch_id)
 
     return StreamJob(for_each_batch(exports, folder, merge), table.read)

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from logstencil.folding import fold
 from logstencil.matching import map_side
-from logstencil.runtime import sizing
 from logstencil.runtime.session import build_session
 from tests.support.odd_rows import odd_tables
 from tests.support.store import Store
@@ -63,7 +62,6 @@ def store(request) -> Store:
 @pytest.fixture
 def tiny_slices(monkeypatch) -> None:
     """Make small inputs take the path of very large ones."""
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(fold, "MIN_SLICE_TOKENS", 20)
 
 

@@ -103,6 +103,14 @@ def test_narrow_waves_reach_every_slice(spark, odd, passes, monkeypatch):
     assert passes
 
 
+def test_a_wave_scans_only_its_own_range(spark, capsys, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    wave = literal_frame(spark, [(5, 10, 19), (5, 20, 29)], "n_tokens INT, slice LONG, high LONG")
+    rows = materialize(as_frame(spark, crowd(seed=0))).where(fold._reach_of(wave))
+    rows.explain()
+    assert "GreaterThanOrEqual(seq,10), LessThanOrEqual(seq,29)" in capsys.readouterr().out
+
+
 def test_sliced_merge(spark, store, passes):
     entries = brute_force.merge(brute_force.with_tokens(store.rows("shard_templates")))
     assert_same_rows(exports.merge_templates(spark, store.path), [entry.row() for entry in entries])
@@ -113,7 +121,7 @@ def test_slices_are_bounded_and_consecutive_however_seq_is_spread(spark):
     rows = literal_frame(
         spark, [("hot", seq) for seq in seqs] + [("cold", 1)], "kind STRING, seq BIGINT"
     )
-    slicing = cut_into_slices(rows, ["kind"], F.lit(1), lambda total: 10)
+    slicing = cut_into_slices(rows, ["kind"], F.lit(1), lambda total: 10, first_halvings=2)
     slices = brute_force.grouped(
         sorted(tuples(slicing.rows.select("kind", "slice", "seq"))), lambda row: row[:2]
     )
@@ -121,7 +129,29 @@ def test_slices_are_bounded_and_consecutive_however_seq_is_spread(spark):
     assert [seq for part in slices.values() for kind, _, seq in part if kind == "hot"] == seqs
     assert all(lower <= seq for part in slices.values() for _, lower, seq in part)
     assert {("hot", FIRST_SLICE), ("cold", FIRST_SLICE)} <= slices.keys()
-    assert_same_rows(slicing.later_slices, [key for key in slices if key[1] != FIRST_SLICE])
+    later = [(*key, part[-1][2]) for key, part in slices.items() if key[1] != FIRST_SLICE]
+    assert_same_rows(slicing.later_slices, later)
+
+
+def test_the_first_slices_start_small_and_double(spark):
+    rows = spark.range(1025).selectExpr("'hot' AS kind", "id AS seq")
+    slicing = cut_into_slices(rows, ["kind"], F.lit(1), lambda total: 256, first_halvings=3)
+    sizes = [size for _, size in sorted(tuples(slicing.rows.groupBy("slice").count()))]
+    assert sizes == [32, 32, 64, 128, 256, 256, 256, 1]
+
+
+def test_a_flood_in_a_tiny_file_is_sliced_and_counted_before_the_shuffle(spark, monkeypatch):
+    folded_rows, fold_once = [], fold.fold_once
+    monkeypatch.setattr(
+        fold,
+        "fold_once",
+        lambda parts, *rest: folded_rows.append(parts[0].count()) or fold_once(parts, *rest),
+    )
+    line = " ".join(["again"] * 100)
+    flood = spark.range(200_000).selectExpr("id seq", "'envoy' log_type", f"'{line}' masked_line")
+    clusters = cluster_lines(with_tokens(materialize(flood)))
+    assert_same_rows(clusters.select("template", "line_count"), [(line, 200_000)])
+    assert len(folded_rows) == 2 and sum(folded_rows) < 10_000
 
 
 def test_a_group_may_span_arrow_batches(spark, set_conf):

@@ -12,6 +12,7 @@ from logstencil.operators import graphs
 from logstencil.plans import catalog, exports, inputs
 from logstencil.runtime import files
 from logstencil.runtime.literals import literal_frame
+from logstencil.sources.tables import SCHEMAS
 from tests.support import brute_force
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, tuples
@@ -140,3 +141,12 @@ def test_exports_may_reach_the_catalog_in_parts_and_survive_a_stop(
     assert_same_rows(stored.entries(), before)
     stored.absorb(rows)
     assert_same_rows(stored.entries(), updated_catalog(odd))
+
+
+def test_a_later_run_may_number_its_exports_from_the_start_again(spark, empty, tmp_path):
+    stored = CatalogStore(spark, str(tmp_path))
+    stored.initialize(inputs.catalog(spark, empty.path))
+    for run_ts, template in ((100, "up"), (200, "up"), (200, "up"), (300, "down")):
+        export = (1, run_ts, "shard", "service", template, 5, 0.5)
+        stored.absorb(literal_frame(spark, [export], SCHEMAS["shard_templates"]))
+    assert_same_rows(stored.entries().select("template", "line_count"), [("up", 10), ("down", 5)])
