@@ -23,12 +23,15 @@ def hourly_counts(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _timed(matches).groupBy(*by, *_CELL).agg(F.count("*").alias("line_count"))
 
 
-def find_bursts(hourly: DataFrame) -> DataFrame:
+def find_bursts(hourly: DataFrame, other_hours: Sequence[int] = ()) -> DataFrame:
     """Flag hours that lie three standard deviations (at least 3 lines) off the seven before.
 
     ``hourly`` is read twice, so it should be stored. Hours without a row count as 0, but no grid
     of all hours is built: a count is handed to the seven hours that it is a baseline for, so a
     stray date costs nothing. The test is made on integers and is therefore exact.
+
+    Hours are judged from the eighth to the last of all. If ``hourly`` is only an excerpt,
+    ``other_hours``, counted from 1970, say how far the rest reaches.
     """
     n = BASELINE_HOURS
     counts = hourly.selectExpr(
@@ -36,10 +39,12 @@ def find_bursts(hourly: DataFrame) -> DataFrame:
         f"unix_seconds(hour_start) div {HOUR_SECONDS} AS hour",
         "CAST(line_count AS DECIMAL(13)) AS lines",
     )
-    first, last = counts.agg(F.min("hour"), F.max("hour")).first()
+    own_ends = counts.agg(F.min("hour"), F.max("hour")).first()
+    ends = [hour for hour in (*own_ends, *other_hours) if hour is not None]
+    first, last = min(ends, default=0), max(ends, default=0)
     handed_on = counts.withColumn("lag", F.expr(f"explode(sequence(0, {n}))"))
     judged = handed_on.withColumn("hour", F.expr("hour + lag")).where(
-        F.col("hour").between(F.lit(first) + n, F.lit(last))
+        F.col("hour").between(first + n, last)
     )
     sums = judged.groupBy("template_id", "hour").agg(
         F.expr("max(if(lag = 0, lines, 0)) AS lines"),

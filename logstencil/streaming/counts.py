@@ -1,6 +1,8 @@
-"""Running counts. Each batch is summed before it is shuffled, and only changed rows are written."""
+"""Running counts. Each batch is summed before it is shuffled, and costs only what it changes."""
 
+from collections.abc import Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +11,14 @@ from logstencil.matching.catalog import match_records
 from logstencil.operators.access import access_table, with_pattern
 from logstencil.operators.trends import find_bursts, hourly_counts
 from logstencil.runtime.scratch import materialize
+from logstencil.sinks.daily_table import DailyTable, epoch_day
 from logstencil.sinks.upsert_table import UpsertTable
 from logstencil.streaming.job import StreamJob, for_each_batch
 
 _PATTERN_COUNT = "env STRING, pattern STRING, line_count BIGINT, last_seq BIGINT"
 _HOURLY_COUNT = "template_id BIGINT, hour_start TIMESTAMP, line_count BIGINT"
 _HOUR = ["template_id", "hour_start"]
+_DAY_HOURS = 24
 _TIMED_RECORD = ["timestamp", "log_name", "value"]
 
 
@@ -28,42 +32,54 @@ def live_pattern_counts(records: DataFrame, folder: str) -> StreamJob:
     return StreamJob(for_each_batch(counts, folder, table.upsert), table.read)
 
 
-def _add_to_hours(hours: UpsertTable, catalog: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Add a batch's lines to the stored hourly counts.
+def _add_to_hours(
+    hours: DailyTable, by: Sequence[str], catalog: DataFrame, batch: DataFrame, batch_id: int
+) -> set[int]:
+    """Add a batch's lines to the stored hourly counts, and return the days that they fall on.
 
     Any past hour may still change, so as stream state they would pile up in executor memory.
     """
-    keys = list(hours.keys)
-    added = hourly_counts(match_records(batch, catalog), [key for key in keys if key not in _HOUR])
-    stored = hours.read(before=batch_id).withColumnRenamed("line_count", "so_far")
-    total = F.expr("line_count + coalesce(so_far, 0)")
-    hours.upsert(added.join(stored, keys, "left").withColumn("line_count", total), batch_id)
+    added = materialize(hourly_counts(match_records(batch, catalog), by))
+    days = {day for (day,) in added.select(epoch_day()).distinct().collect()}
+    both = added.unionByName(hours.read(days, before=batch_id)).groupBy(*by, *_HOUR)
+    hours.replace(days, both.agg(F.sum("line_count").alias("line_count")), batch_id)
+    return days
 
 
 def live_trend(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJob:
     """Upsert each deployment's hourly template counts into ``<folder>/hours``, however late."""
-    spark = records.sparkSession
-    hours = UpsertTable(spark, f"{folder}/hours", f"env STRING, {_HOURLY_COUNT}", ["env", *_HOUR])
-    add = partial(_add_to_hours, hours, catalog)
+    hours = DailyTable(records.sparkSession, f"{folder}/hours", f"env STRING, {_HOURLY_COUNT}")
+    add = partial(_add_to_hours, hours, ["env"], catalog)
     return StreamJob(for_each_batch(records.select("env", *_TIMED_RECORD), folder, add), hours.read)
 
 
 def live_bursts(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJob:
     """Keep ``<folder>/alerts`` equal to the bursts in everything so far.
 
-    A late line can add, change or withdraw alerts, so each batch judges the stored hourly counts
-    afresh and writes the difference.
+    A late line can add, change or withdraw alerts in its own hour and the next seven. So each
+    batch judges afresh the days that it touches and those after them.
     """
     spark = records.sparkSession
-    hours = UpsertTable(spark, f"{folder}/hours", _HOURLY_COUNT, _HOUR)
-    alerts = UpsertTable(spark, f"{folder}/alerts", f"{_HOURLY_COUNT}, direction STRING", _HOUR)
+    hours = DailyTable(spark, f"{folder}/hours", _HOURLY_COUNT)
+    alerts = DailyTable(spark, f"{folder}/alerts", f"{_HOURLY_COUNT}, direction STRING")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        _add_to_hours(hours, catalog, batch, batch_id)
-        due = find_bursts(materialize(hours.read()))
-        content = F.struct("line_count", "direction")
-        standing = alerts.read(before=batch_id).select(*_HOUR, content.alias("before"))
-        changes = due.join(standing, _HOUR, "full").where(~content.eqNullSafe(F.col("before")))
-        alerts.upsert(changes.withColumn("withdrawn", F.col("direction").isNull()), batch_id)
+        if not (touched := _add_to_hours(hours, [], catalog, batch, batch_id)):
+            return
+        changed = touched | _outgrown_ends(hours, touched, batch_id)
+        judged = changed | {day + 1 for day in changed}
+        needed = judged | {day - 1 for day in judged}
+        unread_hours = [day * _DAY_HOURS for day in hours.days() if day not in needed]
+        alerts.replace(judged, find_bursts(hours.read(needed), unread_hours), batch_id)
 
     return StreamJob(for_each_batch(records.select(*_TIMED_RECORD), folder, revise), alerts.read)
+
+
+def _outgrown_ends(hours: DailyTable, touched: set[int], batch_id: int) -> set[int]:
+    """The former first or last day, if the batch goes beyond it and so opens hours to judgement."""
+    stored, ends = hours.days(), set()
+    for inwards in (stored, stored[::-1]):
+        if inwards[0] in touched:
+            earlier = (day for day in inwards if hours.version(day, batch_id) is not None)
+            ends.update(islice(earlier, 1))
+    return ends

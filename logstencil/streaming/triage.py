@@ -8,12 +8,13 @@ from logstencil.operators.lines import distinct_lines
 from logstencil.operators.routing import with_route
 from logstencil.runtime.scratch import materialize
 from logstencil.sinks.append_table import AppendTable
+from logstencil.sinks.upsert_table import UpsertTable
 from logstencil.streaming.job import StreamJob, for_each_batch
 
 _RECORD = ["seq", "log_name", "value"]
 _LINE = "seq BIGINT, log_type STRING"
-_ALERT = """seq BIGINT, env STRING, log_type STRING, n_tokens INT, route ARRAY<STRING>,
-    masked_line STRING"""
+_KIND_COLUMNS = "env STRING, log_type STRING, n_tokens INT, route ARRAY<STRING>"
+_ALERT = f"seq BIGINT, {_KIND_COLUMNS}, masked_line STRING"
 _KIND = ["env", "log_type", "n_tokens", "route"]
 
 
@@ -40,9 +41,11 @@ def live_matches(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJ
 def live_unknown_alerts(records: DataFrame, catalog: DataFrame, folder: str) -> StreamJob:
     """Append to ``<folder>/alerts`` the first unmatched line of each kind, and never another.
 
-    A kind is a deployment, log type, token count and route. The alert table is the memory.
+    A kind is a deployment, log type, token count and route. The kinds are remembered in
+    ``<folder>/seen``, which is compacted, so a batch does not read one folder per earlier batch.
     """
     alerts = AppendTable(records.sparkSession, f"{folder}/alerts", _ALERT)
+    seen = UpsertTable(records.sparkSession, f"{folder}/seen", _KIND_COLUMNS, _KIND)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         unmatched = match_records(batch, catalog).where("template_id IS NULL")
@@ -50,6 +53,8 @@ def live_unknown_alerts(records: DataFrame, catalog: DataFrame, folder: str) ->
             F.min("first_seq").alias("seq"),
             F.min_by("masked_line", "first_seq").alias("masked_line"),
         )
-        alerts.append(kinds.join(alerts.read(before=batch_id), _KIND, "anti"), batch_id)
+        new_kinds = materialize(kinds.join(seen.read(before=batch_id), _KIND, "anti"))
+        alerts.append(new_kinds, batch_id)
+        seen.upsert(new_kinds, batch_id)
 
     return StreamJob(for_each_batch(records.select("env", *_RECORD), folder, alert), alerts.read)
