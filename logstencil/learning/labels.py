@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstencil.functions.regex import jvm_regex
+from logstencil.operators.lookups import lookup
 from logstencil.runtime.scratch import materialize
 
 HOLDOUT_EVERY = 5
@@ -58,6 +59,13 @@ def _fit(training: DataFrame) -> DataFrame:
     return sized.selectExpr(*label, "pair", f"bigint(1e12 * {weight}) AS weight")
 
 
+def _lookup_in_type(rows: DataFrame, table: DataFrame, key: str, unique: str) -> DataFrame:
+    """Left-join on ``log_type`` and a ``key`` that most rows may share."""
+    both = F.struct("log_type", key).alias("_key")
+    keyed = materialize(table.select("*", both).drop("log_type", key))
+    return lookup(rows.select("*", both), keyed, "_key", unique)
+
+
 def extend_labels(lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Train on four fifths of the labelled lines and predict a label for every line.
 
@@ -71,12 +79,12 @@ def extend_labels(lines: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = materialize(labelled.withColumn("split", F.expr(split)))
     training = labelled.where("split = 'train'").groupBy(*_WORDING, "event_label").count()
     ballots = _with_word_pairs(labelled.select(*_WORDING).distinct())
-    votes = ballots.join(materialize(_fit(training)), ["log_type", "pair"])
+    votes = _lookup_in_type(ballots, _fit(training), "pair", "wording").where("weight IS NOT NULL")
     tallies = votes.groupBy(*_WORDING, "event_label").agg(F.sum("weight").alias("weight"))
     winners = tallies.groupBy(*_WORDING).agg(_heaviest_label("weight").alias("winner"))
     label_sizes = training.groupBy("event_label").agg(F.sum("count").alias("lines"))
     commonest = label_sizes.agg(_heaviest_label("lines")).scalar()
-    return labelled.join(materialize(winners), _WORDING, "left").select(
+    return _lookup_in_type(labelled, winners, "wording", "seq").select(
         "seq", "split", "event_label", F.coalesce("winner", commonest).alias("predicted_label")
     )
 

@@ -9,10 +9,9 @@ followers become rules.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstencil.functions.log_types import LOG_TYPES
 from logstencil.functions.masks import mask_by_type
 from logstencil.functions.regex import jvm_regex
-from logstencil.operators.ranking import first_per_group
+from logstencil.operators.ranking import ranked
 from logstencil.operators.user_masks import load_rules
 from logstencil.runtime.scratch import materialize
 
@@ -41,8 +40,8 @@ def _nominees(word: Column) -> Column:
     return F.array_compact(F.array(skeleton, F.coalesce(*as_ids)))
 
 
-def propose_rules(slot_values: DataFrame, min_values: int = 10, per_type: int = 10) -> DataFrame:
-    """The ``per_type`` rules that cover the most distinct words, at least ``min_values`` each.
+def propose_rules(slot_values: DataFrame, min_values: int = 10) -> DataFrame:
+    """All rules that cover at least ``min_values`` distinct words, each type's widest first.
 
     ``slot_values`` has ``log_type, slot_value, lines``. The result can be used as a table of mask
     rules; it adds ``distinct_values``, their ``occurrences`` and an ``example``.
@@ -59,12 +58,9 @@ def propose_rules(slot_values: DataFrame, min_values: int = 10, per_type: int =
         F.sum("lines").alias("occurrences"),
         F.min("word").alias("example"),
     )
-    worthwhile = rules.where(F.col("distinct_values") >= min_values)
-    widest_first = [F.desc("distinct_values"), "pattern"]
-    best = first_per_group(worthwhile, ["log_type"], widest_first, per_type)
-    earlier_types = F.array_position(F.lit(list(LOG_TYPES)), F.col("log_type")) - 1
-    rule_id = earlier_types * per_type + F.col("rank")
-    return materialize(best.select(rule_id.alias("rule_id"), *rules.columns))
+    worthwhile = materialize(rules.where(F.col("distinct_values") >= min_values))
+    numbered = ranked(worthwhile, [], ["log_type", F.desc("distinct_values"), "pattern"])
+    return materialize(numbered.selectExpr("bigint(rank) AS rule_id", *rules.columns))
 
 
 def _distinct_lines_per_step(lines: DataFrame, rules: DataFrame) -> DataFrame:

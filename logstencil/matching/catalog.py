@@ -7,9 +7,11 @@ the lines, which needs no shuffle. A large one is joined with the distinct lines
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logstencil.matching.map_side import SmallCatalog
+from logstencil.matching.map_side import SmallCatalog, fetch_if_small
+from logstencil.matching.nearest import nearest_by_tokens
 from logstencil.matching.probe_join import overlapping_pairs, similar_pairs
 from logstencil.operators.lines import to_lines, tokenized_templates, typed_messages, with_tokens
+from logstencil.operators.lookups import lookup
 from logstencil.runtime.scratch import materialize
 
 _LINE = ["log_type", "masked_line"]
@@ -21,8 +23,8 @@ def score_lines(lines: DataFrame, catalog: DataFrame, min_score: float = 0.5) ->
     Adds ``template_id``, ``score`` and the template's number of ``wildcards``.
     """
     templates = tokenized_templates(catalog).withColumn("st", F.lit(float(min_score)))
-    if small := SmallCatalog.load(templates):
-        return lines.select("*", F.inline(small.hits(best_only=False)))
+    if (small := fetch_if_small(templates)) is not None:
+        return lines.select("*", F.inline(SmallCatalog(small).hits(best_only=False)))
     return similar_pairs(lines, templates)
 
 
@@ -32,12 +34,16 @@ def match_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     The highest score wins, then the most wildcards, then the lowest id.
     """
     templates = tokenized_templates(catalog)
-    if small := SmallCatalog.load(templates):
-        return lines.select("*", F.inline_outer(small.hits(best_only=True))).drop("wildcards")
+    if (small := fetch_if_small(templates)) is not None:
+        best_hit = F.inline_outer(SmallCatalog(small).hits(best_only=True))
+        return lines.select("*", best_hit).drop("wildcards")
     pairs = similar_pairs(with_tokens(lines.select(*_LINE).distinct()), templates)
     best = F.expr("min(struct(-score, -wildcards, template_id, score)) AS best")
-    winners = pairs.groupBy(*_LINE).agg(best).select(*_LINE, "best.template_id", "best.score")
-    matched = lines.join(materialize(winners), _LINE, "left")
+    line = F.struct(*_LINE).alias("_line")
+    winners = pairs.groupBy(*_LINE).agg(best).select(line, "best.template_id", "best.score")
+    # Lines without a seq have been made distinct, so none of them can flood the join.
+    unique = "seq" if "seq" in lines.columns else "_line"
+    matched = lookup(lines.select("*", line), materialize(winners), "_line", unique)
     return matched.select(*lines.columns, "template_id", "score")
 
 
@@ -52,7 +58,13 @@ def nearest_templates(distinct: DataFrame, catalog: DataFrame, floor: float = 0.
     ``distinct`` holds lines named by ``first_seq``. Returns ``first_seq, template_id, similarity``
     for those with a Jaccard index of at least ``floor``; ties go to the lowest id.
     """
-    pairs = overlapping_pairs(distinct, tokenized_templates(catalog), floor)
+    if floor <= 0:
+        raise ValueError(f"floor must be above 0, got {floor}")
+    templates = tokenized_templates(catalog)
+    if small := fetch_if_small(templates):
+        found = distinct.select("first_seq", F.inline(F.array(nearest_by_tokens(small))))
+        return found.where(F.col("similarity") >= floor)
+    pairs = overlapping_pairs(distinct, templates, floor)
     best = F.expr("min(struct(-similarity, template_id, similarity)) AS best")
     nearest = pairs.groupBy("first_seq").agg(best)
     return nearest.select("first_seq", "best.template_id", "best.similarity")

@@ -31,6 +31,15 @@ class _Block(NamedTuple):
     patterns: np.ndarray
 
 
+def fetch_if_small(templates: DataFrame) -> list[dict] | None:
+    """Fetch tokenised templates, or return None if they exceed the size limits."""
+    columns = templates.select("template_id", "log_type", "tokens", "st")
+    head = [row.asDict() for row in columns.head(MAX_TEMPLATES + 1)]
+    if len(head) > MAX_TEMPLATES or sum(len(row["tokens"]) for row in head) > MAX_TOKENS:
+        return None
+    return head
+
+
 class SmallCatalog:
     """A catalog that has been checked to be small enough to send to every task."""
 
@@ -47,15 +56,6 @@ class SmallCatalog:
         self._words = pa.array(words, pa.string())
         self._blocks = {key: _Block(*map(np.array, zip(*block))) for key, block in rows.items()}
 
-    @classmethod
-    def load(cls, templates: DataFrame) -> "SmallCatalog | None":
-        """Fetch tokenised templates, or return None if they exceed the size limits."""
-        columns = templates.select("template_id", "log_type", "tokens", "st")
-        head = [row.asDict() for row in columns.head(MAX_TEMPLATES + 1)]
-        if len(head) > MAX_TEMPLATES or sum(len(row["tokens"]) for row in head) > MAX_TOKENS:
-            return None
-        return cls(head)
-
     def hits(self, best_only: bool) -> Column:
         """For ``log_type, masked_line``, an array of the templates whose ``st`` it reaches."""
 

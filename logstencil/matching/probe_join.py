@@ -14,6 +14,7 @@ from logstencil.runtime.scratch import materialize
 
 _PLACE = ["log_type", "n_tokens", "position", "token"]
 _WORD = ["log_type", "token"]
+_LANES = 256
 
 
 def _probes(features: DataFrame, feature: list[str]) -> DataFrame:
@@ -50,11 +51,18 @@ def similar_pairs(lines: DataFrame, templates: DataFrame) -> DataFrame:
     reachable = templates.where("st <= 1").withColumn("size", size)
     cells = reachable.where("st > 0").select("*", F.posexplode("tokens").alias("position", "token"))
     rarest = _probes(cells.where(F.col("token") != WILDCARD), _PLACE)
-    # Templates that need no constant in common are probed by an empty token that ends every line.
+    # Templates that need no constant in common are probed by an empty token that every line has.
+    # Lines hold it at one of many positions, so that they do not all meet in one task.
     unconditional = reachable.where("st <= 0 OR size = 0").selectExpr(
-        "template_id", "log_type", "n_tokens", "n_tokens AS position", "'' AS token"
+        "template_id",
+        "log_type",
+        "n_tokens",
+        f"explode(sequence(1, {_LANES})) AS position",
+        "'' AS token",
     )
-    places = F.posexplode(F.array_append("tokens", "")).alias("position", "token")
+    places = F.expr(f"""inline(array_append(
+        transform(tokens, (token, position) -> struct(position AS position, token AS token)),
+        struct(pmod(hash(_line), {_LANES}) + 1 AS position, '' AS token)))""")
     candidates = _candidates(lines, places, rarest.unionByName(unconditional), templates)
     scored = candidates.withColumn("score", similarity(F.col("tokens"), F.col("pattern")))
     return scored.where("score >= cut").select(

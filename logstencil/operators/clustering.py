@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logstencil.folding.fold import fold_in_order
 from logstencil.folding.rules import LineRule
+from logstencil.operators.lookups import lookup
 from logstencil.operators.routing import with_route
 from logstencil.runtime.scratch import materialize
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
@@ -85,5 +86,5 @@ def assign_lines(lines: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS)
 def structured_log(clustering: Clustering) -> DataFrame:
     """``seq, log_type, cluster_seq`` of every assigned line, with its cluster's final text."""
     templates = materialize(clustering.clusters.selectExpr("first_seq AS cluster_seq", "template"))
-    labelled = clustering.assignments.join(templates, "cluster_seq")
+    labelled = lookup(clustering.assignments, templates, "cluster_seq", unique="seq")
     return labelled.select("seq", "log_type", "cluster_seq", "template")

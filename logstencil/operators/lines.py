@@ -6,14 +6,15 @@ along, and Spark prunes those that nothing reads.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstencil.functions.log_types import type_by_suffix
+from logstencil.functions.log_types import LOG_TYPES, type_by_suffix
 from logstencil.functions.masks import MaskRule, mask, mask_by_type
 from logstencil.functions.text import squeeze, strip, tokens, unless_empty
-from logstencil.operators.ranking import first_per_group
+from logstencil.runtime.sizing import core_count
 
 
 def clean_messages(records: DataFrame) -> DataFrame:
@@ -35,7 +36,12 @@ def first_of_each_type(
     """Keep the first ``limit`` messages of each log type for a trial run; 0 keeps them all."""
     if limit < 0:
         raise ValueError(f"limit must not be negative, got {limit}")
-    return first_per_group(messages, ["log_type"], order, limit).drop("rank") if limit else messages
+    if not limit:
+        return messages
+    # Each task passes on its own first rows, so fewer tasks leave less for the final merge.
+    packed = messages.coalesce(core_count(messages.sparkSession))
+    of_type = (packed.where(F.col("log_type") == log_type) for log_type in LOG_TYPES)
+    return reduce(DataFrame.union, (own.orderBy(*order).limit(limit) for own in of_type))
 
 
 def with_tokens(rows: DataFrame, squeezed: str = "masked_line") -> DataFrame:

@@ -1,4 +1,4 @@
-"""The leading rows of each group."""
+"""Ranking the rows of groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstencil.operators.salting import SALT, with_salt
+from logstencil.runtime.scratch import materialize
 
 
 def first_per_group(
@@ -22,3 +23,17 @@ def first_per_group(
         return frame.withColumn("rank", rank).where(F.col("rank") <= count)
 
     return leaders(leaders(with_salt(rows), *keys, SALT).drop(SALT), *keys)
+
+
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows of each group from 1 in ``rank``, by an ``order`` without ties.
+
+    Ranges of that order are numbered side by side, and only their sizes meet in one task.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranges, part = materialize(ranges), [*keys, "_range"]
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    offsets = ranges.groupBy(part).count().select(*part, earlier.alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy(part).orderBy(*order))
+    numbered = ranges.withColumn("_place", place).join(offsets, part)
+    return numbered.select(*rows.columns, F.expr("int(_earlier + _place) AS rank"))

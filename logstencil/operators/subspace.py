@@ -1,81 +1,125 @@
 """Scoring hours by their distance from the normal mix of templates.
 
 This is the principal-component method of Xu et al., "Detecting Large-Scale System Problems by
-Mining Console Logs". The hours stay distributed. What is fetched is one mean per template and a
-matrix of templates by trial directions, so it grows with the catalog and never with the logs.
+Mining Console Logs". The matrix of hours by templates is distributed along its longer side. What is
+fetched and broadcast is a few numbers for each element of the shorter side.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logstencil.runtime.literals import literal_frame
 from logstencil.runtime.scratch import materialize
 from logstencil.runtime.sorted_groups import map_sorted_groups
 
-# Cells of any dense matrix. Up to 2,000 templates, all directions are tried in a single pass.
+# Cells of a dense matrix. Up to 2,000 axes, all directions are tried in a single pass.
 MATRIX_CELLS = 4_000_000
 _SPARE_DIRECTIONS = 8
-_MAX_PASSES = 500
+_PASSES_PER_WIDTH = 8
 _PRECISION = 1e-10
 _NEGLIGIBLE_SCORE = 1e-6
 
 
-class _Axes(NamedTuple):
-    """The sorted template ids that span the space, and the mean count of each."""
+class _Matrix:
+    """A stored sparse matrix of counts, from which each template's mean is taken when it is used.
 
-    ids: np.ndarray
-    means: np.ndarray
+    Its rows are the values of the column ``along``, and its axes those of ``across``.
+    """
+
+    def __init__(self, cells: DataFrame, along: str, across: str, n_windows: int) -> None:
+        listed = F.collect_list(F.struct(across, "line_count")).alias("cells")
+        self.rows = materialize(cells.groupBy(along).agg(listed))
+        totals = cells.groupBy(across).sum("line_count").toArrow().sort_by(across)
+        self.axes = totals[0].to_numpy()
+        self._means = totals[1].to_numpy() / n_windows if across == "template_id" else None
+
+    def dense_step(self, step: Callable, operand: np.ndarray) -> Callable:
+        """A function for tasks that applies ``step(rows, operand)`` to blocks of centred rows."""
+        shared = self.rows.sparkSession.sparkContext.broadcast((self.axes, self._means, operand))
+        block = max(1, MATRIX_CELLS // len(self.axes))
 
-    def centred(self, cells: pa.ListArray) -> Iterator[np.ndarray]:
-        """Turn lists of (template id, count) into dense rows around the mean, a few at a time."""
-        step = max(1, MATRIX_CELLS // max(1, len(self.ids)))
-        for start in range(0, len(cells), step):
-            chunk = cells.slice(start, step)
-            ids, counts = (field.to_numpy() for field in chunk.flatten().flatten())
-            rows = np.repeat(np.arange(len(chunk)), chunk.value_lengths().to_numpy())
-            dense = np.zeros((len(chunk), len(self.ids)))
-            dense[rows, np.searchsorted(self.ids, ids)] = counts
-            yield dense - self.means
+        def apply(cells: pa.ListArray) -> Iterator[np.ndarray]:
+            axes, means, local_operand = shared.value
+            for start in range(0, len(cells), block):
+                chunk = cells.slice(start, block)
+                ids, counts = (field.to_numpy() for field in chunk.flatten().flatten())
+                rows = np.repeat(np.arange(len(chunk)), chunk.value_lengths().to_numpy())
+                dense = np.zeros((len(chunk), len(axes)))
+                dense[rows, np.searchsorted(axes, ids)] = counts
+                dense -= dense.mean(axis=1, keepdims=True) if means is None else means
+                yield step(dense, local_operand)
 
+        return apply
 
-def _scatter_times(windows: DataFrame, axes: _Axes, basis: np.ndarray) -> np.ndarray:
-    """The scatter matrix of the windows times ``basis``, summed by Spark."""
+    def total(self, step: Callable, operand: np.ndarray) -> np.ndarray:
+        """The sum, taken by Spark, of a :meth:`dense_step` that gives one row per axis."""
+        apply = self.dense_step(step, operand)
 
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(basis.shape)
-        for batch in batches:
-            for rows in axes.centred(batch["cells"]):
-                product += rows.T @ (rows @ basis)
-        yield pa.record_batch({"axis": np.arange(len(product)), "part": list(product)})
+        def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = sum(block for batch in batches for block in apply(batch["cells"]))
+            if np.ndim(part):
+                yield pa.record_batch({"axis": np.arange(len(part)), "part": list(part)})
 
-    def add_up(parts: Iterator[tuple]) -> list[tuple]:
-        return [(sum(part for (part,) in parts),)]
+        def add_up(parts: Iterator[tuple]) -> list[tuple]:
+            return [(sum(part for (part,) in parts),)]
 
-    parts = windows.select("cells").mapInArrow(partial_product, "axis BIGINT, part ARRAY<DOUBLE>")
-    sums = map_sorted_groups(parts, ["axis"], [], add_up, "total ARRAY<DOUBLE>").toArrow()
-    return np.stack(sums.sort_by("axis")["total"].to_numpy())
+        parts = self.rows.select("cells").mapInArrow(partial_sum, "axis BIGINT, part ARRAY<DOUBLE>")
+        sums = map_sorted_groups(parts, ["axis"], [], add_up, "total ARRAY<DOUBLE>").toArrow()
+        return np.stack(sums.sort_by("axis")["total"].to_numpy())
 
 
-def _principal_components(windows: DataFrame, axes: _Axes, count: int) -> np.ndarray:
-    """Subspace iteration: improve trial directions until the leading ones no longer turn."""
-    size = len(axes.ids)
-    if size == 0:
-        return np.zeros((0, 0))
-    width = min(size, max(count + _SPARE_DIRECTIONS, MATRIX_CELLS // size))
-    image = np.random.default_rng(0).normal(size=(size, width))
-    for _ in range(_MAX_PASSES):
+def _principal_components(matrix: _Matrix, wanted: int) -> np.ndarray:
+    """Subspace iteration: improve trial directions until the leading ones no longer turn.
+
+    When that stalls, their number is doubled. It cannot stall once there is one for every axis.
+    """
+    size, rng = len(matrix.axes), np.random.default_rng(0)
+    width = min(size, max(wanted + _SPARE_DIRECTIONS, MATRIX_CELLS // size))
+    image = rng.normal(size=(size, width))
+    for passes in count(1):
         basis = np.linalg.qr(image).Q
-        image = _scatter_times(windows, axes, basis)
+        image = matrix.total(lambda rows, directions: rows.T @ (rows @ directions), basis)
         variances, turn = np.linalg.eigh(basis.T @ image)
-        leading = turn[:, -count:]
-        error = np.linalg.norm(image @ leading - basis @ leading * variances[-count:])
-        if width == size or error <= _PRECISION * variances[-1]:
+        leading = turn[:, -wanted:]
+        error = np.linalg.norm(image @ leading - basis @ leading * variances[-wanted:])
+        if basis.shape[1] == size or error <= _PRECISION * variances[-1]:
             return basis @ leading
-    raise RuntimeError(f"the principal components did not settle in {_MAX_PASSES} passes")
+        if passes % _PASSES_PER_WIDTH == 0:
+            image = np.hstack([image, rng.normal(size=image.shape)])
+
+
+def _squared_residuals(rows: np.ndarray, normal: np.ndarray) -> np.ndarray:
+    return np.square(rows - rows @ normal @ normal.T)
+
+
+def _score_rows(cells: DataFrame, n_windows: int, components: int) -> DataFrame:
+    """``window, anomaly_score`` where there are more windows than templates."""
+    matrix = _Matrix(cells, "window", "template_id", n_windows)
+    residuals = matrix.dense_step(_squared_residuals, _principal_components(matrix, components))
+
+    @F.arrow_udf("double")
+    def anomaly_score(row_cells: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([block.sum(axis=1) for block in residuals(row_cells)]))
+
+    return matrix.rows.select("window", anomaly_score("cells").alias("anomaly_score"))
+
+
+def _score_axes(cells: DataFrame, n_windows: int, components: int) -> DataFrame:
+    """The same from the transposed matrix, which has the same best low-rank approximation."""
+    scores = []
+    if n_windows:
+        matrix = _Matrix(cells, "template_id", "window", n_windows)
+        totals = matrix.total(
+            lambda rows, normal: _squared_residuals(rows, normal).sum(axis=0)[:, None],
+            _principal_components(matrix, components),
+        )
+        scores = list(zip(matrix.axes.tolist(), totals.ravel().tolist()))
+    return literal_frame(cells.sparkSession, scores, "window BIGINT, anomaly_score DOUBLE")
 
 
 def score_windows(hourly: DataFrame, components: int = 3) -> DataFrame:
@@ -84,22 +128,13 @@ def score_windows(hourly: DataFrame, components: int = 3) -> DataFrame:
     ``anomaly_score`` is the squared distance of the hour's centred count vector from the span of
     the leading principal components of all hours.
     """
-    windows = materialize(
-        hourly.groupBy("env", "hour_start").agg(
-            F.collect_list(F.struct("template_id", "line_count")).alias("cells"),
-            F.sum("line_count").alias("line_count"),
-        )
+    cells = materialize(hourly.withColumn("window", F.xxhash64("env", "hour_start")))
+    n_windows, n_templates = cells.select(*map(F.count_distinct, ["window", "template_id"])).first()
+    scores = (_score_rows if n_windows > n_templates else _score_axes)(cells, n_windows, components)
+    windows = cells.groupBy("window", "env", "hour_start").agg(F.sum("line_count").alias("lines"))
+    return windows.join(scores, "window").selectExpr(
+        "env",
+        "hour_start",
+        "lines AS line_count",
+        f"if(anomaly_score < {_NEGLIGIBLE_SCORE}, 0D, anomaly_score) AS anomaly_score",
     )
-    per_template = windows.select(F.inline("cells")).groupBy("template_id").sum("line_count")
-    ids, totals = (column.to_numpy() for column in per_template.toArrow().sort_by("template_id"))
-    axes = _Axes(ids, totals / max(1, windows.count()))
-    normal = _principal_components(windows, axes, components)
-
-    @F.arrow_udf("double")
-    def squared_residual(cells: pa.Array) -> pa.Array:
-        residuals = (rows - rows @ normal @ normal.T for rows in axes.centred(cells))
-        scores = np.concatenate([np.square(residual).sum(axis=1) for residual in residuals])
-        return pa.array(np.where(scores < _NEGLIGIBLE_SCORE, 0.0, scores))
-
-    score = squared_residual("cells").alias("anomaly_score")
-    return windows.select("env", "hour_start", "line_count", score)

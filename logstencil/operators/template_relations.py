@@ -1,6 +1,6 @@
 """How the templates of one table relate to each other, found without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstencil.functions.text import wildcard_count
@@ -38,32 +38,39 @@ def covered_templates(exports: DataFrame) -> DataFrame:
     )
 
 
-def _digest(tokens: Column) -> Column:
-    return F.unhex(F.sha2(F.array_join(tokens, " "), 256))
+def _digests(seed: int) -> tuple[Column, Column]:
+    """On a template's token at ``gap``: hashes of the whole template and of it without the token.
+
+    A hash is the XOR of one term per token and position. The tokens after a gap move up by one, so
+    running totals of both kinds of term give every gapped hash in linear time.
+    """
+    whole = Window.partitionBy("node")
+    so_far = whole.orderBy("gap").rowsBetween(Window.unboundedPreceding, 0)
+    in_place, moved = (F.xxhash64(F.lit(seed), F.col("gap") - up, "token") for up in (0, 1))
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    after = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
+    return F.bit_xor(in_place).over(whole), before.bitwiseXOR(after)
 
 
 def _one_edit_links(templates: DataFrame) -> DataFrame:
     """Links that connect all templates that differ by one token.
 
-    Every template is digested once whole and once without each token. Templates that agree around
+    Every template gets a 128-bit digest whole and without each token. Templates that agree around
     the same gap differ by a replacement and are linked to the oldest among them, which connects
     them without listing all pairs. A gapped digest that equals a whole one is an insertion.
     """
     eligible = templates.where(F.col("n_tokens") >= MIN_FAMILY_TOKENS)
-    around_gap = F.expr("concat(slice(tokens, 1, gap - 1), slice(tokens, gap + 1, n_tokens))")
-    gapped = materialize(
-        eligible.withColumn("gap", F.expr("explode(sequence(1, n_tokens))")).select(
-            "log_type", "gap", _digest(around_gap).alias("digest"), F.col("first_seq").alias("node")
-        )
+    cells = eligible.withColumnRenamed("first_seq", "node").repartition("node").select(
+        "log_type", "node", F.posexplode("tokens").alias("gap", "token")
     )
+    whole_digest, digest = (F.array(*halves) for halves in zip(_digests(0), _digests(1)))
+    gapped = materialize(cells.withColumns({"whole": whole_digest, "digest": digest}).drop("token"))
     neighbourhood = ["log_type", "digest", "gap"]
     oldest = gapped.groupBy(*neighbourhood).agg(
         F.min("node").alias("other"), F.count("*").alias("n")
     )
     replacements = gapped.join(materialize(oldest.where("n > 1")), neighbourhood)
-    whole = eligible.select(
-        "log_type", _digest(F.col("tokens")).alias("digest"), F.col("first_seq").alias("other")
-    )
+    whole = gapped.where("gap = 0").selectExpr("log_type", "whole AS digest", "node AS other")
     insertions = gapped.join(whole, ["log_type", "digest"])
     return replacements.select("node", "other").union(insertions.select("node", "other"))
 

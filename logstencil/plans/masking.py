@@ -63,12 +63,12 @@ def mask_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rule_hits(inputs.messages(spark, data_dir), rules)
 
 
-def learn_mask_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_mask_rules(spark: SparkSession, data_dir: str, min_values: int = 10) -> DataFrame:
     """New rules for the ids behind the catalog's wildcards, and the distinct lines they save."""
     catalog = inputs.catalog(spark, data_dir)
     distinct = with_tokens(materialize(masked_line_counts(spark, data_dir)))
     hidden = slot_values(match_lines(distinct, catalog), catalog)
-    return with_savings(propose_rules(hidden), distinct)
+    return with_savings(propose_rules(hidden, min_values), distinct)
 
 
 def tokenize_logs(spark: SparkSession, data_dir: str) -> DataFrame:

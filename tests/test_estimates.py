@@ -109,6 +109,12 @@ def test_the_nearest_template_is_exact(spark, store):
     assert_same_rows(catalog.approx_nearest_template(spark, store.path), expected)
 
 
+def test_a_large_catalog_gives_the_same_nearest_templates(spark, store, request):
+    expected = tuples(catalog.approx_nearest_template(spark, store.path))
+    request.getfixturevalue("large_catalog")
+    assert_same_rows(catalog.approx_nearest_template(spark, store.path), expected)
+
+
 @pytest.mark.parametrize("matrix_cells", [subspace.MATRIX_CELLS, 10_000])
 def test_anomaly_scores_equal_those_of_a_dense_decomposition(
     spark, store, monkeypatch, matrix_cells
@@ -133,6 +139,20 @@ def test_anomaly_scores_equal_those_of_a_dense_decomposition(
         )
 
 
+@pytest.mark.parametrize("shape", [(40, 60), (60, 40)])
+def test_counts_without_any_pattern_still_get_their_scores(spark, monkeypatch, shape):
+    monkeypatch.setattr(subspace, "MATRIX_CELLS", 100)
+    monkeypatch.setattr(subspace, "_PASSES_PER_WIDTH", 2)
+    vectors = np.random.default_rng(0).integers(1, 9, shape) + 10_000 * np.eye(*shape, dtype=int)
+    cells = [("e", template, hour, int(n)) for (hour, template), n in np.ndenumerate(vectors)]
+    hourly = literal_frame(
+        spark, cells, "env STRING, template_id BIGINT, hour_start INT, line_count BIGINT"
+    )
+    left, spread, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
+    scores = [row[3] for row in sorted(tuples(subspace.score_windows(hourly)))]
+    assert scores == pytest.approx(np.square(left * spread)[:, 3:].sum(axis=1))
+
+
 def test_up_to_four_hours_lie_in_the_normal_span(spark):
     cells = [
         ("e", template, hour, (template + 2) ** hour) for hour in range(4) for template in range(6)

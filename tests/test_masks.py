@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logstencil.functions import masks
 from logstencil.functions.regex import jvm_regex
+from logstencil.learning.mask_rules import propose_rules
 from logstencil.plans import masking
 from logstencil.runtime.literals import literal_frame
 from tests.support import brute_force
@@ -145,3 +146,13 @@ def test_rules_learned_on_early_logs_compress_later_ones(spark, sample, tmp_path
         brute_force.mask(line, [(r.pattern, r.replacement) for r in rules[t]]) for t, line in later
     }
     assert len(remaining) < 0.75 * len(later)
+
+
+def test_every_rule_with_enough_values_is_proposed(spark):
+    counts = {unit: 9 + place for place, unit in enumerate("ghijklmnopqrs")}
+    values = [("service", f"{n}{unit}", 1) for unit, count in counts.items() for n in range(count)]
+    slots = literal_frame(spark, values, "log_type STRING, slot_value STRING, lines BIGINT")
+    assert_same_rows(
+        propose_rules(slots).select("rule_id", "replacement"),
+        enumerate((f"<NUM>{unit}" for unit in "srqponmlkjih"), 1),
+    )
