@@ -3,19 +3,22 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logstencil.jobs.analysis import analyze_records
 from logstencil.jobs.audit import audit_files
 from logstencil.jobs.gateway_report import REPORT_SETTINGS, report_on_files
+from logstencil.jobs.header_audit import audit_headers
 from logstencil.jobs.mine_folder import mine_folder
 from logstencil.jobs.mine_text import TEXT_SETTINGS, mine_text_folder
 from logstencil.jobs.sweep import sweep_folder
 from logstencil.runtime.files import exists
 from logstencil.runtime.session import build_session
 from logstencil.settings import DEFAULT_SETTINGS, TRIAL_DEPTHS, TRIAL_THRESHOLDS, MiningSettings
-from logstencil.sources.csv_logs import stream_csv_folder
-from logstencil.streaming.ingest import ingest_lines
+from logstencil.sources.tables import read_mask_rules, read_table
+from logstencil.streaming.ingest import ingest_folder
 
 _SHOWN_ROWS = 60
 _SHOWN_CHARACTERS = 120
@@ -27,7 +30,9 @@ def _settings(args: argparse.Namespace) -> MiningSettings:
 
 def _mine(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     """Mine a folder tree of CSV exports into ranked template lists."""
-    mined = mine_folder(spark, args.input, args.output, _settings(args), args.limit)
+    rules = read_mask_rules(spark, args.rules) if args.rules else None
+    settings = replace(_settings(args), shards=args.shards)
+    mined = mine_folder(spark, args.input, args.output, settings, args.limit, rules)
     return [mined.summary, mined.top_templates]
 
 
@@ -39,7 +44,8 @@ def _sweep(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     """Count gateway call patterns and mine service templates in multi-line CSV files."""
-    report = report_on_files(spark, args.input, args.output, _settings(args), not args.no_status)
+    options = {"with_status": not args.no_status, "crlf": args.crlf}
+    report = report_on_files(spark, args.input, args.output, _settings(args), **options)
     return [report.record_counts, report.coverage, report.top_entries]
 
 
@@ -50,12 +56,24 @@ def _mine_text(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     """Count the faulty records of CSV files and set the unusable ones aside."""
-    return [audit_files(spark, args.input, args.output)]
+    return [audit_files(spark, args.input, args.output, crlf=args.crlf)]
+
+
+def _audit_headers(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    """Find the files below a folder whose columns are reordered or missing."""
+    return [audit_headers(spark, args.input, args.output).groupBy("is_csv", "status").count()]
+
+
+def _analyze(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    """Mine the table log_records in a folder and analyse the fresh templates."""
+    records = read_table(spark, args.input, "log_records")
+    analysis = analyze_records(records, args.output, _settings(args))
+    return [analysis.summary, analysis.top_templates, analysis.error_shares]
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
     """Append the masked lines of CSV exports that were not loaded yet to a table."""
-    job = ingest_lines(stream_csv_folder(spark, args.input), args.output)
+    job = ingest_folder(spark, args.input, args.output)
     job.catch_up()
     return [job.result().groupBy("log_type").count()]
 
@@ -84,6 +102,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     mine, sweep = add("mine", _mine), add("sweep", _sweep)
     _add_settings(mine, DEFAULT_SETTINGS)
+    mine.add_argument("--rules", help="own mask rules, as Parquet or JSON lines")
+    mine.add_argument(
+        "--shards", type=int, default=DEFAULT_SETTINGS.shards, help="parts per line length"
+    )
     sweep.add_argument("--depths", type=int, nargs="+", default=TRIAL_DEPTHS)
     sweep.add_argument("--thresholds", type=float, nargs="+", default=TRIAL_THRESHOLDS)
     sweep.add_argument("--children", type=int, default=DEFAULT_SETTINGS.max_children)
@@ -95,7 +117,10 @@ def build_parser() -> argparse.ArgumentParser:
     _add_settings(report, REPORT_SETTINGS)
     report.add_argument("--no-status", action="store_true", help="leave the status out of patterns")
     _add_settings(add("mine-text", _mine_text), TEXT_SETTINGS)
-    add("audit", _audit, many_inputs=True)
+    for command in (report, add("audit", _audit, many_inputs=True)):
+        command.add_argument("--crlf", action="store_true", help="records end with CR LF")
+    add("audit-headers", _audit_headers)
+    _add_settings(add("analyze", _analyze), DEFAULT_SETTINGS)
     add("ingest", _ingest)
     return parser
 

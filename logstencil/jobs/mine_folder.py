@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logstencil.operators.lines import first_of_each_type, to_lines, typed_messages
 from logstencil.operators.mining import mine_lines
 from logstencil.operators.template_metrics import most_frequent, summarize_mining
+from logstencil.operators.user_masks import lines_under_rules
 from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
 from logstencil.sinks.exports import publish_report
@@ -24,10 +25,15 @@ class MinedFolder(NamedTuple):
     top_templates: DataFrame
 
 
-def folder_lines(spark: SparkSession, folder: str, limit: int = 0) -> DataFrame:
+def folder_lines(
+    spark: SparkSession, folder: str, limit: int = 0, rules: DataFrame | None = None
+) -> DataFrame:
     """The masked lines of a CSV folder, blank ones included; with ``limit``, each type's first."""
     messages = typed_messages(read_csv_folder(spark, folder))
-    return to_lines(first_of_each_type(messages, limit, ["file_path", "seq"]), keep_blank=True)
+    chosen = first_of_each_type(messages, limit, ["file_path", "seq"])
+    if rules is None:
+        return to_lines(chosen, keep_blank=True)
+    return lines_under_rules(chosen, rules, keep_blank=True)
 
 
 def mine_folder(
@@ -36,15 +42,17 @@ def mine_folder(
     output_folder: str,
     settings: MiningSettings = DEFAULT_SETTINGS,
     limit: int = 0,
+    rules: DataFrame | None = None,
 ) -> MinedFolder:
     """Mine both log types in one scan and replace the results in ``output_folder``.
 
     ``templates/log_type=<type>`` gets a ``count<TAB>template`` list for each type that has lines,
     ``summary`` each type's messages, templates and compression, and ``top_templates`` its top five.
+    A table of mask ``rules`` replaces the presets.
     """
     lists = f"{output_folder}/templates"
     with scratch_scope():
-        lines = folder_lines(spark, input_folder, limit)
+        lines = folder_lines(spark, input_folder, limit, rules)
         mined = materialize(mine_lines(lines, settings))
         templates = mined.where("template != ''")
         write_ranked_list(templates, lists, per=["log_type"], mode="overwrite")

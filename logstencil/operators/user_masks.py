@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from logstencil.functions.masks import MaskRule, mask_by_type, match_counts
 from logstencil.functions.regex import jvm_regex
+from logstencil.functions.text import strip
+from logstencil.operators.lines import to_lines
 
 # Rules become part of the query plan, so that each task compiles a pattern only once.
 MAX_RULES = 10_000
@@ -39,6 +41,12 @@ def apply_rules(messages: DataFrame, rules: DataFrame) -> DataFrame:
     return messages.withColumn("masked", mask_by_type(value, F.col("log_type"), ordered, value))
 
 
+def lines_under_rules(messages: DataFrame, rules: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """Like :func:`to_lines`, but stripped values are masked by ``rules`` and by no preset."""
+    masked = apply_rules(messages.withColumn("value", strip("value")), rules)
+    return to_lines(masked.withColumn("value", F.col("masked")), rules=(), keep_blank=keep_blank)
+
+
 def count_rule_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Count the ``records_hit`` and ``match_count`` of each rule at its turn, in one scan.
 

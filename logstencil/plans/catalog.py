@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logstencil.jobs.catalog_store import CatalogStore
+from logstencil.jobs.rebuild_catalog import export_clusters, merge_exports, with_matched_lines
 from logstencil.matching.catalog import match_lines, nearest_templates, score_lines
 from logstencil.operators import catalog_health
 from logstencil.operators.lines import distinct_lines
@@ -73,3 +74,13 @@ def upsert_template_catalog(
     store.initialize(inputs.catalog(spark, data_dir))
     store.absorb(inputs.exports(spark, data_dir))
     return store.entries()
+
+
+def rebuild_catalog_from_exports(
+    spark: SparkSession, data_dir: str, output_folder: str | None = None
+) -> DataFrame:
+    """Export each file's clusters, merge them into a new catalog, and match the logs against it."""
+    folder, lines = output_folder or scratch_folder(spark), inputs.lines(spark, data_dir)
+    export_clusters(lines, f"{folder}/exports")
+    catalog = merge_exports(spark, f"{folder}/exports", f"{folder}/known_templates.parquet")
+    return with_matched_lines(catalog, lines)

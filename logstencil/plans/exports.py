@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logstencil.jobs.rebuild_catalog import export_clusters
 from logstencil.operators import template_metrics, template_relations
 from logstencil.operators.merging import merge_in_order, settle_entries, usable_exports
 from logstencil.operators.template_metrics import sum_by_text
 from logstencil.plans import inputs
 from logstencil.runtime.scratch import scratch_folder
-from logstencil.sinks import exports as export_files
+from logstencil.sinks.exports import read_cluster_records
 from logstencil.sinks.ranked_lists import read_ranked_list, write_ranked_list
 from logstencil.sinks.snapshots import publish_snapshots, read_snapshots
 
@@ -78,7 +79,7 @@ def write_count_tsv(
 def write_template_records(
     spark: SparkSession, data_dir: str, output_folder: str | None = None
 ) -> DataFrame:
-    """Every export as a JSON record of template, count and threshold in ``records``, read back."""
+    """Each file's mined clusters as JSON records in ``records``, ready to merge or match with."""
     folder = f"{output_folder or scratch_folder(spark)}/records"
-    export_files.write_template_records(inputs.exports(spark, data_dir), folder, "log_type")
-    return export_files.read_template_records(spark, folder, "log_type")
+    export_clusters(inputs.lines(spark, data_dir), folder)
+    return read_cluster_records(spark, folder)

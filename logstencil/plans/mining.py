@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logstencil.jobs.analysis import analyze_records
+from logstencil.jobs.mine_with_rules import mine_with_rules
 from logstencil.matching.tree_lookup import look_up_clusters
 from logstencil.operators.catalog_health import with_raw_value
 from logstencil.operators.clustering import assign_lines, cluster_lines, structured_log
@@ -12,8 +14,10 @@ from logstencil.operators.mining import mine_lines, mine_shards_then_merge
 from logstencil.operators.routing import cap_fanout, with_route
 from logstencil.plans import inputs
 from logstencil.runtime.scratch import scratch_folder
-from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
+from logstencil.runtime.sizing import spread
+from logstencil.settings import ADAPTIVE_TEXT_SETTINGS, DEFAULT_SETTINGS, MiningSettings
 from logstencil.sinks.exports import publish_table, read_shard_templates, replace_shard_templates
+from logstencil.sources.tables import read_table
 
 _CLUSTER = ("log_type", "first_seq", "template", "line_count")
 
@@ -53,7 +57,7 @@ def cluster_ordered(
 def cluster_adaptive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of the unmasked text logs, each with a threshold that rose as it generalised."""
     lines = to_lines(inputs.plain_records(spark, data_dir), rules=())
-    clusters = cluster_lines(lines, MiningSettings(depth=4, adaptive=True), by=())
+    clusters = cluster_lines(lines, ADAPTIVE_TEXT_SETTINGS, by=())
     return clusters.select("first_seq", "template", "line_count", "st")
 
 
@@ -80,6 +84,28 @@ def mine_adaptive_then_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return mine_files_then_merge(spark, data_dir, MiningSettings(adaptive=True))
 
 
+def mine_with_user_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output_folder: str | None = None,
+    settings: MiningSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Two-phase mining under the table ``mask_rules``, with ranked lists in ``templates``."""
+    records, rules = inputs.records(spark, data_dir), read_table(spark, data_dir, "mask_rules")
+    return mine_with_rules(spread(records), rules, output_folder or scratch_folder(spark), settings)
+
+
+def analyze_mined_templates(
+    spark: SparkSession,
+    data_dir: str,
+    output_folder: str | None = None,
+    settings: MiningSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Freshly mined templates with their rank, rarity, deployments, odd statuses and bursts."""
+    records = spread(inputs.records(spark, data_dir))
+    return analyze_records(records, output_folder or scratch_folder(spark), settings).templates
+
+
 def assign_line_clusters(
     spark: SparkSession, data_dir: str, output_folder: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from logstencil import cli
 from logstencil.jobs.audit import audit_files
 from logstencil.jobs.gateway_report import report_on_files
+from logstencil.jobs.header_audit import audit_headers
 from logstencil.jobs.mine_folder import mine_folder
 from logstencil.jobs.mine_text import mine_text_folder
 from logstencil.jobs.sweep import sweep_folder
@@ -163,6 +164,34 @@ def test_audit(spark, exports, tmp_path):
     assert_same_rows(quarantine, short)
 
 
+def test_header_audit(spark, tmp_path):
+    texts = {
+        "plain.csv": f'\ufeff{HEADER.upper()}\n1,2,3,4,5\n1,2,3,4,""\n\n{HEADER}\n',
+        "only_header.txt": HEADER,
+        "longer.csv": f'{HEADER},"no,te"\n1,2,3,4,5,6\n',
+        "trailing.csv": f"{HEADER},\n",
+        "_moved.CSV": '"Value",b,c,d,e,log_name\nv,2,3,n,v,n\nv,2,3,n,v,other\n,,,,5\n\n"v\n',
+        "twice.csv": "value,log_name,VALUE\n1,2,3\n",
+        "padded.csv": "log_name ,value\n",
+        "blank.csv": f"\n{HEADER}\n",
+    }
+    assert_same_rows(
+        audit_headers(spark, write_files(tmp_path / "in", texts), str(tmp_path / "out")),
+        [
+            ("plain.csv", True, 4, 5, "standard", 2, 0),
+            ("only_header.txt", False, 4, 5, "standard", 0, 0),
+            ("longer.csv", True, 4, 5, "different", 1, 0),
+            ("trailing.csv", True, 4, 5, "different", 0, 0),
+            ("_moved.CSV", True, 6, 1, "different", 3, 3),
+            ("twice.csv", True, 2, None, "unusable", None, None),
+            ("padded.csv", True, None, 2, "unusable", None, None),
+            ("blank.csv", True, None, None, "unusable", None, None),
+        ],
+    )
+    unusual = text_of(tmp_path / "out/unusual_headers").splitlines()
+    assert len(unusual) == 7 and 'padded.csv,unusable,"log_name ,value"' in unusual
+
+
 @pytest.mark.parametrize("sliced", [False, True])
 def test_mine_text_folder(spark, store, tmp_path, request, set_conf, sliced):
     if sliced:
@@ -203,7 +232,8 @@ def test_scaling_trials_grow_to_the_whole_table(spark, sample):
         ("report", "/a.csv", "envoy_patterns", "GET a/<*> → 404"),
         ("report --no-status", "/a.csv", "service_templates", "GET a/<*>|"),
         ("mine-text", "", "clusters", "a.csv"),
-        ("audit", "/a.csv", "quarantine", "short_records"),
+        ("audit --crlf", "/a.csv", "quarantine", "short_records"),
+        ("audit-headers", "", "headers", "standard"),
         ("ingest", "", "lines", "service"),
     ],
 )
