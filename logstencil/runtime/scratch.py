@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logstencil.runtime.files import OwnFolder, escape_glob
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -18,7 +19,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -49,9 +50,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch Parquet table and return a scan of it.
 
     This cuts the lineage. It also tells Spark the table's real size, so a later join broadcasts
-    it only when it is below the session's broadcast threshold and shuffles it otherwise.
+    it only when it is below the session's broadcast threshold and shuffles it otherwise. The
+    shuffle files behind the table are freed at once, not when the garbage collector gets to them.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/table"
-    frame.write.parquet(path)
+    usual = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, usual)
     return spark.read.schema(frame.schema).parquet(escape_glob(path))

@@ -25,7 +25,7 @@ def test_a_scope_removes_its_own_folders_only(spark):
     assert outside.exists() and not outer.exists()
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
