@@ -11,6 +11,7 @@ A folder holds two Parquet tables, so Spark's commit protocol protects it agains
     and its size in ids and in bytes. It is written last, so it also marks the folder as complete.
 """
 
+import os
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
@@ -69,10 +70,10 @@ def write_token_files(
     """
     spark = documents.sparkSession
     index_path = unused(spark, f"{folder}/index")
-    definition = spark.sparkContext.broadcast(vocabulary.load())
+    encoder = spark.sparkContext.broadcast(Encoder(vocabulary))
     rows = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").dropna()
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encode = partial(_encode_chunks, definition, vocabulary, layout, CHUNK_TEXT_BYTES)
+    encode = partial(_encode_chunks, encoder, layout, CHUNK_TEXT_BYTES)
     chunks = ordered.mapInArrow(encode, from_arrow_schema(_CHUNK))
     chunks.write.options(**_CHUNK_OPTIONS).parquet(f"{folder}/chunks")
 
@@ -116,16 +117,13 @@ def _scan_chunks(spark: SparkSession, folder: str, files: Sequence[str] = ("",))
 
 
 def _encode_chunks(
-    definition: Broadcast,
-    vocabulary: Vocabulary,
-    layout: PlaneLayout,
-    text_bytes: int,
-    batches: Iterator[pa.RecordBatch],
+    encoder: Broadcast, layout: PlaneLayout, text_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, start = None, 0
+    # A task has one core, so the tokenizer must not start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    start = 0
     for number, batch in enumerate(arrays.bounded_batches(batches, "text", text_bytes)):
-        encoder = encoder or Encoder(definition.value, vocabulary)
-        ids, lengths = encoder.encode(batch["text"])
+        ids, lengths = encoder.value.encode(batch["text"])
         blocks, doc_ids = layout.compress(ids), batch["doc_id"].to_numpy()
         chunk = {
             "shard": TaskContext.get().partitionId(),

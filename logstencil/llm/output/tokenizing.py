@@ -1,18 +1,20 @@
 """Turning batches of texts into token ids with the ``tokenizers`` library."""
 
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from logstencil.llm.support import arrays
 from logstencil.llm.support.words import Words
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_BYTES = 64 << 20
-_ENTRY_OVERHEAD_BYTES = 120
+REMEMBERED_BYTES = 64 << 20
+_BYTES_PER_CALL = 1 << 14
 _PROBE = " It's  two\twords,\n\n12 Ünits. "
 
 
@@ -20,34 +22,30 @@ _PROBE = " It's  two\twords,\n\n12 Ünits. "
 class Vocabulary:
     """A tokenizer file and the id that ends every document.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each
-    different word is then encoded once per task, which gives the same ids many times faster.
+    Set ``by_word`` for a tokenizer that drops white space and never looks across it. A worker then
+    encodes each different word once, which gives the same ids many times faster.
     """
 
     path: str
     end_id: int
     by_word: bool = False
 
-    def load(self) -> str:
-        """The tokenizer's definition. Fails if ``by_word`` is evidently wrong for it."""
-        definition = Path(self.path).read_text(encoding="utf-8")
-        if self.by_word:
-            whole, *words = Encoder(definition, self).encode_each([_PROBE, *_PROBE.split()])
-            if whole != b"".join(words):
-                raise ValueError(f"{self.path} encodes white space, so by_word must be off")
-        return definition
-
 
 class Encoder:
-    """The tokenizer of one task, with a bounded memory of the words that it has encoded."""
+    """A tokenizer with a bounded memory of the words that it has encoded.
+
+    Sent as a broadcast variable, it lives as long as its worker, so tasks share that memory.
+    """
 
-    def __init__(self, definition: str, vocabulary: Vocabulary) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._tokenizer = Tokenizer.from_str(Path(vocabulary.path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._vocabulary = vocabulary
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._word_ids = pa.array([], pa.binary())
+        whole, *words = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
+        if vocabulary.by_word and whole != b"".join(words):
+            raise ValueError(f"{vocabulary.path} encodes white space, so by_word must be off")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their number per text."""
@@ -55,28 +53,37 @@ class Encoder:
             words = Words(texts)
             pieces, per_text = self._encode_words(words), words.counts
         else:
-            strings = [_decode(text) for text in texts.cast(pa.binary()).to_pylist()]
-            pieces, per_text = pa.array(self.encode_each(strings)), np.ones(len(texts), int)
+            pieces, per_text = self._encode_each(texts), np.ones(len(texts), int)
         ids = np.frombuffer(arrays.joined_bytes(pieces), ID_TYPE)
         piece_bounds = arrays.offsets(arrays.byte_lengths(pieces)) // ID_TYPE.itemsize
         bounds = piece_bounds[arrays.offsets(per_text)]
         return np.insert(ids, bounds[1:], self._vocabulary.end_id), np.diff(bounds) + 1
 
-    def encode_each(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text, without an end id."""
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
     def _encode_words(self, words: Words) -> pa.BinaryArray:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        """The packed ids of each word, asking the tokenizer only about new ones."""
+        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
+            # Frequent words tend to be met first, so the older half is the one worth keeping.
+            half = len(self._words) // 2
+            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
         distinct, indexes = words.distinct()
-        new = [word for word in distinct if word not in self._known]
-        for word, ids in zip(new, self.encode_each([_decode(word) for word in new])):
-            self._known[word] = ids
-            self._known_bytes += len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
-        return pa.array([self._known[word] for word in distinct], pa.binary()).take(indexes)
-
-
-def _decode(text: bytes) -> str:
-    return text.decode(errors="replace")
+        recalled = pc.index_in(self._words, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[recalled.drop_null()] = np.flatnonzero(recalled.is_valid())
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._word_ids.take(slots).take(indexes)
+
+    def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
+        """The packed ids of each text, without an end id."""
+        packed = [pa.array([], pa.binary())]
+        for part in arrays.bounded_slices(arrays.byte_lengths(texts), _BYTES_PER_CALL):
+            contents = texts[part].cast(pa.binary()).to_numpy(zero_copy_only=False)
+            strings = [content.decode(errors="replace") for content in contents]
+            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            lists = [encoding.ids for encoding in encodings]
+            ids = np.fromiter(chain.from_iterable(lists), ID_TYPE)
+            sizes = ID_TYPE.itemsize * np.fromiter(map(len, lists), int)
+            packed.append(arrays.to_binaries(ids.tobytes(), sizes))
+        return pa.concat_arrays(packed)

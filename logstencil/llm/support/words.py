@@ -33,16 +33,16 @@ class Words:
         self.flat = lists.flatten()
         self.counts = arrays.list_lengths(lists)
 
-    def distinct(self) -> tuple[list[bytes], np.ndarray]:
+    def distinct(self) -> tuple[pa.BinaryArray, np.ndarray]:
         """The different words, and for every word its index among them."""
         encoded = self.flat.cast(pa.binary()).dictionary_encode()
-        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return vocabulary, encoded.indices.to_numpy()
+        return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
         """The XXH64 of every word."""
         vocabulary, indexes = self.distinct()
-        return np.fromiter(map(xxh64_intdigest, vocabulary), np.uint64, len(vocabulary))[indexes]
+        digests = map(xxh64_intdigest, vocabulary.to_numpy(zero_copy_only=False))
+        return np.fromiter(digests, np.uint64, len(vocabulary))[indexes]
 
 
 def all_grams(symbols: np.ndarray, counts: np.ndarray, width: int) -> Grams:
