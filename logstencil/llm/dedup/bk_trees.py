@@ -53,7 +53,8 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         "nodes AS probes", "ids AS probe_ids", "nodes", "ids", "parents", "edges"
     )
     visits = own.union(_sibling_visits(forest.where("has_siblings"), radius).select(own.columns))
-    return visits.mapInArrow(partial(_link, radius), "node BIGINT, other BIGINT")
+    # A retried task may keep other links, so its output is stored whole before it is shuffled.
+    return materialize(visits.mapInArrow(partial(_link, radius), "node BIGINT, other BIGINT"))
 
 
 def build_forest(nodes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
