@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logstencil.llm.dedup.itq import fit_index
 from logstencil.llm.dedup.vector_cells import cosine_links, unit_matrix
-from logstencil.llm.support.frames import one_row_per_id
+from logstencil.llm.support.frames import bounded_sample, one_row_per_id
 from logstencil.operators.graphs import component_roots
 from logstencil.operators.lookups import salted_lookup
 from logstencil.runtime.literals import literal_frame
@@ -47,7 +47,7 @@ def embedding_groups(
     )
     links = literal_frame(rows.sparkSession, [], "node BIGINT, other BIGINT, n_links BIGINT")
     for vectors, count in _by_length(distinct):
-        sample = vectors.orderBy("digest").limit(sample_size).select("vector").toArrow()
+        sample = bounded_sample(vectors, "digest", sample_size).toArrow().sort_by("draw")
         index = fit_index(unit_matrix(sample["vector"].combine_chunks()), count, min_cosine, recall)
         links = links.union(cosine_links(vectors, index, min_cosine))
     links = materialize(links)

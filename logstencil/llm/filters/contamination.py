@@ -5,7 +5,9 @@ Two texts that share a whole window pick the same k-gram in it, so a join of the
 misses no shared window, although it sees under a third of the positions. Each hit is then extended
 word by word, which also weeds out hash collisions.
 
-Fingerprints carry the few words around them, so the corpus is read once and no text is shuffled.
+Fingerprints carry the few words around them, so the corpus is read once. A bitmap of the
+benchmark's fingerprints discards nearly all others in the scan, so even a benchmark that is too
+large to broadcast makes only a sliver of the corpus move.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from logstencil.llm.support import arrays
 from logstencil.llm.support.frames import covered, one_row_per_id, texts_of, with_spans
-from logstencil.llm.support.words import Grams, gram_rows, words_at
+from logstencil.llm.support.hash_filter import hash_filter
+from logstencil.llm.support.words import GramChoice, Grams, gram_rows, words_at
 from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime.scratch import materialize
 
@@ -83,15 +86,23 @@ def _extended_hits(texts: DataFrame, benchmark: DataFrame, window_words: int) ->
     items = _with_windows(benchmark, window_words)
     windows = [row.window for row in items.select("window").distinct().collect()] or [window_words]
     by_window = (
-        _fingerprints(items.where(F.col("window") == window), [window], window_words)
-        for window in windows
+        _fingerprints(items.where(items.window == length), partial(winnow, [length]), window_words)
+        for length in windows
     )
     tests = reduce(DataFrame.union, by_window).selectExpr(
         "gram", "item_id", "needed", "behind AS item_behind", "ahead AS item_ahead"
     )
+    tests = materialize(tests.distinct())
+    may_match = hash_filter(tests, "gram")
+
+    def suspects(hashes: np.ndarray, counts: np.ndarray) -> Iterator[Grams]:
+        for starts, grams in winnow(windows, hashes, counts):
+            passes = may_match(grams)
+            yield starts[passes], grams[passes]
+
     return (
-        _fingerprints(texts, windows, window_words)
-        .join(broadcast_if_small(materialize(tests.distinct())), "gram", "left")
+        _fingerprints(texts, suspects, window_words)
+        .join(broadcast_if_small(tests), "gram", "left")
         .where("leads OR needed IS NOT NULL")
         .withColumn("start", F.col("position") - _agreement("behind", "item_behind"))
         .withColumn("stop", F.col("position") + _agreement("ahead", "item_ahead"))
@@ -113,14 +124,14 @@ def _with_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _fingerprints(texts: DataFrame, windows: Sequence[int], reach: int) -> DataFrame:
-    """The winnowed k-grams, each with ``reach`` words ``behind`` its start and ``ahead`` of it."""
+def _fingerprints(texts: DataFrame, choose: GramChoice, reach: int) -> DataFrame:
+    """The chosen k-grams, each with ``reach`` words ``behind`` its start and ``ahead`` of it."""
     surroundings = {
         "n_words": F.size("words").cast("long"),
         "behind": words_at(range(-1, -reach - 1, -1)),
         "ahead": words_at(range(reach)),
     }
-    return gram_rows(texts, partial(winnow, windows)).withColumns(surroundings).drop("words")
+    return gram_rows(texts, choose).withColumns(surroundings).drop("words")
 
 
 def _agreement(left: str, right: str) -> Column:

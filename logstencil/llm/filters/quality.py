@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logstencil.llm.filters.linear_svm import fit_hinge, fit_sigmoid, sigmoid
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import one_row_per_id, texts_of, total_before
+from logstencil.llm.support.frames import bounded_sample, one_row_per_id, texts_of, total_before
 from logstencil.llm.support.words import Words, all_grams
 from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime.scratch import materialize
@@ -177,12 +177,8 @@ def _sample_features(
     examples: DataFrame, max_examples: int, max_bytes: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The n-grams of each sampled text, and its class as 1 or -1."""
-    sized = examples.select(
-        "doc_id",
-        F.xxhash64("doc_id").alias("draw"),
-        F.least(F.octet_length("text"), F.lit(FEATURES)).alias("size"),
-    )
-    drawn = sized.orderBy("draw").limit(max_examples)
+    size = F.least(F.octet_length("text"), F.lit(FEATURES)).alias("size")
+    drawn = bounded_sample(examples.select("doc_id", size), "doc_id", max_examples)
     chosen = drawn.select("doc_id", total_before("size", "draw", []).alias("spent"))
     sample = examples.join(F.broadcast(chosen.where(F.col("spent") < max_bytes)), "doc_id", "semi")
     listed = sample.mapInArrow(_list_features, "doc_id BIGINT, quality INT, features ARRAY<INT>")

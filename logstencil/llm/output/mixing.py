@@ -128,7 +128,7 @@ def _source_targets(
 
 
 def _reduce(entries: DataFrame, n_nodes: int, seed: int) -> DataFrame:
-    """Run :func:`pivot` in each of a source's up to ``n_nodes`` nodes, and then on their parents."""
+    """Run :func:`pivot` in a source's up to ``n_nodes`` nodes, and then in their parents."""
     drawn = entries.select(*_NODE, "doc_id", "size", "mass", _uniform(seed, n_nodes).alias("draw"))
     order = [_uniform(seed, 0), "doc_id"]
     columns = "doc_id BIGINT, size BIGINT, mass DOUBLE, is_residual BOOLEAN"

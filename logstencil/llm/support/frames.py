@@ -26,6 +26,16 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return unique.withColumn("text", F.coalesce("text", F.lit("")))
 
 
+def bounded_sample(table: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows of a stored table whose unique ``key`` has the least hash, ``draw``.
+
+    A filter first leaves a few times that many, so the tasks do not each pass on ``size`` rows.
+    """
+    drawn = table.withColumn("draw", F.shiftrightunsigned(F.xxhash64(key), 1))
+    share = (2 * size + 100) / max(table.count(), 1)
+    return drawn.where(F.col("draw") < share * 2.0**63).orderBy("draw").limit(size)
+
+
 def with_total_before(
     rows: DataFrame, amount: str, order: Column | str, block: str, group: Sequence[str] = ()
 ) -> DataFrame:

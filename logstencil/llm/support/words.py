@@ -20,6 +20,8 @@ LOWER_CASE_NO_PUNCTUATION = bytes(
 
 Grams = tuple[np.ndarray, np.ndarray]
 """Runs of words: the flat position of each one's first word, and its hash."""
+GramChoice = Callable[[np.ndarray, np.ndarray], Iterable[Grams]]
+"""A function that picks runs, given the hashes of all words and their number per text."""
 
 
 class Words:
@@ -51,15 +53,14 @@ def all_grams(symbols: np.ndarray, counts: np.ndarray, width: int) -> Grams:
     return starts, arrays.rolling_hashes(symbols, width)[starts]
 
 
-def gram_rows(
-    texts: DataFrame, choose: Callable[[np.ndarray, np.ndarray], Iterable[Grams]]
-) -> DataFrame:
-    """One row per run of words that ``choose`` picks, given word hashes and counts per text.
+def gram_rows(texts: DataFrame, choose: GramChoice) -> DataFrame:
+    """One row per run of words that ``choose`` picks.
 
     Words are lower-cased and split at white space and punctuation, all in the ASCII range. The
     column ``text`` gives way to ``words``, the run's ``position`` among them, its hash ``gram``,
     and ``leads``, which is true on exactly one row of each text. A text without runs has that one
-    row, with a null ``gram``. Drop ``words`` before a shuffle, as every row refers to all of them.
+    row, with a null ``position`` and an arbitrary ``gram`` that keeps it from crowding a join.
+    Drop ``words`` before a shuffle, as every row refers to all of them.
     """
     others = [name for name in texts.columns if name != "text"]
 
@@ -84,7 +85,7 @@ def gram_rows(
     return rows.select(
         *others,
         "words",
-        "gram",
+        F.coalesce("gram", F.xxhash64(*others)).alias("gram"),
         F.get("positions", "slot").alias("position"),
         F.expr("coalesce(slot, 0) = 0").alias("leads"),
     )

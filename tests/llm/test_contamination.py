@@ -3,8 +3,11 @@
 import hashlib
 import random
 
+import duckdb
+
 from logstencil.llm import queries
 from logstencil.llm.filters.contamination import benchmark_overlap, drop_contaminated
+from logstencil.llm.sql import DECONTAMINATION_SQL
 from logstencil.llm.tables import SCHEMAS
 from logstencil.operators import lookups
 from logstencil.runtime.literals import literal_frame
@@ -75,3 +78,11 @@ def test_the_sample_corpus(spark, sample):
         queries.decontamination(spark, sample.path),
         [(*counts, len(ids), digest(ids), verdict) for *counts, _, ids, verdict in overlap],
     )
+
+
+def test_the_query_matches_its_sql(spark, sample):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{sample.path}/{name}.parquet'")
+        expected = connection.execute(DECONTAMINATION_SQL).fetchall()
+    assert_same_rows(queries.decontamination(spark, sample.path), expected)

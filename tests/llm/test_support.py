@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logstencil.llm.support import arrays, frames
+from logstencil.llm.support import arrays, frames, hash_filter
 from logstencil.llm.support.words import LOWER_CASE_NO_PUNCTUATION, Words
 from logstencil.runtime.literals import literal_frame
 from tests.llm import brute_force
@@ -13,7 +14,7 @@ from tests.support.compare import assert_same_rows
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("aZ9_ \t\x0b\x1f é,")), st.integers(0, 2))
+@given(st.lists(st.none() | st.text("aZ9_ \t\x0b\x1f\u00a0é,")), st.integers(0, 2))
 def test_words_of_any_slice_of_a_batch(texts, skipped):
     batch, texts = pa.array(texts, pa.string())[skipped:], texts[skipped:]
     for words, expected in (
@@ -49,3 +50,18 @@ def test_overlapping_touching_and_repeated_ranges_merge(spark):
     ranges = [(1, 0, 9), (1, 2, 3), (1, 9, 10), (1, 11, 12), (1, 11, 12), (2, 5, 6)]
     merged = frames.merged_spans(literal_frame(spark, ranges, "doc_id INT, start INT, stop INT"))
     assert_same_rows(merged.collect(), [(1, [(0, 10), (11, 12)]), (2, [(5, 6)])])
+
+
+@pytest.mark.parametrize(("max_words", "most_others"), [(hash_filter.MAX_WORDS, 0.03), (30, 0.6)])
+def test_a_hash_filter_passes_members_and_few_others(spark, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(hash_filter, "MAX_WORDS", max_words)
+    members, others = np.random.default_rng(0).integers(2**64, size=(2, 1000), dtype=np.uint64)
+    table = spark.createDataFrame(pa.table({"hash": members.view(np.int64)}))
+    passes = hash_filter.hash_filter(table, "hash")
+    assert passes(members).all() and passes(others).mean() < most_others
+
+
+def test_a_bounded_sample_does_not_depend_on_partitioning(spark):
+    few, many = (frames.bounded_sample(spark.range(0, 9000, 1, n), "id", 20) for n in (1, 7))
+    assert few.count() == 20
+    assert_same_rows(few, many)
