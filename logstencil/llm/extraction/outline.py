@@ -38,8 +38,8 @@ _FURNITURE_WORDS = set(
     social sponsor sponsored subscribe""".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Class names such as has-sidebar or tag-social describe an element's surroundings or topic.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Names such as has-sidebar, tag-social or comments-open give an element's state or topic.
+_DESCRIPTIVE_WORDS = set("category closed enabled has no open tag with without".split())
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -65,7 +65,7 @@ def outline(html: str) -> tuple[list[str], list[Container]]:
     tightest wrapper wins, and gains if it is marked up as an article or holds the main heading.
     """
     parser = _Outliner()
-    parser.feed(_OVERLONG_REFERENCE.sub("�", html))
+    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     parser.close()
     return parser.blocks, sorted(parser.containers)
 
@@ -106,7 +106,9 @@ class _Outliner(HTMLParser):
         if tag in _VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
-        is_furniture = tag in _FURNITURE or tag in _NOT_TEXT or _is_marked_furniture(attributes)
+        # In preformatted code, a class such as "comment" only selects a colour.
+        is_marked = attrs and not self._open_tags["pre"] and _is_marked_furniture(attributes)
+        is_furniture = bool(is_marked) or tag in _FURNITURE or tag in _NOT_TEXT
         if tag == "a":
             self._in_link = "href" in attributes
             self._open[-1].links += 1
@@ -194,8 +196,8 @@ def _is_marked_furniture(attributes: dict[str, str]) -> bool:
     if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
         return True
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
-    words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))
-    return any(word.lower() in _FURNITURE_WORDS for word in words)
+    worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
+    return any(words & _FURNITURE_WORDS and not words & _DESCRIPTIVE_WORDS for words in worded)
 
 
 def _extend_path(parent: _Element, tag: str, attributes: dict[str, str]) -> int:

@@ -36,7 +36,7 @@ ODD_TEXTS: Texts = {
     -5: " \t\n\r\n ",
     -4: "One",
     -3: "ONE two",
-    -2: "İstanbul K x\x1fy 😀 é \x00 ΟΔΟΣ it's <|endoftext|> 12,5",
+    -2: "İstanbul \u212a\u00a0x\x1fy 😀 e\u0301 \x00 ΟΔΟΣ it's <|endoftext|> 12,5",
     -1: prose(1, 40),
     2**63 - 1: prose(2, 60_000),
 }

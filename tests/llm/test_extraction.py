@@ -48,11 +48,12 @@ def test_furniture_is_left_out_inside_and_around_the_article(furniture):
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f</table>", [*"abcdef"]),
         ('<p>See <a href="/x">this</a>.<p><a href="/y">That</a>', ["See this.", "That"]),
         ('<body class="menu-open"><div class="has-sidebar tag-social">Kept</div>', ["Kept"]),
+        ('<article class="comments-open"><pre>x <i class="comment"># y</i></pre>', ["x # y"]),
         ('<div class="nav-layout">Menu<main><p>Kept</main></div>', ["Kept"]),
         ("<div><h1>Hi</h1><div><p>A much longer body</div></div>", ["Hi", "A much longer body"]),
         ("<title>Tab</title></div></p>Same<p>Same", ["Same", "Same"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep nesting"),
-        pytest.param("&#" + "9" * 5000 + ";", ["�"], id="overlong reference"),
+        pytest.param("&#" + "9" * 5000 + ";", ["\ufffd"], id="overlong reference"),
     ],
 )
 def test_blocks(page, blocks):

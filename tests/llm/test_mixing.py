@@ -46,7 +46,7 @@ def test_pivoting_keeps_the_total_and_every_expected_mass():
 
 def test_odd_rows(spark):
     texts = ODD_TEXTS | {n: "w " * (n % 7) for n in range(90)}
-    sources = {n: ["", "Z", "a", "￿", "😀", None][n % 6] for n in range(90)} | {-6: "wordless"}
+    sources = {n: ["", "Z", "a", "\uffff", "😀", None][n % 6] for n in range(90)} | {-6: "wordless"}
     rows = messy(documents(spark, texts, sources))
     plan = queries.standard_mix(rows)
     planned = plan.collect()
