@@ -7,6 +7,8 @@ is dropped, and an empty table stays empty. Other nulls pass through. Up to the
 an id count as one document.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logstencil.llm import queries
@@ -17,6 +19,7 @@ from logstencil.llm.output.mixing import apply_mix
 from logstencil.llm.tables import read_spread, read_table
 from logstencil.runtime.files import escape_glob
 from logstencil.runtime.scratch import scratch_folder, scratch_scope
+from logstencil.runtime.session import build_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -73,3 +76,18 @@ def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> D
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(escape_glob(f"{folder}/{name}"))
     return last_stage(spark, docs, sf_dir, f"{folder}/{last_name}")
+
+
+def main() -> None:
+    """Run the pipeline from the command line and print the size of its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    written = run(build_session(args.master), args.input, args.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
