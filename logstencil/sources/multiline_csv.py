@@ -87,7 +87,8 @@ def _stray_quotes(parts: DataFrame) -> DataFrame:
     )
     is_stray = f"size > {MAX_RECORD_BYTES} OR record = file_flips div 2"
     strays = materialize(spans.where(is_stray).select(*_RECORD, "stray_lines"))
-    for path, _, count in strays.toLocalIterator():
+    # There is at most one per file and one more per MAX_RECORD_BYTES of input.
+    for path, _, count in strays.collect():
         _log.warning("reading %d lines after a stray quote in %s one by one", count, path)
     return strays
 
