@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logstencil.llm.dedup.bk_trees import BITS, hamming_links
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import one_row_per_id, texts_of
+from logstencil.llm.support.frames import texts_of, without_documents
 from logstencil.llm.support.words import LOWER_CASE, Words
 from logstencil.operators.graphs import component_roots
 from logstencil.operators.lookups import salted_lookup
@@ -50,9 +50,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, for the lowest id of each :func:`simhash_groups`."""
     groups = simhash_groups(documents, shingle_words, max_bits)
-    copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    unique = one_row_per_id(documents)
-    return unique.join(copies, unique.doc_id == copies.doc_id, "left_anti")
+    return without_documents(documents, groups.where("doc_id != component_id"))
 
 
 def _fingerprint(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logstencil.llm.support import arrays
-from logstencil.llm.support.frames import covered, one_row_per_id, texts_of, with_spans
+from logstencil.llm.support.frames import covered, texts_of, with_spans, without_documents
 from logstencil.llm.support.hash_filter import hash_filter
 from logstencil.llm.support.words import GramChoice, Grams, gram_rows, words_at
 from logstencil.operators.lookups import broadcast_if_small
@@ -65,9 +65,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep one row, with all its columns, per document that :func:`benchmark_overlap` clears."""
     overlap = benchmark_overlap(documents, benchmark, window_words, min_percent)
-    tainted = materialize(overlap.where("contaminated").select("doc_id"))
-    unique = one_row_per_id(documents)
-    return unique.join(tainted, unique.doc_id == tainted.doc_id, "left_anti")
+    return without_documents(documents, overlap.where("contaminated"))
 
 
 def winnow(windows: Sequence[int], hashes: np.ndarray, counts: np.ndarray) -> Iterator[Grams]:

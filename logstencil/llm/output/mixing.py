@@ -79,7 +79,9 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat each document, with its id and all its columns, as often as ``plan`` says."""
     unique = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row"))
-    taken = unique.join(plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
+    # The plan has a row for every document, so it is never broadcast, however small it looks.
+    wanted = plan.where("copies > 0").select("doc_id", "copies").hint("shuffle_hash")
+    taken = unique.join(wanted, "doc_id")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logstencil.operators.lookups import broadcast_if_small
+from logstencil.runtime.scratch import materialize
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Drop rows without a key; of rows that share one, keep that with the greatest ``content``.
@@ -26,6 +29,12 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return unique.withColumn("text", F.coalesce("text", F.lit("")))
 
 
+def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """One row, with all its columns, for each document whose id is not in ``unwanted``."""
+    unique, ids = one_row_per_id(documents), materialize(unwanted.select("doc_id"))
+    return unique.join(broadcast_if_small(ids), unique.doc_id == ids.doc_id, "left_anti")
+
+
 def bounded_sample(table: DataFrame, key: str, size: int) -> DataFrame:
     """The ``size`` rows of a stored table whose unique ``key`` has the least hash, ``draw``.
 
