@@ -42,7 +42,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(Path(vocabulary.path).read_text(encoding="utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = self._word_ids = pa.array([], pa.binary())
+        self._memory = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
         whole, *words = self._encode_each(pa.array([_PROBE, *_PROBE.split()])).to_pylist()
         if vocabulary.by_word and whole != b"".join(words):
             raise ValueError(f"{vocabulary.path} encodes white space, so by_word must be off")
@@ -61,19 +61,20 @@ class Encoder:
 
     def _encode_words(self, words: Words) -> pa.BinaryArray:
         """The packed ids of each word, asking the tokenizer only about new ones."""
-        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
+        if self._memory.nbytes > REMEMBERED_BYTES:
             # Frequent words tend to be met first, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
+            self._memory = self._memory[: len(self._memory) // 2]
         distinct, indexes = words.distinct()
-        recalled = pc.index_in(self._words, distinct)
-        slots = np.full(len(distinct), -1)
-        slots[recalled.drop_null()] = np.flatnonzero(recalled.is_valid())
-        new = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(new))
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._word_ids.take(slots).take(indexes)
+        places = pc.index_in(self._memory["word"], distinct)
+        recalled = self._memory["ids"].filter(places.is_valid())
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
+        new_words = distinct.take(unknown)
+        new_ids = self._encode_each(new_words)
+        learned = pa.table({"word": new_words, "ids": new_ids})
+        self._memory = pa.concat_tables([self._memory, learned])
+        slots = np.argsort(np.concatenate([known, unknown]))
+        return pa.concat_arrays([*recalled.chunks, new_ids]).take(slots[indexes])
 
     def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text, without an end id."""
