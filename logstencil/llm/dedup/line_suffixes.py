@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstencil.llm.support.frames import with_total_before
-from logstencil.operators.lookups import lookup
+from logstencil.operators.lookups import salted_lookup
 from logstencil.runtime.scratch import materialize
 
 MAX_GROUP_ROWS = 20_000
@@ -101,10 +101,10 @@ def later_occurrences(suffixes: DataFrame, floors: Column) -> DataFrame:
         F.min(F.expr("if(opens = 1, remaining, lcp)")).alias("length"),
         F.sum("size").alias("occurrences"),
     )
-    repeats = materialize(intervals.where("occurrences > 1").drop("occurrences"))
-    runs = lookup(members, repeats, "interval", unique="rank").where("length IS NOT NULL")
+    repeats = intervals.where("occurrences > 1").drop("occurrences")
+    runs = salted_lookup(members, repeats, "interval", unique="rank").where("length IS NOT NULL")
     by_rank = runs.groupBy("rank").agg(F.collect_list(F.struct("original", "length")).alias("runs"))
-    found = lookup(suffixes.select("doc_id", "pos", "rank"), materialize(by_rank), "rank", "doc_id")
+    found = salted_lookup(suffixes.select("doc_id", "pos", "rank"), by_rank, "rank", "doc_id")
     later = found.select("*", F.inline("runs")).where("original != struct(doc_id, pos)")
     return later.selectExpr("doc_id", "pos AS start", "pos + length AS stop")
 
@@ -121,8 +121,8 @@ def _split_large_groups(tied: DataFrame, block: Column) -> DataFrame:
     parts = materialize(tied.groupBy("rank", "next").agg(F.count("*").alias("size")))
     placed = with_total_before(parts.withColumn("block", block), "size", "next", "block", ["rank"])
     part = F.struct("rank", "next").alias("part")
-    ranks = materialize(placed.select(part, F.expr("rank + before AS rank"), "size"))
-    return lookup(tied.select(*_KEPT, part), ranks, "part", unique="doc_id").drop("part")
+    ranks = placed.select(part, F.expr("rank + before AS rank"), "size")
+    return salted_lookup(tied.select(*_KEPT, part), ranks, "part", unique="doc_id").drop("part")
 
 
 def _skip_shared_lines(pairs: DataFrame) -> DataFrame:
