@@ -47,7 +47,7 @@ def suspect_pieces(passages: DataFrame, width: int, anchor_bytes: int) -> DataFr
     n_windows = passages.select(F.sum(F.length("data") - width + 1)).first()[0] or 0
     expected_pieces = 2 * n_windows // (width - anchor_bytes + 2)
     partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(expected_pieces // PIECES_PER_BUCKET, 2 * partitions)
+    n_buckets = max(expected_pieces // PIECES_PER_BUCKET, 8 * partitions)
     # A piece's route depends on its neighbours, so a retried task must see the same order.
     parcels = passages.sortWithinPartitions("doc_id", "base").mapInArrow(
         partial(_pack, width, anchor_bytes, n_buckets, PIECES_PER_BUCKET),
