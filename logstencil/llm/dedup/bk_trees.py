@@ -22,13 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logstencil.llm.support import arrays
+from logstencil.llm.support.frames import with_total_before
 from logstencil.operators.graphs import star_links
 from logstencil.operators.lookups import broadcast_if_small
 from logstencil.runtime.scratch import materialize
+from logstencil.runtime.sizing import core_count
 
 BITS = 64
 MAX_TREE_NODES = 1024
 _TYPICAL_SHARD_NODES = 64
+_GROVE_BITS = 4
 _FRONTIER = 1 << 16
 _EDGE_VALUES = BITS + 1
 
@@ -48,7 +51,8 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     # Ranges that extend into the fingerprint spread a crowded shard over many tasks.
     order = ["shard", "fingerprint"]
     entries = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    forest = materialize(entries.mapInArrow(partial(_plant, MAX_TREE_NODES), _TREE_COLUMNS))
+    planted = entries.mapInArrow(partial(_plant, MAX_TREE_NODES), _TREE_COLUMNS)
+    forest = materialize(planted.withColumn("part", F.spark_partition_id()))
     own = forest.selectExpr(
         "nodes AS probes", "ids AS probe_ids", "nodes", "ids", "parents", "edges"
     )
@@ -57,6 +61,35 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     return materialize(visits.mapInArrow(partial(_link, radius), "node BIGINT, other BIGINT"))
 
 
+def close_siblings(trees: DataFrame, radius: int) -> DataFrame:
+    """Once each, the pairs ``shard, tree, guest`` that their constant bits do not rule out.
+
+    A shard's trees are in order of ``part`` and of their first node, so neighbours share their
+    leading bits. Pairs are therefore sought from the top down, among ever smaller *groves* of
+    neighbours: only if two groves may be close are their parts compared.
+    """
+    summaries = trees.selectExpr(
+        "shard", "tree", "part", "in_all", "in_any", "nodes[0] AS root", "1 AS one"
+    )
+    numbered = materialize(with_total_before(summaries, "one", "root", "part", ["shard"]))
+    last = numbered.select(F.max("before")).first()[0] or 1
+    least_distance = F.expr("bit_count((in_all & ~guest_any) | (guest_all & ~in_any))")
+    parents = numbered.where("before = 1").selectExpr("shard", "0L AS parent", "0L AS guest_parent")
+    for shift in reversed(range(0, last.bit_length(), _GROVE_BITS)):
+        grove = F.shiftright("before", shift)
+        groves = numbered.groupBy("shard", F.shiftright(grove, _GROVE_BITS), grove).agg(
+            F.min("tree"), F.bit_and("in_all"), F.bit_or("in_any")
+        )
+        hosts = groves.toDF("shard", "parent", "grove", "tree", "in_all", "in_any")
+        guests = groves.toDF(
+            "shard", "guest_parent", "guest_grove", "guest", "guest_all", "guest_any"
+        )
+        pairs = parents.join(hosts, ["shard", "parent"]).join(guests, ["shard", "guest_parent"])
+        pairs = pairs.where("guest_grove <= grove").where(least_distance <= radius)
+        parents = pairs.selectExpr("shard", "grove AS parent", "guest_grove AS guest_parent")
+    return pairs.where("guest != tree").select("shard", "tree", "guest")
+
+
 def build_forest(nodes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Arrange consecutive groups of nodes as BK-trees, one level of all trees at a time.
 
@@ -148,13 +181,12 @@ def _plant(max_nodes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _sibling_visits(trees: DataFrame, radius: int) -> DataFrame:
-    """Bring each tree to the nodes of those siblings that its constant bits do not rule out."""
-    hosts = trees.select("shard", "tree", "in_all", "in_any")
-    guests = hosts.toDF("shard", "guest", "guest_all", "guest_any")
-    least_distance = F.expr("bit_count((in_all & ~guest_any) | (guest_all & ~in_any))")
-    pairs = hosts.join(guests, "shard").where("guest < tree").where(least_distance <= radius)
+    """Bring each tree to the nodes of its :func:`close_siblings`."""
+    # A pair is a few bytes but a whole search, so Spark must not size these tasks by their bytes.
+    tasks = core_count(trees.sparkSession)
+    pairs = close_siblings(trees, radius).repartition(tasks, "shard", "guest")
     probes = trees.selectExpr("shard", "tree AS guest", "nodes AS probes", "ids AS probe_ids")
-    visitors = pairs.select("shard", "tree", "guest").join(probes, ["shard", "guest"])
+    visitors = pairs.join(probes, ["shard", "guest"])
     return visitors.join(broadcast_if_small(trees), ["shard", "tree"])
 
 

@@ -1,6 +1,7 @@
 """SimHash fingerprints and the BK-trees that link them."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -67,6 +68,24 @@ def test_no_link_is_lost_between_the_trees_of_a_shard(
     )
 
 
+def test_the_descent_finds_exactly_the_close_trees_of_a_crowded_shard(spark):
+    values = sorted(wandering_fingerprints(600), key=signed)
+    shards = [0 if tree % 10 else 1 + tree // 590 for tree in range(len(values))]
+    rows = [
+        (shards[tree], tree, tree // 70, node, node, [node])
+        for tree, node in enumerate(map(signed, values))
+    ]
+    columns = "shard LONG, tree LONG, part INT, in_all LONG, in_any LONG, nodes ARRAY<LONG>"
+    assert_same_rows(
+        bk_trees.close_siblings(literal_frame(spark, rows, columns), 3),
+        [
+            (shards[tree], tree, guest)
+            for guest, tree in combinations(range(len(values)), 2)
+            if shards[guest] == shards[tree] and (values[guest] ^ values[tree]).bit_count() <= 3
+        ],
+    )
+
+
 def test_odd_rows(spark):
     texts = ODD_TEXTS | {1: prose(3, 2000), 2: prose(3, 2000) + " more", 3: "one  TWO", 4: "a " * 9}
     values = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
