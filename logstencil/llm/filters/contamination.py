@@ -21,7 +21,7 @@ from logstencil.llm.support import arrays
 from logstencil.llm.support.frames import covered, texts_of, with_spans, without_documents
 from logstencil.llm.support.hash_filter import hash_filter
 from logstencil.llm.support.words import GramChoice, Grams, gram_rows, words_at
-from logstencil.operators.lookups import broadcast_if_small
+from logstencil.operators.lookups import fits_broadcast, salted_lookup
 from logstencil.runtime.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -98,10 +98,14 @@ def _extended_hits(texts: DataFrame, benchmark: DataFrame, window_words: int) ->
             passes = may_match(grams)
             yield starts[passes], grams[passes]
 
+    found = _fingerprints(texts, suspects, window_words)
+    if fits_broadcast(tests):
+        pairs = found.join(F.broadcast(tests), "gram", "left")
+    else:
+        # One leaked passage may stand in a large share of all documents.
+        pairs = salted_lookup(materialize(found), tests, "gram", unique="doc_id")
     return (
-        _fingerprints(texts, suspects, window_words)
-        .join(broadcast_if_small(tests), "gram", "left")
-        .where("leads OR needed IS NOT NULL")
+        pairs.where("leads OR needed IS NOT NULL")
         .withColumn("start", F.col("position") - _agreement("behind", "item_behind"))
         .withColumn("stop", F.col("position") + _agreement("ahead", "item_ahead"))
         .withColumn("is_passage", F.expr("stop - start >= needed"))
