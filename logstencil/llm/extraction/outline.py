@@ -43,6 +43,15 @@ _DESCRIPTIVE_WORDS = set("category closed enabled has no open tag with without".
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# Why text is skipped, weakest first. Some pages wrap all their content in a form or in a layout
+# named like furniture, so an article lifts the first cover and the main element the second too.
+_UNCOVERED, _IN_FORM, _IN_FURNITURE, _UNSEEN = range(4)
+_TAG_COVERS = {
+    **dict.fromkeys(_FURNITURE, _IN_FURNITURE),
+    **dict.fromkeys(_NOT_TEXT, _UNSEEN),
+    "form": _IN_FORM,
+}
+
 _LOOSE_TEXT_WEIGHT = 0.5
 _WRAPPER_PENALTY = 0.25
 _ARTICLE_BONUS = 1.5
@@ -77,7 +86,7 @@ class _Element:
     tag: str
     path: int
     start: int
-    is_skipped: bool
+    cover: int
     is_article: bool = False
     weight: float = 0.0
     largest_child: float = 0.0
@@ -92,7 +101,7 @@ class _Outliner(HTMLParser):
         super().__init__()
         self.blocks: list[str] = []
         self.containers: list[Container] = []
-        self._open = [_Element("body", path=0, start=0, is_skipped=False)]
+        self._open = [_Element("body", path=0, start=0, cover=_UNCOVERED)]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._plain_chars = 0
@@ -106,9 +115,10 @@ class _Outliner(HTMLParser):
         if tag in _VOID:
             return
         attributes = {name: value or "" for name, value in attrs}
+        cover = _TAG_COVERS.get(tag, _UNCOVERED)
         # In preformatted code, a class such as "comment" only selects a colour.
-        is_marked = attrs and not self._open_tags["pre"] and _is_marked_furniture(attributes)
-        is_furniture = bool(is_marked) or tag in _FURNITURE or tag in _NOT_TEXT
+        if attrs and not self._open_tags["pre"]:
+            cover = max(cover, _marked_cover(attributes))
         if tag == "a":
             self._in_link = "href" in attributes
             self._open[-1].links += 1
@@ -116,17 +126,19 @@ class _Outliner(HTMLParser):
             self._end_element("p")
             while self._open[-1].tag in _ENDS.get(tag, ()):
                 self._pop()
-        elif not (is_furniture or self._open_tags[tag]):
+        elif not (cover or self._open_tags[tag]):
             return
         parent = self._open[-1]
         parent.is_article |= tag == "h1" and len(self._open) > 1
         is_main = tag == "main" or attributes.get("role") == "main"
+        lifted = _IN_FURNITURE if is_main else _IN_FORM if tag == "article" else _UNCOVERED
+        cover = max(cover, parent.cover)
         self._open.append(
             _Element(
                 tag,
                 path=_extend_path(parent, tag, attributes) if tag in _CONTAINERS else parent.path,
                 start=len(self.blocks),
-                is_skipped=(parent.is_skipped or is_furniture) and not is_main,
+                cover=cover if cover > lifted else _UNCOVERED,
                 is_article=is_main or tag == "article",
             )
         )
@@ -140,7 +152,7 @@ class _Outliner(HTMLParser):
         self._end_element(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_skipped:
+        if not self._open[-1].cover:
             self._text.append(data)
             if not self._in_link:
                 self._plain_chars += len(data.strip(" \t\r\n|·•/,-"))
@@ -183,7 +195,7 @@ class _Outliner(HTMLParser):
         if self._open:
             parent = self._open[-1]
             parent.weight += element.weight
-            parent.links += 0 if element.is_skipped else element.links
+            parent.links += 0 if element.cover else element.links
             largest = element.weight if is_container else element.largest_child
             parent.largest_child = max(parent.largest_child, largest)
 
@@ -192,12 +204,13 @@ def _is_menu(element: _Element) -> bool:
     return element.links >= _MENU_LINKS and not element.weight
 
 
-def _is_marked_furniture(attributes: dict[str, str]) -> bool:
+def _marked_cover(attributes: dict[str, str]) -> int:
     if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
-        return True
+        return _UNSEEN
     names = " ".join(attributes[name] for name in ("class", "id", "role") if name in attributes)
     worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names.split())
-    return any(words & _FURNITURE_WORDS and not words & _DESCRIPTIVE_WORDS for words in worded)
+    is_marked = any(words & _FURNITURE_WORDS and not words & _DESCRIPTIVE_WORDS for words in worded)
+    return _IN_FURNITURE if is_marked else _UNCOVERED
 
 
 def _extend_path(parent: _Element, tag: str, attributes: dict[str, str]) -> int:

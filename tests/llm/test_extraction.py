@@ -31,6 +31,8 @@ def best_blocks(page: str) -> list[str]:
         '<div class="ad">Buy</div><p id="cookieNotice">Accept<div role="banner">Site</div>',
         '<section class="user-comments"><article><p>A long and heated remark</article></section>',
         '<p hidden>Secret</p><span style="display: none">Un<span>seen</span> words</span>',
+        "<main hidden><p>Another view</p></main><template><main>Placeholder</main></template>",
+        '<form id="comment-form"><article>Preview of your remark</article></form>',
         f"<ul>{LINKS}</ul>",
         "<svg><title>Logo</title></svg><![if old]><![unknown]>",
     ],
@@ -50,6 +52,7 @@ def test_furniture_is_left_out_inside_and_around_the_article(furniture):
         ('<body class="menu-open"><div class="has-sidebar tag-social">Kept</div>', ["Kept"]),
         ('<article class="comments-open"><pre>x <i class="comment"># y</i></pre>', ["x # y"]),
         ('<div class="nav-layout">Menu<main><p>Kept</main></div>', ["Kept"]),
+        ("<form>Search<article><p>Kept<form>Vote</form></article>Send</form>", ["Kept"]),
         ("<div><h1>Hi</h1><div><p>A much longer body</div></div>", ["Hi", "A much longer body"]),
         ("<title>Tab</title></div></p>Same<p>Same", ["Same", "Same"]),
         pytest.param("<div>" * 20_000 + "deep", ["deep"], id="deep nesting"),
