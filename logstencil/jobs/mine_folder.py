@@ -10,8 +10,9 @@ from logstencil.operators.template_metrics import most_frequent, summarize_minin
 from logstencil.operators.user_masks import lines_under_rules
 from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
-from logstencil.sinks.exports import publish_report
+from logstencil.sinks.exports import read_report, write_report
 from logstencil.sinks.ranked_lists import read_ranked_list, write_ranked_list
+from logstencil.sinks.write_once import replacing
 from logstencil.sources.csv_logs import read_csv_folder
 
 TOP_TEMPLATES = 5
@@ -48,18 +49,20 @@ def mine_folder(
 
     ``templates/log_type=<type>`` gets a ``count<TAB>template`` list for each type that has lines,
     ``summary`` each type's messages, templates and compression, and ``top_templates`` its top five.
-    A table of mask ``rules`` replaces the presets.
+    A table of mask ``rules`` replaces the presets. Earlier results stay in place until all new ones
+    are written, and are then kept below ``_replaced``.
     """
-    lists = f"{output_folder}/templates"
-    with scratch_scope():
+    with scratch_scope(), replacing(spark, output_folder) as draft:
         lines = folder_lines(spark, input_folder, limit, rules)
         mined = materialize(mine_lines(lines, settings))
         templates = mined.where("template != ''")
-        write_ranked_list(templates, lists, per=["log_type"], mode="overwrite")
+        write_ranked_list(templates, f"{draft}/templates", per=["log_type"])
         summary = summarize_mining(mined.selectExpr("*", "0 AS setting"), [settings])
         top = most_frequent(templates, TOP_TEMPLATES)
-        return MinedFolder(
-            read_ranked_list(spark, lists, per=["log_type"]),
-            publish_report(summary, f"{output_folder}/summary", mode="overwrite"),
-            publish_report(top, f"{output_folder}/top_templates", mode="overwrite"),
-        )
+        write_report(summary, f"{draft}/summary")
+        write_report(top, f"{draft}/top_templates")
+    return MinedFolder(
+        read_ranked_list(spark, f"{output_folder}/templates", per=["log_type"]),
+        read_report(spark, f"{output_folder}/summary", summary.schema),
+        read_report(spark, f"{output_folder}/top_templates", top.schema),
+    )

@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, unique: str) -> DataFram
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, unique: str) -> DataFrame:
-    """Left-join a table that has one row per ``key``, spreading the ``rows`` of a hot key.
+    """Left-join a table that has few rows per ``key``, spreading the ``rows`` of a hot key.
 
     The column ``unique`` gives each row a salt. A table row is copied only to the salts that its
     key really has, so rare keys cost nothing extra. Null is a key like any other.

@@ -19,9 +19,8 @@ def write_ranked_list(
     text: str = "template",
     header: bool = False,
     per: Sequence[str] = (),
-    mode: str = "errorifexists",
 ) -> None:
-    """Write ``line_count`` and the column ``text`` to ``folder`` in Spark's save ``mode``.
+    """Write ``line_count`` and the column ``text`` to ``folder``, which must not exist yet.
 
     With ``per``, each group that has rows gets its own list in a ``column=value`` subfolder.
     Sorting reads ``counts`` twice, so it should be cheap or stored.
@@ -33,7 +32,7 @@ def write_ranked_list(
         lists = counts.select(*per).distinct() if per else counts.sparkSession.range(0, 1, 1, 1)
         rows = rows.union(lists.selectExpr(*per, "NULL", rf"'count\t{text}'"))
     ranked = rows.orderBy(*per, F.desc_nulls_first("line_count"), "value").drop("line_count")
-    ranked.write.mode(mode).partitionBy(*per).text(folder)
+    ranked.write.partitionBy(*per).text(folder)
 
 
 def ranked_columns(text: str = "template") -> list[Column]:

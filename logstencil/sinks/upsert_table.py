@@ -19,6 +19,7 @@ class UpsertTable:
 
     A version is written once and never changed. The first in each span of ``compact_every``
     numbers holds the whole table, so reads never go further back and older ones may be archived.
+    A key may have several rows in a version, which together replace all its earlier ones.
     """
 
     spark: SparkSession
@@ -61,5 +62,5 @@ class UpsertTable:
         return version // self.compact_every == other // self.compact_every
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
         return changes.withColumn("age", age).where("age = 1 AND NOT withdrawn").drop("age")

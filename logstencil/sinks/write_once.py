@@ -1,6 +1,9 @@
 """Writes that are whole or absent, on file systems that rename a folder atomically."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from logstencil.runtime import files
 
@@ -16,3 +19,20 @@ def write_once(rows: DataFrame, table: str, part: str) -> None:
         rows.write.parquet(f"{draft}/{part}")
         if not files.exists(spark, f"{table}/{part}"):
             files.move(spark, f"{draft}/{part}", f"{table}/{part}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Lend a draft folder whose entries replace their namesakes in ``folder`` if all goes well.
+
+    A block that fails leaves the earlier entries in place. Nothing is deleted: the replaced ones
+    are kept in ``_replaced/1``, ``_replaced/2`` and so on.
+    """
+    with files.OwnFolder(spark, folder, "_draft") as draft:
+        yield draft
+        kept = filter(str.isdecimal, files.children(spark, f"{folder}/_replaced"))
+        archive = f"{folder}/_replaced/{max(map(int, kept), default=0) + 1}"
+        for name in files.children(spark, draft):
+            if files.exists(spark, f"{folder}/{name}"):
+                files.move(spark, f"{folder}/{name}", f"{archive}/{name}")
+            files.move(spark, f"{draft}/{name}", f"{folder}/{name}")

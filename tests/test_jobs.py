@@ -1,6 +1,7 @@
 """The file-to-file jobs and their command line."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,7 @@ from logstencil.jobs.mine_text import mine_text_folder
 from logstencil.jobs.sweep import sweep_folder
 from logstencil.plans import tuning
 from logstencil.plans.sql import sql_for
+from logstencil.sinks.write_once import replacing
 from tests.support import brute_force
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, text_of, tuples
@@ -88,6 +90,16 @@ def test_a_rerun_replaces_the_lists(spark, tmp_path):
     mine_folder(spark, second, str(lists.parent))
     assert text_of(lists / "log_type=service") == "1\tup\n"
     assert not (lists / "log_type=envoy").exists()
+    assert text_of(tmp_path / "out/_replaced/1/templates/log_type=service").startswith("2\tdoor")
+
+
+def test_a_failed_rerun_leaves_the_earlier_results(spark, tmp_path):
+    folder = write_files(tmp_path, {"summary/part.csv": "old"})
+    with pytest.raises(InterruptedError), replacing(spark, folder) as draft:
+        write_files(Path(draft), {"summary/part.csv": "new"})
+        raise InterruptedError
+    assert [path.name for path in tmp_path.iterdir()] == ["summary"]
+    assert (tmp_path / "summary/part.csv").read_text() == "old"
 
 
 def test_other_jobs_leave_an_existing_output_alone(spark, tmp_path):
