@@ -33,7 +33,8 @@ def embedding_groups(
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing.
     Neither do vectors of different lengths. Equal vectors always link. Rows without an id are left
-    out, and rows that share one count once.
+    out, and rows that share one count once. Other columns are ignored whatever their names, and an
+    empty table gives an empty result.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1 and sample_size > 0):
         raise ValueError("min_cosine and recall must lie between 0 and 1, and sample_size above 0")

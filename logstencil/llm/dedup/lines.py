@@ -27,7 +27,8 @@ def remove_repeated_lines(
     ``spans`` are the maximal half-open ranges of deleted lines, and ``text`` is what remains.
 
     Null counts as empty. Of equal documents the lowest id keeps the text. Rows without an id are
-    left out, and rows that share one count once.
+    left out, and rows that share one count once. Long texts are read whole, other columns are
+    ignored whatever their names, and an empty table gives an empty result.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be positive")

@@ -28,7 +28,9 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int =
     most ``max_bits`` bits are linked, and ``component_id`` is the lowest id that links lead to.
 
     A text with fewer words is one shingle. Null, empty and blank texts have the fingerprint 0 and
-    so form one group. Rows without an id are left out, and rows that share one count once.
+    so form one group. Rows without an id are left out, and rows that share one count once. A tied
+    bit is 0. Long texts are read whole, other columns are ignored whatever their names, and an
+    empty table gives an empty result.
     """
     if shingle_words < 1 or not 0 <= max_bits < BITS:
         raise ValueError(f"shingle_words must be positive and max_bits from 0 to {BITS - 1}")

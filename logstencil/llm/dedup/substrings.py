@@ -41,8 +41,9 @@ def remove_repeated_substrings(documents: DataFrame, min_bytes: int = 100) -> Da
     are the maximal half-open ranges of removed bytes and ``kept`` is the rest. It is binary,
     because a span may end inside a character.
 
-    Null counts as empty, and a shorter text stays whole. Of equal documents the lowest id keeps
-    the text. Rows without an id are left out, and rows that share one count once.
+    Null counts as empty, and a shorter text stays whole. Of equal documents the lowest id keeps the
+    text. Rows without an id are left out, and rows that share one count once. Long texts are read
+    whole, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -44,7 +44,9 @@ def extract_main_text(pages: DataFrame, min_votes: int = 2) -> DataFrame:
     container. Ties go to the lower path hash.
 
     Null or empty HTML gives an empty text, and broken markup is read as far as it goes. Rows
-    without an id are left out; of rows that share one, the greatest HTML counts.
+    without an id are left out; of rows that share one, the greatest HTML counts. Long pages are
+    read whole, other columns are ignored whatever their names, and an empty table gives an empty
+    result.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", "html")
     parsed = one_row_per_id(rows, "page_id", "html").mapInArrow(_parse, from_arrow_schema(_OUTLINE))

@@ -38,8 +38,10 @@ def benchmark_overlap(
     contaminated if some words are hit, and at least ``min_percent`` of all.
 
     Null and empty texts have no words: such documents are clean and such items match nothing.
-    Documents without an id are left out, and rows that share one count once. An item without an
-    id hits words but is not listed, and a repeated item id is listed once.
+    Documents without an id are left out, and rows that share one count once. An item without an id
+    hits words but is not listed, and a repeated item id is listed once. An empty benchmark hits
+    nothing. Long texts are read whole, other columns are ignored whatever their names, and an empty
+    table gives an empty result.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")

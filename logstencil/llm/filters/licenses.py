@@ -70,7 +70,8 @@ def find_licenses(documents: DataFrame, texts: Sequence[LicenseText] = LICENSE_T
     A word more than ``CONTEXT_WORDS`` from any intact k-gram counts as edited.
 
     Null and empty texts have no words and no matches. Rows without an id are left out, and rows
-    that share one count once.
+    that share one count once. Long texts are read whole, other columns are ignored whatever their
+    names, and an empty table gives an empty result.
     """
     wordings = [_Wording(text) for text in texts]
     widths = sorted({wording.gram_words for wording in wordings} or {GRAM_WORDS})

@@ -83,7 +83,8 @@ def quality_scores(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Per document ``doc_id, score``: the probability that its text is good.
 
     Null, empty and blank texts have no n-grams and all get the score of the bias alone. Rows
-    without an id are left out, and rows that share one count once.
+    without an id are left out, and rows that share one count once. Long texts are read whole, other
+    columns are ignored whatever their names, and an empty table gives an empty result.
     """
     score = _score(documents.sparkSession, model)
     return texts_of(documents).select("doc_id", score.alias("score"))

@@ -51,8 +51,9 @@ def plan_mix(
     others. The words taken from a source differ from its target by at most half a document.
 
     Null is a source like any other. A source without a positive weight gets no copies, and neither
-    does a null, empty or blank text. Rows without an id are left out, and rows that share one
-    count once. Weights of the same source add up.
+    does a null, empty or blank text. Rows without an id are left out, and rows that share one count
+    once. Weights of the same source add up. Long texts are read whole, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     if budget < 0 or max_copies < 1:
         raise ValueError("budget must not be negative and max_copies must be positive")

@@ -64,9 +64,10 @@ def write_token_files(
 ) -> None:
     """Encode every whole text and write the ids below ``folder``, which must not hold any yet.
 
-    The session's shuffle settings decide the number of shards. A null or empty text is just the
-    end id. Rows without an id are left out. Rows that share an id are all written, ordered by
-    text, so the repeats of a mix survive. Bytes that are not UTF-8 are read as U+FFFD.
+    The session's shuffle settings decide the number of shards. A null or empty text is just the end
+    id. Rows without an id are left out. Rows that share an id are all written, ordered by text, so
+    the repeats of a mix survive. Bytes that are not UTF-8 are read as U+FFFD. Other columns are
+    ignored whatever their names, and an empty table gives files that read back as empty.
     """
     spark = documents.sparkSession
     index_path = unused(spark, f"{folder}/index")
