@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstencil.functions.text import wildcard_count
-from logstencil.matching.probe_join import similar_pairs
+from logstencil.matching.covers import with_covers
 from logstencil.operators.graphs import component_roots
 from logstencil.operators.lines import tokenized_templates, with_tokens
 from logstencil.runtime.scratch import materialize
@@ -24,18 +23,7 @@ def covered_templates(exports: DataFrame) -> DataFrame:
     Returns ``log_type, template, line_count, cover_count`` and ``closest_cover``, the covering
     text with the fewest wildcards. A template without constants covers nothing.
     """
-    templates = _distinct_templates(exports)
-    general = templates.where(wildcard_count("tokens").between(1, F.col("n_tokens") - 1))
-    general = general.withColumnRenamed("first_seq", "template_id").withColumn("st", F.lit(1.0))
-    covers = (
-        similar_pairs(templates, general)
-        .where("template_id != first_seq")
-        .join(general.selectExpr("template_id", "template AS cover"), "template_id")
-    )
-    return covers.groupBy("log_type", "template", "line_count").agg(
-        F.count("*").alias("cover_count"),
-        F.expr("min(struct(wildcards, cover)).cover AS closest_cover"),
-    )
+    return with_covers(_distinct_templates(exports).select("log_type", "template", "line_count"))
 
 
 def _digests(seed: int) -> tuple[Column, Column]:

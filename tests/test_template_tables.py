@@ -1,21 +1,25 @@
 """Merging and relating exported templates."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
 
 from logstencil.jobs.catalog_store import CatalogStore
+from logstencil.matching import covers
 from logstencil.operators import graphs
 from logstencil.plans import catalog, exports, inputs
+from logstencil.plans.sql import sql_for
 from logstencil.runtime import files
 from logstencil.runtime.literals import literal_frame
 from logstencil.sources.tables import SCHEMAS
 from tests.support import brute_force
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, tuples
+from tests.support.metrics import most_rows_in_a_step
+from tests.support.store import Store
 
 
 def exported(store) -> list:
@@ -45,6 +49,35 @@ def test_merge_until_stable(spark, store):
     )
 
 
+def test_covers_are_counted_without_listing_the_pairs(spark, tmp_path):
+    variants = [" ".join(picks) for picks in product(*((word, "<*>") for word in "abcdefghijkl"))]
+    rows = [(seq, 0, "s", "service", text, 1, 0.5) for seq, text in enumerate(variants)]
+    covered = exports.redundant_templates(spark, Store.create(tmp_path, shard_templates=rows).path)
+    # Every choice of a variant's constants covers it, except all and none.
+    counts = {text: 2 ** (12 - text.count("<*>")) - 2 for text in variants}
+    expected = {text: count for text, count in counts.items() if count > 0}
+    assert {row.template: row.cover_count for row in covered.collect()} == expected
+    assert most_rows_in_a_step(covered) < sum(expected.values()) / 5
+
+
+def test_covers_add_up_across_blocks_and_lanes(spark, store, monkeypatch, set_conf):
+    monkeypatch.setattr(covers, "BLOCK_TOKENS", 20)
+    monkeypatch.setattr(covers, "LANE_TOKENS", 50)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(
+        exports.redundant_templates(spark, store.path), store.query(sql_for("redundant_templates"))
+    )
+
+
+def test_covers_are_found_when_runs_number_their_exports_alike(spark, tmp_path):
+    texts = ["a b", "a <*>", "c d"]
+    rows = [(1, run_ts, "s", "service", text, 1, 0.5) for run_ts, text in enumerate(texts)]
+    assert_same_rows(
+        exports.redundant_templates(spark, Store.create(tmp_path, shard_templates=rows).path),
+        [("service", "a b", 1, 1, "a <*>")],
+    )
+
+
 def one_edit_apart(one: tuple, other: tuple) -> bool:
     short, long = sorted((one, other), key=len)
     if len(short) == len(long):
