@@ -33,7 +33,7 @@ def folder_lines(
     messages = typed_messages(read_csv_folder(spark, folder))
     chosen = first_of_each_type(messages, limit, ["file_path", "seq"])
     if rules is None:
-        return to_lines(chosen, keep_blank=True)
+        return to_lines(chosen, keep_blank=True, batched=True)
     return lines_under_rules(chosen, rules, keep_blank=True)
 
 

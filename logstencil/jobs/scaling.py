@@ -17,7 +17,7 @@ _TRIAL = """experiment STRING, data_share DOUBLE, workers INT, line_count BIGINT
 
 def _time_mining(records: DataFrame, share: float, workers: int) -> tuple[int, int, float]:
     started = time.perf_counter()
-    lines = to_lines(typed_messages(records.sample(fraction=share, seed=0)))
+    lines = to_lines(typed_messages(records.sample(fraction=share, seed=0)), batched=True)
     mined = mine_lines(lines, max_tasks=workers)
     line_count, templates = mined.agg(F.sum("line_count"), F.count("*")).first()
     return line_count or 0, templates, time.perf_counter() - started

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logstencil.functions.batch_masks import ascii_line
 from logstencil.functions.log_types import LOG_TYPES, type_by_suffix
 from logstencil.functions.masks import MaskRule, mask, mask_by_type
 from logstencil.functions.text import squeeze, strip, tokens, unless_empty
@@ -51,20 +52,29 @@ def with_tokens(rows: DataFrame, squeezed: str = "masked_line") -> DataFrame:
 
 
 def to_lines(
-    messages: DataFrame, rules: Sequence[MaskRule] | None = None, keep_blank: bool = False
+    messages: DataFrame,
+    rules: Sequence[MaskRule] | None = None,
+    keep_blank: bool = False,
+    batched: bool = False,
 ) -> DataFrame:
     """Mask and tokenise ``value`` with ``rules``, by default the preset of each row's log type.
 
     Messages left without tokens are dropped unless ``keep_blank`` is set. Mining then gathers
     them under the empty template, which lets a job count them without reading its input twice.
+
+    With ``batched``, the presets mask ASCII messages in Arrow batches. That gives the same lines
+    in less time but needs Python workers, so it suits jobs that have them anyway, such as mining.
     """
     value = F.col("value")
     masked = mask_by_type(value, F.col("log_type")) if rules is None else mask(value, rules)
     line = squeeze(F.col("masked_line"))
+    if batched and rules is None:
+        messages = messages.withColumn("_ascii_line", ascii_line(value, F.col("log_type")))
+        masked, line = F.when(F.isnull("_ascii_line"), masked), F.coalesce("_ascii_line", line)
     return with_tokens(
-        messages.withColumn("masked_line", masked).withColumn(
-            "masked_line", line if keep_blank else unless_empty(line)
-        )
+        messages.withColumn("masked_line", masked)
+        .withColumn("masked_line", line if keep_blank else unless_empty(line))
+        .drop("_ascii_line")
     )
 
 

@@ -19,9 +19,11 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_messages(spread(records(spark, data_dir)))
 
 
-def lines(spark: SparkSession, data_dir: str, keep_blank: bool = False) -> DataFrame:
+def lines(
+    spark: SparkSession, data_dir: str, keep_blank: bool = False, batched: bool = False
+) -> DataFrame:
     """The messages, masked with the preset of their type and tokenised."""
-    return to_lines(messages(spark, data_dir), keep_blank=keep_blank)
+    return to_lines(messages(spark, data_dir), keep_blank=keep_blank, batched=batched)
 
 
 def plain_records(spark: SparkSession, data_dir: str) -> DataFrame:

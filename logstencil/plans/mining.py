@@ -26,7 +26,7 @@ def mine_templates(
     spark: SparkSession, data_dir: str, settings: MiningSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The templates of each log type and their line counts, mined in a single scan."""
-    return mine_lines(inputs.lines(spark, data_dir), settings)
+    return mine_lines(inputs.lines(spark, data_dir, batched=True), settings)
 
 
 def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from logstencil.functions import masks
+from logstencil.functions.batch_masks import ascii_line
 from logstencil.functions.regex import jvm_regex
 from logstencil.learning.mask_rules import propose_rules
+from logstencil.operators.lines import to_lines
 from logstencil.plans import masking
 from logstencil.runtime.literals import literal_frame
 from tests.support import brute_force
@@ -66,6 +68,35 @@ def test_patterns_mean_what_they_mean_in_python(spark, pattern):
     assert masked(spark, texts, [(pattern, "@")]) == [re.sub(pattern, "@", text) for text in texts]
 
 
+@pytest.mark.parametrize("keep_blank", [False, True])
+def test_batched_masking_gives_the_same_lines(spark, keep_blank):
+    around = [f"{c}1{c}{c}1.2.3.4:5{c}{TRACES[0]}{c}[1m{c}" for c in map(chr, range(256))]
+    rows = [(name, text) for text in jumbles(5000) + around for name in masks.MASKS_BY_TYPE]
+    frame = literal_frame(spark, rows, "log_type STRING, value STRING")
+    expected = [
+        (name, text, " ".join(brute_force.mask(text, brute_force.PRESETS[name]).split()))
+        for name, text in rows
+    ]
+    assert_same_rows(
+        to_lines(frame, keep_blank=keep_blank, batched=True).drop("tokens", "n_tokens"),
+        [row for row in expected if keep_blank or row[2]],
+    )
+    assert_same_rows(
+        frame.select("*", ascii_line(F.col("value"), F.col("log_type"))),
+        [(name, text, line if text.isascii() else None) for name, text, line in expected],
+    )
+
+
+def test_batched_masking_treats_odd_messages_as_the_jvm_does(spark):
+    # The bytes that are not UTF-8 are made up for the test.
+    values = "explode(array('a 1', NULL, CAST(X'3120FF2032' AS STRING))) AS value"
+    frame = spark.range(1).selectExpr("'service' AS log_type", values)
+    both = (to_lines(frame, keep_blank=True, batched=batched) for batched in (True, False))
+    assert_same_rows(*(lines.select(F.hex("masked_line")) for lines in both))
+    with pytest.raises(SparkRuntimeException, match="audit"):
+        to_lines(frame.withColumn("log_type", F.lit("audit")), batched=True).collect()
+
+
 def test_white_space_is_that_of_python(spark):
     characters = [chr(code) for code in range(0x3100)]
     frame = literal_frame(spark, [(character,) for character in characters], "text STRING")
