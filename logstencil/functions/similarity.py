@@ -3,19 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logstencil.functions.text import WILDCARD
-
-
-def similarity(tokens: Column, template: Column) -> Column:
-    """The share of the template's constants that ``tokens`` has at the same position.
-
-    A template of only wildcards scores 1 against itself and 0 against anything else.
-    """
-    agreed = F.zip_with(tokens, template, lambda mine, its: (mine == its) & (its != WILDCARD))
-    constants = F.size(F.array_remove(template, WILDCARD))
-    share = F.try_divide(F.size(F.array_remove(agreed, False)), constants)
-    return F.coalesce(share, (tokens == template).cast("double"))
-
 
 def jaccard(left: Column, right: Column) -> Column:
     """The overlap of two arrays of distinct tokens over their union; 0 if both are empty."""

@@ -7,7 +7,7 @@ from logstencil.matching.catalog import match_lines
 from logstencil.operators.clustering import cluster_lines
 from logstencil.operators.merging import merge_with_members, usable_exports
 from logstencil.runtime.files import unused
-from logstencil.runtime.scratch import scratch_scope
+from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
 from logstencil.sinks.exports import (
     as_catalog,
@@ -49,6 +49,8 @@ def merge_exports(
 
 def with_matched_lines(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``matched_lines``: how many of ``lines`` each template wins."""
-    wins = match_lines(lines, catalog).groupBy("template_id").count()
-    counted = catalog.join(wins.withColumnRenamed("count", "matched_lines"), "template_id", "left")
-    return counted.fillna({"matched_lines": 0})
+    # Equal lines have the same winner, so they are counted in one scan and matched once.
+    counted = materialize(lines.groupBy("log_type", "masked_line").count())
+    matched_lines = F.sum("count").alias("matched_lines")
+    wins = match_lines(counted, catalog).groupBy("template_id").agg(matched_lines)
+    return catalog.join(wins, "template_id", "left").fillna({"matched_lines": 0})

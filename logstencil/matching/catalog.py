@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from logstencil.matching.map_side import SmallCatalog, fetch_if_small
 from logstencil.matching.nearest import nearest_by_tokens
-from logstencil.matching.probe_join import overlapping_pairs, similar_pairs
+from logstencil.matching.probe_join import overlapping_pairs
+from logstencil.matching.tiles import similar_pairs
 from logstencil.operators.lines import to_lines, tokenized_templates, typed_messages, with_tokens
 from logstencil.operators.lookups import lookup
 from logstencil.runtime.scratch import materialize
@@ -37,10 +38,9 @@ def match_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     if (small := fetch_if_small(templates)) is not None:
         best_hit = F.inline_outer(SmallCatalog(small).hits(best_only=True))
         return lines.select("*", best_hit).drop("wildcards")
-    pairs = similar_pairs(with_tokens(lines.select(*_LINE).distinct()), templates)
-    best = F.expr("min(struct(-score, -wildcards, template_id, score)) AS best")
+    distinct = with_tokens(lines.select(*_LINE).distinct()).drop("tokens")
     line = F.struct(*_LINE).alias("_line")
-    winners = pairs.groupBy(*_LINE).agg(best).select(line, "best.template_id", "best.score")
+    winners = similar_pairs(distinct, templates, best_only=True).select(line, "template_id", "score")
     # Lines without a seq have been made distinct, so none of them can flood the join.
     unique = "seq" if "seq" in lines.columns else "_line"
     matched = lookup(lines.select("*", line), materialize(winners), "_line", unique)

@@ -8,13 +8,11 @@ its *probes*, and a line is only scored against the templates whose probe it hol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logstencil.functions.similarity import jaccard, similarity
-from logstencil.functions.text import WILDCARD, wildcard_count
+from logstencil.functions.similarity import jaccard
+from logstencil.functions.text import WILDCARD
 from logstencil.runtime.scratch import materialize
 
-_PLACE = ["log_type", "n_tokens", "position", "token"]
 _WORD = ["log_type", "token"]
-_LANES = 256
 
 
 def _probes(features: DataFrame, feature: list[str]) -> DataFrame:
@@ -41,35 +39,6 @@ def _candidates(
     return pairs.join(numbered, "_line").join(patterns, "template_id")
 
 
-def similar_pairs(lines: DataFrame, templates: DataFrame) -> DataFrame:
-    """Pair tokenised lines with the templates of their type and length that they resemble.
-
-    ``templates`` has ``template_id, log_type, tokens, n_tokens, st``. The result has the columns
-    of ``lines`` with ``template_id, score, wildcards`` for every score of at least ``st``.
-    """
-    size = F.col("n_tokens") - wildcard_count("tokens")
-    reachable = templates.where("st <= 1").withColumn("size", size)
-    cells = reachable.where("st > 0").select("*", F.posexplode("tokens").alias("position", "token"))
-    rarest = _probes(cells.where(F.col("token") != WILDCARD), _PLACE)
-    # Templates that need no constant in common are probed by an empty token that every line has.
-    # Lines hold it at one of many positions, so that they do not all meet in one task.
-    unconditional = reachable.where("st <= 0 OR size = 0").selectExpr(
-        "template_id",
-        "log_type",
-        "n_tokens",
-        f"explode(sequence(1, {_LANES})) AS position",
-        "'' AS token",
-    )
-    places = F.expr(f"""inline(array_append(
-        transform(tokens, (token, position) -> struct(position AS position, token AS token)),
-        struct(pmod(hash(_line), {_LANES}) + 1 AS position, '' AS token)))""")
-    candidates = _candidates(lines, places, rarest.unionByName(unconditional), templates)
-    scored = candidates.withColumn("score", similarity(F.col("tokens"), F.col("pattern")))
-    return scored.where("score >= cut").select(
-        *lines.columns, "template_id", "score", wildcard_count("pattern").alias("wildcards")
-    )
-
-
 def _as_sets(rows: DataFrame) -> DataFrame:
     sets = rows.withColumn("tokens", F.array_distinct(F.array_remove("tokens", WILDCARD)))
     return sets.withColumn("n_tokens", F.size("tokens"))

@@ -80,7 +80,8 @@ def rebuild_catalog_from_exports(
     spark: SparkSession, data_dir: str, output_folder: str | None = None
 ) -> DataFrame:
     """Export each file's clusters, merge them into a new catalog, and match the logs against it."""
-    folder, lines = output_folder or scratch_folder(spark), inputs.lines(spark, data_dir)
+    folder = output_folder or scratch_folder(spark)
+    lines = inputs.lines(spark, data_dir, batched=True)
     export_clusters(lines, f"{folder}/exports")
     catalog = merge_exports(spark, f"{folder}/exports", f"{folder}/known_templates.parquet")
     return with_matched_lines(catalog, lines)

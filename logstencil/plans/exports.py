@@ -81,5 +81,5 @@ def write_template_records(
 ) -> DataFrame:
     """Each file's mined clusters as JSON records in ``records``, ready to merge or match with."""
     folder = f"{output_folder or scratch_folder(spark)}/records"
-    export_clusters(inputs.lines(spark, data_dir), folder)
+    export_clusters(inputs.lines(spark, data_dir, batched=True), folder)
     return read_cluster_records(spark, folder)
