@@ -40,17 +40,19 @@ WIDEST_WAVE = 4096
 
 
 class Folded(NamedTuple):
-    """The result of a fold. Both frames carry the group keys and ``rule``, the rule's index.
+    """The result of a fold. All frames carry the group keys, the first two also a ``rule`` index.
 
     Attributes:
         clusters: ``first_seq``, ``seeded``, the final ``text``, ``route`` and ``st``, the summed
             ``line_count`` and ``row_count``, ``took_rows`` (false for a seed that took none), and
             the adaptive state ``digits`` and ``drift``.
         labels: ``seq``, ``text`` and its cluster's ``first_seq`` for each ``labelled`` row.
+        rows: The input as it was stored, which can be read again without computing it again.
     """
 
     clusters: DataFrame
     labels: DataFrame
+    rows: DataFrame
 
 
 def fold_in_order(
@@ -70,11 +72,11 @@ def fold_in_order(
     partitions = max(core_count(rows.sparkSession), slicing.loads)
     if slicing.later_slices is not None:
         outcome = _fold_slices(slicing, keys, new_rules, start, partitions)
-        return Folded(_add_up_slices(clusters_of(outcome), keys), _labels(outcome, keys))
+        return Folded(_add_up_slices(clusters_of(outcome), keys), _labels(outcome, keys), rows)
     outcome = fold_once([rows, *start], keys, new_rules, partitions=partitions)
     if "labelled" in rows.columns:
         outcome = materialize(outcome)
-    return Folded(clusters_of(outcome), _labels(outcome, keys))
+    return Folded(clusters_of(outcome), _labels(outcome, keys), rows)
 
 
 def _slice(rows: DataFrame, keys: list[str]) -> Slicing:

@@ -1,10 +1,11 @@
 """The per-row step of clustering: which cluster takes a text, given the clusters so far.
 
-The answer depends on every earlier row, which no Spark aggregate can express. Masking, routing,
+The answer depends on every earlier row, which no Spark aggregate can express. Masking,
 partitioning, ordering and combining all happen in Spark around this step.
 
 There is a rule for lines and one for templates. Both can ``place`` a text, ``admit`` a ready-made
-cluster and list their ``clusters``.
+cluster and list their ``clusters``. After placing a text that changed nothing, their ``scope`` is
+what the choice depended on: an equal text goes the same way until the scope's ``changes`` go up.
 """
 
 import math
@@ -15,6 +16,7 @@ from operator import eq
 import numpy as np
 
 from logstencil.functions.text import WILDCARD
+from logstencil.operators.routing import ascii_route
 from logstencil.settings import MiningSettings
 
 _SCAN_LIMIT = 8
@@ -63,6 +65,7 @@ class Rivals:
 
     def __init__(self) -> None:
         self.clusters: list[Cluster] = []
+        self.changes = 0
         self._slots: dict[Cluster, int] = {}
         self._holders: dict[tuple, array] = {}
         self._constants, self._thresholds = array("d"), array("d")
@@ -79,8 +82,13 @@ class Rivals:
         needed = (thresholds - 2 * _TOLERANCE) * np.frombuffer(self._constants)
         return [self.clusters[slot] for slot in (shared >= needed).nonzero()[0].tolist()]
 
+    def add(self, cluster: Cluster) -> None:
+        self.changes += 1
+        self.clusters.append(cluster)
+
     def refresh(self, cluster: Cluster) -> None:
         """Take note of a cluster's new constant count and threshold."""
+        self.changes += 1
         if (slot := self._slots.get(cluster)) is not None:
             self._constants[slot], self._thresholds[slot] = cluster.constants, cluster.st
 
@@ -96,10 +104,16 @@ class LineRule:
     """Clusters lines of one length. A line only meets the clusters at the end of its route."""
 
     def __init__(self, settings: MiningSettings) -> None:
-        self._settings = settings
+        self.changes = 0
+        self._last_leaf: Rivals | None = None
+        self._settings, self._route_length = settings, settings.route_length
         self._named_keys: dict[tuple, set[str]] = {}
         self._leaves: dict[tuple, Rivals] = {}
 
+    @property
+    def scope(self) -> "Rivals | LineRule":
+        return self._last_leaf or self
+
     def clusters(self) -> list[Cluster]:
         return [cluster for leaf in self._leaves.values() for cluster in leaf.clusters]
 
@@ -112,15 +126,25 @@ class LineRule:
                 named.add(key)
             path += (key if key in named else WILDCARD,)
         cluster.route = path
-        self._leaves.setdefault(path, Rivals()).clusters.append(cluster)
+        self._leaves.setdefault(path, Rivals()).add(cluster)
+        self.changes += 1
 
     def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> Placed:
-        """Put a line in the best cluster of its leaf or a new one. Its own ``st`` is ignored."""
-        route = route[: self._settings.route_length]
-        path = ()
+        """Put a line in the best cluster of its leaf or a new one. Its own ``st`` is ignored.
+
+        An ASCII line may come without its ``route``.
+        """
+        route = route[: self._route_length] or ascii_route(tokens, self._route_length)
+        path, may_move = (), False
         for key in route:
-            path += (key if key in self._named_keys.get(path, ()) else WILDCARD,)
+            if key != WILDCARD and key not in (named := self._named_keys.get(path, ())):
+                # While its parent has room, a line in another leaf can still give it a branch.
+                may_move = may_move or len(named) < self._settings.max_children - 1
+                path += (WILDCARD,)
+            else:
+                path += (key,)
         leaf = self._leaves.get(path)
+        self._last_leaf = None if may_move else leaf
         best, best_rank = None, (0.0, 0)
         for cluster in leaf.shortlist(tokens) if leaf else ():
             rank = (cluster.score(tokens), -cluster.constants)
@@ -132,6 +156,7 @@ class LineRule:
         widened = best_rank[0] < 1 and best.widen(tokens)
         if tightened or widened:
             leaf.refresh(best)
+            self.changes += 1
         return best, tightened or widened
 
     def _found(self, seq: int, tokens: list[str], route: list[str]) -> Cluster:
@@ -170,13 +195,17 @@ class MergeRule:
         self._settle_at = settle_at
         self._entries = Rivals()
 
+    @property
+    def scope(self) -> Rivals:
+        return self._entries
+
     def clusters(self) -> list[Cluster]:
         while self._settle_at is not None and self._merge_entries():
             pass
         return self._entries.clusters
 
     def admit(self, cluster: Cluster) -> None:
-        self._entries.clusters.append(cluster)
+        self._entries.add(cluster)
 
     def place(self, seq: int, tokens: list[str], route: list[str], st: float) -> Placed:
         """Put a template in the most similar entry or a new one. Its ``route`` is ignored."""
@@ -184,8 +213,8 @@ class MergeRule:
         scores = [entry.score(tokens) for entry in rivals]
         if scores and (top := max(scores)) >= st:
             best = rivals[scores.index(top)]
-            widened = top < 1 and best.widen(tokens)
-            self._entries.refresh(best)
+            if widened := top < 1 and best.widen(tokens):
+                self._entries.refresh(best)
             return best, widened
         entry = Cluster(seq, tokens, st)
         self.admit(entry)

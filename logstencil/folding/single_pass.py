@@ -12,6 +12,8 @@ row that was labelled or *shaping*, that is, founded, widened or tightened a clu
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import repeat, takewhile
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +24,16 @@ from logstencil.runtime.sorted_groups import map_sorted_groups
 NewRule = Callable[[], LineRule | MergeRule]
 
 _REMEMBERED_TOKENS = 500_000
-# The optional columns with their defaults, in the order in which _fold_rows unpacks them.
+# The optional columns with their defaults in SQL and Python, in the order that _fold_rows unpacks.
 _DEFAULTS = {
-    "route": "''",
-    "st": "0D",
-    "line_count": "1L",
-    "row_count": "1L",
-    "labelled": "false",
-    "seeded": "false",
-    "digits": "0",
-    "drift": "0L",
+    "route": ("''", ""),
+    "st": ("0D", 0.0),
+    "line_count": ("1L", 1),
+    "row_count": ("1L", 1),
+    "labelled": ("false", False),
+    "seeded": ("false", False),
+    "digits": ("0", 0),
+    "drift": ("0L", 0),
 }
 _OUTCOME = """
     rule INT, first_seq BIGINT, seq BIGINT, text STRING, route STRING, st DOUBLE,
@@ -40,26 +42,31 @@ _OUTCOME = """
 """
 _NOT_A_REPORT = (False, False)
 _NOT_A_CLUSTER = (None,) * 5
+_NOT_SEEN = (None,) * 3
 
 
-def _fold_rows(new_rules: Sequence[NewRule], rows: Iterator[tuple]) -> Iterator[tuple]:
-    # Until the next shaping row, a text that was seen before goes where it went then.
+def _fold_rows(
+    new_rules: Sequence[NewRule], rows: Iterator[tuple], padding: tuple = ()
+) -> Iterator[tuple]:
+    # Until a row shapes the clusters that it could meet, a text goes where it went before.
     folds = [(index, new_rule(), {}) for index, new_rule in enumerate(new_rules)]
+    rows = map(add, rows, repeat(padding))
     for seq, text, route, st, line_count, row_count, labelled, seeded, digits, drift in rows:
         tokens = None
         for index, rule, recent in folds:
-            cluster, shaping = recent.get((text, st)), False
+            cluster, scope, changes = recent.get((text, st), _NOT_SEEN)
+            shaping = False
             if seeded:
                 cluster = Cluster(seq, text.split(" "), st, tuple(route.split()))
                 cluster.seeded, cluster.digits, cluster.drift = True, digits, drift
                 rule.admit(cluster)
-            elif cluster is None:
+            elif cluster is None or scope.changes != changes:
                 tokens = tokens or text.split(" ")
                 cluster, shaping = rule.place(seq, tokens, route.split(), st)
-                if shaping or len(recent) * len(tokens) > _REMEMBERED_TOKENS:
+                if len(recent) * len(tokens) > _REMEMBERED_TOKENS:
                     recent.clear()
-                else:
-                    recent[text, st] = cluster
+                if not shaping:
+                    recent[text, st] = cluster, (scope := rule.scope), scope.changes
             cluster.line_count += line_count
             cluster.row_count += row_count
             if row_count and not seeded:
@@ -82,7 +89,7 @@ def _cluster_row(rule: int, cluster: Cluster) -> tuple:
 def with_defaults(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Just the keys and all the columns that a row can have."""
     given = set(rows.columns)
-    optional = (name if name in given else f"{value} {name}" for name, value in _DEFAULTS.items())
+    optional = (name if name in given else f"{sql} {name}" for name, (sql, _) in _DEFAULTS.items())
     return rows.selectExpr(*keys, "seq", "text", *optional)
 
 
@@ -96,8 +103,12 @@ def fold_once(
 ) -> DataFrame:
     """The outcome of folding all ``parts`` under each rule: seeds first, then by ``order``."""
     rows = reduce(DataFrame.union, (with_defaults(part, keys) for part in parts))
-    fold = partial(_fold_rows, new_rules)
-    seeds_first = [F.desc("seeded"), *order]
+    # The last columns, as far as no part has them, are filled in by the task and not shuffled.
+    given = {name for part in parts for name in part.columns}
+    absent = list(takewhile(lambda name: name not in given, reversed(_DEFAULTS)))[::-1]
+    rows = rows.drop(*absent)
+    fold = partial(_fold_rows, new_rules, padding=tuple(_DEFAULTS[name][1] for name in absent))
+    seeds_first = [F.desc("seeded"), *order] if "seeded" in given else order
     return map_sorted_groups(rows, keys, seeds_first, fold, _OUTCOME, partitions, placement)
 
 

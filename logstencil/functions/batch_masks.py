@@ -2,8 +2,12 @@
 
 Arrow's regular expressions know digits, words and white space in ASCII only. On ASCII text they
 mean what :mod:`~logstencil.functions.regex` describes, so any other text is left to the JVM.
+
+No preset of a log type matches across a space, so each distinct word of a batch is masked once.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -15,14 +19,26 @@ from logstencil.functions.masks import MASKS_BY_TYPE, MaskRule
 _SQUEEZE = MaskRule(r"[\t-\r\x1c-\x20]{2,}|[\t-\r\x1c-\x1f]", " ")
 
 
+def _replace_all(texts: pa.Array, rules: Sequence[MaskRule]) -> pa.Array:
+    for pattern, replacement in rules:
+        texts = pc.replace_substring_regex(texts, pattern, replacement.replace("\\", "\\\\"))
+    return texts
+
+
+def _mask_words(texts: pa.Array, rules: Sequence[MaskRule]) -> pa.Array:
+    split = pc.split_pattern(texts, " ")
+    words = pc.dictionary_encode(split.values)
+    masked = _replace_all(words.dictionary, rules).take(words.indices)
+    space = pa.scalar(b" ", texts.type)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, masked), space)
+
+
 def _ascii_lines(texts: pa.Array, log_types: pa.Array) -> pa.Array:
     is_ascii, lines = pc.string_is_ascii(texts), pa.nulls(len(texts), pa.large_binary())
     for log_type, rules in MASKS_BY_TYPE.items():
         chosen = pc.and_(is_ascii, pc.equal(log_types, log_type)).fill_null(False)
-        masked = texts.filter(chosen).cast(lines.type)
-        for pattern, replacement in (*rules, _SQUEEZE):
-            masked = pc.replace_substring_regex(masked, pattern, replacement.replace("\\", "\\\\"))
-        lines = pc.replace_with_mask(lines, chosen, masked)
+        masked = _mask_words(texts.filter(chosen).cast(lines.type), rules)
+        lines = pc.replace_with_mask(lines, chosen, _replace_all(masked, [_SQUEEZE]))
     return pc.ascii_trim(lines.cast(texts.type), " ")
 
 

@@ -28,6 +28,12 @@ def tokens(squeezed: Column) -> Column:
     return F.when(squeezed == "", F.array()).otherwise(F.split(squeezed, " "))
 
 
+def token_count(squeezed: Column) -> Column:
+    """The number of tokens of a squeezed text, found without the cost of splitting it."""
+    spaces = F.octet_length(squeezed) - F.octet_length(F.replace(squeezed, F.lit(" ")))
+    return F.when(squeezed == "", 0).otherwise(spaces + 1)
+
+
 def wildcard_count(template_tokens: Column | str) -> Column:
     """The number of tokens that are exactly the wildcard."""
     return F.size(template_tokens) - F.size(F.array_remove(template_tokens, WILDCARD))

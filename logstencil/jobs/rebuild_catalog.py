@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logstencil.matching.catalog import match_lines
-from logstencil.operators.clustering import cluster_lines
+from logstencil.operators.clustering import cluster_under_each
 from logstencil.operators.merging import merge_with_members, usable_exports
 from logstencil.runtime.files import unused
-from logstencil.runtime.scratch import materialize, scratch_scope
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
 from logstencil.sinks.exports import (
     as_catalog,
@@ -19,11 +18,16 @@ from logstencil.sinks.exports import (
 
 def export_clusters(
     lines: DataFrame, folder: str, settings: MiningSettings = DEFAULT_SETTINGS
-) -> None:
-    """Cluster each ``source_file`` on its own and write its clusters as records to ``folder``."""
+) -> DataFrame:
+    """Cluster each ``source_file`` on its own and write its clusters as records to ``folder``.
+
+    Returns the masked lines from the scratch table that clustering read, so that a later step in
+    the same scratch scope need not mask them again.
+    """
     unused(lines.sparkSession, folder)
-    with scratch_scope():
-        write_cluster_records(cluster_lines(lines, settings, ["log_type", "source_file"]), folder)
+    clustering = cluster_under_each(lines, [settings], ["log_type", "source_file"])
+    write_cluster_records(clustering.clusters, folder)
+    return clustering.lines
 
 
 def merge_exports(
@@ -50,7 +54,7 @@ def merge_exports(
 def with_matched_lines(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``matched_lines``: how many of ``lines`` each template wins."""
     # Equal lines have the same winner, so they are counted in one scan and matched once.
-    counted = materialize(lines.groupBy("log_type", "masked_line").count())
+    counted = lines.groupBy("log_type", "masked_line").count()
     matched_lines = F.sum("count").alias("matched_lines")
-    wins = match_lines(counted, catalog).groupBy("template_id").agg(matched_lines)
+    wins = match_lines(counted, catalog, are_distinct=True).groupBy("template_id").agg(matched_lines)
     return catalog.join(wins, "template_id", "left").fillna({"matched_lines": 0})

@@ -7,6 +7,7 @@ the lines, which needs no shuffle. A large one is joined with the distinct lines
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logstencil.functions.text import token_count
 from logstencil.matching.map_side import SmallCatalog, fetch_if_small
 from logstencil.matching.nearest import nearest_by_tokens
 from logstencil.matching.probe_join import overlapping_pairs
@@ -29,15 +30,20 @@ def score_lines(lines: DataFrame, catalog: DataFrame, min_score: float = 0.5) ->
     return similar_pairs(lines, templates)
 
 
-def match_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def match_lines(lines: DataFrame, catalog: DataFrame, are_distinct: bool = False) -> DataFrame:
     """Add each line's best ``template_id`` and ``score``; both are null if no ``st`` is reached.
 
-    The highest score wins, then the most wildcards, then the lowest id.
+    The highest score wins, then the most wildcards, then the lowest id. Saying that the lines
+    ``are_distinct`` gives the same result and saves the shuffles that collapse equal ones.
     """
     templates = tokenized_templates(catalog)
     if (small := fetch_if_small(templates)) is not None:
         best_hit = F.inline_outer(SmallCatalog(small).hits(best_only=True))
         return lines.select("*", best_hit).drop("wildcards")
+    if are_distinct:
+        measured = lines.withColumn("n_tokens", token_count(F.col("masked_line")))
+        matched = similar_pairs(measured, templates, best_only=True, how="left")
+        return matched.select(*lines.columns, "template_id", "score")
     distinct = with_tokens(lines.select(*_LINE).distinct()).drop("tokens")
     line = F.struct(*_LINE).alias("_line")
     winners = similar_pairs(distinct, templates, best_only=True).select(line, "template_id", "score")

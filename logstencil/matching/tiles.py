@@ -3,6 +3,10 @@
 The templates of each type and length are dealt into *blocks* and their lines into *lanes*. A task
 indexes one block by its probes (see :mod:`~logstencil.matching.probe_join`) and streams one lane
 past it. A line is shuffled once per block of its length, and its candidates never leave the task.
+
+No score beats an exact fit, and most lines have one. So the search for a line's best template first
+looks its tokens up by *shape*, the positions of a template's constants. That costs one lookup per
+shape, however many templates have it.
 """
 
 import math
@@ -34,6 +38,7 @@ class _Block:
     def __init__(self, templates: list[Cluster]) -> None:
         self._rivals, self._filed = Rivals(), defaultdict(list)
         self._rivals.clusters = templates
+        self._shapes, self._shapes_by_probe = {}, defaultdict(dict)
         self._most_probed = _FEW_CANDIDATES + len(templates) // _COUNTED_PER_SCORE
         holders = Counter(place for template in templates for place in enumerate(template.pattern))
         for template in templates:
@@ -42,6 +47,24 @@ class _Block:
             rarest = sorted(constants, key=holders.get)[: template.constants - needed + 1]
             for probe in rarest if needed else [None]:
                 self._filed[probe].append(template)
+            if constants:
+                self._file_by_shape(template, tuple(at for at, _ in constants), rarest[0])
+
+    def _file_by_shape(self, template: Cluster, shape: tuple, probe: tuple) -> None:
+        pick, templates = self._shapes.setdefault(shape, (itemgetter(*shape), {}))
+        constants = pick(template.pattern)
+        if template.first_seq <= templates.get(constants, template).first_seq:
+            templates[constants] = template
+        self._shapes_by_probe[probe][pick] = templates
+
+    def exact_fits(self, tokens: list[str]) -> list[Cluster]:
+        """The templates with constants that the tokens repeat in full; of equal ones, the first."""
+        return [
+            template
+            for shapes in filter(None, map(self._shapes_by_probe.get, enumerate(tokens)))
+            for pick, templates in shapes.items()
+            if (template := templates.get(pick(tokens)))
+        ]
 
     def candidates(self, tokens: list[str]) -> Iterable[Cluster]:
         """At least the templates whose ``st`` the tokens reach."""
@@ -60,7 +83,8 @@ def _score_tile(best_only: bool, rows: Iterator[tuple]) -> Iterator[tuple]:
             continue
         for _, number, text, _ in own:
             tokens = text.split(" ")
-            hits = [
+            exact = block.exact_fits(tokens) if best_only else ()
+            hits = [(number, fit.first_seq, 1.0, len(tokens) - fit.constants) for fit in exact] or [
                 (number, template.first_seq, score, len(tokens) - template.constants)
                 for template in block.candidates(tokens)
                 if (score := template.score(tokens)) >= template.st
@@ -74,12 +98,14 @@ def _parts(rows: DataFrame, name: str, tokens: int) -> DataFrame:
     return rows.groupBy(*_GROUP).agg(F.expr(f"sum(n_tokens) div {tokens} + 1 AS {name}"))
 
 
-def similar_pairs(lines: DataFrame, templates: DataFrame, best_only: bool = False) -> DataFrame:
+def similar_pairs(
+    lines: DataFrame, templates: DataFrame, best_only: bool = False, how: str = "inner"
+) -> DataFrame:
     """Pair lines with the tokenised templates of their type and length that they resemble.
 
     The result has the columns of ``lines`` with ``template_id, score, wildcards`` for every score
     of at least the template's ``st``. ``best_only`` keeps each line's highest score, on ties the
-    one with the most wildcards and then the lowest id.
+    one with the most wildcards and then the lowest id. ``how="left"`` keeps lines without a pair.
     """
     numbered = materialize(lines.withColumn("_line", F.monotonically_increasing_id()))
     reachable = templates.where("st <= 1 AND template_id IS NOT NULL")
@@ -110,4 +136,4 @@ def similar_pairs(lines: DataFrame, templates: DataFrame, best_only: bool = Fals
         best = F.expr("min(struct(-score, -wildcards, template_id, score, wildcards)) AS best")
         hits = hits.groupBy("_line").agg(best).select("_line", "best.*")
     added = ["template_id", "score", "wildcards"]
-    return numbered.join(hits.select("_line", *added), "_line").select(*lines.columns, *added)
+    return numbered.join(hits.select("_line", *added), "_line", how).select(*lines.columns, *added)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logstencil.folding.fold import fold_in_order
 from logstencil.folding.rules import LineRule
+from logstencil.functions.text import token_count, tokens
 from logstencil.operators.lookups import lookup
 from logstencil.operators.routing import with_route
 from logstencil.runtime.scratch import materialize
@@ -26,10 +27,12 @@ class Clustering(NamedTuple):
     Attributes:
         clusters: ``first_seq, template, route, st, line_count`` and the state to resume from.
         assignments: ``seq, masked_line, cluster_seq`` of the lines that were asked for.
+        lines: ``seq, masked_line`` of all lines, without ``setting``, from a scratch table.
     """
 
     clusters: DataFrame
     assignments: DataFrame
+    lines: DataFrame
 
 
 def cluster_under_each(
@@ -48,13 +51,20 @@ def cluster_under_each(
         assign: A condition that picks the lines whose cluster is wanted.
         resume_from: The clusters of an earlier call, which these lines continue.
     """
-    routed = with_route(lines, max(settings.route_length for settings in grid))
+    # The fold routes ASCII lines itself and skips their repeats. The rest are routed here, because
+    # Python and the JVM may know different versions of Unicode.
+    line = F.col("masked_line")
+    marked = lines.withColumns(
+        {"_ascii": F.length(line) == F.octet_length(line), "n_tokens": token_count(line)}
+    )
+    beyond_ascii = marked.withColumn("tokens", F.when(~F.col("_ascii"), tokens(line)))
+    routed = with_route(beyond_ascii, max(settings.route_length for settings in grid))
     rows = routed.select(
         *by,
         "n_tokens",
         "seq",
         F.col("masked_line").alias("text"),
-        F.array_join("route", " ").alias("route"),
+        F.when(F.col("_ascii"), "").otherwise(F.array_join("route", " ")).alias("route"),
         *([] if assign is None else [assign.alias("labelled")]),
     )
     seeds = None if resume_from is None else resume_from.withColumnRenamed("template", "text")
@@ -65,6 +75,7 @@ def cluster_under_each(
         folded.labels.withColumnsRenamed(
             {"rule": "setting", "text": "masked_line", "first_seq": "cluster_seq"}
         ),
+        folded.rows.select(*by, "n_tokens", "seq", F.col("text").alias("masked_line")),
     )
 
 

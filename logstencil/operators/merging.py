@@ -56,7 +56,7 @@ def merge_with_members(templates: DataFrame, order: str = "seq") -> Merge:
     """Merge each log type as :func:`merge_in_order` does, and record where every row went."""
     keys = ["n_tokens", "log_type"]
     rows = _as_rows(templates, keys, order).withColumn("labelled", F.lit(True))
-    entries, labels = fold_in_order(rows, keys, [MergeRule])
+    entries, labels, _ = fold_in_order(rows, keys, [MergeRule])
     return Merge(entries.withColumnsRenamed(_AS_ENTRIES), labels.select("seq", "first_seq"))
 
 

@@ -1,5 +1,7 @@
 """Blocking keys. A line is only compared with the clusters that share its length and route."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from logstencil.runtime.scratch import materialize
 from logstencil.settings import DEFAULT_SETTINGS, MiningSettings
 
 _TREE = ["log_type", "n_tokens"]
+_DIGIT, _PUNCTUATION = re.compile("[0-9]"), re.compile("[^A-Za-z0-9_]")
 
 
 def _volatility(token: Column) -> Column:
@@ -43,6 +46,28 @@ def with_route(lines: DataFrame, route_length: int = DEFAULT_SETTINGS.route_leng
     return routed.drop("_front", "_back", *ends)
 
 
+def ascii_route(words: list[str], route_length: int) -> list[str]:
+    """The route that :func:`with_route` gives an ASCII line, from its split at spaces."""
+    if words == [""]:
+        return []
+    route, front, back = [], 0, len(words) - 1
+    while front <= back and len(route) < route_length:
+        first, last = _ascii_volatility(words[front]), _ascii_volatility(words[back])
+        if first > last:
+            route.append(words[back])
+            back -= 1
+        else:
+            route.append(WILDCARD if first == last > 0 else words[front])
+            front += 1
+    return route
+
+
+def _ascii_volatility(word: str) -> int:
+    if word.isalpha():
+        return 0
+    return 2 if _DIGIT.search(word) else 1 if _PUNCTUATION.search(word) else 0
+
+
 def cap_fanout(lines: DataFrame, settings: MiningSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Route lines so that no parent has more than ``max_children`` keys.
 

@@ -8,7 +8,8 @@ from logstencil.matching.catalog import match_lines, nearest_templates, score_li
 from logstencil.operators import catalog_health
 from logstencil.operators.lines import distinct_lines
 from logstencil.plans import inputs
-from logstencil.runtime.scratch import scratch_folder
+from logstencil.runtime.scratch import scratch_folder, scratch_scope
+from logstencil.sinks.exports import publish_table
 
 
 def _distinct_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def rebuild_catalog_from_exports(
 ) -> DataFrame:
     """Export each file's clusters, merge them into a new catalog, and match the logs against it."""
     folder = output_folder or scratch_folder(spark)
-    lines = inputs.lines(spark, data_dir, batched=True)
-    export_clusters(lines, f"{folder}/exports")
-    catalog = merge_exports(spark, f"{folder}/exports", f"{folder}/known_templates.parquet")
-    return with_matched_lines(catalog, lines)
+    result = f"{scratch_folder(spark)}/result"
+    with scratch_scope():
+        lines = export_clusters(inputs.lines(spark, data_dir, batched=True), f"{folder}/exports")
+        catalog = merge_exports(spark, f"{folder}/exports", f"{folder}/known_templates.parquet")
+        return publish_table(with_matched_lines(catalog, lines), result)
