@@ -86,7 +86,7 @@ def _slice(rows: DataFrame, keys: list[str]) -> Slicing:
         return min(max(total // tasks, MIN_SLICE_TOKENS), MAX_SLICE_TOKENS)
 
     weight = F.expr("greatest(n_tokens, 1)")
-    return cut_into_slices(rows, keys, weight, fair_share, _FIRST_SLICE_HALVINGS)
+    return cut_into_slices(rows, keys, weight, fair_share, _FIRST_SLICE_HALVINGS, _reach_of)
 
 
 def _fold_slices(
@@ -113,20 +113,30 @@ def _fold_slices(
     first_slices = [slicing.rows.where(F.col("slice") == FIRST_SLICE), *start]
     first_turn = {"slice": F.lit(FIRST_SLICE), "turn": F.lit(0)}
     final = fold(*(part.withColumns(first_turn) for part in first_slices))
-    known, width = shaping_rows(final), FIRST_WAVE
+    # An outcome with labels is as long as its input, so the few shaping rows are stored apart.
+    known, width = materialize(shaping_rows(final)), FIRST_WAVE
     queue = _queue(slicing.later_slices, known, keys)
-    while (in_reach := _reach_of(wave := queue.where(F.col("turn") <= width))) is not None:
+    in_reach = _reach_of(wave := queue.where(F.col("turn") <= width))
+    while in_reach is not None:
         history = [seeds.join(wave, keys) for seeds in start]
         history.append(known.drop("slice").join(wave, keys).where("seq < slice"))
         outcome = fold(
             _count_repeats(slicing.rows.where(in_reach).join(wave, slice_keys), keys),
             *(part.withColumns(uncounted) for part in history),
         )
-        surprises = outcome.where("shaping").join(known, [*keys, "seq"], "anti")
-        known = shaping_rows(final.unionByName(outcome))
+        expected, certain = known, known.join(queue, slice_keys, "anti")
+        known = materialize(certain.unionByName(shaping_rows(outcome)))
+        surprises = known.join(expected, [*keys, "seq"], "anti")
         queue = _queue(_still_open(queue, width, surprises, keys), known, keys)
-        final = final.unionByName(outcome.join(queue, slice_keys, "anti"))
+        finished = wave.join(queue, slice_keys, "anti")
         width = min(width * FIRST_WAVE, WIDEST_WAVE)
+        in_reach = _reach_of(wave := queue.where(F.col("turn") <= width))
+        if in_reach is not None:
+            outcome = outcome.join(queue, slice_keys, "anti")
+            if "labelled" in slicing.rows.columns:
+                # Later scans then skip the labels of the slices that run again.
+                outcome = outcome.where(_reach_of(finished))
+        final = final.unionByName(outcome)
     return final
 
 

@@ -20,11 +20,17 @@ class Slicing(NamedTuple):
         later_slices: The keys, ``slice`` and greatest ``seq`` (``high``) of all but each group's
             first; None if no group was cut.
         loads: The total weight as a multiple of the target.
+        census: The stored keys, ``slice``, ``low``, ``high`` and ``weight`` of all slices.
     """
 
     rows: DataFrame
     later_slices: DataFrame | None
     loads: int
+    census: DataFrame
+
+
+def _everywhere(slices: DataFrame) -> Column | None:
+    return None if slices.isEmpty() else F.lit(True)
 
 
 def cut_into_slices(
@@ -33,12 +39,14 @@ def cut_into_slices(
     weight: Column,
     target_for: Callable[[int], int],
     first_halvings: int = 0,
+    reach_of: Callable[[DataFrame], Column | None] = _everywhere,
 ) -> Slicing:
     """Cut groups into slices of about the weight that ``target_for`` gives for the total weight.
 
     No slice of several rows weighs more than three times that target. A crowded range is cut
     evenly, and pieces that stay crowded because ``seq`` is uneven are cut again. The rows are
-    never shuffled, but each cut scans their keys, so they should be stored.
+    never shuffled, but each cut scans their keys, so they should be stored. ``reach_of`` may narrow
+    that scan: it gives a filter that keeps all rows of the given slices, or None for no slices.
 
     A cut group's first piece is halved ``first_halvings`` times, so its slices start small and
     double up to the target.
@@ -51,11 +59,11 @@ def cut_into_slices(
         )
 
     rows = rows.withColumn("slice", F.lit(FIRST_SLICE))
-    census = measure(rows)
+    census = materialize(measure(rows))
     total, heaviest = census.selectExpr("nvl(sum(weight), 0)", "nvl(max(weight), 0)").first()
     target = target_for(total)
     if heaviest <= _SLACK * target:
-        return Slicing(rows, None, total // target)
+        return Slicing(rows, None, total // target, census)
 
     is_crowded = F.expr(f"weight > {_SLACK * target} AND low < high")
     doubling = "shiftleft(1L, length(bin(seq - low)) - 1)"
@@ -64,14 +72,13 @@ def cut_into_slices(
         WHEN slice = {FIRST_SLICE} AND seq > low
             AND {doubling} >= shiftright(width, {first_halvings}) THEN low + {doubling}
         ELSE slice END""")
-    census = materialize(census)
-    while not (crowded := census.where(is_crowded)).isEmpty():
+    while (in_reach := reach_of(crowded := census.where(is_crowded))) is not None:
         cuts = crowded.withColumn("pieces", F.expr(f"weight div {target}")).selectExpr(
             *slice_keys, "low", "greatest(1, high div pieces - low div pieces) AS width"
         )
         recut = rows.join(cuts, slice_keys, "left").withColumn("slice", piece)
-        pieces = measure(recut.where("width IS NOT NULL"))
+        pieces = measure(recut.where(in_reach).where("width IS NOT NULL"))
         census = materialize(census.where(~is_crowded).union(pieces))
         rows = recut.drop("low", "width")
     later_slices = census.where(F.col("slice") != FIRST_SLICE).select(*slice_keys, "high")
-    return Slicing(rows, later_slices, total // target)
+    return Slicing(rows, later_slices, total // target, census)

@@ -25,7 +25,7 @@ def _tenths(lines: DataFrame) -> DataFrame:
     positions = lines.select("log_type", "seq")
     sliced = cut_into_slices(positions, ["log_type"], F.lit(1), _slice_size)
     of_type = Window.partitionBy("log_type")
-    ranges = sliced.rows.groupBy(*keys).count().withColumns(
+    ranges = sliced.census.withColumnRenamed("weight", "count").withColumns(
         {
             "before": F.sum("count").over(of_type.orderBy("slice")) - F.col("count"),
             "total": F.sum("count").over(of_type),
@@ -48,13 +48,15 @@ def growth_curve(assignments: DataFrame) -> DataFrame:
 
     ``assignments`` is a stored table of all lines: ``log_type, seq, masked_line, cluster_seq``.
     """
-    debuts = assignments.groupBy("log_type", "masked_line").agg(F.min("seq").alias("seq"))
-    founders = assignments.where("seq = cluster_seq")
-    events = debuts.selectExpr("log_type", "seq", "false AS founds").union(
-        founders.selectExpr("log_type", "seq", "true AS founds")
+    # A founder need not be the first of its text, so it also goes into a group of its own.
+    founder = F.expr("explode(if(seq = cluster_seq, array(NULL, seq), array(NULL)))")
+    events = (
+        assignments.withColumn("founder", founder)
+        .groupBy("log_type", "masked_line", "founder")
+        .agg(F.min("seq").alias("seq"), F.count("founder").alias("founders"))
     )
     reached = events.join(_tenths(assignments), "log_type").where("seq <= last_seq")
     return reached.groupBy("log_type", "tenth", "lines_read").agg(
-        F.expr("count_if(NOT founds) AS distinct_lines"),
-        F.count_if("founds").alias("num_templates"),
+        F.expr("count_if(founder IS NULL) AS distinct_lines"),
+        F.expr("coalesce(sum(founders), 0) AS num_templates"),
     )

@@ -1,5 +1,6 @@
 """What Spark counted while it ran a query."""
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 
@@ -16,3 +17,15 @@ def most_rows_in_a_step(collected: DataFrame) -> int:
             most = max(most, step.metrics().apply("numOutputRows").value())
         steps += [step.children().apply(i) for i in range(step.children().size())]
     return most
+
+
+def with_read_counter(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all later scans read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
