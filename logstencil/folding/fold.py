@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logstencil.folding.single_pass import NewRule, clusters_of, fold_once, with_defaults
-from logstencil.folding.slices import FIRST_SLICE, Slicing, cut_into_slices
+from logstencil.folding.slices import FIRST_SLICE, Slicing, cut_into_slices, take_census
 from logstencil.runtime.scratch import materialize
 from logstencil.runtime.sizing import core_count
 
@@ -30,6 +30,7 @@ from logstencil.runtime.sizing import core_count
 MIN_SLICE_TOKENS = 1_000_000
 MAX_SLICE_TOKENS = 30_000_000
 _SLICES_PER_CORE = 4
+_WEIGHT = "greatest(n_tokens, 1)"
 # The other slices of a group wait for its first, which is made small by halving it this often.
 _FIRST_SLICE_HALVINGS = 4
 # A slice with more known shaping rows than this is folded row by row.
@@ -55,8 +56,25 @@ class Folded(NamedTuple):
     rows: DataFrame
 
 
+class StoredRows(NamedTuple):
+    """The ``rows`` of a fold and the ``census`` of their groups, both in scratch tables."""
+
+    rows: DataFrame
+    census: DataFrame
+
+
+def store_rows(rows: DataFrame, keys: list[str]) -> StoredRows:
+    """Store and measure ``rows`` for any number of folds, each by all or some of the ``keys``."""
+    # In this order, Parquet's page statistics let a wave skip the rows of all other waves.
+    rows = materialize(rows.sortWithinPartitions("n_tokens", "seq"))
+    return StoredRows(rows, take_census(rows, keys, F.expr(_WEIGHT)))
+
+
 def fold_in_order(
-    rows: DataFrame, keys: list[str], new_rules: Sequence[NewRule], seeds: DataFrame | None = None
+    rows: DataFrame | StoredRows,
+    keys: list[str],
+    new_rules: Sequence[NewRule],
+    seeds: DataFrame | None = None,
 ) -> Folded:
     """Fold each group in the order of its unique ``seq``, once under each rule.
 
@@ -66,9 +84,8 @@ def fold_in_order(
     start = []
     if seeds is not None:
         start.append(seeds.withColumns({"seq": F.col("first_seq"), "seeded": F.lit(True)}))
-    # In this order, Parquet's page statistics let a wave skip the rows of all other waves.
-    rows = materialize(rows.sortWithinPartitions("n_tokens", "seq"))
-    slicing = _slice(rows, keys)
+    rows, census = rows if isinstance(rows, StoredRows) else store_rows(rows, keys)
+    slicing = _slice(rows, keys, census)
     partitions = max(core_count(rows.sparkSession), slicing.loads)
     if slicing.later_slices is not None:
         outcome = _fold_slices(slicing, keys, new_rules, start, partitions)
@@ -79,14 +96,14 @@ def fold_in_order(
     return Folded(clusters_of(outcome), _labels(outcome, keys), rows)
 
 
-def _slice(rows: DataFrame, keys: list[str]) -> Slicing:
+def _slice(rows: DataFrame, keys: list[str], census: DataFrame) -> Slicing:
     tasks = _SLICES_PER_CORE * core_count(rows.sparkSession)
 
     def fair_share(total: int) -> int:
         return min(max(total // tasks, MIN_SLICE_TOKENS), MAX_SLICE_TOKENS)
 
-    weight = F.expr("greatest(n_tokens, 1)")
-    return cut_into_slices(rows, keys, weight, fair_share, _FIRST_SLICE_HALVINGS, _reach_of)
+    weight = F.expr(_WEIGHT)
+    return cut_into_slices(rows, keys, weight, fair_share, _FIRST_SLICE_HALVINGS, _reach_of, census)
 
 
 def _fold_slices(
@@ -114,8 +131,8 @@ def _fold_slices(
     first_turn = {"slice": F.lit(FIRST_SLICE), "turn": F.lit(0)}
     final = fold(*(part.withColumns(first_turn) for part in first_slices))
     # An outcome with labels is as long as its input, so the few shaping rows are stored apart.
-    known, width = materialize(shaping_rows(final)), FIRST_WAVE
-    queue = _queue(slicing.later_slices, known, keys)
+    known = materialize(shaping_rows(final).withColumn("surprise", F.lit(False)))
+    queue, width = _queue(_with_known(slicing.later_slices, known, keys), keys), FIRST_WAVE
     in_reach = _reach_of(wave := queue.where(F.col("turn") <= width))
     while in_reach is not None:
         history = [seeds.join(wave, keys) for seeds in start]
@@ -124,10 +141,8 @@ def _fold_slices(
             _count_repeats(slicing.rows.where(in_reach).join(wave, slice_keys), keys),
             *(part.withColumns(uncounted) for part in history),
         )
-        expected, certain = known, known.join(queue, slice_keys, "anti")
-        known = materialize(certain.unionByName(shaping_rows(outcome)))
-        surprises = known.join(expected, [*keys, "seq"], "anti")
-        queue = _queue(_still_open(queue, width, surprises, keys), known, keys)
+        known = _revise(known, shaping_rows(outcome), queue, keys)
+        queue = _queue(_still_open(_with_known(queue, known, keys), width, keys), keys)
         finished = wave.join(queue, slice_keys, "anti")
         width = min(width * FIRST_WAVE, WIDEST_WAVE)
         in_reach = _reach_of(wave := queue.where(F.col("turn") <= width))
@@ -140,20 +155,33 @@ def _fold_slices(
     return final
 
 
-def _queue(slices: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+def _revise(known: DataFrame, reported: DataFrame, queue: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace the known rows of open slices by those ``reported``, and mark each ``surprise``."""
+    old, new = {"fresh": F.lit(False)}, {"fresh": F.lit(True)}
+    both = reported.withColumns(new).unionByName(known.drop("surprise").withColumns(old))
+    marked = both.withColumn("surprise", F.every("fresh").over(Window.partitionBy(*keys, "seq")))
+    current = marked.join(queue.withColumns(old), [*keys, "slice", "fresh"], "anti")
+    return materialize(current.drop("fresh"))
+
+
+def _with_known(slices: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
+    """Tell whether each slice holds a ``surprise``, and list its ``known_seqs`` if they are few."""
+    listed = known.groupBy(*keys, "slice").agg(
+        F.collect_list("seq").alias("seqs"), F.bool_or("surprise").alias("surprise")
+    )
+    seqs = F.coalesce("seqs", F.array())
+    known_seqs = F.when(F.size(seqs) <= _MAX_KNOWN_ROWS, seqs)
+    return slices.join(listed, [*keys, "slice"], "left").withColumn("known_seqs", known_seqs)
+
+
+def _queue(slices: DataFrame, keys: list[str]) -> DataFrame:
     """The open slices, each group's numbered from 1 in ``turn``.
 
     ``known_seqs`` lists a slice's known shaping rows, or is null if it must go row by row.
     """
     turn = F.row_number().over(Window.partitionBy(*keys).orderBy("slice"))
-    listed = known.groupBy(*keys, "slice").agg(F.collect_list("seq").alias("known_seqs"))
-    seqs = F.coalesce("known_seqs", F.array())
-    may_count = (F.col("turn") > 1) & (F.size(seqs) <= _MAX_KNOWN_ROWS)
-    return materialize(
-        slices.select(*keys, "slice", "high", turn.alias("turn"))
-        .join(listed, [*keys, "slice"], "left")
-        .withColumn("known_seqs", F.when(may_count, seqs))
-    )
+    numbered = slices.select(*keys, "slice", "high", turn.alias("turn"), "known_seqs")
+    return materialize(numbered.withColumn("known_seqs", F.expr("if(turn > 1, known_seqs, NULL)")))
 
 
 def _reach_of(wave: DataFrame) -> Column | None:
@@ -175,11 +203,10 @@ def _count_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
     return equal_rows.agg(F.min("seq").alias("seq"), *weights)
 
 
-def _still_open(queue: DataFrame, width: int, surprises: DataFrame, keys: list[str]) -> DataFrame:
+def _still_open(queue: DataFrame, width: int, keys: list[str]) -> DataFrame:
     """The slices beyond the wave, and those from a group's first surprise on but for its first."""
-    first_surprises = surprises.groupBy(*keys).agg(F.min("slice").alias("first_surprise"))
-    judged = queue.join(first_surprises, keys, "left")
-    return judged.where(f"turn > {width} OR turn > 1 AND slice >= first_surprise")
+    doubtful = F.bool_or("surprise").over(Window.partitionBy(*keys).orderBy("slice"))
+    return queue.withColumn("doubtful", doubtful).where(f"turn > {width} OR turn > 1 AND doubtful")
 
 
 def _add_up_slices(clusters: DataFrame, keys: list[str]) -> DataFrame:

@@ -29,6 +29,25 @@ class Slicing(NamedTuple):
     census: DataFrame
 
 
+def _measure(sliced: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    return sliced.groupBy(*keys, "slice").agg(
+        F.min("seq").alias("low"), F.max("seq").alias("high"), F.sum(weight).alias("weight")
+    )
+
+
+def take_census(rows: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    """Store the range of ``seq`` and the weight of each group, as a single uncut slice."""
+    return materialize(_measure(rows.withColumn("slice", F.lit(FIRST_SLICE)), keys, weight))
+
+
+def _rolled_up(census: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = {"low": F.min, "high": F.max, "weight": F.sum}
+    if set(census.columns) == {*keys, "slice", *totals}:
+        return census
+    groups = census.groupBy(*keys, "slice")
+    return materialize(groups.agg(*(total(name).alias(name) for name, total in totals.items())))
+
+
 def _everywhere(slices: DataFrame) -> Column | None:
     return None if slices.isEmpty() else F.lit(True)
 
@@ -40,6 +59,7 @@ def cut_into_slices(
     target_for: Callable[[int], int],
     first_halvings: int = 0,
     reach_of: Callable[[DataFrame], Column | None] = _everywhere,
+    census: DataFrame | None = None,
 ) -> Slicing:
     """Cut groups into slices of about the weight that ``target_for`` gives for the total weight.
 
@@ -50,16 +70,12 @@ def cut_into_slices(
 
     A cut group's first piece is halved ``first_halvings`` times, so its slices start small and
     double up to the target.
+
+    A ``census`` from :func:`take_census`, by these keys or more, saves the first scan.
     """
     slice_keys = [*keys, "slice"]
-
-    def measure(sliced: DataFrame) -> DataFrame:
-        return sliced.groupBy(*slice_keys).agg(
-            F.min("seq").alias("low"), F.max("seq").alias("high"), F.sum(weight).alias("weight")
-        )
-
+    census = take_census(rows, keys, weight) if census is None else _rolled_up(census, keys)
     rows = rows.withColumn("slice", F.lit(FIRST_SLICE))
-    census = materialize(measure(rows))
     total, heaviest = census.selectExpr("nvl(sum(weight), 0)", "nvl(max(weight), 0)").first()
     target = target_for(total)
     if heaviest <= _SLACK * target:
@@ -77,8 +93,8 @@ def cut_into_slices(
             *slice_keys, "low", "greatest(1, high div pieces - low div pieces) AS width"
         )
         recut = rows.join(cuts, slice_keys, "left").withColumn("slice", piece)
-        pieces = measure(recut.where(in_reach).where("width IS NOT NULL"))
-        census = materialize(census.where(~is_crowded).union(pieces))
+        pieces = _measure(recut.where(in_reach).where("width IS NOT NULL"), keys, weight)
+        census = materialize(census.where(~is_crowded).unionByName(pieces))
         rows = recut.drop("low", "width")
     later_slices = census.where(F.col("slice") != FIRST_SLICE).select(*slice_keys, "high")
     return Slicing(rows, later_slices, total // target, census)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logstencil.folding.fold import fold_in_order
+from logstencil.folding.fold import StoredRows, fold_in_order, store_rows
 from logstencil.folding.rules import LineRule
 from logstencil.functions.text import token_count, tokens
 from logstencil.operators.lookups import lookup
@@ -35,22 +35,16 @@ class Clustering(NamedTuple):
     lines: DataFrame
 
 
-def cluster_under_each(
-    lines: DataFrame,
-    grid: Sequence[MiningSettings],
-    by: Sequence[str] = ("log_type",),
-    assign: Column | None = None,
-    resume_from: DataFrame | None = None,
-) -> Clustering:
-    """Cluster ``lines`` in ``seq`` order under several settings, masking and shuffling them once.
+class StoredLines(NamedTuple):
+    """Lines as the ``rows`` of a fold, with routes of up to ``route_length`` keys."""
 
-    Args:
-        lines: Masked lines with a ``seq`` that is unique within each ``by`` group.
-        grid: The settings. ``setting`` in the result is an index into it.
-        by: Non-null columns whose groups are clustered independently.
-        assign: A condition that picks the lines whose cluster is wanted.
-        resume_from: The clusters of an earlier call, which these lines continue.
-    """
+    rows: StoredRows
+    route_length: int
+
+
+def _as_rows(
+    lines: DataFrame, by: Sequence[str], route_length: int, assign: Column | None = None
+) -> DataFrame:
     # The fold routes ASCII lines itself and skips their repeats. The rest are routed here, because
     # Python and the JVM may know different versions of Unicode.
     line = F.col("masked_line")
@@ -58,8 +52,8 @@ def cluster_under_each(
         {"_ascii": F.length(line) == F.octet_length(line), "n_tokens": token_count(line)}
     )
     beyond_ascii = marked.withColumn("tokens", F.when(~F.col("_ascii"), tokens(line)))
-    routed = with_route(beyond_ascii, max(settings.route_length for settings in grid))
-    rows = routed.select(
+    routed = with_route(beyond_ascii, route_length)
+    return routed.select(
         *by,
         "n_tokens",
         "seq",
@@ -67,6 +61,40 @@ def cluster_under_each(
         F.when(F.col("_ascii"), "").otherwise(F.array_join("route", " ")).alias("route"),
         *([] if assign is None else [assign.alias("labelled")]),
     )
+
+
+def store_lines(
+    lines: DataFrame, by: Sequence[str], route_length: int = DEFAULT_SETTINGS.route_length
+) -> StoredLines:
+    """Route, store and measure ``lines`` once for several clusterings by all or some of ``by``."""
+    rows = store_rows(_as_rows(lines, by, route_length), ["n_tokens", *by])
+    return StoredLines(rows, route_length)
+
+
+def cluster_under_each(
+    lines: DataFrame | StoredLines,
+    grid: Sequence[MiningSettings],
+    by: Sequence[str] = ("log_type",),
+    assign: Column | None = None,
+    resume_from: DataFrame | None = None,
+) -> Clustering:
+    """Cluster ``lines`` in ``seq`` order under several settings, masking and shuffling them once.
+
+    Args:
+        lines: Masked lines with a ``seq`` that is unique within each ``by`` group, as they are or
+            from :func:`store_lines`.
+        grid: The settings. ``setting`` in the result is an index into it.
+        by: Non-null columns whose groups are clustered independently.
+        assign: A condition that picks the lines whose cluster is wanted.
+        resume_from: The clusters of an earlier call, which these lines continue.
+    """
+    route_length = max(settings.route_length for settings in grid)
+    if isinstance(lines, StoredLines):
+        if assign is not None or route_length > lines.route_length:
+            raise ValueError("stored lines allow neither assignments nor a greater depth")
+        rows = lines.rows
+    else:
+        rows = _as_rows(lines, by, route_length, assign)
     seeds = None if resume_from is None else resume_from.withColumnRenamed("template", "text")
     rules = [partial(LineRule, settings) for settings in grid]
     folded = fold_in_order(rows, ["n_tokens", *by], rules, seeds)
@@ -80,7 +108,7 @@ def cluster_under_each(
 
 
 def cluster_lines(
-    lines: DataFrame,
+    lines: DataFrame | StoredLines,
     settings: MiningSettings = DEFAULT_SETTINGS,
     by: Sequence[str] = ("log_type",),
     resume_from: DataFrame | None = None,

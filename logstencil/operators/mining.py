@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logstencil.folding.rules import LineRule, MergeRule
 from logstencil.folding.single_pass import fold_bounded_groups
-from logstencil.operators.clustering import cluster_under_each
+from logstencil.operators.clustering import StoredLines, cluster_under_each
 from logstencil.operators.lines import with_tokens
 from logstencil.operators.merging import merge_in_order
 from logstencil.operators.routing import with_route
@@ -59,7 +59,7 @@ def mine_lines(
 
 
 def mine_shards_then_merge(
-    lines: DataFrame, shard: str, grid: Sequence[MiningSettings] = (DEFAULT_SETTINGS,)
+    lines: DataFrame | StoredLines, shard: str, grid: Sequence[MiningSettings] = (DEFAULT_SETTINGS,)
 ) -> DataFrame:
     """Cluster each value of the column ``shard`` in ``seq`` order, then merge by founding order.
 

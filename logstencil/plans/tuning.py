@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logstencil.jobs.scaling import measure_scaling
 from logstencil.learning.labels import extend_labels, holdout_accuracy
 from logstencil.learning.thresholds import rate_thresholds
-from logstencil.operators.clustering import assign_lines, cluster_lines
+from logstencil.operators.clustering import assign_lines, cluster_lines, store_lines
 from logstencil.operators.growth import growth_curve
 from logstencil.operators.lines import with_tokens
 from logstencil.operators.mining import mine_shards_then_merge
@@ -56,9 +56,10 @@ def compare_serial_and_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each template's lines under serial and under file-by-file mining."""
     columns = ["seq", "source_file", "log_type", "masked_line"]
     lines = with_tokens(materialize(inputs.lines(spark, data_dir).select(*columns)))
+    stored = store_lines(lines, by=["log_type", "source_file"])
     return compare_side_by_side(
-        serial_count=cluster_lines(lines),
-        sharded_count=mine_shards_then_merge(lines, "source_file"),
+        serial_count=cluster_lines(stored),
+        sharded_count=mine_shards_then_merge(stored, "source_file"),
     )
 
 

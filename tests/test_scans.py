@@ -1,18 +1,25 @@
 """Tables that are as long as the log are scanned only as often as the result needs."""
 
 import math
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from logstencil import MiningSettings
 from logstencil.folding import fold
 from logstencil.folding.slices import cut_into_slices
 from logstencil.operators import growth
-from logstencil.operators.clustering import assign_lines
+from logstencil.operators.clustering import assign_lines, cluster_lines, store_lines
+from logstencil.operators.mining import mine_shards_then_merge
+from logstencil.operators.template_metrics import compare_side_by_side
+from logstencil.plans import inputs, tuning
 from logstencil.runtime.literals import literal_frame
 from logstencil.runtime.scratch import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.metrics import with_read_counter
+from tests.support.odd_rows import SERVICE
+from tests.support.store import Store
 
 ASSIGNMENTS = "log_type STRING, seq BIGINT, masked_line STRING, cluster_seq BIGINT"
 
@@ -83,3 +90,45 @@ def test_a_growth_curve_of_nulls_and_repeated_ids(spark, monkeypatch, slice_line
     assignments = literal_frame(spark, rows + untyped, ASSIGNMENTS)
     assert_same_rows(growth.growth_curve(assignments), expected)
     assert_same_rows(growth.growth_curve(assignments.limit(0)), [])
+
+
+def service_log(folder, rows: list[tuple]) -> str:
+    """A store of service records from their ``seq``, file and value."""
+    records = [(seq, "site1", file, None, None, None, SERVICE, value) for seq, file, value in rows]
+    return Store.create(folder, log_records=records).path
+
+
+def test_serial_and_sharded_mining_share_their_stored_lines(spark, tmp_path, fold_tables):
+    path = service_log(tmp_path, [(seq, f"{seq % 3}.csv", f"took {seq}") for seq in range(30)])
+    compared = tuning.compare_serial_and_sharded(spark, path)
+    assert_same_rows(compared, [("service", "took <NUM>", 30, 30)])
+    # One scan measures the groups, and one feeds each of the two folds.
+    assert [reads.value for table, reads in fold_tables if table.count() == 30] == [3 * 30]
+
+
+@pytest.mark.parametrize("sliced", [False, True])
+def test_sharing_stored_lines_keeps_the_result_of_odd_rows(
+    spark, tmp_path, request, monkeypatch, sliced
+):
+    if sliced:
+        request.getfixturevalue("tiny_slices")
+    files = ["a.csv", "b.csv", "", None]
+    values = ["disk is full", "disk is gone", "größe ist 7", "disk is full", None, " ", "up"]
+    rows = [(seq, files[seq % 4], values[seq % 7]) for seq in range(84)]
+    path = service_log(tmp_path, rows + rows[::5])
+    lines = inputs.lines(spark, path)
+    apart = compare_side_by_side(
+        serial_count=cluster_lines(lines),
+        sharded_count=mine_shards_then_merge(lines, "source_file"),
+    )
+    monkeypatch.setattr(fold, "_fold_slices", fold_slices := Mock(wraps=fold._fold_slices))
+    assert_same_rows(tuning.compare_serial_and_sharded(spark, path), apart)
+    assert fold_slices.called == sliced
+
+
+def test_stored_lines_refuse_what_they_were_not_prepared_for(spark, empty):
+    stored = store_lines(inputs.lines(spark, empty.path), by=["log_type"])
+    with pytest.raises(ValueError, match="depth"):
+        cluster_lines(stored, MiningSettings(depth=6))
+    with pytest.raises(ValueError, match="assignments"):
+        assign_lines(stored)
