mask_rule_hits: search each message once per rule

Symptom: Counting rule hits took 735 and 1,047 CPU seconds per GB in two runs on 1.4 million records, nearly all in the scan stage.
Evidence: Timing the rules one by one showed that a matching pattern ran twice, to count and to replace, inside an interpreted loop, and that a word boundary before a literal was tested at every character.
Fix: The replacement leaves a mark, so one search both counts and masks, in generated code; texts that cannot be marked and long rule lists keep the loop. A leading literal is now found before its boundary is tested.
Effect: at 1 GB of input CPU 841 -> 541 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 65 -> 41 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4430 -> 2712 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.88 GB, longest task 98 -> 62 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 756 -> 562 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 61 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,5 +1,6 @@
 """Replacing the variable parts of a message with named masks."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -12,6 +13,10 @@ from logstencil.functions.regex import jvm_regex
 
 # Longer rule lists run as a loop, because nested calls would exhaust the query planner's stack.
 _DEEPEST_NESTING = 32
+# Matches are counted by leaving a one-byte mark at each. That cannot be done in a text that holds
+# the mark already, or a character beyond U+FFFF, which a mark at an empty match would split.
+_MARK = "\x01"
+_UNMARKABLE = f"[{_MARK}\U00010000-\U0010ffff]"
 
 
 class MaskRule(NamedTuple):
@@ -87,8 +92,19 @@ def mask(text: Column, rules: Sequence[MaskRule]) -> Column:
     return F.aggregate(_turns(rules), text, lambda seen, turn: _replace_at_turn(seen, turn, rules))
 
 
-def match_counts(text: Column, rules: Sequence[MaskRule]) -> Column:
-    """For each of one or more ``rules``, its matches in what earlier ones left of ``text``."""
+def _counts_by_marks(text: Column, rules: Sequence[MaskRule]) -> Column:
+    """Count and replace in one search per rule. A text that cannot be marked gets nulls."""
+    suspect = text.contains(_MARK) | (F.length(text) < F.octet_length(text))
+    seen, counts = F.when(~(suspect & text.rlike(_UNMARKABLE)), text), []
+    for pattern, replacement in rules:
+        marked = _replace(seen, MaskRule(pattern, _MARK + replacement))
+        seen = F.replace(marked, F.lit(_MARK))
+        counts.append(F.octet_length(marked) - F.octet_length(seen))
+    return F.array(*counts)
+
+
+def _counts_by_turns(text: Column, rules: Sequence[MaskRule]) -> Column:
+    """Count, then replace, in a loop that suits any text and any number of rules."""
 
     def take_turn(state: Column, turn: Column) -> Column:
         seen = state["text"]
@@ -107,6 +123,21 @@ def match_counts(text: Column, rules: Sequence[MaskRule]) -> Column:
     return F.aggregate(_turns(rules), start, take_turn)["counts"]
 
 
+def match_counts(text: Column, rules: Sequence[MaskRule], nested: bool = False) -> Column:
+    """For each of one or more ``rules``, its matches in what earlier ones left of ``text``.
+
+    With ``nested``, a short list runs as nested calls, which gives the same counts faster. Select
+    that as a column of its own: inside a condition, Spark would not share the steps between counts.
+    A null text gives null.
+    """
+    looped = F.when(text.isNotNull(), _counts_by_turns(text, rules))
+    markable = not any(re.search(_UNMARKABLE, rule.replacement) for rule in rules)
+    if not (nested and markable and len(rules) <= _DEEPEST_NESTING):
+        return looped
+    counts = _counts_by_marks(text, rules)
+    return F.when(F.array_max(counts).isNotNull(), counts).otherwise(looped)
+
+
 def mask_by_type(
     text: Column,
     log_type: Column,

@@ -29,12 +29,18 @@ _LEADING_WORD = re.compile(
     r"\\b(?P<atom>\\d|\[(?:[0-9]-[0-9]|[a-z]-[a-z]|[A-Z]-[A-Z])+\])"
     r"(?P<repeat>\+|\{[1-9][0-9]*(?:,[0-9]*)?\})"
 )
+_LEADING_LITERAL = re.compile(r"\\b(?P<word>[0-9A-Za-z_]+)(?![*+?{]|\\Q)")
 # Only a line feed ends a line, and ignoring case covers all of Unicode.
 _FLAGS = "(?du)"
 
 
 def _defer_leading_boundary(pattern: str) -> str:
-    r"""Turn ``\b\d+`` into ``\d(?<!\w.)\d*``, which tests the boundary at digits only."""
+    r"""Turn ``\b\d+`` into ``\d(?<!\w.)\d*``, which tests the boundary at digits only.
+
+    Likewise ``\bGET`` becomes ``GET(?<!\wGET)``, which tests it only where the word occurs.
+    """
+    if literal := _LEADING_LITERAL.match(pattern):
+        return rf"{literal['word']}(?<!\w{literal['word']}){pattern[literal.end() :]}"
     found = _LEADING_WORD.match(pattern)
     if not found:
         return pattern

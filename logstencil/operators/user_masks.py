@@ -13,6 +13,8 @@ from logstencil.operators.lines import to_lines
 
 # Rules become part of the query plan, so that each task compiles a pattern only once.
 MAX_RULES = 10_000
+# Every record passes the nested calls of all log types, so a larger table is counted in loops.
+_MAX_NESTED_RULES = 128
 
 
 def _check_pattern(spark: SparkSession, rule_id: int, pattern: str) -> None:
@@ -52,13 +54,16 @@ def count_rule_hits(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
     A rule with zeros is dead, or shadowed by an earlier one.
     """
+    by_type = load_rules(rules)
+    nested = sum(map(len, by_type.values())) <= _MAX_NESTED_RULES
     per_rule = F.lit(None).cast("ARRAY<STRUCT<rule_id BIGINT, n INT>>")
-    for log_type, own in load_rules(rules).items():
+    counts = {}
+    for log_type, own in by_type.items():
         ids = F.lit(list(own)).cast("ARRAY<BIGINT>").alias("rule_id")
-        counts = match_counts(F.col("value"), list(own.values())).alias("n")
-        applies = F.col("log_type") == log_type
-        per_rule = F.when(applies, F.arrays_zip(ids, counts)).otherwise(per_rule)
-    totals = messages.select(F.inline(per_rule)).groupBy("rule_id").agg(
+        applies, name = F.col("log_type") == log_type, f"_counts{len(counts)}"
+        counts[name] = match_counts(F.when(applies, F.col("value")), list(own.values()), nested)
+        per_rule = F.when(applies, F.arrays_zip(ids, F.col(name).alias("n"))).otherwise(per_rule)
+    totals = messages.withColumns(counts).select(F.inline(per_rule)).groupBy("rule_id").agg(
         F.count_if(F.col("n") > 0).alias("records_hit"), F.sum("n").alias("match_count")
     )
     return rules.select("rule_id", "log_type").join(totals, "rule_id", "left").fillna(0)

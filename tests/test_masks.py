@@ -10,6 +10,7 @@ from logstencil.functions.batch_masks import ascii_line
 from logstencil.functions.regex import jvm_regex
 from logstencil.learning.mask_rules import propose_rules
 from logstencil.operators.lines import to_lines
+from logstencil.operators.user_masks import count_rule_hits
 from logstencil.plans import masking
 from logstencil.runtime.literals import literal_frame
 from tests.support import brute_force
@@ -26,6 +27,9 @@ PRESETS = {
 SHORTHANDS = [r"\w+", r"\W", r"\s+", r"[^\w\s]", r"[\d.]+", r"\\b"]
 ANCHORS_AND_FLAGS = [r"\b", r"\B.", r"\S$", r"\D\Z", r"(?m)^.", r"(?i)É"]
 LEADING_BOUNDARIES = r"\b\d{2,} \b\d{1} \b\d+? \b[a-z]{0,2}1 \b[a-z]+|7 \b[0-z]+".split()
+LEADING_BOUNDARIES += r"\b255\b \ba \b_|7 \bam? \b25{2} \b1*2 \b25+ \b1\.2 \ba(?<=a)m".split()
+MESSAGES = "log_type STRING, value STRING"
+RULES = "rule_id BIGINT, log_type STRING, pattern STRING, replacement STRING"
 
 
 def masked(spark, texts, rules) -> list[str]:
@@ -131,6 +135,46 @@ def test_user_rules_and_their_hits(spark, store):
     )
 
 
+def test_a_leading_word_is_searched_before_its_boundary_is_tested():
+    assert jvm_regex(r"\bGET /").startswith(jvm_regex("GET"))
+
+
+def test_hits_need_no_search_besides_the_one_that_replaces(spark, monkeypatch):
+    monkeypatch.setattr(F, "regexp_count", lambda *_: F.raise_error("searched twice").cast("int"))
+    messages = literal_frame(spark, [("service", "größe 1 of 22"), ("envoy", "3")], MESSAGES)
+    rules = literal_frame(spark, [(1, "service", r"\d+", "#"), (2, "service", " #$", "")], RULES)
+    assert_same_rows(count_rule_hits(messages, rules), [(1, "service", 1, 2), (2, "service", 1, 1)])
+
+
+@pytest.mark.parametrize("replacement", ["", "$1\\", "\x01", "\U0001d400"])
+def test_hits_in_odd_messages_are_those_of_counting_rule_by_rule(spark, replacement):
+    # The control characters and the bytes that are not UTF-8 are made up for the test.
+    texts = [*jumbles(500), None, "", "\x01", "1\x01a\x00", "1 1", "1 1"]
+    rows = [(log_type, text) for text in texts for log_type in ("service", "envoy", None)]
+    broken = spark.range(1).selectExpr("'service'", "CAST(X'3120FF2032E2' AS STRING)")
+    messages = literal_frame(spark, rows, MESSAGES).union(broken)
+    steps = [(r"\d+", replacement), ("x*", ""), ("a", "a"), (r"\?", "?"), (r"\w", "w"), (".", "")]
+    rules, expected = [(-1, "unused", ".", "")], [(-1, "unused", 0, 0)]
+    for turn, step in enumerate(steps):
+        seen = masks.mask(F.col("value"), steps[:turn])
+        count = F.regexp_count(seen, F.lit(jvm_regex(step[0])))
+        hits = messages.where("log_type = 'service'").agg(F.count_if(count > 0), F.sum(count))
+        rules.append((turn, "service", *step))
+        expected.append((turn, "service", *hits.first()))
+    assert_same_rows(count_rule_hits(messages, literal_frame(spark, rules, RULES)), expected)
+
+
+@pytest.mark.parametrize("log_types", ["abcd", "abcde"])
+def test_hits_of_many_rules_in_several_log_types(spark, log_types):
+    steps = [(log_type, f"^{n}$", str(n + 1)) for log_type in log_types for n in range(32)]
+    rules = [(rule_id, *step) for rule_id, step in enumerate(steps)]
+    messages = literal_frame(spark, [(log_type, "0") for log_type in log_types], MESSAGES)
+    assert_same_rows(
+        count_rule_hits(messages.repartition(1), literal_frame(spark, rules, RULES)),
+        [(rule_id, log_type, 1, 1) for rule_id, log_type, *_ in rules],
+    )
+
+
 @pytest.mark.parametrize("log_type", ["service", "unused"])
 def test_an_invalid_pattern_fails_at_once(spark, tmp_path, log_type):
     store = Store.create(tmp_path, mask_rules=[(7, log_type, "(open", "")])
